@@ -1,0 +1,64 @@
+"""Small operations on whichever Hadoop file system a path belongs to."""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timezone
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Append names to a local path or a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in order."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    matches = file_system.globStatus(hadoop_path) or []
+    return sorted(match.getPath().toString() for match in matches)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a pattern."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file or folder was last written."""
+    file_system, hadoop_path = resolve(spark, path)
+    millis = file_system.getFileStatus(hadoop_path).getModificationTime()
+    return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store one small document as a line of JSON, creating missing folders."""
+    line = json.dumps(document, ensure_ascii=False) + "\n"
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path)
+    try:
+        stream.write(line.encode())
+    finally:
+        stream.close()
