@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,11 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTING_ROWS) -
     return fetched
 
 
+def is_empty(rows: DataFrame) -> bool:
+    """Whether there are no rows. Unlike ``isEmpty``, this starts with a single task."""
+    return rows.select(F.lit(True)).first() is None
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few rows. Passed as Arrow, it has a known size and needs no Python workers."""
     declared = StructType.fromDDL(schema)

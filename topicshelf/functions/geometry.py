@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CENTRE_WEIGHTS = 4_000_000
 # A squared distance this small next to the squared lengths involved is rounding error.
 _ROUNDING_NOISE = 1e-13
+_VECTORS_PER_PACK = 2000
 _TERMS_TYPE = "cohesion double, separation double"
 
 
@@ -158,7 +159,9 @@ def nearest_centre(vector: Column | str, centres: Centres, zero_below: float = 0
         clusters = pa.array(centres.clusters).take(pa.array(position, mask=np.isinf(squared)))
         return pa.StructArray.from_arrays([np.sqrt(squared), clusters], ["distance", "cluster"])
 
-    return F.arrow_udf(nearest, "distance double, cluster long")(F.unwrap_udt(vector))
+    # Without this mark Spark would compute the result once more for every filter on it.
+    once_per_row = F.arrow_udf(nearest, "distance double, cluster long").asNondeterministic()
+    return once_per_row(F.unwrap_udt(vector))
 
 
 def distance_to_own_centre(vector: Column | str, cluster: Column | str, centres: Centres) -> Column:
@@ -207,12 +210,22 @@ def _locate(centres: Centres, clusters: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of vectors into one ``packed`` value that Spark passes on as plain bytes."""
+    """Turn runs of vectors into compressed ``packed`` values that Spark passes on as plain bytes."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+        for start in range(0, len(batch), _VECTORS_PER_PACK):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.slice(start, _VECTORS_PER_PACK))
+            yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[VectorBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for packed in batch.column("packed"):
+            reader = pa.ipc.open_stream(packed.as_buffer(), options=options)
+            yield VectorBatch(reader.read_next_batch().column(0))
 
 
 def sum_members(
@@ -224,8 +237,7 @@ def sum_members(
     squared lengths and their squared distances. The non-zero cells are emitted.
     """
     matrices = [np.zeros((len(centres), centres.dimension + 3)) for centres in centre_sets]
-    for packed in (value for batch in batches for value in batch.column("packed")):
-        vectors = VectorBatch(pa.ipc.open_stream(packed.as_buffer()).read_next_batch().column(0))
+    for vectors in _unpack(batches):
         for centres, matrix in zip(centre_sets, matrices):
             position, squared = vectors.nearest(centres)
             cells = vectors.per_value(position * matrix.shape[1]) + vectors.buckets

@@ -19,12 +19,13 @@ SEARCH_FLAGS = "(?iUd)"
 def clean_text(text: Column | str, tag: str = TAG) -> Column:
     """Delete markup, even out white space and trim. Null becomes the empty string."""
     untagged = F.regexp_replace(F.coalesce(text, F.lit("")), tag, "")
-    return F.trim(F.regexp_replace(untagged, f"[{WHITE_SPACE}]+", " "))
+    # Ruling out printable ASCII first spares most characters the Unicode lookup.
+    return _runs_to_space(untagged, f"[[^!-~]&&[{WHITE_SPACE}]]")
 
 
 def normalize_text(*texts: Column | str) -> Column:
     """Join the non-null texts into lower-case words of the letters a-z, one space apart."""
-    return F.trim(F.regexp_replace(_joined_lower_case(*texts), "[^a-z]+", " "))
+    return _runs_to_space(_joined_lower_case(*texts), "[^a-z]")
 
 
 def words(*texts: Column | str, min_length: int = MIN_TOKEN_LENGTH) -> Column:
@@ -46,7 +47,8 @@ def plain_words(*texts: Column | str, min_length: int = MIN_PLAIN_WORD_LENGTH) -
 def count_occurrences(text: Column | str, phrase: str) -> Column:
     """How often a non-empty phrase occurs without overlapping itself; 0 in a null text."""
     removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(phrase)))
-    return F.coalesce(removed_bytes / len(phrase.encode()), F.lit(0)).cast("long")
+    count = (removed_bytes / len(phrase.encode())).cast("long")
+    return F.when(F.contains(text, F.lit(phrase)), count).otherwise(0)
 
 
 def empty_to_null(text: Column) -> Column:
@@ -56,3 +58,8 @@ def empty_to_null(text: Column) -> Column:
 
 def _joined_lower_case(*texts: Column | str) -> Column:
     return F.lower(F.concat_ws(" ", *texts))
+
+
+def _runs_to_space(text: Column, separator: str) -> Column:
+    """Turn each run of separators into one space and trim. A lone space needs no replacing."""
+    return F.trim(F.regexp_replace(text, f"{separator}(?:{separator}++|(?<! ))", " "))

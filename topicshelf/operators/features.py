@@ -84,7 +84,7 @@ def count_terms(
 def with_bucket(words: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Add the ``bucket`` that each ``word`` is counted in."""
     hashed = _hash_words(words, F.array("word"), num_features)
-    return hashed.withColumn("bucket", vectors.buckets("term_counts")[0]).drop("term_counts")
+    return hashed.select(*words.columns, F.explode(vectors.buckets("term_counts")).alias("bucket"))
 
 
 def bucket_weights(counted: DataFrame, settings: FeatureSettings) -> DataFrame:

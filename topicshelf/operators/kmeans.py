@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError, TooLargeError
-from topicshelf.execution import collect_bounded, local_table
+from topicshelf.execution import collect_bounded, is_empty, local_table
 from topicshelf.functions import geometry
 from topicshelf.functions.geometry import MAX_CENTRE_WEIGHTS, Centres, make_centres
 
@@ -61,10 +61,14 @@ def fit_kmeans(vectors: DataFrame, dimension: int, settings: KMeansSettings) ->
     if settings.k * dimension > MAX_CENTRE_WEIGHTS:
         raise TooLargeError(f"centres may hold at most {MAX_CENTRE_WEIGHTS} weights")
     points = vectors.select("features")
-    if points.isEmpty():
+    if is_empty(points):
         return KMeansFit(make_centres([], dimension), is_final=True)
     estimator = KMeans(
-        k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, tol=settings.tolerance
+        k=settings.k,
+        seed=settings.seed,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+        solver="row",
     )
     model = estimator.fit(points)
     centres = model.clusterCenters()

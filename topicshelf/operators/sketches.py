@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicshelf.execution import is_empty
 from topicshelf.functions.text import clean_text, empty_to_null
 from topicshelf.operators import profiles
 from topicshelf.scratch import materialize
@@ -33,7 +34,7 @@ def estimate_top_words(
         "cluster", F.inline("top").alias("word", "occurrences"), "cluster_tokens"
     )
     short = sketched.where(~is_full).drop("top")
-    if not short.isEmpty():
+    if not is_empty(short):
         exact = profiles.word_counts(clustered.join(short, "cluster", "left_semi"), words)
         counts = counts.unionByName(exact.join(short, "cluster"))
     return profiles.most_used(counts, limit)
@@ -45,13 +46,9 @@ def estimate_distinct_counts(papers: DataFrame, words: Column) -> DataFrame:
     The overall figures come from merging the categories' sketches, so the text is read once.
     """
     # The first item of each paper is its title; the others are its words.
-    items = papers.select(
-        "primary_category",
-        F.posexplode(F.concat(F.array(empty_to_null(clean_text("title"))), words)).alias(
-            "index", "item"
-        ),
-    )
-    is_title, item = F.col("index") == 0, F.col("item")
+    listed = F.concat(F.array(clean_text("title")), words)
+    items = papers.select("primary_category", F.posexplode(listed).alias("index", "item"))
+    is_title, item = F.col("index") == 0, F.when(F.col("item") != "", F.xxhash64("item"))
     sketches = items.groupBy("primary_category").agg(
         F.count_if(is_title).alias("papers"),
         F.hll_sketch_agg(F.when(is_title, item), HLL_PRECISION).alias("titles"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from topicshelf.functions.times import parse_instant
 from topicshelf.sources.feed import flatten_entries
@@ -27,23 +28,22 @@ def parse_json_dumps(dumps: DataFrame) -> DataFrame:
         .select("dump_id", F.posexplode(F.split("body", "\n")).alias("index", "line"))
         .where(F.col("line").rlike(r"\S"))
     )
-    entries = lines.select(
+    # ``from_json`` overlooks whatever follows the first value. Inside a list of two it shows.
+    wrapped = F.concat(F.lit("["), "line", F.lit(",null]"))
+    parsed = F.from_json(wrapped, ArrayType(StructType.fromDDL(ENTRY_SCHEMA)), _STRICT_JSON)
+    entries = lines.withColumn("parsed", parsed).select(
         "dump_id",
         (F.col("index") + 1).alias("entry_no"),
-        _is_one_json_value(F.col("line")).alias("is_complete"),
-        F.from_json("line", ENTRY_SCHEMA, _STRICT_JSON).alias("entry"),
-    ).select("dump_id", "entry_no", "is_complete", "entry.*")
+        F.array_size("parsed").eqNullSafe(2).alias("is_object"),
+        F.inline_outer(F.slice("parsed", 1, 1)),
+    )
     lacks_id = F.coalesce("entry_id", F.lit("")) == ""
+    problem = F.when(~F.col("is_object"), "not_a_json_object").when(lacks_id, "missing_id")
     checked = entries.withColumns(
         {
             "published": parse_instant(F.col("published"), separators="T"),
             "updated": parse_instant(F.col("updated"), separators="T"),
-            "problem": F.when(~F.col("is_complete"), "malformed_json").when(lacks_id, "missing_id"),
+            "problem": problem,
         }
     )
     return flatten_entries(checked, "dump_id", "entry_no", "problem")
-
-
-def _is_one_json_value(line: Column) -> Column:
-    """``from_json`` overlooks whatever follows the first value; inside an array it shows."""
-    return F.json_array_length(F.concat(F.lit("["), line, F.lit(",null]"))).eqNullSafe(2)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf.execution import local_table
@@ -41,7 +41,10 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none for a table that was never written."""
-        folders = self.current()
+        return self.read_folders(self.current())
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -83,7 +86,7 @@ def _latest_snapshot(changes: Sequence[_Change]) -> int:
 
 
 class KeyedTable:
-    """One row per key: the first by ``precedence`` and, among equals, the latest written.
+    """One row per non-null key: the latest written of those with the ``lowest`` column values.
 
     A merge writes only its own rows and readers settle which one wins. Whenever the table has
     ``compact_after`` folders, the next merge folds them into one snapshot.
@@ -95,11 +98,11 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        precedence: Sequence[Column] = (),
+        lowest: Sequence[str] = (),
         compact_after: int = 16,
     ):
         self.history = VersionedTable(spark, path, f"{schema}, {_WRITTEN_IN} long")
-        self.key, self.precedence, self.compact_after = key, precedence, compact_after
+        self.key, self.lowest, self.compact_after = list(key), lowest, compact_after
 
     def next_version(self) -> int:
         """The version that the next merge should use."""
@@ -107,15 +110,27 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The winning row of each key."""
-        return self._winners(self.history.read()).drop(_WRITTEN_IN)
+        return self._settled().drop(_WRITTEN_IN)
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Offer ``rows``, at most one per key, unless ``version`` is already stored."""
         offered = rows.withColumn(_WRITTEN_IN, F.lit(version).cast("long"))
         if len(self.history.current()) < self.compact_after:
             self.history.append(offered, version)
-        else:
-            self.history.replace(self._winners(self.history.read().unionByName(offered)), version)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [*self.precedence, F.desc(_WRITTEN_IN)])
+        elif version >= self.next_version():
+            self.history.replace(self._settled(offered), version)
+
+    def _settled(self, offered: DataFrame | None = None) -> DataFrame:
+        """The oldest folder holds most rows, so only its key and rank columns join the contest."""
+        folders = self.history.current()
+        base = self.history.read_folders(folders[:1])
+        if len(folders) <= 1 and offered is None:
+            return base
+        later = self.history.read_folders(folders[1:])
+        if offered is not None:
+            later = later.unionByName(offered, allowMissingColumns=True)
+        if self.lowest:
+            later = later.unionByName(base.select(*self.key, *self.lowest), allowMissingColumns=True)
+        winners = first_per_group(later, self.key, [*self.lowest, F.desc_nulls_last(_WRITTEN_IN)])
+        overriding = winners.where(F.col(_WRITTEN_IN).isNotNull())
+        return overriding.unionByName(base.join(overriding, self.key, "left_anti"))

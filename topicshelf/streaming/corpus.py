@@ -24,7 +24,7 @@ class CleanCorpusJob(FeedJob):
         super().__init__(spark, folder)
         schema = f"fetch_seq long, {paper_schema(PAPER_COLUMNS)}, flaw string"
         self.winners = KeyedTable(
-            spark, self._path("corpus"), schema, key=["title"], precedence=[F.asc("fetch_seq")]
+            spark, self._path("corpus"), schema, key=["title"], lowest=["fetch_seq"]
         )
 
     def result(self) -> DataFrame:
