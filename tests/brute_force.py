@@ -149,7 +149,7 @@ def instant(text: str | None) -> datetime | None:
 
 def csv_table(content: str | None) -> list[list[str]] | None:
     """A file's header and records; None if it is unreadable."""
-    text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     try:
         rows = [row for row in csv.reader(text, strict=True) if row]
     except csv.Error:

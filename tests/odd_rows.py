@@ -18,11 +18,11 @@ COPIES = 150
 ODD_TEXTS = [
     (None, None),
     ("", LONG_TEXT),
-    ("<b></b> ", "<p>\n</p>"),
+    ("<b></b>\u2003", "<p>\n</p>"),
     ("if a < b and c > d", "x" * 99),
     ("if a d", "x" * 100),
-    (" Wide　\x1c spaces​ \x85", "𝔽" * 100),
-    ("İstanbul Kelvin NAÏVE", 'He said "C++", \\ then\r\nleft.\r' + LONG_TEXT),
+    ("\u00a0Wide\u3000\x1c spaces\u200b \x85", "𝔽" * 100),
+    ("İstanbul \u212aelvin NAÏVE", 'He said "C++", \\ then\r\nleft.\r' + LONG_TEXT),
     ("NA", "null"),
     ("VÖRMETH vörmethvörmeth", "the and with " * 20),
     ("数据 聚类分析", "данные модель " * 12),
@@ -40,7 +40,8 @@ ODD_CATEGORIES = [
 
 def _odd_papers() -> list[dict]:
     texts = ODD_TEXTS + [("One title for many", LONG_TEXT)] * COPIES
-    dates, authors = cycle([MONTH_END, MONTH_END, None]), cycle([None, [], ["Doe, J.", None], ["A"]])
+    dates = cycle([MONTH_END, MONTH_END, None])
+    authors = cycle([None, [], ["Doe, J.", None], ["A"]])
     return [
         {
             "seq": -number if number % 2 else 2**40 + number,

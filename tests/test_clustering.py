@@ -85,7 +85,9 @@ def test_refining_resumes_after_a_stop_with_the_same_result(spark, tmp_path, mon
 def test_distances_to_cluster_means(labelled):
     rows, vectors, clusters = labelled
     numbers = np.unique(clusters)
-    to_means = brute_force.distances(vectors, [vectors[clusters == n].mean(axis=0) for n in numbers])
+    to_means = brute_force.distances(
+        vectors, [vectors[clusters == n].mean(axis=0) for n in numbers]
+    )
     own = to_means[np.arange(len(vectors)), np.searchsorted(numbers, clusters)]
     found = tuples(means.distance_to_mean(rows, 3), "seq", "distance_to_center")
     assert [distance for _, distance in found] == pytest.approx(own)
@@ -100,7 +102,8 @@ def test_silhouette_equals_the_pairwise_definition_and_mllib(labelled):
     for row in records(scoring.silhouette_by_cluster(rows, 3)):
         assert row["cluster_silhouette"] == pytest.approx(scores[clusters == row["cluster"]].mean())
         assert row["silhouette"] == pytest.approx(scores.mean())
-    assert ClusteringEvaluator(predictionCol="cluster").evaluate(rows) == pytest.approx(scores.mean())
+    evaluator = ClusteringEvaluator(predictionCol="cluster")
+    assert evaluator.evaluate(rows) == pytest.approx(scores.mean())
 
 
 def test_silhouette_of_degenerate_clusterings(spark):
@@ -140,7 +143,9 @@ def test_a_sweep_finds_the_planted_number_of_clusters(spark):
     ],
 )
 def test_outliers_lie_strictly_beyond_the_threshold(spark, distances, threshold, flagged):
-    rows = table(spark, "cluster int, distance_to_center double", [(0, float(d)) for d in distances])
+    rows = table(
+        spark, "cluster int, distance_to_center double", [(0, float(d)) for d in distances]
+    )
     found = outliers.find_threshold(rows)
     assert found == pytest.approx(threshold)
     moved = outliers.reassign_outliers(rows, found, 7).where("cluster = 7")
@@ -155,7 +160,12 @@ def test_without_a_usable_embedding_every_row_is_an_outlier(spark):
 
 @pytest.mark.parametrize(
     ("pairs", "expected"),
-    [([], 1), ([(0, 0)] * 3, 1), ([(0, 1), (0, 1), (1, 0)], 1), ([(0, 0), (0, 1), (1, 0), (1, 1)], -0.5)],
+    [
+        ([], 1),
+        ([(0, 0)] * 3, 1),
+        ([(0, 1), (0, 1), (1, 0)], 1),
+        ([(0, 0), (0, 1), (1, 0), (1, 1)], -0.5),
+    ],
 )
 def test_adjusted_rand_index(spark, pairs, expected):
     assert scoring.adjusted_rand_index(table(spark, "a int, b int", pairs), "a", "b") == expected

@@ -29,7 +29,9 @@ def test_known_words_fall_into_known_buckets(spark):
 
 @pytest.mark.parametrize(("min_doc_freq", "rare_weight"), [(1, math.log(2)), (2, 0)])
 def test_bucket_weights_equal_those_of_mllib(spark, min_doc_freq, rare_weight):
-    counted = features.count_terms(titled(spark, ["data model net", "data model model", "data"]), ())
+    counted = features.count_terms(
+        titled(spark, ["data model net", "data model model", "data"]), ()
+    )
     idf = features.fit_features(counted, FeatureSettings(min_doc_freq=min_doc_freq)).idf
     assert idf[[2695, 102, 2077]] == pytest.approx([0, math.log(4 / 3), rare_weight])
     fitted = IDF(minDocFreq=min_doc_freq, inputCol="term_counts").fit(counted)

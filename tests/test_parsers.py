@@ -15,7 +15,7 @@ from topicshelf.sources.atom_dumps import parse_atom_dumps
 from topicshelf.sources.csv_files import parse_paper_files, validate_paper_files
 from topicshelf.sources.json_dumps import parse_json_dumps
 
-FIELDS = st.text(',"\\\r\n a𝔽﻿', max_size=6)
+FIELDS = st.text(',"\\\r\n a𝔽\ufeff', max_size=6)
 
 
 def csv_files(spark, contents):
@@ -29,7 +29,7 @@ def dumps(spark, dump_format, bodies):
 
 def test_csv_columns_bind_by_name(spark):
     content = (
-        '﻿"published",extra,title,Id,summary\r\n'
+        '\ufeff"published",extra,title,Id,summary\r\n'
         '2024-01-01 01:00:00+01:00,x," a, ""b""\r\n\r\nc\\",1,NA\r\n'
         "\r\n\n"
         'unknown,,""\n'
@@ -54,7 +54,9 @@ def test_csv_parsing_agrees_with_python(spark, tables, quoting):
         csv.writer(written, quoting=quoting).writerows([["summary", "id", "title"], *rows])
         contents += [written.getvalue(), written.getvalue()[:-2]]
     expected = brute_force.csv_papers({"file_id": n, "content": c} for n, c in enumerate(contents))
-    assert_same_rows(records(parse_paper_files(csv_files(spark, contents)).drop("problem")), expected)
+    assert_same_rows(
+        records(parse_paper_files(csv_files(spark, contents)).drop("problem")), expected
+    )
 
 
 def test_a_very_long_field_is_read_whole(spark):
@@ -71,7 +73,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         header + "a,b,c,\n": ("unreadable", None, None),
         '"': ("unreadable", None, None),
         "\n" + header + "\r\n": ("empty", 0, optional),
-        "﻿\n": ("empty", 0, essential),
+        "\ufeff\n": ("empty", 0, essential),
         None: ("empty", 0, essential),
         "Title\nx": ("missing_columns", 1, essential),
     }
@@ -91,7 +93,7 @@ def test_atom_values_are_decoded_and_trimmed(spark):
         <a:feed xmlns:a="urn:a" xmlns="urn:b"><id>the feed</id>
           <entry><id> </id></entry>
           <a:entry>
-            <id>\n one\t</id><title type="html">é &amp; <![CDATA[<i>]]>  </title><doi/>
+            <id>\n one\t</id><title type="html">é &amp; <![CDATA[<i>]]>\u2003 </title><doi/>
             <author><name>Ann</name></author><author/><author><name> Ann </name></author>
             <source><title>Not the title</title></source>
             <published>2024-01-01T02:00:00+02:00</published><updated>soon</updated>
@@ -101,7 +103,21 @@ def test_atom_values_are_decoded_and_trimmed(spark):
         </a:feed>"""
     assert tuples(parse_atom_dumps(dumps(spark, "atom", [body]))) == [
         (0, 1, "missing_id", *[None] * 10),
-        (0, 2, None, "one", "é & <i> ", None, "Ann, Ann", day(0), None, "x, x", "y", "first", None),
+        (
+            0,
+            2,
+            None,
+            "one",
+            "é & <i>\u2003",
+            None,
+            "Ann, Ann",
+            day(0),
+            None,
+            "x, x",
+            "y",
+            "first",
+            None,
+        ),
     ]
 
 
@@ -117,7 +133,7 @@ def test_a_broken_atom_body_gives_only_its_problem(spark):
 def test_a_broken_json_line_costs_only_itself(spark):
     whole = {
         "entry_id": "a",
-        "title": " x y ",
+        "title": " x\u2028y ",
         "authors": [{"name": "Ann"}, None, {}],
         "categories": [],
         "published": "2023-12-31T19:00:00-05:00",
@@ -136,7 +152,7 @@ def test_a_broken_json_line_costs_only_itself(spark):
     ]
     parsed = parse_json_dumps(dumps(spark, "jsonl", ["\n".join(lines), None]))
     assert tuples(parsed.where("problem IS NULL").drop("dump_id", "problem")) == [
-        (1, "a", " x y ", None, "Ann", day(0), None, "", None, None, None),
+        (1, "a", " x\u2028y ", None, "Ann", day(0), None, "", None, None, None),
         (8, "g", *[None] * 9),
     ]
     problems = ["not_a_json_object"] * 4 + ["missing_id"]

@@ -50,16 +50,24 @@ def test_the_first_naming_rule_that_applies_wins(spark):
 def test_the_mixed_cluster_is_guessed_only_when_it_is_not_known(spark):
     clusters = [("data", "", 80.0), ("data", "", 15.0)]
     assert names_of(spark, clusters) == ["Data Analysis (Data)"] * 2
-    assert names_of(spark, clusters, mixed_cluster=0) == ["Mixed/Other Fields", "Data Analysis (Data)"]
+    assert names_of(spark, clusters, mixed_cluster=0) == [
+        "Mixed/Other Fields",
+        "Data Analysis (Data)",
+    ]
 
 
 def test_names_can_follow_other_rules(spark):
-    scheme = NamingScheme([NamingRule("100% {keywords} / {theme}", ["wald"])], general_theme="Alles")
+    scheme = NamingScheme(
+        [NamingRule("100% {keywords} / {theme}", ["wald"])], general_theme="Alles"
+    )
     assert names_of(spark, [("wald baum", "", 50.0)], scheme=scheme) == ["100% Wald, Baum / Alles"]
 
 
 def test_a_cluster_without_words_or_categories_still_has_a_profile(spark):
-    rows = [paper(seq, title=title, summary=None, primary_category=None) for seq, title in enumerate([None, "a", "b", "c"])]
+    rows = [
+        paper(seq, title=title, summary=None, primary_category=None)
+        for seq, title in enumerate([None, "a", "b", "c"])
+    ]
     assert tuples(profiles.profile_clusters(archive(spark, rows), tokens(()))) == [
         (0, 4, 100.0, [], [], [None, "a", "b"], "Unknown", 0.0, 0, 0.0, 0)
     ]
@@ -100,9 +108,18 @@ def test_the_verdict_uses_the_rounded_share(spark, counts, second, verdict):
 
 
 def test_the_crosstab_is_complete_and_merges_equal_names(spark):
-    cells = [(0, "cs.LG", 3), (1, "cs.LG", 1), (1, "CS.LG", 2), (2, None, 9), (3, "", 1), (3, "CS.LG", 1)]
+    cells = [
+        (0, "cs.LG", 3),
+        (1, "cs.LG", 1),
+        (1, "CS.LG", 2),
+        (2, None, 9),
+        (3, "", 1),
+        (3, "CS.LG", 1),
+    ]
     counts = table(spark, "cluster long, primary_category string, papers long", cells)
-    grid = charts.crosstab(counts, table(spark, "cluster long, caption string", [(0, "A"), (1, "A")]))
+    grid = charts.crosstab(
+        counts, table(spark, "cluster long, caption string", [(0, "A"), (1, "A")])
+    )
     wide = charts.widen_crosstab(grid)
     assert wide.columns == ["cluster_name", "01 cs.LG", "02 CS.LG", "03 "]
     assert tuples(wide) == [("A", 4, 2, 0), ("Cluster 2", 0, 0, 0), ("Cluster 3", 0, 1, 1)]

@@ -60,7 +60,9 @@ def test_validate_paper_files(result, data_dir):
         if table is not None:
             header, *rows = table or [[]]
             assert verdict["records"] == len(rows)
-            assert verdict["absent_columns"] == [c for c in brute_force.ESSENTIAL if c not in header]
+            assert verdict["absent_columns"] == [
+                c for c in brute_force.ESSENTIAL if c not in header
+            ]
     assert not found
 
 
@@ -196,7 +198,9 @@ def test_cluster_corpus(result, data_dir, papers):
     found = columns(result)
     corpus = brute_force.clean_corpus(papers)
     assert list(zip(found["seq"], found["title"])) == [(row["seq"], row["title"]) for row in corpus]
-    assert_converged(tfidf(corpus, data_dir), found["original_cluster"], found["distance_to_center"])
+    assert_converged(
+        tfidf(corpus, data_dir), found["original_cluster"], found["distance_to_center"]
+    )
     assert_outliers_follow_the_rule(found, 5)
     assert [name == "Mixed/Other Fields" for name in found["cluster_name"]] == found["is_outlier"]
 
@@ -239,7 +243,9 @@ def test_stream_update_centres_keeps_running_means(result, data_dir, papers):
 @result_of(scoring.outlier_threshold_approx)
 def test_outlier_threshold_approx(result, data_dir):
     (found,) = result.to_pylist()
-    exact = np.array([row["distance_to_center"] for row in run_sql(DISTANCE_TO_CENTER_SQL, data_dir)])
+    exact = np.array(
+        [row["distance_to_center"] for row in run_sql(DISTANCE_TO_CENTER_SQL, data_dir)]
+    )
     error = 0.001 + 2 / len(exact)
     for percent in (25, 75, 90, 95):
         low, high = np.quantile(exact, [percent / 100 - error, percent / 100 + error])

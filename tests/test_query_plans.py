@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from topicshelf.queries import cleaning, clustering, features, loading, profiles, scoring, search, selection
+from topicshelf.queries import (
+    cleaning,
+    clustering,
+    features,
+    loading,
+    profiles,
+    scoring,
+    search,
+    selection,
+)
 
 
 @pytest.fixture

@@ -20,13 +20,17 @@ def skewed(spark):
     number = F.col("id")
     group = F.when(number % 2 == 0, "hot").when(number % 3 > 0, (number % 7).cast("string"))
     value = F.when(number % 5 > 0, number * 37 % 11)
-    return spark.range(3000, numPartitions=5).select("id", group.alias("group"), value.alias("value"))
+    return spark.range(3000, numPartitions=5).select(
+        "id", group.alias("group"), value.alias("value")
+    )
 
 
 @pytest.mark.parametrize("keys", [[], ["group"]])
 def test_numbering_by_ranges_equals_a_plain_window(skewed, distributed, keys):
     order = [F.desc_nulls_last("value"), "id"]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    expected = skewed.withColumn(
+        "n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    )
     assert tuples(ranking.number_rows(skewed, keys, order)) == tuples(expected)
 
 
@@ -41,7 +45,8 @@ def test_top_per_group_at_any_limit(skewed, distributed, keys, limit):
 @given(values=st.lists(st.floats(-1e12, 1e12) | st.sampled_from([0.0, 1.0]), min_size=1))
 def test_exact_quantiles_agree_with_numpy(spark, values):
     rows = table(spark, "x double", [(value,) for value in values])
-    assert quantiles.exact_quantiles(rows, "x", LEVELS) == pytest.approx(np.quantile(values, LEVELS))
+    found = quantiles.exact_quantiles(rows, "x", LEVELS)
+    assert found == pytest.approx(np.quantile(values, LEVELS))
 
 
 def test_exact_quantiles_narrow_down_through_ties_and_a_long_tail(spark, monkeypatch):

@@ -48,7 +48,11 @@ def test_a_quota_is_not_filled_from_beyond_the_candidates(spark):
 
 
 def test_a_paper_comes_once_per_listed_category_and_undated_ones_last(spark):
-    rows = [paper(1, categories="cs.LG, cs.AI, cs.LG"), paper(2, published=None), paper(3, categories=None)]
+    rows = [
+        paper(1, categories="cs.LG, cs.AI, cs.LG"),
+        paper(2, published=None),
+        paper(3, categories=None),
+    ]
     sample = selection.sample_by_category(papers(spark, rows), CollectRequest(ALLOWED), ALLOWED)
     expected = [("cs.AI", 1, 1), ("cs.LG", 1, 1), ("cs.LG", 2, 2)]
     assert tuples(sample, "requested_category", "rank", "seq") == expected
@@ -70,13 +74,17 @@ def test_keywords_are_scored_on_the_first_row_of_an_id(spark):
 
 def test_only_the_latest_fetch_of_an_entry_counts(spark):
     rows = [entry(1), entry(2, entry_id="e1", categories=["cs.AI"]), entry(3), entry(3)]
-    selected = selection.select_from_feed(feed(spark, rows), CollectRequest(["cs.LG"]), ALLOWED, True)
+    selected = selection.select_from_feed(
+        feed(spark, rows), CollectRequest(["cs.LG"]), ALLOWED, True
+    )
     assert tuples(selected, "id") == [("e3",)]
 
 
 def test_requests_are_answered_independently(spark, distributed):
     entries = [entry(number) for number in range(30)] + [
-        entry(40, title="Title 29", categories=["cs.AI"], primary_category="cs.AI", summary="short"),
+        entry(
+            40, title="Title 29", categories=["cs.AI"], primary_category="cs.AI", summary="short"
+        ),
         entry(41, categories=["cs.CV"], published=day(0)),
     ]
     requests = [

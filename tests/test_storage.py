@@ -18,9 +18,24 @@ from topicshelf.sources.versioned import KeyedTable, VersionedTable
 
 
 def test_csv_reads_back_without_loss_and_replaces_earlier_output(spark, tmp_path):
-    texts = ["a\rb", "\r\n", " a\t", '"', '\\"', "a\\", ",", "NA", "null", "#a", "﻿𝔽\x00", None]
+    texts = [
+        "a\rb",
+        "\r\n",
+        " a\t",
+        '"',
+        '\\"',
+        "a\\",
+        ",",
+        "NA",
+        "null",
+        "#a",
+        "\ufeff𝔽\x00",
+        None,
+    ]
     instant = day(0) + timedelta(microseconds=1)
-    rows = [paper(n, id=text, title=text, doi=text, updated=instant) for n, text in enumerate(texts)]
+    rows = [
+        paper(n, id=text, title=text, doi=text, updated=instant) for n, text in enumerate(texts)
+    ]
     write_table(papers(spark, [paper(99)]), tmp_path / "csv", "csv")
     write_table(papers(spark, [*rows, paper(50, title="")]), tmp_path / "csv", "csv")
     expected = records(papers(spark, [*rows, paper(50, title=None)]))
@@ -29,7 +44,17 @@ def test_csv_reads_back_without_loss_and_replaces_earlier_output(spark, tmp_path
 
 def test_a_csv_corpus_may_have_other_columns_in_another_order(spark, tmp_path):
     (tmp_path / "one.csv").write_text("my.note,published,title\nx,2024-01-01 00:00:00+00:00,T\n")
-    assert records(read_papers(spark, tmp_path / "one.csv")) == [{"title": "T", "published": day(0)}]
+    assert records(read_papers(spark, tmp_path / "one.csv")) == [
+        {"title": "T", "published": day(0)}
+    ]
+
+
+@pytest.mark.parametrize("target", ["notes.txt", "."])
+def test_only_an_earlier_table_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(InvalidRequestError):
+        write_table(spark.range(1), tmp_path / target)
+    assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_a_version_is_written_once_and_only_counts_when_complete(spark, tmp_path):
@@ -43,13 +68,16 @@ def test_a_version_is_written_once_and_only_counts_when_complete(spark, tmp_path
     stored.replace(spark.range(5, 6), 1)
     stored.append(spark.range(7, 8), 2)
     assert tuples(stored.read()) == [(5,), (7,)]
-    assert [Path(folder).name for folder in stored.superseded()] == ["0000000000-addition"]
+    assert tuples(stored.read_folders(stored.superseded())) == [(0,), (1,)]
 
 
 @pytest.mark.parametrize("compact_after", [1, 2, 9])
 @pytest.mark.parametrize(
     ("lowest", "expected"),
-    [((), [("a", 6), ("b", 3), ("c", 1), ("d", 9)]), (["n"], [("a", 4), ("b", 2), ("c", 1), ("d", 8)])],
+    [
+        ((), [("a", 6), ("b", 3), ("c", 1), ("d", 9)]),
+        (["n"], [("a", 4), ("b", 2), ("c", 1), ("d", 8)]),
+    ],
 )
 def test_a_keyed_table_keeps_one_winner_per_key(spark, tmp_path, compact_after, lowest, expected):
     schema = "key string, n long"

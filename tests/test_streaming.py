@@ -30,7 +30,9 @@ def entry_of_length(fetch_seq, words):
 
 @pytest.fixture
 def model_path(spark, tmp_path):
-    model = TopicModel(FeatureModel((), np.ones(1)), CENTRES, outlier_cluster=2, outlier_threshold=3.0)
+    model = TopicModel(
+        FeatureModel((), np.ones(1)), CENTRES, outlier_cluster=2, outlier_threshold=3.0
+    )
     save_topic_model(spark, model, tmp_path / "model")
     return tmp_path / "model"
 
@@ -110,7 +112,9 @@ def test_centres_follow_the_feed_and_forget_at_the_given_rate(deliver, model_pat
         job.start_from(CENTRES, points(spark, [[1], [1], [12]]))
         return job
 
-    centres = deliver(make_job, [entry_of_length(1, 3)], [entry_of_length(1, 3), entry_of_length(2, 6)])
+    centres = deliver(
+        make_job, [entry_of_length(1, 3)], [entry_of_length(1, 3), entry_of_length(2, 6)]
+    )
     assert tuples(centres) == [(0, [4.0], 2.0, 2, 2.0), (1, [12.0], 0.25, 0, 0.0)]
 
 

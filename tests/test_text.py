@@ -14,13 +14,15 @@ from tests.comparison import records
 from topicshelf import defaults
 from topicshelf.functions import display, text, times
 
-AWKWARD_CHARACTERS = "ab Z<>/\t\n\r\x1c\x85\xa0  ​İKé3𝔽"
+AWKWARD_CHARACTERS = "ab Z<>/\t\n\r\x1c\x85\xa0\u2003\u2028\u200bİ\u212aé3𝔽"
 AWKWARD_TEXTS = st.lists(st.none() | st.text(AWKWARD_CHARACTERS), min_size=60)
 
 
 def evaluate(spark, expression, values, value_type="string"):
     rows = table(spark, f"value {value_type}", [(value,) for value in values])
-    return [row["result"] for row in records(rows.select(expression(F.col("value")).alias("result")))]
+    return [
+        row["result"] for row in records(rows.select(expression(F.col("value")).alias("result")))
+    ]
 
 
 def test_clean_text_examples(spark):
@@ -29,7 +31,7 @@ def test_clean_text_examples(spark):
         "<b>Deep</b>  Nets\n": "Deep Nets",
         "if a < b and c > d": "if a d",
         "a<br\n/>b <> &amp;": "ab <> &amp;",
-        "　a\x1f​b\x85": "a ​b",
+        "\u3000a\x1f\u200bb\x85": "a \u200bb",
     }
     assert evaluate(spark, text.clean_text, examples) == list(examples.values())
 
@@ -65,7 +67,7 @@ def test_removing_stop_words_keeps_order_and_repeats(spark, stop_words, expected
 
 
 def test_plain_words_are_whole_pieces_of_letters(spark):
-    sentence = "Naïve model, ДАННЫЕ with 3dim abc cafés 𝔸𝔹ℂ𝔻 𝔸𝔹 İzmir"
+    sentence = "Naïve model, ДАННЫЕ\u2003with 3dim abc cafe\u0301s 𝔸𝔹ℂ𝔻 𝔸𝔹 İzmir"
     assert evaluate(spark, text.plain_words, [sentence]) == [["naïve", "данные", "with", "𝔸𝔹ℂ𝔻"]]
 
 
@@ -89,6 +91,10 @@ def test_dates_are_taken_in_utc(spark):
 
 
 def test_snippet_and_byline(spark):
-    assert evaluate(spark, display.snippet, ["", "𝔽" * 121, None]) == ["...", "𝔽" * 120 + "...", None]
+    assert evaluate(spark, display.snippet, ["", "𝔽" * 121, None]) == [
+        "...",
+        "𝔽" * 120 + "...",
+        None,
+    ]
     found = evaluate(spark, display.byline, ["Ann", "Doe, J.", "", None])
     assert found == ["Ann", "Doe et al.", "", None]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicshelf import defaults
+from topicshelf import defaults, files
 from topicshelf.errors import MissingDataError, TopicShelfError
 from topicshelf.operators import paging, reports
 from topicshelf.operators.cleaning import clean_corpus
@@ -22,7 +22,7 @@ from topicshelf.plans.cluster import ClusterSettings
 from topicshelf.plans.project import Project
 from topicshelf.scratch import scratch_scope
 from topicshelf.session import build_session
-from topicshelf.sources import files, raw_files, schemas
+from topicshelf.sources import raw_files, schemas
 from topicshelf.sources.corpus import read_papers, write_table
 from topicshelf.sources.runs import read_runs
 from topicshelf.sources.tables import Tables

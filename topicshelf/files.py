@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, as opposed to a folder or nothing, is there."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     file_system, hadoop_path = resolve(spark, pattern)
@@ -34,10 +40,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches a pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern."""
     file_system, hadoop_path = resolve(spark, pattern)
-    return bool(file_system.globStatus(hadoop_path))
+    return len(file_system.globStatus(hadoop_path) or [])
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -210,7 +210,7 @@ def _locate(centres: Centres, clusters: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn runs of vectors into compressed ``packed`` values that Spark passes on as plain bytes."""
+    """Compress runs of vectors into ``packed`` values that Spark passes on as plain bytes."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_PACK):

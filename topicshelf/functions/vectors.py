@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def buckets(vector: Column | str) -> Column:
     """The positions that a vector stores a value for: all of them if it is dense."""
-    parts = F.unwrap_udt(vector)
-    return F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, position: position))
+    all_positions = F.sequence(F.lit(0), F.array_size(weights(vector)) - 1)
+    return F.coalesce(F.unwrap_udt(vector)["indices"], all_positions)
 
 
 def weights(vector: Column | str) -> Column:
@@ -17,12 +17,6 @@ def weights(vector: Column | str) -> Column:
     return F.unwrap_udt(vector)["values"]
 
 
-def entries(vector: Column | str) -> Column:
-    """The stored values as a list of ``(bucket, weight)``."""
-    pairs = F.arrays_zip(buckets(vector), weights(vector))
-    return pairs.cast("array<struct<bucket:int,weight:double>>")
-
-
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(weights(vector), F.lit(0.0), lambda total, x: total + x * x))

@@ -134,9 +134,18 @@ def to_unit_length(weighted: DataFrame) -> DataFrame:
     return scaled.drop("features").withColumnRenamed("_unit", "features")
 
 
+def list_entries(rows: DataFrame, keys: Sequence[str], vector: str = "features") -> DataFrame:
+    """One row ``(keys, index, bucket, weight)`` per stored value; one of nulls for none."""
+    lists = rows.select(
+        *keys, vectors.buckets(vector).alias("buckets"), vectors.weights(vector).alias("weights")
+    )
+    entries = lists.select(*keys, "weights", F.posexplode_outer("buckets").alias("index", "bucket"))
+    return entries.withColumn("weight", F.get("weights", "index")).drop("weights")
+
+
 def list_weights(rows: DataFrame, keys: Sequence[str], vector: str = "features") -> DataFrame:
     """One row per input row and ``bucket`` in which its vector has a positive ``weight``."""
-    return rows.select(*keys, F.inline(vectors.entries(vector))).where(F.col("weight") > 0)
+    return list_entries(rows, keys, vector).where(F.col("weight") > 0).drop("index")
 
 
 def _hash_words(rows: DataFrame, words: Column, num_features: int) -> DataFrame:

@@ -134,13 +134,12 @@ def move_centres(
 
 def assign_clusters(vectors: DataFrame, centres: Centres, zero_below: float = 0.0) -> DataFrame:
     """Add each vector's nearest ``cluster`` and its ``distance_to_center``, without a shuffle."""
-    nearest = vectors.withColumn("_nearest", geometry.nearest_centre("features", centres, zero_below))
-    return nearest.withColumns(
-        {
-            "cluster": F.col("_nearest.cluster").cast("int"),
-            "distance_to_center": F.col("_nearest.distance"),
-        }
-    ).drop("_nearest")
+    nearest = geometry.nearest_centre("features", centres, zero_below)
+    fields = {
+        "cluster": F.col("_nearest.cluster").cast("int"),
+        "distance_to_center": F.col("_nearest.distance"),
+    }
+    return vectors.withColumn("_nearest", nearest).withColumns(fields).drop("_nearest")
 
 
 def read_centre_sets(table: DataFrame, dimension: int) -> dict[int, Centres]:

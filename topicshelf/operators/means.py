@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.functions import geometry, vectors
+from topicshelf.functions import geometry
 from topicshelf.functions.geometry import Centres, ClusterMeans
+from topicshelf.operators.features import list_entries
 from topicshelf.operators.kmeans import NEGLIGIBLE_DISTANCE
 from topicshelf.operators.ranking import number_rows
 from topicshelf.scratch import materialize
@@ -105,11 +106,9 @@ def _own_distance(means: ClusterMeans) -> Column:
 
 def _cluster_sums(clustered: DataFrame) -> DataFrame:
     """Per cluster its size, summed squared lengths, and at most one total per bucket."""
-    entries = clustered.select(
-        "cluster", F.posexplode_outer(vectors.entries("features")).alias("index", "entry")
-    )
-    weight = F.col("entry.weight")
-    per_bucket = entries.groupBy("cluster", "entry.bucket").agg(
+    entries, weight = list_entries(clustered, ["cluster"]), F.col("weight")
+    # Every paper has exactly one first entry, so the same scan counts the papers.
+    per_bucket = entries.groupBy("cluster", "bucket").agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("first_entries"),
         F.sum(weight).alias("total"),
         F.sum(weight * weight).alias("squares"),

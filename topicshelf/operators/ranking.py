@@ -17,7 +17,7 @@ Order = Sequence[Column | str]
 # Up to this rank Spark applies a window's limit in each task before the shuffle.
 MAX_PUSHED_RANK = 1000
 # One task sorts this many rows faster than a cluster can share them out.
-MAX_ROWS_IN_ONE_TASK = 200_000
+MAX_ROWS_IN_ONE_TASK = 50_000
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -40,15 +40,21 @@ def top_per_group(
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, position: str = "position"
 ) -> DataFrame:
-    """Number all rows of each group from 1. ``rows`` is read more than once.
+    """Number all rows of each group from 1: by a window if they are few, else by ranges."""
+    if rows.count() > MAX_ROWS_IN_ONE_TASK:
+        return number_by_ranges(rows, keys, order, position)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(position, F.row_number().over(in_group).cast("long"))
 
-    Large input is sorted into ranges that each task numbers by itself; a table with one row per
-    range and group then supplies the count of all rows before it.
-    """
-    if rows.count() <= MAX_ROWS_IN_ONE_TASK:
-        in_group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn(position, F.row_number().over(in_group).cast("long"))
 
+def number_by_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Order, position: str = "position"
+) -> DataFrame:
+    """Number all rows of each group from 1, however large a group is. ``rows`` is read twice.
+
+    The rows are sorted into even ranges that each task numbers by itself. A table with one row
+    per range and group then supplies the count of all rows before it.
+    """
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     run = F.struct(*keys, F.spark_partition_id().alias("_range"))
     # Range borders are sampled, so the numbers must be stored before two steps rely on them.
@@ -66,4 +72,5 @@ def number_rows(
 def list_in_order(value: Column | str, by: str = "rank") -> Column:
     """Aggregate the few ranked rows of a group into a list. Null values keep their place."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(F.col(by).alias("by"), value.alias("item"))))["item"]
+    placed = F.struct(F.col(by).alias("place"), value.alias("item"))
+    return F.sort_array(F.collect_list(placed))["item"]

@@ -36,7 +36,7 @@ def cluster_balance(sizes: DataFrame) -> DataFrame:
     """One row that says how evenly the papers are spread over the clusters."""
     statistics = [figure.alias(name) for name, figure in _size_statistics().items()]
     summed_up = sizes.agg(list_in_order("size", by="cluster").alias("sizes"), *statistics)
-    return _judge_balance(summed_up).select("sizes", *BALANCE_COLUMNS)
+    return _rate_balance(summed_up).select("sizes", *BALANCE_COLUMNS)
 
 
 def cumulative_shares(sizes: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def run_summary(details: DataFrame, k: int, silhouette: float | None) -> DataFra
         F.lit(silhouette).cast("double").alias("silhouette"),
         *(figure.over(all_clusters).alias(name) for name, figure in _size_statistics().items()),
     )
-    return _judge_balance(summary)
+    return _rate_balance(summary)
 
 
 def nest_run_summary(summary: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def _size_statistics() -> dict[str, Column]:
     }
 
 
-def _judge_balance(statistics: DataFrame) -> DataFrame:
+def _rate_balance(statistics: DataFrame) -> DataFrame:
     variation = F.col("deviation") / F.col("mean_size")
     score = F.col("min_size") / F.col("max_size")
     return statistics.withColumns(

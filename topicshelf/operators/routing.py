@@ -20,7 +20,7 @@ def largest_cluster(clustered: DataFrame) -> int | None:
 
 
 def predict_clusters(filed: DataFrame, new: DataFrame, dimension: int) -> DataFrame:
-    """Add ``predicted_cluster`` to ``new``: the filed cluster whose mean points most nearly its way.
+    """Add ``predicted_cluster`` to ``new``: the filed cluster whose mean is closest in angle.
 
     This is Rocchio's classifier. Unlike naive Bayes it needs no smoothing and is not drawn to a
     dominant cluster when there are few examples. A paper without a weighted word goes to the

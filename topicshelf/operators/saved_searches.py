@@ -81,11 +81,13 @@ def _scan(papers: DataFrame, searches: Sequence[Row]) -> DataFrame:
     lowered_texts = [F.col(name) for name in lowered]
     conditions, invalid = {}, []
     for search_id, term, is_regex, cluster in searches:
-        if is_regex and term and not search.is_valid_pattern(spark, term):
+        in_cluster = search.Facets(cluster).condition()
+        if not is_regex:
+            conditions[search_id] = in_cluster & search.matches_term(term, lowered_texts)
+        elif search.is_valid_pattern(spark, term or ""):
+            conditions[search_id] = in_cluster & search.matches_pattern(term)
+        else:
             invalid.append({"search_id": search_id})
-            continue
-        found = search.matches_pattern(term) if is_regex else search.matches_term(term, lowered_texts)
-        conditions[search_id] = search.Facets(cluster).condition() & found
     findings = local_table(spark, invalid, _FINDINGS_SCHEMA)
     if not conditions:
         return findings

@@ -74,7 +74,7 @@ def matches_term(term: str | None, lowered: Sequence[Column] | None = None) -> C
 
 
 def tag_matches(papers: DataFrame, tag: str, conditions: Mapping[int | str, Column]) -> DataFrame:
-    """One row per paper and condition it meets, from one scan, with the condition's key as ``tag``."""
+    """One row per paper and condition it meets, from one scan; ``tag`` is the condition's key."""
     keys = [F.when(condition, F.lit(key)) for key, condition in conditions.items()]
     return papers.withColumn(tag, F.explode(F.array(*keys))).where(F.col(tag).isNotNull())
 

@@ -122,10 +122,13 @@ def sample_by_category(
     return fill_quotas(category_candidates(papers, request), request, allowed, strict)
 
 
-def sample_by_keyword(papers: DataFrame, phrases: Sequence[str], max_results: int) -> DataFrame:
+def sample_by_keyword(
+    papers: DataFrame, phrases: Sequence[str], max_results: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """For each phrase, an equal number of the papers that mention it most, ignoring case.
 
-    Papers are scored before repeated ids are removed, so their text need not be shuffled.
+    Papers are scored before repeated ids are removed, so only their keys and the ``keep`` columns
+    are shuffled.
     """
     if not phrases or not all(phrases):
         raise InvalidRequestError("give at least one phrase, and no empty one")
@@ -137,10 +140,11 @@ def sample_by_keyword(papers: DataFrame, phrases: Sequence[str], max_results: in
         )
         for phrase in dict.fromkeys(phrases)
     ]
+    columns = ("seq", "id", "published", *keep)
     scored = papers.withColumns(lowered).select(
-        *papers.columns, F.filter(F.array(*scores), lambda hit: hit["score"] > 0).alias("_hits")
+        *columns, F.filter(F.array(*scores), lambda hit: hit["score"] > 0).alias("_hits")
     )
-    hits = first_of_each_id(scored).select(*papers.columns, F.inline("_hits"))
+    hits = first_of_each_id(scored).select(*columns, F.inline("_hits"))
     most_relevant = [F.desc("score"), *newest_first()]
     return top_per_group(hits, ["search_keyword"], most_relevant, max_results // len(phrases))
 

@@ -22,7 +22,7 @@ IMPORTED_COLUMNS = ("id", "title", "summary", "authors", "published", "primary_c
 
 
 def quarantine(parsed: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    """Store the ``keys`` and ``reason`` of the parsed rows that have a ``problem``; return the rest.
+    """Return the parsed rows without a ``problem``; store the others' ``keys`` and ``reason``.
 
     The input is parsed only once.
     """
@@ -58,4 +58,5 @@ def audit_cleaning(papers: DataFrame, removed_path: str) -> DataFrame:
 
 def _with_origin(parsed: DataFrame, origin: str, origin_id: str, position: str) -> DataFrame:
     columns = (*IMPORTED_COLUMNS, "problem")
-    return parsed.select(F.lit(origin), origin_id, position, *columns).toDF(*ORIGIN_COLUMNS, *columns)
+    located = parsed.select(F.lit(origin), origin_id, position, *columns)
+    return located.toDF(*ORIGIN_COLUMNS, *columns)

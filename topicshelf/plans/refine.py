@@ -31,7 +31,8 @@ def refine_and_save(
     progress = VersionedTable(spark, path, PROGRESS_SCHEMA)
     fit = KMeansFit(start)
     if saved := progress.read().first():
-        fit = KMeansFit(make_centres(saved.centres, start.dimension), saved.iterations, saved.is_final)
+        centres = make_centres(saved.centres, start.dimension)
+        fit = KMeansFit(centres, saved.iterations, saved.is_final)
     for fit in kmeans.refine_centres(vectors, fit, settings):
         if fit.is_final or fit.iterations % save_every == 0:
             state = {**vars(fit), "centres": kmeans.centre_rows(fit.centres)}

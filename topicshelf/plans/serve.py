@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicshelf import files
 from topicshelf.execution import local_table
 from topicshelf.operators import paging, reports, search
 from topicshelf.operators.search import Facets
-from topicshelf.sources import files
 from topicshelf.sources.corpus import read_papers
 from topicshelf.sources.schemas import CLUSTERED_COLUMNS
 

@@ -34,8 +34,8 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     fit = kmeans.fit_kmeans(vectors, NUM_FEATURES, KMeansSettings(k))
     path = new_folder(spark, "topic-model")
     models.save_topic_model(spark, TopicModel(feature_model, fit.centres, outlier_cluster=k), path)
-    saved = models.load_topic_model(spark, path)
-    return kmeans.describe_centres(vectors, saved.centres).withColumn("rounds", F.lit(fit.iterations))
+    described = kmeans.describe_centres(vectors, models.load_topic_model(spark, path).centres)
+    return described.withColumn("rounds", F.lit(fit.iterations))
 
 
 def kmeans_fit_normalized(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:

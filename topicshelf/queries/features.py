@@ -76,7 +76,7 @@ def apply_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct token with its bucket, to read vectors and to judge collisions."""
+    """Every distinct token with its bucket, to read vectors and to see how words collide."""
     tables = Tables(spark, data_dir)
     settings = FeatureSettings(tables.stop_words())
     return vocabulary.bucket_vocabulary(tables.read_spread("papers"), settings)

@@ -72,10 +72,13 @@ def tfidf_tables(source: str) -> str:
             WHERE idf > 0)"""
 
 
-FETCHES = "(SELECT DISTINCT fetch_seq AS seq, fetched_at, entry_id, title, summary FROM feed_entries)"
+FETCHES = """(
+    SELECT DISTINCT fetch_seq AS seq, fetched_at, entry_id, title, summary FROM feed_entries)"""
+
 FETCH_VECTORS = f"""
     SELECT seq, bucket, count(*) * idf AS weight
-    FROM ({hashed_uses(FETCHES)}) JOIN idfs USING (bucket) WHERE idf > 0 GROUP BY seq, bucket, idf"""
+    FROM ({hashed_uses(FETCHES)}) JOIN idfs USING (bucket)
+    WHERE idf > 0 GROUP BY seq, bucket, idf"""
 
 NORMALIZE_TEXT_SQL = f"""
     SELECT seq, trim(regexp_replace({LOWER_TEXT}, '[^a-z]+', ' ', 'g')) AS combined_text

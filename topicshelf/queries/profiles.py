@@ -93,14 +93,16 @@ def export_clustered_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """The profile of each cluster that the start centres form, the outliers being one more."""
     tables = Tables(spark, data_dir)
-    clustered, model = inputs.papers_by_start_centres(tables, *TEXT_COLUMNS, "primary_category", k=k)
+    columns = (*TEXT_COLUMNS, "primary_category")
+    clustered, model = inputs.papers_by_start_centres(tables, *columns, k=k)
     return profiles.profile_clusters(clustered, features.tokens(model.features.stop_words))
 
 
 def run_summary(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """The quality record of the clustering by start centres, also stored as one JSON record."""
-    tables = Tables(spark, data_dir)
-    clustered, _ = inputs.papers_by_start_centres(tables, "primary_category", k=k, keep_features=True)
+    clustered, _ = inputs.papers_by_start_centres(
+        Tables(spark, data_dir), "primary_category", k=k, keep_features=True
+    )
     purity = profiles.homogeneity(profiles.category_counts(clustered))
     details = purity.join(profiles.outlier_figures(clustered), "cluster")
     silhouette = scoring.overall_silhouette(clustered, NUM_FEATURES)

@@ -93,7 +93,8 @@ NAME_CLUSTERS_SQL = f"""
     WITH described AS (
         SELECT cluster, words[:3] AS w, codes[:2] AS c, coalesce(label, codes[1], 'General') AS t,
                coalesce(array_to_string(
-                   list_transform(words[:2], lambda word: upper(word[1]) || word[2:]), ', '), '') AS k,
+                   list_transform(words[:2], lambda word: upper(word[1]) || word[2:]),
+                   ', '), '') AS k,
                cluster = max(cluster) OVER () AND 100 * size < 15 * sum(size) OVER () AS is_mixed
         FROM ({_ARCHIVE_OUTLINE}) LEFT JOIN taxonomy ON code = codes[1])
     SELECT cluster,

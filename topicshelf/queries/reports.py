@@ -48,7 +48,7 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The papers of each primary category, largest first, with its label and field."""
     tables = Tables(spark, data_dir)
     ranked = reports.rank_categories(reports.papers_per_category(tables.read("papers")))
-    labelled = labels.label_categories(ranked, tables.read("taxonomy"), "label", also=["field_group"])
+    labelled = labels.label_categories(ranked, tables.read("taxonomy"), "label", ["field_group"])
     return labelled.select("primary_category", "rank", "papers", "label", "field_group")
 
 
@@ -73,7 +73,8 @@ def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         (unwritten.export, tables.path("papers")),
         (unwritten.export, unwritten.corpus),
     ]
-    return union_batches(serve.project_stats(spark, *paths) for paths in situations).drop("last_run")
+    stages = [serve.project_stats(spark, *paths) for paths in situations]
+    return union_batches(stages).drop("last_run")
 
 
 def cluster_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(profiles.category_counts(tables.read("archive_papers")))
     tokens = features.tokens(tables.stop_words())
     words = profiles.top_words(tables.read_spread("archive_papers"), tokens)
-    plots = charts.chart_tables(counts, words, tables.read("cluster_captions"), tables.read("taxonomy"))
+    captions, taxonomy = tables.read("cluster_captions"), tables.read("taxonomy")
+    plots = charts.chart_tables(counts, words, captions, taxonomy)
     return outputs.publish_charts(plots, new_folder(spark, "charts"))
 
 

@@ -4,12 +4,13 @@ from topicshelf.queries.features_sql import tfidf_tables
 
 
 def squared_distances(papers: str, vectors: str, centres: str) -> str:
-    """``(seq, k, cluster, squared)`` from each paper to each of ``(k, cluster, bucket, weight)``."""
+    """``(seq, k, cluster, squared)`` from papers to centres ``(k, cluster, bucket, weight)``."""
     return f"""
         WITH lengths AS (
             SELECT k, cluster, sum(weight * weight) AS from_zero FROM {centres} GROUP BY ALL),
         changes AS (
-            SELECT seq, k, cluster, sum(v.weight * (v.weight - 2 * c.weight) ORDER BY bucket) AS change
+            SELECT seq, k, cluster,
+                   sum(v.weight * (v.weight - 2 * c.weight) ORDER BY bucket) AS change
             FROM {vectors} v JOIN {centres} c USING (bucket) GROUP BY ALL)
         SELECT seq, k, cluster, greatest(0, from_zero + coalesce(change, 0)) AS squared
         FROM (SELECT seq, unnest((SELECT list(lengths) FROM lengths), recursive := true)

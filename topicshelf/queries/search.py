@@ -91,7 +91,8 @@ def results_page(
 ) -> DataFrame:
     """One formatted page of the papers that hold a term and pass the filters, with counts."""
     tables = Tables(spark, data_dir)
-    return serve.results_page(captioned_archive(tables), tables.read("taxonomy"), term, facets, page)
+    archive = captioned_archive(tables)
+    return serve.results_page(archive, tables.read("taxonomy"), term, facets, page)
 
 
 def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,9 @@ PAPER_LISTING_SQL = f"""
     FROM {CAPTIONED_ARCHIVE} LEFT JOIN taxonomy ON code = primary_category"""
 
 PAGINATE_SQL = """
-    SELECT seq, preceding_rows // 500 + 1 AS page, (preceding_rows % 500 + 1)::INT AS page_position,
+    SELECT seq, earlier // 500 + 1 AS page, (earlier % 500 + 1)::INT AS page_position,
            id, title, cluster, total, (total + 499) // 500 AS pages
-    FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS preceding_rows, count(*) OVER () AS total
+    FROM (SELECT *, row_number() OVER (ORDER BY seq) - 1 AS earlier, count(*) OVER () AS total
           FROM archive_papers)"""
 
 BROWSE_PAPERS_SQL = f"""
@@ -91,4 +91,5 @@ RUN_SAVED_SEARCHES_SQL = f"""
          AND (coalesce(term, '') = ''
               OR if(by_pattern, {_holds_pattern("pattern")}, {_holds_term("term")}))
         WHERE status = 'ok' GROUP BY search_id, page_no, page_size)
-    SELECT search_id, status, total, pages, seqs FROM searches LEFT JOIN answers USING (search_id)"""
+    SELECT search_id, status, total, pages, seqs
+    FROM searches LEFT JOIN answers USING (search_id)"""

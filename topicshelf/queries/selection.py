@@ -18,6 +18,7 @@ from topicshelf.sources.tables import Tables
 SAMPLE_SIZE = 1000
 CORPUS_SIZE = 5000
 PHRASES = ("neural network", "random walk", "language model", "time series", "vörmeth")
+_SHORT_RECORD = ("seq", "id", "title", "primary_category")
 
 
 def filter_relevant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +26,14 @@ def filter_relevant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     allowed = selection.with_primary_category_in(tables.read("papers"), tables.allowed_categories())
     is_requested = F.col("primary_category").isin(*tables.default_categories())
-    return allowed.select("seq", "id", "title", "primary_category", is_requested.alias("is_requested"))
+    return allowed.select(*_SHORT_RECORD, is_requested.alias("is_requested"))
 
 
 def filter_requested_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """All papers whose primary category is in the default request, allowed or not."""
     tables = Tables(spark, data_dir)
-    requested = selection.with_primary_category_in(tables.read("papers"), tables.default_categories())
-    return requested.select("seq", "id", "title", "primary_category")
+    papers = tables.read("papers").select(*_SHORT_RECORD)
+    return selection.with_primary_category_in(papers, tables.default_categories())
 
 
 def sample_by_category(
@@ -40,7 +41,7 @@ def sample_by_category(
 ) -> DataFrame:
     """The newest relevant papers of each default category under an even quota."""
     tables = Tables(spark, data_dir)
-    papers = selection.first_of_each_id(tables.read("papers"))
+    papers = _listed_papers(tables)
     request = CollectRequest(tables.default_categories(), max_results)
     return selection.sample_by_category(papers, request, tables.allowed_categories()).select(
         "requested_category", "rank", "seq", "id", "title", "published", "primary_category"
@@ -52,7 +53,7 @@ def sample_by_primary_category(
 ) -> DataFrame:
     """The sample of primary mode twice: loosely, and with the primary category made to match."""
     tables = Tables(spark, data_dir)
-    papers = selection.first_of_each_id(tables.read("papers"))
+    papers = _listed_papers(tables)
     request = CollectRequest(tables.default_categories(), max_results, primary_mode=True)
     columns = ("requested_category", "rank", "seq", "id", "published", "primary_category")
     candidates = materialize(selection.category_candidates(papers, request).select(*columns))
@@ -73,9 +74,8 @@ def sample_by_keyword(
 ) -> DataFrame:
     """For each phrase, the papers that mention it most often."""
     papers = Tables(spark, data_dir).read("papers")
-    return selection.sample_by_keyword(papers, phrases, max_results).select(
-        "search_keyword", "rank", "score", "seq", "id", "title", "primary_category"
-    )
+    hits = selection.sample_by_keyword(papers, phrases, max_results, ["title", "primary_category"])
+    return hits.select("search_keyword", "rank", "score", *_SHORT_RECORD)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def build_corpus(
     tables = Tables(spark, data_dir)
     request = CollectRequest(tables.default_categories(), max_results, primary_mode)
     project = Project(new_folder(spark, "project"))
-    return collect_corpus(tables.read("feed_entries"), request, project, tables.allowed_categories())
+    feed = tables.read("feed_entries")
+    return collect_corpus(feed, request, project, tables.allowed_categories())
 
 
 def build_corpus_primary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +133,8 @@ def build_corpus_report(
     corpus = materialize(cleaning.clean_corpus(selected, selection.newest_first()))
     write_table(corpus, new_folder(spark, "corpus"), "csv")
     return reports.category_report(reports.papers_per_category(corpus), shown)
+
+
+def _listed_papers(tables: Tables) -> DataFrame:
+    papers = tables.read("papers").select(*_SHORT_RECORD, "published", "categories")
+    return selection.first_of_each_id(papers)

@@ -18,7 +18,9 @@ LATEST_ENTRIES = f"""(
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_seq DESC) = 1)"""
 
 
-def quota_sample(source: str, max_results: int, depth: str = "2 * quota", also: str = "true") -> str:
+def quota_sample(
+    source: str, max_results: int, depth: str = "2 * quota", also: str = "true"
+) -> str:
     """The rows of ``source`` that fill the default categories' quotas and also meet a condition."""
     return f"""
         WITH request AS (
@@ -29,7 +31,8 @@ def quota_sample(source: str, max_results: int, depth: str = "2 * quota", also:
             SELECT * FROM {source} JOIN request ON list_contains(codes, requested_category)
             QUALIFY row_number() OVER (
                 PARTITION BY requested_category ORDER BY {_NEWEST}) <= {depth})
-        SELECT *, row_number() OVER (PARTITION BY requested_category ORDER BY {_NEWEST})::INT AS rank
+        SELECT *, row_number() OVER (
+                      PARTITION BY requested_category ORDER BY {_NEWEST})::INT AS rank
         FROM candidates WHERE {_ALLOWED} AND {also} QUALIFY rank <= quota"""
 
 
@@ -109,7 +112,8 @@ RUN_COLLECT_REQUESTS_SQL = f"""
         SELECT * FROM candidates WHERE {_ALLOWED}
         QUALIFY row_number() OVER (PARTITION BY request_id, code ORDER BY {_NEWEST}) <= quota),
     firsts AS (
-        SELECT request_id, if(title <> '' AND length(summary) >= 100, primary_category, NULL) AS kept
+        SELECT request_id,
+               if(title <> '' AND length(summary) >= 100, primary_category, NULL) AS kept
         FROM drawn WHERE primary_mode OR list_contains(wanted, primary_category)
         QUALIFY row_number() OVER (PARTITION BY request_id, title ORDER BY {_NEWEST}) = 1),
     outcomes AS (

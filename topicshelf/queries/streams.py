@@ -38,7 +38,8 @@ def stream_newest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each default category's quota, filled with its newest entries."""
     tables = Tables(spark, data_dir)
     request = CollectRequest(tables.default_categories(), SAMPLE_SIZE)
-    job = NewestPerCategoryJob(spark, new_folder(spark, "stream"), request, tables.allowed_categories())
+    allowed = tables.allowed_categories()
+    job = NewestPerCategoryJob(spark, new_folder(spark, "stream"), request, allowed)
     return job.replay(tables.read("feed_entries"))
 
 

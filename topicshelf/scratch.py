@@ -15,8 +15,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicshelf import files
 from topicshelf.errors import InvalidRequestError
-from topicshelf.sources import files
+from topicshelf.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise InvalidRequestError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="topicshelf-"))
     return context.getCheckpointDir()

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from topicshelf import files
 from topicshelf.errors import InvalidRequestError, MissingDataError, UnreadableCorpusError
 from topicshelf.functions.times import parse_instant
 from topicshelf.scratch import materialize
-from topicshelf.sources import files, schemas
+from topicshelf.sources import schemas
 
 # Spark's defaults escape with backslashes, trim fields and cut times to milliseconds.
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -34,13 +35,19 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": 200_000,
     },
 }
+_SPARK_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*}"
 _READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Store ``rows`` at ``path`` in place of earlier output, even if they were read from it."""
+    """Store ``rows`` at ``path`` in place of earlier output, even if they were read from it.
+
+    Only a table that Spark wrote is replaced; a path that holds anything else is refused.
+    """
     if file_format not in _WRITE_OPTIONS:
         raise InvalidRequestError(f"format must be one of {', '.join(_WRITE_OPTIONS)}")
+    if _holds_other_files(rows.sparkSession, path):
+        raise InvalidRequestError(f"{path} holds files that are not an earlier table")
     if _reads_from(rows, path):
         rows = materialize(rows)
     rows.write.options(**_WRITE_OPTIONS[file_format]).save(str(path), file_format, "overwrite")
@@ -65,7 +72,7 @@ def read_papers(
     path = str(path)
     if not files.exists(spark, path):
         raise MissingDataError(f"no papers are stored at {path}")
-    is_parquet = path.endswith(".parquet") or files.any_match(spark, files.join(path, "*.parquet"))
+    is_parquet = path.endswith(".parquet") or _count_inside(spark, path, "*.parquet")
     with reporting_unreadable(path):
         papers = (_read_parquet if is_parquet else _read_csv)(spark, path, columns)
     absent = [name for name in required if name not in papers.columns]
@@ -106,6 +113,17 @@ def _typed(name: str) -> Column:
     return parse_instant(F.col(name)) if declared == "timestamp" else F.col(name).try_cast(declared)
 
 
+def _count_inside(spark: SparkSession, folder: str, names: str) -> int:
+    return files.count_matches(spark, files.join(folder, names))
+
+
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    if not files.exists(spark, path):
+        return False
+    own = _count_inside(spark, path, _SPARK_OUTPUT_NAMES)
+    return files.is_file(spark, path) or _count_inside(spark, path, "*") > own
+
+
 def _reads_from(rows: DataFrame, path: str) -> bool:
     if not files.exists(rows.sparkSession, path):
         return False

@@ -31,12 +31,12 @@ CLUSTERED_COLUMNS = (
     "cluster",
 )
 
-_TYPED_COLUMNS = {"seq": "long", "published": "timestamp", "updated": "timestamp", "cluster": "long"}
+_NOT_TEXT = {"seq": "long", "published": "timestamp", "updated": "timestamp", "cluster": "long"}
 
 
 def column_type(name: str) -> str:
     """The type of a paper's column. All but a few hold text."""
-    return _TYPED_COLUMNS.get(name, "string")
+    return _NOT_TEXT.get(name, "string")
 
 
 def paper_schema(columns: Iterable[str]) -> str:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicshelf import files
 from topicshelf.execution import collect_bounded, spread
-from topicshelf.sources import files, schemas
+from topicshelf.sources import schemas
 
 
 @dataclass(frozen=True)

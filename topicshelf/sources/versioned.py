@@ -7,15 +7,16 @@ folders that a retention job may drop.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicshelf import files
 from topicshelf.execution import local_table
 from topicshelf.operators.ranking import first_per_group
-from topicshelf.sources import files
 
 _SNAPSHOT, _ADDITION = "snapshot", "addition"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -69,16 +70,17 @@ class VersionedTable:
 
     def _changes(self) -> list[_Change]:
         changes = []
-        for marker in files.glob(self.spark, files.join(self.path, "[0-9]*-*", "_SUCCESS")):
+        for marker in files.glob(self.spark, files.join(self.path, "[0-9]*-*-*", "_SUCCESS")):
             folder = marker.removesuffix("/_SUCCESS")
-            version, kind = folder.rpartition("/")[2].split("-")
+            version, kind, _ = folder.rpartition("/")[2].split("-")
             changes.append(_Change(int(version), kind, folder))
         return sorted(changes)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version >= self.next_version():
-            folder = files.join(self.path, f"{version:010d}-{kind}")
-            rows.write.option(_MARK_SUCCESS, True).parquet(folder, mode="overwrite")
+            # Every attempt has its own folder, so stray tasks of a stopped one can do no harm.
+            folder = files.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
+            rows.write.option(_MARK_SUCCESS, True).parquet(folder)
 
 
 def _latest_snapshot(changes: Sequence[_Change]) -> int:
@@ -130,7 +132,8 @@ class KeyedTable:
         if offered is not None:
             later = later.unionByName(offered, allowMissingColumns=True)
         if self.lowest:
-            later = later.unionByName(base.select(*self.key, *self.lowest), allowMissingColumns=True)
+            defenders = base.select(*self.key, *self.lowest)
+            later = later.unionByName(defenders, allowMissingColumns=True)
         winners = first_per_group(later, self.key, [*self.lowest, F.desc_nulls_last(_WRITTEN_IN)])
         overriding = winners.where(F.col(_WRITTEN_IN).isNotNull())
         return overriding.unionByName(base.join(overriding, self.key, "left_anti"))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicshelf import files
 from topicshelf.execution import local_table
 from topicshelf.functions.times import utc_month
 from topicshelf.operators.topics import ASSIGNMENT_COLUMNS, TopicModel
-from topicshelf.sources import files
 from topicshelf.sources.models import load_topic_model
 from topicshelf.sources.versioned import KeyedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
@@ -18,7 +18,9 @@ ASSIGNMENTS_SCHEMA = """
     fetch_seq long, entry_id string, original_cluster int, distance_to_center double,
     is_outlier boolean, cluster int
 """
-DRIFT_SCHEMA = "month date, original_cluster int, size long, outlier_count long, avg_distance double"
+DRIFT_SCHEMA = """
+    month date, original_cluster int, size long, outlier_count long, avg_distance double
+"""
 _DRIFT_GROUP = ("month", "original_cluster")
 
 

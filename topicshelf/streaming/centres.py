@@ -49,7 +49,8 @@ class FollowCentresJob(FeedJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = sorted(collect_bounded(self.state.read(), "centres"))
-        centres = make_centres([(row.cluster, row.centre) for row in rows], self.features.num_features)
+        numbered = [(row.cluster, row.centre) for row in rows]
+        centres = make_centres(numbered, self.features.num_features)
         weights, arrivals = np.array([(row.weight, row.arrivals) for row in rows]).T
         self._absorb(batch, centres, weights, arrivals, version=batch_id + 1)
 

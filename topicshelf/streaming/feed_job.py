@@ -5,16 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicshelf.sources import files, schemas
+from topicshelf import files
+from topicshelf.session import is_local
+from topicshelf.sources import schemas
 from topicshelf.sources.feed import split_into_loads
 
 FILES_PER_BATCH = 1000
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = Lock()
 
 
 class FeedJob(ABC):
@@ -44,7 +48,7 @@ class FeedJob(ABC):
         entries = source.option("maxFilesPerTrigger", files_per_batch).parquet(str(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(entries).option("checkpointLocation", self._path("checkpoint"))
-        with _default_setting(self.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -64,7 +68,7 @@ class FeedJob(ABC):
 
 
 def on_computed_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap the batch function of a stateful stream so that it may read its rows any number of times.
+    """Let the batch function of a stateful stream read its rows any number of times.
 
     Spark commits state as a batch is computed. That must happen once and in full, even if the
     function finds that it stored this batch before a stop and has nothing left to do.
@@ -82,12 +86,18 @@ def on_computed_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[Data
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in state settings that the session leaves open while a stream copies them."""
+    settings = {_STATE_STORE_SETTING: _ROCKSDB}
+    if is_local(spark):
+        # State partitions are never merged, and the usual 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -68,7 +68,8 @@ class NewestPerCategoryJob(FeedJob):
         pool = stored.join(changed, "id", "left_anti").unionByName(arrived)
 
         place = ["requested_category", "id", "published"]
-        vacated = stored.join(changed, "id", "left_semi").select(place).subtract(arrived.select(place))
+        touched = stored.join(changed, "id", "left_semi")
+        vacated = touched.select(place).subtract(arrived.select(place))
         found = collect_bounded(vacated.select("requested_category").distinct(), "categories")
         if to_refill := [code for (code,) in found]:
             intact = pool.where(~F.col("requested_category").isin(to_refill))
