@@ -70,6 +70,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     expected = {
         header + 'a,"b\nb",c\nd': ("ok", 2, optional),
         header + 'a,"b""\n': ("unreadable", None, None),
+        header + 'a,"b\n"c",d': ("unreadable", None, None),
         header + "a,b,c,\n": ("unreadable", None, None),
         '"': ("unreadable", None, None),
         "\n" + header + "\r\n": ("empty", 0, optional),
@@ -148,13 +149,14 @@ def test_a_broken_json_line_costs_only_itself(spark):
         "{'entry_id': 'e'}",
         '[{"entry_id": "f"}]',
         '{"entry_id": ""}',
+        '{"entry_id": 7}',
         '{"entry_id": "g"}',
     ]
     parsed = parse_json_dumps(dumps(spark, "jsonl", ["\n".join(lines), None]))
     assert tuples(parsed.where("problem IS NULL").drop("dump_id", "problem")) == [
         (1, "a", " x\u2028y ", None, "Ann", day(0), None, "", None, None, None),
-        (8, "g", *[None] * 9),
+        (9, "g", *[None] * 9),
     ]
-    problems = ["not_a_json_object"] * 4 + ["missing_id"]
+    problems = ["not_a_json_object"] * 4 + ["missing_id"] * 2
     broken = parsed.where("problem IS NOT NULL")
     assert tuples(broken, "entry_no", "problem") == list(enumerate(problems, start=3))

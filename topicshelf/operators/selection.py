@@ -88,8 +88,8 @@ def list_by_category(papers: DataFrame, codes: Collection[str]) -> DataFrame:
     listed = F.col("categories")
     if not isinstance(papers.schema["categories"].dataType, ArrayType):
         listed = F.split(listed, LIST_SEPARATOR)
-    requested = F.array_distinct(F.filter(listed, lambda code: code.isin(*codes)))
-    return papers.withColumn("requested_category", F.explode(requested))
+    listings = papers.withColumn("requested_category", F.explode(F.array_distinct(listed)))
+    return listings.where(F.col("requested_category").isin(*codes))
 
 
 def newest_per_category(listed: DataFrame, limit: int) -> DataFrame:
@@ -132,19 +132,17 @@ def sample_by_keyword(
     """
     if not phrases or not all(phrases):
         raise InvalidRequestError("give at least one phrase, and no empty one")
+    distinct = list(dict.fromkeys(phrases))
     lowered = {f"_lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS}
-    scores = [
-        F.struct(
-            F.lit(phrase).alias("search_keyword"),
-            sum(count_occurrences(text, phrase.lower()) for text in lowered).alias("score"),
-        )
-        for phrase in dict.fromkeys(phrases)
-    ]
+    scores = [sum(count_occurrences(text, asked.lower()) for text in lowered) for asked in distinct]
     columns = ("seq", "id", "published", *keep)
-    scored = papers.withColumns(lowered).select(
-        *columns, F.filter(F.array(*scores), lambda hit: hit["score"] > 0).alias("_hits")
+    scored = papers.withColumns(lowered).select(*columns, F.array(*scores).alias("scores"))
+    hits = (
+        first_of_each_id(scored)
+        .select(*columns, F.posexplode("scores").alias("index", "score"))
+        .where(F.col("score") > 0)
+        .select(*columns, F.get(F.lit(distinct), "index").alias("search_keyword"), "score")
     )
-    hits = first_of_each_id(scored).select(*columns, F.inline("_hits"))
     most_relevant = [F.desc("score"), *newest_first()]
     return top_per_group(hits, ["search_keyword"], most_relevant, max_results // len(phrases))
 

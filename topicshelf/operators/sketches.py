@@ -14,6 +14,8 @@ from topicshelf.scratch import materialize
 TRACKED_WORDS = 10_000
 # 2^14 registers give a standard error of about 0.8%.
 HLL_PRECISION = 14
+# Every task makes a sketch per group. They are merged in this many shards before a last merge.
+MERGE_SHARDS = 256
 
 
 def estimate_top_words(
@@ -25,9 +27,13 @@ def estimate_top_words(
     as in a cluster whose words are nearly all rare, that cluster alone is counted exactly.
     """
     uses = clustered.select("cluster", F.explode(words).alias("word"))
-    frequent = F.call_function("approx_top_k", F.col("word"), F.lit(limit), F.lit(tracked))
+    shards = uses.groupBy("cluster", _shard()).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked:d})").alias("sketch"),
+        F.count("*").alias("tokens"),
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {limit:d})")
     sketched = materialize(
-        uses.groupBy("cluster").agg(frequent.alias("top"), F.count("*").alias("cluster_tokens"))
+        shards.groupBy("cluster").agg(top.alias("top"), F.sum("tokens").alias("cluster_tokens"))
     )
     is_full = F.size("top") >= limit
     counts = sketched.where(is_full).select(
@@ -49,7 +55,7 @@ def estimate_distinct_counts(papers: DataFrame, words: Column) -> DataFrame:
     listed = F.concat(F.array(clean_text("title")), words)
     items = papers.select("primary_category", F.posexplode(listed).alias("index", "item"))
     is_title, item = F.col("index") == 0, F.when(F.col("item") != "", F.xxhash64("item"))
-    sketches = items.groupBy("primary_category").agg(
+    sketches = items.groupBy("primary_category", _shard()).agg(
         F.count_if(is_title).alias("papers"),
         F.hll_sketch_agg(F.when(is_title, item), HLL_PRECISION).alias("titles"),
         F.hll_sketch_agg(F.when(~is_title, item), HLL_PRECISION).alias("words"),
@@ -64,3 +70,7 @@ def estimate_distinct_counts(papers: DataFrame, words: Column) -> DataFrame:
     return merged.select(
         "scope", category.alias("primary_category"), "papers", "distinct_titles", "distinct_words"
     ).where(F.col("primary_category").isNotNull())
+
+
+def _shard() -> Column:
+    return (F.spark_partition_id() % MERGE_SHARDS).alias("shard")

@@ -9,9 +9,10 @@ from pyspark.sql.types import ArrayType, StructType
 from topicshelf.functions.times import parse_instant
 from topicshelf.sources.feed import flatten_entries
 
-# Times are read as text, so that an invalid one costs only its own field.
+# Times are read as text, so that an invalid one costs only its own field. The id is read as a
+# variant, because a string column would also accept a number or an object.
 ENTRY_SCHEMA = """
-    entry_id string, title string, summary string, authors array<struct<name:string>>,
+    entry_id variant, title string, summary string, authors array<struct<name:string>>,
     published string, updated string, categories array<string>, primary_category string,
     pdf_url string, doi string
 """
@@ -37,10 +38,12 @@ def parse_json_dumps(dumps: DataFrame) -> DataFrame:
         F.array_size("parsed").eqNullSafe(2).alias("is_object"),
         F.inline_outer(F.slice("parsed", 1, 1)),
     )
-    lacks_id = F.coalesce("entry_id", F.lit("")) == ""
+    entry_id = F.when(F.schema_of_variant("entry_id") == "STRING", F.col("entry_id").cast("string"))
+    lacks_id = F.coalesce(entry_id, F.lit("")) == ""
     problem = F.when(~F.col("is_object"), "not_a_json_object").when(lacks_id, "missing_id")
     checked = entries.withColumns(
         {
+            "entry_id": entry_id,
             "published": parse_instant(F.col("published"), separators="T"),
             "updated": parse_instant(F.col("updated"), separators="T"),
             "problem": problem,

@@ -13,6 +13,7 @@ from topicshelf.operators.topics import ASSIGNMENT_COLUMNS, TopicModel
 from topicshelf.sources.models import load_topic_model
 from topicshelf.sources.versioned import KeyedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
+from topicshelf.streaming.repeats import drop_repeats
 
 ASSIGNMENTS_SCHEMA = """
     fetch_seq long, entry_id string, original_cluster int, distance_to_center double,
@@ -75,4 +76,4 @@ class ClusterDriftJob(FeedJob):
 def _assign_once(entries: DataFrame, model: TopicModel, *keep: str) -> DataFrame:
     """Repeated deliveries are dropped after assigning, so that no text is shuffled."""
     assigned = model.assign(entries).select("fetch_seq", *keep, *ASSIGNMENT_COLUMNS)
-    return assigned.dropDuplicates(["fetch_seq"])
+    return drop_repeats(assigned, ["fetch_seq"])

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicshelf.errors import InvalidRequestError, MissingDataError
-from topicshelf.execution import collect_bounded, local_table
 from topicshelf.functions.geometry import Centres, make_centres
 from topicshelf.operators import kmeans
+from topicshelf.operators.features import TEXT_COLUMNS
+from topicshelf.operators.kmeans import MemberTotals
 from topicshelf.sources.models import load_feature_model
 from topicshelf.sources.versioned import VersionedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
+from topicshelf.streaming.repeats import drop_repeats
 
 STATE_SCHEMA = f"{kmeans.CENTRES_SCHEMA}, weight double, arrivals long, last_move double"
 
@@ -33,8 +36,9 @@ class FollowCentresJob(FeedJob):
 
     def start_from(self, centres: Centres, vectors: DataFrame) -> None:
         """Settle rough centres on the vectors of a known corpus. A job under way is left alone."""
-        nothing = np.zeros(len(centres))
-        self._absorb(vectors, centres, nothing, nothing, version=0)
+        if self.state.next_version() == 0:
+            totals, nothing = _totals(vectors, centres), np.zeros(len(centres))
+            self._store_step(centres, totals, inertia=nothing, arrivals=nothing, version=0)
 
     def result(self) -> DataFrame:
         """Each centre, its weight, the ``arrivals`` it took in, and how far it last moved."""
@@ -43,35 +47,36 @@ class FollowCentresJob(FeedJob):
     def _writer(self, entries: DataFrame) -> DataStreamWriter:
         if self.state.next_version() == 0:
             raise MissingDataError("there are no centres to follow; call start_from first")
-        vectors = self.features.transform(entries).select("fetch_seq", "features")
-        unseen = vectors.dropDuplicates(["fetch_seq"])
-        return unseen.writeStream.foreachBatch(on_computed_batch(self._apply))
+        unseen = drop_repeats(entries.select("fetch_seq", *TEXT_COLUMNS), ["fetch_seq"])
+        vectors = self.features.transform(unseen).select("features")
+        return vectors.writeStream.foreachBatch(on_computed_batch(self._apply))
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = sorted(collect_bounded(self.state.read(), "centres"))
-        numbered = [(row.cluster, row.centre) for row in rows]
-        centres = make_centres(numbered, self.features.num_features)
-        weights, arrivals = np.array([(row.weight, row.arrivals) for row in rows]).T
-        self._absorb(batch, centres, weights, arrivals, version=batch_id + 1)
+    def _apply(self, vectors: DataFrame, batch_id: int) -> None:
+        state = self.state.read().toArrow().sort_by("cluster").to_pydict()
+        centres = make_centres(zip(state["cluster"], state["centre"]), self.features.num_features)
+        totals = _totals(vectors, centres)
+        inertia = np.array(state["weight"]) * (self.decay if totals.sizes.any() else 1.0)
+        self._store_step(centres, totals, inertia, state["arrivals"] + totals.sizes, batch_id + 1)
 
-    def _absorb(
+    def _store_step(
         self,
-        vectors: DataFrame,
         centres: Centres,
-        weights: np.ndarray,
+        totals: MemberTotals,
+        inertia: np.ndarray,
         arrivals: np.ndarray,
         version: int,
     ) -> None:
-        (totals,) = kmeans.member_totals(kmeans.pack_vectors(vectors), [centres])
-        inertia = weights * (self.decay if totals.sizes.any() else 1.0)
         moved = kmeans.move_centres(centres, totals, inertia)
-        figures = {
+        state = {
+            "cluster": moved.clusters,
+            "centre": list(moved.weights),
             "weight": inertia + totals.sizes,
-            "arrivals": (arrivals + totals.sizes if version else arrivals).astype(np.int64),
+            "arrivals": arrivals,
             "last_move": np.linalg.norm(moved.weights - centres.weights, axis=1),
         }
-        rows = [
-            {**row, **{name: values[index] for name, values in figures.items()}}
-            for index, row in enumerate(kmeans.centre_rows(moved))
-        ]
-        self.state.replace(local_table(self.spark, rows, STATE_SCHEMA).coalesce(1), version)
+        rows = self.spark.createDataFrame(pa.table(state), STATE_SCHEMA)
+        self.state.replace(rows.coalesce(1), version)
+
+
+def _totals(vectors: DataFrame, centres: Centres) -> MemberTotals:
+    return kmeans.member_totals(kmeans.pack_vectors(vectors), [centres])[0]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicshelf.functions.times import utc_month
 from topicshelf.sources.versioned import KeyedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
+from topicshelf.streaming.repeats import drop_repeats
 
 GROUP = ("month", "primary_category")
 COUNTS_SCHEMA = """
@@ -36,9 +37,9 @@ class CategoryCountsJob(FeedJob):
             entries.withColumn("month", utc_month("published"))
             .dropna(subset=GROUP)
             .select(*GROUP, "fetched_at", F.inline(F.array(as_fetch, as_paper)))
-            .dropDuplicates([*GROUP, "fetch_seq", "entry_id"])
         )
-        counts = sightings.groupBy(*GROUP).agg(
+        first_sightings = drop_repeats(sightings, [*GROUP, "fetch_seq", "entry_id"])
+        counts = first_sightings.groupBy(*GROUP).agg(
             F.count("fetch_seq").alias("fetches"),
             F.count("entry_id").alias("papers"),
             F.max("fetched_at").alias("last_fetched_at"),

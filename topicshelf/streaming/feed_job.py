@@ -16,8 +16,12 @@ from topicshelf.sources import schemas
 from topicshelf.sources.feed import split_into_loads
 
 FILES_PER_BATCH = 1000
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 _settings_lock = Lock()
 
 
@@ -88,7 +92,7 @@ def on_computed_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[Data
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open while a stream copies them."""
-    settings = {_STATE_STORE_SETTING: _ROCKSDB}
+    settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never merged, and the usual 200 are too many for one machine.
         settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
