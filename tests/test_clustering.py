@@ -64,21 +64,21 @@ def test_refining_resumes_after_a_stop_with_the_same_result(spark, tmp_path, mon
     vectors = np.arange(40.0).reshape(-1, 1)
     start = centres_at([0], [1], [1000])
     expected, iterations = brute_force.lloyd(vectors, start.weights)
-    scans, member_totals = [], kmeans.member_totals
+    steps, move_centres = [], kmeans.move_centres
 
-    def stop_at_fourth_scan(*arguments):
-        scans.append(arguments)
-        if len(scans) == 4:
+    def stop_at_fourth_step(*arguments):
+        steps.append(arguments)
+        if len(steps) == 4:
             raise InterruptedError
-        return member_totals(*arguments)
+        return move_centres(*arguments)
 
-    monkeypatch.setattr(kmeans, "member_totals", stop_at_fourth_scan)
+    monkeypatch.setattr(kmeans, "move_centres", stop_at_fourth_step)
     with pytest.raises(InterruptedError):
         refine_and_save(points(spark, vectors), start, tmp_path, save_every=2)
     for _ in range(2):
         fit = refine_and_save(points(spark, vectors), start, tmp_path, save_every=2)
         assert fit.centres.weights == pytest.approx(expected)
-        assert fit.iterations == iterations == len(scans) - 2
+        assert fit.iterations == iterations == len(steps) - 2
     assert fit.centres.weights[2] == 1000
 
 

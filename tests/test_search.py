@@ -10,6 +10,7 @@ from topicshelf.operators import paging, saved_searches, search
 from topicshelf.operators.labels import caption_clusters
 from topicshelf.operators.search import Facets
 from topicshelf.plans import serve
+from topicshelf.plans.outputs import export_papers
 from topicshelf.sources.schemas import TABLES
 
 
@@ -87,6 +88,16 @@ def test_saved_searches_are_answered_in_several_scans(spark, shelf, distributed,
     ]
 
 
+def test_browsing_one_cluster_of_a_parquet_export_reads_no_other(spark, shelf, tmp_path):
+    for _ in range(2):
+        export_papers(shelf, None, tmp_path, "parquet")
+    # The last cluster's file is overwritten with made-up bytes that no reader would accept.
+    (last_part,) = tmp_path.glob("cluster=2/*.parquet")
+    last_part.write_text("not Parquet")
+    page = serve.browse_papers(spark, tmp_path, "naive", cluster=1)
+    assert tuples(page, "seq", "cluster", "total") == [(2, 1, 1)]
+
+
 def test_browsing_needs_clustered_papers(spark, tmp_path):
     with pytest.raises(MissingDataError):
         serve.browse_papers(spark, tmp_path / "absent")

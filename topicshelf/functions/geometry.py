@@ -23,6 +23,8 @@ from topicshelf.errors import InvalidRequestError, TooLargeError
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CENTRE_WEIGHTS = 4_000_000
+# The figures that ``sum_members`` keeps per centre besides the vector sum.
+EXTRA_TOTALS = 3
 # A squared distance this small next to the squared lengths involved is rounding error.
 _ROUNDING_NOISE = 1e-13
 _VECTORS_PER_PACK = 2000
@@ -53,12 +55,17 @@ class ClusterMeans(Centres):
     spreads: np.ndarray
 
 
+def check_size(centres: int, dimension: int) -> None:
+    """Refuse more centres than may be sent to every task at once."""
+    if centres * dimension > MAX_CENTRE_WEIGHTS:
+        raise TooLargeError(f"centres may hold at most {MAX_CENTRE_WEIGHTS} weights in all")
+
+
 def make_centres(numbered: Iterable[tuple[int, Sequence[float]]], dimension: int) -> Centres:
     """Check ``(cluster, weights)`` pairs and put them in order."""
     ordered = sorted(numbered, key=lambda pair: pair[0])
     clusters = [cluster for cluster, _ in ordered]
-    if len(clusters) * dimension > MAX_CENTRE_WEIGHTS:
-        raise TooLargeError(f"centres may hold at most {MAX_CENTRE_WEIGHTS} weights")
+    check_size(len(clusters), dimension)
     if len(set(clusters)) < len(clusters):
         raise InvalidRequestError("two centres have the same cluster number")
     if any(centre is None or len(centre) != dimension for _, centre in ordered):
@@ -220,9 +227,12 @@ def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[VectorBatch]:
+def _vector_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[VectorBatch]:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
+        if "packed" not in batch.schema.names:
+            yield VectorBatch(batch.column(0))
+            continue
         for packed in batch.column("packed"):
             reader = pa.ipc.open_stream(packed.as_buffer(), options=options)
             yield VectorBatch(reader.read_next_batch().column(0))
@@ -231,18 +241,20 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[VectorBatch]:
 def sum_members(
     centre_sets: Sequence[Centres], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up one partition of packed vectors by nearest centre, for every set of centres.
+    """Add up a partition of vectors, packed or not, by nearest centre for every set of centres.
 
     Each set has a matrix with a row per centre: its members' vector sum, then their count, their
     squared lengths and their squared distances. The non-zero cells are emitted.
     """
-    matrices = [np.zeros((len(centres), centres.dimension + 3)) for centres in centre_sets]
-    for vectors in _unpack(batches):
+    width = centre_sets[0].dimension + EXTRA_TOTALS
+    matrices = [np.zeros((len(centres), width)) for centres in centre_sets]
+    for vectors in _vector_batches(batches):
         for centres, matrix in zip(centre_sets, matrices):
             position, squared = vectors.nearest(centres)
-            cells = vectors.per_value(position * matrix.shape[1]) + vectors.buckets
+            cells = vectors.per_value(position * width) + vectors.buckets
             matrix += np.bincount(cells, vectors.values, matrix.size).reshape(matrix.shape)
-            for column, per_row in enumerate((None, vectors.squared_norms, squared), start=-3):
+            extras = (np.ones(len(vectors)), vectors.squared_norms, squared)
+            for column, per_row in enumerate(extras, start=centres.dimension):
                 matrix[:, column] += np.bincount(position, per_row, len(centres))
     flat = np.concatenate([matrix.ravel() for matrix in matrices])
     filled = np.flatnonzero(flat)

@@ -19,11 +19,6 @@ def clean_texts(papers: DataFrame, columns: Sequence[str] = ("title", "summary")
     return papers.withColumns({name: clean_text(name) for name in columns})
 
 
-def first_of_each_title(papers: DataFrame, order: Order = ("seq",)) -> DataFrame:
-    """Keep one paper per title, compared exactly."""
-    return first_per_group(papers, ["title"], order)
-
-
 def drop_blank_papers(cleaned: DataFrame) -> DataFrame:
     """Keep the papers that have both a title and a summary."""
     return cleaned.where((F.col("title") != "") & (F.col("summary") != ""))
@@ -43,6 +38,22 @@ def flaw(min_length: int = MIN_SUMMARY_LENGTH) -> Column:
     )
 
 
+def title_winners(
+    papers: DataFrame, order: Order = ("seq",), min_length: int = MIN_SUMMARY_LENGTH
+) -> DataFrame:
+    """The first paper of each cleaned title, with its text cleaned and its ``flaw`` added.
+
+    The flaw is found before the shuffle, so summaries are shuffled only if a later step reads them.
+    """
+    rated = clean_texts(papers).withColumn("flaw", flaw(min_length))
+    return first_per_group(rated, ["title"], order)
+
+
+def without_flaws(winners: DataFrame) -> DataFrame:
+    """The ``title_winners`` that are fit for the corpus."""
+    return winners.where(F.col("flaw").isNull()).drop("flaw")
+
+
 def clean_corpus(
     papers: DataFrame, order: Order = ("seq",), min_length: int = MIN_SUMMARY_LENGTH
 ) -> DataFrame:
@@ -50,8 +61,7 @@ def clean_corpus(
 
     Titles are settled first, so an unfit first copy also removes a fit later one.
     """
-    unique = first_of_each_title(clean_texts(papers), order)
-    return drop_short_summaries(drop_blank_papers(unique), min_length)
+    return without_flaws(title_winners(papers, order, min_length))
 
 
 def count_title_copies(papers: DataFrame) -> DataFrame:
@@ -74,10 +84,8 @@ def cleaning_outcomes(papers: DataFrame, min_length: int = MIN_SUMMARY_LENGTH) -
     The first paper of each title is joined back on the unique ``seq``, never on the title, which
     any number of papers may share.
     """
-    judged = clean_texts(papers).select(
-        "seq", "title", F.coalesce(flaw(min_length), F.lit("kept")).alias("outcome")
-    )
-    firsts = materialize(first_of_each_title(judged).drop("title"))
+    outcome = F.coalesce("flaw", F.lit("kept")).alias("outcome")
+    firsts = materialize(title_winners(papers, min_length=min_length).select("seq", outcome))
     return papers.join(firsts, "seq", "left").fillna({"outcome": "duplicate_title"})
 
 

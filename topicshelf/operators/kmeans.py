@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.errors import InvalidRequestError, TooLargeError
+from topicshelf.errors import InvalidRequestError
 from topicshelf.execution import collect_bounded, is_empty, local_table
 from topicshelf.functions import geometry
 from topicshelf.functions.geometry import MAX_CENTRE_WEIGHTS, Centres, make_centres
@@ -58,8 +58,7 @@ class MemberTotals:
 
 def fit_kmeans(vectors: DataFrame, dimension: int, settings: KMeansSettings) -> KMeansFit:
     """Fit ``k`` centres with MLlib; fewer if there are fewer distinct vectors."""
-    if settings.k * dimension > MAX_CENTRE_WEIGHTS:
-        raise TooLargeError(f"centres may hold at most {MAX_CENTRE_WEIGHTS} weights")
+    geometry.check_size(settings.k, dimension)
     points = vectors.select("features")
     if is_empty(points):
         return KMeansFit(make_centres([], dimension), is_final=True)
@@ -87,11 +86,12 @@ def refine_centres(
     MLlib's DataFrame API cannot start from given centres. Nothing here is random, so continuing
     from any yielded state ends in the same centres. A centre without members stays where it is.
     """
-    packed = pack_vectors(vectors).persist()
+    # Packed into blocks of bytes, the vectors reach each iteration without being decoded by value.
+    packed = _unwrapped(vectors).mapInArrow(geometry.pack_batches, "packed binary").persist()
     try:
         fit = start
         while not fit.is_final:
-            (totals,) = member_totals(packed, [fit.centres])
+            (totals,) = _sum_members(packed, [fit.centres])
             moved = move_centres(fit.centres, totals)
             largest_move = np.linalg.norm(moved.weights - fit.centres.weights, axis=1).max()
             done = fit.iterations + 1
@@ -102,23 +102,9 @@ def refine_centres(
         packed.unpersist()
 
 
-def pack_vectors(vectors: DataFrame) -> DataFrame:
-    """``features`` in blocks of bytes, which can be scanned again without decoding each value."""
-    unwrapped = vectors.select(F.unwrap_udt("features").alias("features"))
-    return unwrapped.mapInArrow(geometry.pack_batches, "packed binary")
-
-
-def member_totals(packed: DataFrame, centre_sets: Sequence[Centres]) -> list[MemberTotals]:
+def member_totals(vectors: DataFrame, centre_sets: Sequence[Centres]) -> list[MemberTotals]:
     """Totals for every set of centres from one scan. Each task sends sums, not vectors."""
-    partial_sums = packed.mapInArrow(
-        partial(geometry.sum_members, centre_sets), "cell long, total double"
-    )
-    cells = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    lengths = [len(centres) for centres in centre_sets]
-    stacked = np.zeros((sum(lengths), centre_sets[0].dimension + 3))
-    stacked.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    matrices = np.split(stacked, np.cumsum(lengths)[:-1])
-    return [MemberTotals(matrix[:, :-3], *matrix[:, -3:].T) for matrix in matrices]
+    return _sum_members(_unwrapped(vectors), centre_sets)
 
 
 def move_centres(
@@ -174,3 +160,19 @@ def describe_centres(vectors: DataFrame, centres: Centres) -> DataFrame:
     )
     table = local_table(vectors.sparkSession, centre_rows(centres), CENTRES_SCHEMA)
     return table.join(members, "cluster", "left").fillna(0, ["size", "cost"])
+
+
+def _unwrapped(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.unwrap_udt("features").alias("features"))
+
+
+def _sum_members(rows: DataFrame, centre_sets: Sequence[Centres]) -> list[MemberTotals]:
+    lengths, dimension = [len(centres) for centres in centre_sets], centre_sets[0].dimension
+    geometry.check_size(sum(lengths), dimension)
+    add_up = partial(geometry.sum_members, centre_sets)
+    per_task = rows.mapInArrow(add_up, "cell long, total double")
+    cells = per_task.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    stacked = np.zeros((sum(lengths), dimension + geometry.EXTRA_TOTALS))
+    stacked.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    matrices = np.split(stacked, np.cumsum(lengths)[:-1])
+    return [MemberTotals(matrix[:, :dimension], *matrix[:, dimension:].T) for matrix in matrices]

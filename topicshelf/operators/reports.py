@@ -12,6 +12,7 @@ from topicshelf.functions.display import comma_list, share_in_tenths
 from topicshelf.operators import profiles
 from topicshelf.operators.ranking import list_in_order, number_rows, top_per_group
 
+# Clusters count as balanced below this coefficient of variation and above this ratio of sizes.
 MAX_BALANCED_VARIATION = 0.5
 MIN_BALANCED_SCORE = 0.3
 # The largest cluster's percentage above which the spread is called dominated, or merely balanced.

@@ -33,15 +33,15 @@ class GrowingCorpus:
 
     def read(self) -> DataFrame:
         """The corpus as of the last complete load."""
-        return self.firsts.read().where(F.col("flaw").isNull()).drop("flaw")
+        return cleaning.without_flaws(self.firsts.read())
 
     def _add(self, papers: DataFrame, origin: str, order_column: str) -> None:
         load = papers.select(
             F.lit(origin).alias("origin"), F.col(order_column).alias("origin_seq"), *PAPER_COLUMNS
         )
-        unique = cleaning.first_of_each_title(cleaning.clean_texts(load), ["origin_seq"])
-        unseen = unique.join(self.firsts.read().select("title"), "title", "left_anti")
-        self.firsts.append(unseen.withColumn("flaw", cleaning.flaw()), self.firsts.next_version())
+        winners = cleaning.title_winners(load, ["origin_seq"])
+        unseen = winners.join(self.firsts.read().select("title"), "title", "left_anti")
+        self.firsts.append(unseen, self.firsts.next_version())
 
 
 class RevisionTable:

@@ -34,7 +34,7 @@ DEDUP_BY_TITLE_SQL = f"""
 CLEAN_CORPUS_SQL = corpus_of("papers", "seq")
 
 CLEANING_FUNNEL_SQL = f"""
-    WITH judged AS (
+    WITH rated AS (
         SELECT coalesce(primary_category, 'Unknown') AS category,
                CASE WHEN seq > min(seq) OVER (PARTITION BY title) THEN 'duplicate_title'
                     WHEN title = '' THEN 'blank_title'
@@ -44,4 +44,4 @@ CLEANING_FUNNEL_SQL = f"""
         FROM ({cleaned("papers")}))
     SELECT category, outcome, count(*) AS papers,
            100 * count(*) / sum(count(*)) OVER (PARTITION BY category) AS percentage
-    FROM judged GROUP BY category, outcome"""
+    FROM rated GROUP BY category, outcome"""

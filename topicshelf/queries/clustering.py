@@ -72,14 +72,15 @@ def reassign_outliers(spark: SparkSession, data_dir: str, k: int = K) -> DataFra
 def cluster_from_balanced_sample(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Learn weights and centres from a category-balanced sample, then assign every paper."""
     tables = Tables(spark, data_dir)
-    sample = sample_by_category(spark, data_dir, CORPUS_SIZE).select("seq").distinct()
-    marks = materialize(sample.withColumn("in_sample", F.lit(True)))
+    drawn = sample_by_category(spark, data_dir, CORPUS_SIZE).select("seq").distinct()
+    marks = materialize(drawn.withColumn("in_sample", F.lit(True)))
+    # Gathered into a few partitions, the sample no longer costs a task per split of the table.
+    sample = tables.read("papers").join(marks, "seq", "left_semi").hint("rebalance")
+    vectors, feature_model = features.vectorize(sample, FeatureSettings(tables.stop_words()))
+    fit = kmeans.fit_kmeans(vectors, NUM_FEATURES, KMeansSettings(k))
     papers = tables.read_spread("papers").join(marks, "seq", "left").fillna({"in_sample": False})
-    in_sample = F.col("in_sample")
-    settings = FeatureSettings(tables.stop_words())
-    vectors, _ = features.vectorize(papers, settings, ("seq", "in_sample"), fit_on=in_sample)
-    fit = kmeans.fit_kmeans(vectors.where(in_sample), NUM_FEATURES, KMeansSettings(k))
-    return kmeans.assign_clusters(vectors, fit.centres).drop("features")
+    assigned = kmeans.assign_clusters(feature_model.transform(papers), fit.centres)
+    return assigned.select("seq", "in_sample", "cluster", "distance_to_center")
 
 
 def split_largest_cluster(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:

@@ -35,11 +35,13 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": 200_000,
     },
 }
-_SPARK_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None
+) -> None:
     """Store ``rows`` at ``path`` in place of earlier output, even if they were read from it.
 
     Only a table that Spark wrote is replaced; a path that holds anything else is refused.
@@ -50,7 +52,8 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
         raise InvalidRequestError(f"{path} holds files that are not an earlier table")
     if _reads_from(rows, path):
         rows = materialize(rows)
-    rows.write.options(**_WRITE_OPTIONS[file_format]).save(str(path), file_format, "overwrite")
+    writer = rows.write.options(**_WRITE_OPTIONS[file_format], partitionOverwriteMode="static")
+    writer.save(str(path), file_format, "overwrite", partition_by)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -72,9 +75,9 @@ def read_papers(
     path = str(path)
     if not files.exists(spark, path):
         raise MissingDataError(f"no papers are stored at {path}")
-    is_parquet = path.endswith(".parquet") or _count_inside(spark, path, "*.parquet")
+    read = _read_parquet if _is_parquet(spark, path) else _read_csv
     with reporting_unreadable(path):
-        papers = (_read_parquet if is_parquet else _read_csv)(spark, path, columns)
+        papers = read(spark, path, columns)
     absent = [name for name in required if name not in papers.columns]
     if absent:
         raise UnreadableCorpusError(f"the papers at {path} lack: {', '.join(absent)}")
@@ -117,6 +120,11 @@ def _count_inside(spark: SparkSession, folder: str, names: str) -> int:
     return files.count_matches(spark, files.join(folder, names))
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    patterns = ("*.parquet", "*=*/*.parquet")
+    return path.endswith(".parquet") or any(_count_inside(spark, path, each) for each in patterns)
+
+
 def _holds_other_files(spark: SparkSession, path: str) -> bool:
     if not files.exists(spark, path):
         return False

@@ -37,7 +37,8 @@ class FollowCentresJob(FeedJob):
     def start_from(self, centres: Centres, vectors: DataFrame) -> None:
         """Settle rough centres on the vectors of a known corpus. A job under way is left alone."""
         if self.state.next_version() == 0:
-            totals, nothing = _totals(vectors, centres), np.zeros(len(centres))
+            (totals,) = kmeans.member_totals(vectors, [centres])
+            nothing = np.zeros(len(centres))
             self._store_step(centres, totals, inertia=nothing, arrivals=nothing, version=0)
 
     def result(self) -> DataFrame:
@@ -54,7 +55,7 @@ class FollowCentresJob(FeedJob):
     def _apply(self, vectors: DataFrame, batch_id: int) -> None:
         state = self.state.read().toArrow().sort_by("cluster").to_pydict()
         centres = make_centres(zip(state["cluster"], state["centre"]), self.features.num_features)
-        totals = _totals(vectors, centres)
+        (totals,) = kmeans.member_totals(vectors, [centres])
         inertia = np.array(state["weight"]) * (self.decay if totals.sizes.any() else 1.0)
         self._store_step(centres, totals, inertia, state["arrivals"] + totals.sizes, batch_id + 1)
 
@@ -76,7 +77,3 @@ class FollowCentresJob(FeedJob):
         }
         rows = self.spark.createDataFrame(pa.table(state), STATE_SCHEMA)
         self.state.replace(rows.coalesce(1), version)
-
-
-def _totals(vectors: DataFrame, centres: Centres) -> MemberTotals:
-    return kmeans.member_totals(kmeans.pack_vectors(vectors), [centres])[0]

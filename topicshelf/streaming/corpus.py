@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicshelf.operators import cleaning
@@ -29,12 +28,10 @@ class CleanCorpusJob(FeedJob):
 
     def result(self) -> DataFrame:
         """The clean corpus."""
-        return self.winners.read().where(F.col("flaw").isNull()).drop("flaw")
+        return cleaning.without_flaws(self.winners.read())
 
     def _writer(self, entries: DataFrame) -> DataStreamWriter:
-        cleaned = cleaning.clean_texts(flatten_entries(entries, "fetch_seq"))
-        return cleaned.writeStream.foreachBatch(self._merge)
+        return flatten_entries(entries, "fetch_seq").writeStream.foreachBatch(self._merge)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = cleaning.first_of_each_title(batch, ["fetch_seq"])
-        self.winners.merge(firsts.withColumn("flaw", cleaning.flaw()), batch_id)
+        self.winners.merge(cleaning.title_winners(batch, ["fetch_seq"]), batch_id)
