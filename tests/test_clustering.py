@@ -60,6 +60,12 @@ def test_a_fit_has_k_centres_unless_there_are_fewer_distinct_vectors(spark, valu
     assert len(np.unique(fit.centres.weights)) == len(fit.centres) == expected
 
 
+def test_random_seeding_that_draws_only_copies_still_finds_k_centres(spark):
+    settings = KMeansSettings(k=3, seeding=kmeans.SEED_AT_RANDOM)
+    fit = kmeans.fit_kmeans(points(spark, [[0]] * 200 + [[5], [9]]), 1, settings)
+    assert sorted(fit.centres.weights.ravel()) == [0, 5, 9]
+
+
 def test_refining_resumes_after_a_stop_with_the_same_result(spark, tmp_path, monkeypatch):
     vectors = np.arange(40.0).reshape(-1, 1)
     start = centres_at([0], [1], [1000])

@@ -140,6 +140,7 @@ def test_a_project_from_feed_to_results(spark, project, command, tmp_path):
         ("e1", 12, 3),
     ]
     assert command("stream", "assign", tmp_path / "feed") == [{"stored_rows": 36}]
+    assert command("stream", "centres", tmp_path / "feed") == [{"stored_rows": 3}]
 
 
 def test_importing_a_folder_sets_broken_files_aside(spark, project, command, tmp_path):

@@ -56,6 +56,15 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.mark.parametrize("stored_files", [1, 3])
+def test_a_stored_feed_is_replayed_in_several_batches(spark, tmp_path, stored_files):
+    entries = feed(spark, [entry(number) for number in range(9)] * 2)
+    entries.repartition(stored_files).write.parquet(str(tmp_path / "feed"))
+    job = CleanCorpusJob(spark, tmp_path / "job")
+    assert tuples(job.replay(tmp_path / "feed"), "fetch_seq") == [(n,) for n in range(9)]
+    assert job.winners.next_version() == 3
+
+
 def test_a_late_first_copy_displaces_the_stored_paper(deliver):
     early = [entry(5, title="A"), entry(6, title="B"), entry(7, title="C")]
     late = [entry(1, title=" A"), entry(2, title="B", summary="short"), entry(7, title="C")]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from topicshelf.errors import MissingDataError, TopicShelfError
 from topicshelf.operators import paging, reports
 from topicshelf.operators.cleaning import clean_corpus
 from topicshelf.operators.features import FeatureSettings
-from topicshelf.operators.kmeans import KMeansSettings
+from topicshelf.operators.kmeans import SEED_AT_RANDOM, SEED_BY_DISTANCE, KMeansSettings
+from topicshelf.operators.scoring import SWEEP_SETTINGS
 from topicshelf.operators.selection import CollectRequest
 from topicshelf.plans import cluster, ingest, serve
 from topicshelf.plans.cluster import ClusterSettings
@@ -24,14 +25,17 @@ from topicshelf.scratch import scratch_scope
 from topicshelf.session import build_session
 from topicshelf.sources import raw_files, schemas
 from topicshelf.sources.corpus import read_papers, write_table
+from topicshelf.sources.models import load_topic_model
 from topicshelf.sources.runs import read_runs
 from topicshelf.sources.tables import Tables
 from topicshelf.streaming.assignment import AssignClustersJob, ClusterDriftJob
+from topicshelf.streaming.centres import FollowCentresJob
 from topicshelf.streaming.corpus import CleanCorpusJob
 from topicshelf.streaming.counts import CategoryCountsJob
+from topicshelf.streaming.feed_job import FeedJob
 from topicshelf.streaming.selection import NewestPerCategoryJob
 
-STREAM_JOBS = ("corpus", "counts", "newest", "assign", "drift")
+STREAM_JOBS = ("corpus", "counts", "newest", "assign", "drift", "centres")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -51,14 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _run(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
     lists = Tables(spark, options.lists) if options.lists else None
     request, allowed = _request(lists, options)
-    stop_words = lists.stop_words() if lists else defaults.STOP_WORDS
-    settings = ClusterSettings(
-        FeatureSettings(stop_words, options.num_features, unit_length=options.unit_length),
-        KMeansSettings(options.k, options.seed),
-        tuple(options.k_range) if options.k_range else None,
-        top_words=options.top_words,
-        file_format=options.format,
-    )
+    settings = _cluster_settings(lists, options)
     feed = _read_feed(spark, options.feed) if options.feed else None
     taxonomy = lists.read("taxonomy") if lists else None
     stages = [options.only] if options.only else cluster.STAGES
@@ -109,6 +106,7 @@ def _stream(spark: SparkSession, project: Project, options: Namespace) -> DataFr
         "newest": lambda: NewestPerCategoryJob(spark, folder, *_request(lists, options)),
         "assign": lambda: AssignClustersJob(spark, folder, project.model),
         "drift": lambda: ClusterDriftJob(spark, folder, project.model),
+        "centres": lambda: _follow_centres(spark, project, folder, options.decay),
     }[options.job]()
     job.start(options.landing, options.interval).awaitTermination()
     return job.result().agg(F.count("*").alias("stored_rows"))
@@ -122,6 +120,26 @@ def _request(lists: Tables | None, options: Namespace) -> tuple[CollectRequest,
     return CollectRequest(categories, options.max_results, options.primary_mode), allowed
 
 
+def _cluster_settings(lists: Tables | None, options: Namespace) -> ClusterSettings:
+    stop_words = lists.stop_words() if lists else defaults.STOP_WORDS
+    seeding = SEED_AT_RANDOM if options.unit_length else SEED_BY_DISTANCE
+    return ClusterSettings(
+        features=FeatureSettings(stop_words, options.num_features, unit_length=options.unit_length),
+        kmeans=KMeansSettings(options.k, options.seed, seeding=seeding),
+        k_range=tuple(options.k_range) if options.k_range else None,
+        sweep=replace(SWEEP_SETTINGS, seeding=seeding),
+        top_words=options.top_words,
+        file_format=options.format,
+    )
+
+
+def _follow_centres(spark: SparkSession, project: Project, folder: str, decay: float) -> FeedJob:
+    job = FollowCentresJob(spark, folder, project.model, decay)
+    corpus = job.features.transform(read_papers(spark, project.corpus))
+    job.start_from(load_topic_model(spark, project.model).centres, corpus)
+    return job
+
+
 def _read_feed(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise MissingDataError(f"no feed is stored at {path}")
@@ -143,10 +161,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("topicshelf", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler: object, summary: str) -> ArgumentParser:
-        sub = commands.add_parser(
-            name, help=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
+    def command(name: str, handler: Callable[..., DataFrame], summary: str) -> ArgumentParser:
+        sub = commands.add_parser(name, help=summary, formatter_class=ArgumentDefaultsHelpFormatter)
         sub.set_defaults(command=handler)
         sub.add_argument("project", help="the folder that holds the project's results")
         sub.add_argument("--corpus", help="where the corpus is, if not in the project folder")
@@ -181,6 +197,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="the folder in which Parquet files of entries arrive")
     stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
+    stream.add_argument("--decay", type=float, default=1.0, help="weight centres keep per batch")
     _add_request_options(stream)
     return parser
 

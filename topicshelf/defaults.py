@@ -41,13 +41,13 @@ CATEGORY_LABELS = {
     "cs.AI": "Artificial Intelligence",
     "cs.CC": "Computational Complexity",
     "cs.CG": "Computational Geometry",
-    "cs.CL": "Computation and Language",
-    "cs.CR": "Cryptography and Security",
+    "cs.CL": "Language Processing",
+    "cs.CR": "Security",
     "cs.CV": "Computer Vision",
     "cs.DB": "Databases",
     "cs.DC": "Distributed Computing",
     "cs.DM": "Discrete Mathematics",
-    "cs.DS": "Data Structures and Algorithms",
+    "cs.DS": "Data Structures",
     "cs.FL": "Formal Languages",
     "cs.GT": "Game Theory",
     "cs.HC": "Human-Computer Interaction",
@@ -55,17 +55,17 @@ CATEGORY_LABELS = {
     "cs.IR": "Information Retrieval",
     "cs.LG": "Learning Algorithms",
     "cs.ML": "Machine Learning",
-    "cs.NE": "Neural and Evolutionary Computing",
+    "cs.NE": "Neural Computing",
     "cs.RO": "Robotics",
     "cs.SE": "Software Engineering",
-    "cs.SY": "Systems and Control",
+    "cs.SY": "Control Systems",
     "econ.EM": "Econometrics",
     "econ.GN": "General Economics",
     "econ.TH": "Theoretical Economics",
     "math.CO": "Combinatorics",
     "math.IT": "Information Theory",
     "math.NA": "Numerical Analysis",
-    "math.OC": "Optimization and Control",
+    "math.OC": "Optimization",
     "math.PR": "Probability",
     "math.ST": "Statistics Theory",
     "physics.comp-ph": "Computational Physics",

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicshelf.functions.times import utc_date
 from topicshelf.operators import cleaning, selection
 from topicshelf.operators.ranking import first_per_group, number_rows
 from topicshelf.scratch import materialize
@@ -71,12 +72,23 @@ def _shortlist(feed: DataFrame, depths: DataFrame, allowed: Collection[str]) ->
     columns = ("fetch_seq", "id", "published", "primary_category")
     listed = entries.select(*columns, F.explode(F.array_distinct("categories")).alias("code"))
     newest = selection.newest_first()
-    ranked = number_rows(materialize(listed.join(depths, "code")), ["code"], newest)
+    ranked = number_rows(_within_reach(listed.join(depths, "code")), ["code"], newest)
     candidates = ranked.where(F.col("position") <= F.col("depth")).drop("depth")
     eligible = selection.with_primary_category_in(candidates, allowed)
     return materialize(number_rows(eligible, ["code"], newest, "allowed_position"))
 
 
+def _within_reach(listed: DataFrame) -> DataFrame:
+    """Keep the listings of the days that a code's depth reaches, so that the rest is not sorted."""
+    day = F.struct("code", utc_date("published").alias("date"))
+    dated = materialize(listed.withColumn("day", day))
+    per_day = dated.groupBy("day", "depth").agg(F.count("*").alias("listings"))
+    newest_first = Window.partitionBy("day.code").orderBy(F.desc_nulls_last("day.date"))
+    newer = F.sum("listings").over(newest_first) - F.col("listings")
+    reached = per_day.withColumn("newer", newer).where(F.col("newer") < F.col("depth"))
+    return dated.join(materialize(reached.select("day")), "day", "left_semi").drop("day")
+
+
 def _outcomes(answered: DataFrame) -> DataFrame:
     served = F.coalesce("served", F.array())
     figures = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
-from topicshelf.execution import collect_bounded, is_empty, local_table
+from topicshelf.execution import collect_bounded, is_empty, local_table, run_concurrently
 from topicshelf.functions import geometry
 from topicshelf.functions.geometry import MAX_CENTRE_WEIGHTS, Centres, make_centres
 
 CENTRES_SCHEMA = "cluster int, centre array<double>"
 # Where a distance is reported to a cluster's mean, one below this counts as 0.
 NEGLIGIBLE_DISTANCE = 1e-4
+# How a fit picks its first centres. Unit vectors of text are all about equally far apart, so
+# seeding by distance gains nothing on them and tends to leave clusters of a single paper.
+SEED_BY_DISTANCE = "k-means||"
+SEED_AT_RANDOM = "random"
+# With fewer vectors per core than this, a fit spends most of its time between jobs.
+_BUSY_VECTORS_PER_CORE = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,7 @@ class KMeansSettings:
     seed: int = 123
     max_iterations: int = 50
     tolerance: float = 1e-4
+    seeding: str = SEED_BY_DISTANCE
 
     def __post_init__(self) -> None:
         if self.k < 2:
@@ -67,17 +74,31 @@ def fit_kmeans(vectors: DataFrame, dimension: int, settings: KMeansSettings) ->
         seed=settings.seed,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
+        initMode=settings.seeding,
         solver="row",
     )
     model = estimator.fit(points)
     centres = model.clusterCenters()
     if len(centres) < settings.k:
-        # A few very distant vectors can use up the usual two seeding steps; k steps find the rest.
-        model = estimator.setInitSteps(settings.k).fit(points)
+        # The seeding drew copies, or only a few very distant vectors. k steps find the rest.
+        model = estimator.setParams(initMode=SEED_BY_DISTANCE, initSteps=settings.k).fit(points)
         centres = model.clusterCenters()
     return KMeansFit(make_centres(enumerate(centres), dimension), model.summary.numIter, True)
 
 
+def fit_several(
+    vectors: DataFrame, dimension: int, settings: Iterable[KMeansSettings]
+) -> list[KMeansFit]:
+    """One fit for each of the settings.
+
+    Every fit caches its own copy of the vectors, so fits overlap only if one leaves cores idle.
+    """
+    spark = vectors.sparkSession
+    is_busy = vectors.count() >= _BUSY_VECTORS_PER_CORE * spark.sparkContext.defaultParallelism
+    fits = [partial(fit_kmeans, vectors, dimension, each) for each in settings]
+    return [fit() for fit in fits] if is_busy else run_concurrently(spark, fits)
+
+
 def refine_centres(
     vectors: DataFrame, start: KMeansFit, settings: KMeansSettings
 ) -> Iterator[KMeansFit]:

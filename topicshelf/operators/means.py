@@ -92,11 +92,9 @@ def misfiled(clustered: DataFrame, dimension: int) -> DataFrame:
         "nearest_cluster": F.col("_nearest.cluster"),
         "nearest_distance": F.col("_nearest.distance"),
     }
-    return (
-        compared.withColumns(nearest)
-        .drop("_nearest")
-        .where(F.col("nearest_distance") < F.col("distance_to_center"))
-    )
+    is_nearer = F.col("nearest_distance") < F.col("distance_to_center")
+    is_other = F.col("nearest_cluster") != F.col("cluster")
+    return compared.withColumns(nearest).drop("_nearest").where(is_nearer & is_other)
 
 
 def _own_distance(means: ClusterMeans) -> Column:

@@ -77,13 +77,11 @@ def _in_groups(searches: DataFrame) -> Iterator[list[Row]]:
 
 def _scan(papers: DataFrame, searches: Sequence[Row]) -> DataFrame:
     spark = papers.sparkSession
-    lowered = {f"lower_{name}": F.lower(name) for name in search.TERM_COLUMNS}
-    lowered_texts = [F.col(name) for name in lowered]
     conditions, invalid = {}, []
     for search_id, term, is_regex, cluster in searches:
         in_cluster = search.Facets(cluster).condition()
         if not is_regex:
-            conditions[search_id] = in_cluster & search.matches_term(term, lowered_texts)
+            conditions[search_id] = in_cluster & search.matches_term(term, lowered=True)
         elif search.is_valid_pattern(spark, term or ""):
             conditions[search_id] = in_cluster & search.matches_pattern(term)
         else:
@@ -91,5 +89,5 @@ def _scan(papers: DataFrame, searches: Sequence[Row]) -> DataFrame:
     findings = local_table(spark, invalid, _FINDINGS_SCHEMA)
     if not conditions:
         return findings
-    matches = search.tag_matches(papers.withColumns(lowered), "search_id", conditions)
+    matches = search.tag_matches(search.with_lowered_text(papers), "search_id", conditions)
     return findings.union(matches.select("search_id", "seq"))

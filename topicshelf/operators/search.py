@@ -19,6 +19,7 @@ from topicshelf.operators.labels import label_categories
 
 PATTERN_COLUMNS = ("title", "summary")
 TERM_COLUMNS = ("title", "summary", "authors")
+LOWERED_COLUMNS = tuple(f"lower_{name}" for name in TERM_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,22 @@ def matches_pattern(pattern: str | None, columns: Sequence[str] = PATTERN_COLUMN
     return reduce(operator.or_, (F.col(name).rlike(SEARCH_FLAGS + pattern) for name in columns))
 
 
-def matches_term(term: str | None, lowered: Sequence[Column] | None = None) -> Column:
+def matches_term(term: str | None, lowered: bool = False) -> Column:
     """Whether title, summary or authors hold the plain term, ignoring case.
 
-    An empty term matches all. ``lowered`` may supply other texts, already in lower case.
+    An empty term matches all. Set ``lowered`` for papers that come from ``with_lowered_text``.
     """
     if not term:
         return F.lit(True)
-    texts = lowered or [F.lower(name) for name in TERM_COLUMNS]
+    texts = map(F.col, LOWERED_COLUMNS) if lowered else map(F.lower, TERM_COLUMNS)
     return reduce(operator.or_, (text.contains(term.lower()) for text in texts))
 
 
+def with_lowered_text(papers: DataFrame) -> DataFrame:
+    """Add the ``LOWERED_COLUMNS``, so that many terms share one lower-casing of each text."""
+    return papers.withColumns(dict(zip(LOWERED_COLUMNS, map(F.lower, TERM_COLUMNS))))
+
+
 def tag_matches(papers: DataFrame, tag: str, conditions: Mapping[int | str, Column]) -> DataFrame:
     """One row per paper and condition it meets, from one scan; ``tag`` is the condition's key."""
     keys = [F.when(condition, F.lit(key)) for key, condition in conditions.items()]

@@ -15,6 +15,7 @@ from topicshelf.errors import InvalidRequestError
 from topicshelf.functions.display import LIST_SEPARATOR
 from topicshelf.functions.text import count_occurrences
 from topicshelf.operators.ranking import first_per_group, top_per_group
+from topicshelf.operators.search import LOWERED_COLUMNS, with_lowered_text
 from topicshelf.scratch import materialize
 from topicshelf.sources.feed import flatten_entries
 
@@ -25,8 +26,6 @@ CANDIDATES_PER_PLACE = 2
 PRIMARY_CANDIDATES_PER_PLACE = 3
 MAX_PRIMARY_CANDIDATES = 500
 
-SEARCHED_COLUMNS = ("title", "summary", "authors")
-
 
 @dataclass(frozen=True)
 class CollectRequest:
@@ -133,10 +132,12 @@ def sample_by_keyword(
     if not phrases or not all(phrases):
         raise InvalidRequestError("give at least one phrase, and no empty one")
     distinct = list(dict.fromkeys(phrases))
-    lowered = {f"_lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS}
-    scores = [sum(count_occurrences(text, asked.lower()) for text in lowered) for asked in distinct]
+    scores = [
+        sum(count_occurrences(text, phrase.lower()) for text in LOWERED_COLUMNS)
+        for phrase in distinct
+    ]
     columns = ("seq", "id", "published", *keep)
-    scored = papers.withColumns(lowered).select(*columns, F.array(*scores).alias("scores"))
+    scored = with_lowered_text(papers).select(*columns, F.array(*scores).alias("scores"))
     hits = (
         first_of_each_id(scored)
         .select(*columns, F.posexplode("scores").alias("index", "score"))

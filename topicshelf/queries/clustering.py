@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicshelf.execution import run_concurrently
 from topicshelf.functions.display import comma_list
 from topicshelf.functions.geometry import nearest_centre
 from topicshelf.operators import embeddings, features, kmeans, profiles, routing, scoring
@@ -41,7 +39,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
 def kmeans_fit_normalized(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Every paper's cluster in a fit on vectors of length one."""
     vectors, _ = inputs.table_vectors(Tables(spark, data_dir), "papers", unit_length=True)
-    fit = kmeans.fit_kmeans(vectors, NUM_FEATURES, KMeansSettings(k))
+    fit = kmeans.fit_kmeans(vectors, NUM_FEATURES, KMeansSettings(k, seeding=kmeans.SEED_AT_RANDOM))
     return kmeans.assign_clusters(vectors, fit.centres).drop("features")
 
 
@@ -108,8 +106,7 @@ def cluster_stability(
 ) -> DataFrame:
     """Every paper's cluster in two fits with different seeds, and how far the fits agree."""
     vectors, _ = inputs.table_vectors(Tables(spark, data_dir), "papers")
-    fit = partial(kmeans.fit_kmeans, vectors, NUM_FEATURES)
-    fits = run_concurrently(spark, [partial(fit, KMeansSettings(k, seed)) for seed in seeds])
+    fits = kmeans.fit_several(vectors, NUM_FEATURES, [KMeansSettings(k, seed) for seed in seeds])
     labels = {
         name: nearest_centre("features", fitted.centres)["cluster"].cast("int")
         for name, fitted in zip(("cluster_a", "cluster_b"), fits)

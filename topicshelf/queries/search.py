@@ -34,8 +34,8 @@ def search_literal(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("VÖRMETH", "C++")
 ) -> DataFrame:
     """For each plain term, the papers that hold it in their title, summary or authors."""
-    archive = Tables(spark, data_dir).read("archive_papers")
-    conditions = {term: search.matches_term(term) for term in terms}
+    archive = search.with_lowered_text(Tables(spark, data_dir).read("archive_papers"))
+    conditions = {term: search.matches_term(term, lowered=True) for term in terms}
     return search.tag_matches(archive, "term", conditions).select("term", *HIT_COLUMNS)
 
 

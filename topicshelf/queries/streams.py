@@ -1,8 +1,4 @@
-"""The streaming jobs, each run until all of ``feed_entries`` has passed through it.
-
-The feed is replayed in several deliveries. The job stops after each one and resumes from its
-checkpoint for the next.
-"""
+"""The streaming jobs, each run until all of ``feed_entries`` has passed through it."""
 
 from __future__ import annotations
 
@@ -24,14 +20,14 @@ from topicshelf.streaming.selection import NewestPerCategoryJob
 def stream_clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean corpus of the feed."""
     job = CleanCorpusJob(spark, new_folder(spark, "stream"))
-    corpus = job.replay(Tables(spark, data_dir).read("feed_entries"))
+    corpus = job.replay(Tables(spark, data_dir).path("feed_entries"))
     return corpus.drop("updated", "categories", "pdf_url", "doi")
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct fetches and papers per publication month and primary category."""
     job = CategoryCountsJob(spark, new_folder(spark, "stream"))
-    return job.replay(Tables(spark, data_dir).read("feed_entries"))
+    return job.replay(Tables(spark, data_dir).path("feed_entries"))
 
 
 def stream_newest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +36,21 @@ def stream_newest_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     request = CollectRequest(tables.default_categories(), SAMPLE_SIZE)
     allowed = tables.allowed_categories()
     job = NewestPerCategoryJob(spark, new_folder(spark, "stream"), request, allowed)
-    return job.replay(tables.read("feed_entries"))
+    return job.replay(tables.path("feed_entries"))
 
 
 def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch's cluster and outlier flag under a model made from ``papers``."""
     tables = Tables(spark, data_dir)
     job = AssignClustersJob(spark, new_folder(spark, "stream"), _saved_model(tables))
-    return job.replay(tables.read("feed_entries"))
+    return job.replay(tables.path("feed_entries"))
 
 
 def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sizes, outlier counts and distances of the fetches under that same model."""
     tables = Tables(spark, data_dir)
     job = ClusterDriftJob(spark, new_folder(spark, "stream"), _saved_model(tables))
-    return job.replay(tables.read("feed_entries"))
+    return job.replay(tables.path("feed_entries"))
 
 
 def stream_update_centres(spark: SparkSession, data_dir: str, decay: float = 1.0) -> DataFrame:
@@ -65,7 +61,7 @@ def stream_update_centres(spark: SparkSession, data_dir: str, decay: float = 1.0
     models.save_feature_model(spark, feature_model, model_path)
     job = FollowCentresJob(spark, new_folder(spark, "stream"), model_path, decay)
     job.start_from(inputs.start_centres(tables), vectors)
-    return job.replay(tables.read("feed_entries"))
+    return job.replay(tables.path("feed_entries"))
 
 
 def _saved_model(tables: Tables) -> str:

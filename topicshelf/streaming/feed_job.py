@@ -59,12 +59,19 @@ class FeedJob(ABC):
         """Process the files that have landed so far, then stop."""
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
 
-    def replay(self, feed: DataFrame, deliveries: int = 3) -> DataFrame:
-        """Backfill from a stored feed: land it piece by piece, catching up after each piece."""
-        landing = self._path("replayed")
-        for delivery in split_into_loads(feed, deliveries):
-            delivery.write.parquet(landing, mode="append")
-            self.catch_up(landing)
+    def replay(self, feed_path: str, batches: int = 3) -> DataFrame:
+        """Backfill from a stored feed in several batches, and return the result.
+
+        A stream cannot split a file. A feed of too few files is therefore copied piece by piece
+        to a landing folder, and the job catches up after each piece.
+        """
+        feed = self.spark.read.schema(schemas.FEED_ENTRIES).parquet(str(feed_path))
+        if files_per_batch := min(len(feed.inputFiles()) // batches, FILES_PER_BATCH):
+            self.catch_up(feed_path, files_per_batch)
+        else:
+            for piece in split_into_loads(feed, batches):
+                piece.write.parquet(self._path("landing"), mode="append")
+                self.catch_up(self._path("landing"))
         return self.result()
 
     def _path(self, name: str) -> str:
