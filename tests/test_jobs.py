@@ -151,15 +151,20 @@ def test_importing_a_folder_sets_broken_files_aside(spark, project, command, tmp
         "b.jsonl": json.dumps({"entry_id": "j", "title": "Two", "summary": SUMMARY}) + "\n{",
         "c.csv": f"id,title,summary\nc1,One,{SUMMARY}\nc2,Three,{SUMMARY}\n",
         "d.csv": 'title\n"open',
+        "e.xml": "<feed>é is not UTF-8 here</feed>",
     }
     (tmp_path / "files").mkdir()
     for name, content in contents.items():
-        (tmp_path / "files" / name).write_text(content)
+        (tmp_path / "files" / name).write_text(content, encoding="latin-1")
     assert command("import", tmp_path / "files")[0]["total_papers"] == 3
     assert tuples(spark.read.parquet(project.corpus), "id") == [("c2",), ("j",), ("x",)]
     set_aside = records(spark.read.parquet(project.quarantine))
     reasons = {Path(row["origin_id"]).name: row["reason"] for row in set_aside}
-    assert reasons == {"b.jsonl": "not_a_json_object", "d.csv": "unclosed_quote"}
+    assert reasons == {
+        "b.jsonl": "not_a_json_object",
+        "d.csv": "unclosed_quote",
+        "e.xml": "malformed_xml",
+    }
     assert command("clean", project.corpus)[0]["total_papers"] == 3
 
 

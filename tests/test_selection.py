@@ -47,6 +47,16 @@ def test_a_quota_is_not_filled_from_beyond_the_candidates(spark):
     assert drawn(primary_mode=True, strict=True) == list(range(9, -1, -1))
 
 
+def test_a_deep_quota_is_exact_when_its_last_day_is_shared(spark, distributed):
+    rows = [
+        paper(n, id=f"{n:04}", published=day(-(n // 70)) if n < 2500 else None) for n in range(3000)
+    ]
+    sample = selection.sample_by_category(
+        papers(spark, rows), CollectRequest(["cs.LG"], 1100), ALLOWED
+    )
+    assert tuples(sample, "rank", "seq") == [(n + 1, n) for n in range(1100)]
+
+
 def test_a_paper_comes_once_per_listed_category_and_undated_ones_last(spark):
     rows = [
         paper(1, categories="cs.LG, cs.AI, cs.LG"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import Any
 
@@ -33,11 +34,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in order."""
+def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern, last by name first. Each is fetched only when asked for."""
     file_system, hadoop_path = resolve(spark, pattern)
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(match.getPath().toString() for match in matches)
+    for match in reversed(file_system.globStatus(hadoop_path) or []):
+        yield match.getPath().toString()
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

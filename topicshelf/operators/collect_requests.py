@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.functions.times import utc_date
 from topicshelf.operators import cleaning, selection
 from topicshelf.operators.ranking import first_per_group, number_rows
 from topicshelf.scratch import materialize
@@ -24,9 +23,10 @@ def run_collect_requests(
 ) -> DataFrame:
     """One outcome per request: its status, quota, corpus size and the categories it misses."""
     checked = _check_requests(requests)
-    wanted = checked.where(F.col("rejection").isNull()).withColumn("code", F.explode("codes"))
-    shortlist = _shortlist(feed, wanted.groupBy("code").agg(F.max("depth").alias("depth")), allowed)
-    picks = shortlist.join(wanted, "code").where(
+    valid = checked.where(F.col("rejection").isNull())
+    wanted = valid.withColumn("requested_category", F.explode("codes"))
+    shortlist = _shortlist(feed, wanted, allowed)
+    picks = shortlist.join(wanted, "requested_category").where(
         (F.col("position") <= F.col("depth"))
         & (F.col("allowed_position") <= F.col("quota"))
         & (F.col("primary_mode") | F.array_contains("codes", F.col("primary_category")))
@@ -66,27 +66,20 @@ def _check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _shortlist(feed: DataFrame, depths: DataFrame, allowed: Collection[str]) -> DataFrame:
-    """Each code's allowed candidates, with their place among all and among the allowed ones."""
-    entries = selection.latest_entries(feed)
-    columns = ("fetch_seq", "id", "published", "primary_category")
-    listed = entries.select(*columns, F.explode(F.array_distinct("categories")).alias("code"))
-    newest = selection.newest_first()
-    ranked = number_rows(_within_reach(listed.join(depths, "code")), ["code"], newest)
+def _shortlist(feed: DataFrame, wanted: DataFrame, allowed: Collection[str]) -> DataFrame:
+    """Each category's allowed candidates, with their place among all and among the allowed."""
+    category, newest = ["requested_category"], selection.newest_first()
+    depths = wanted.groupBy(category).agg(F.max("depth").alias("depth"))
+    codes = F.explode(F.array_distinct("categories")).alias("requested_category")
+    listed = (
+        selection.latest_entries(feed)
+        .select("fetch_seq", "id", "published", "primary_category", codes)
+        .join(depths, category)
+    )
+    ranked = number_rows(selection.within_reach(listed, F.col("depth")), category, newest)
     candidates = ranked.where(F.col("position") <= F.col("depth")).drop("depth")
     eligible = selection.with_primary_category_in(candidates, allowed)
-    return materialize(number_rows(eligible, ["code"], newest, "allowed_position"))
-
-
-def _within_reach(listed: DataFrame) -> DataFrame:
-    """Keep the listings of the days that a code's depth reaches, so that the rest is not sorted."""
-    day = F.struct("code", utc_date("published").alias("date"))
-    dated = materialize(listed.withColumn("day", day))
-    per_day = dated.groupBy("day", "depth").agg(F.count("*").alias("listings"))
-    newest_first = Window.partitionBy("day.code").orderBy(F.desc_nulls_last("day.date"))
-    newer = F.sum("listings").over(newest_first) - F.col("listings")
-    reached = per_day.withColumn("newer", newer).where(F.col("newer") < F.col("depth"))
-    return dated.join(materialize(reached.select("day")), "day", "left_semi").drop("day")
+    return materialize(number_rows(eligible, category, newest, "allowed_position"))
 
 
 def _outcomes(answered: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,7 +14,8 @@ from topicshelf import defaults
 from topicshelf.errors import InvalidRequestError
 from topicshelf.functions.display import LIST_SEPARATOR
 from topicshelf.functions.text import count_occurrences
-from topicshelf.operators.ranking import first_per_group, top_per_group
+from topicshelf.functions.times import utc_date
+from topicshelf.operators.ranking import MAX_PUSHED_RANK, first_per_group, top_per_group
 from topicshelf.operators.search import LOWERED_COLUMNS, with_lowered_text
 from topicshelf.scratch import materialize
 from topicshelf.sources.feed import flatten_entries
@@ -91,8 +92,24 @@ def list_by_category(papers: DataFrame, codes: Collection[str]) -> DataFrame:
     return listings.where(F.col("requested_category").isin(*codes))
 
 
+def within_reach(listed: DataFrame, depth: Column) -> DataFrame:
+    """Keep the listings of the days on which a category's ``depth`` newest ones fall.
+
+    Counting by day is far cheaper than sorting all the older listings along with them.
+    """
+    day = F.struct("requested_category", depth.alias("depth"), utc_date("published").alias("date"))
+    dated = materialize(listed.withColumn("day", day))
+    per_day = dated.groupBy("day").agg(F.count("*").alias("listings"))
+    up_to_day = Window.partitionBy("day.requested_category").orderBy(F.desc_nulls_last("day.date"))
+    newer = F.sum("listings").over(up_to_day) - F.col("listings")
+    reached = per_day.withColumn("newer", newer).where(F.col("newer") < F.col("day.depth"))
+    return dated.join(materialize(reached.select("day")), "day", "left_semi").drop("day")
+
+
 def newest_per_category(listed: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` newest rows of each ``requested_category``, with their ``rank``."""
+    if limit > MAX_PUSHED_RANK:
+        listed = within_reach(listed, F.lit(limit))
     return top_per_group(listed.drop("rank"), ["requested_category"], newest_first(), limit)
 
 

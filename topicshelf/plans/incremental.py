@@ -40,7 +40,8 @@ class GrowingCorpus:
             F.lit(origin).alias("origin"), F.col(order_column).alias("origin_seq"), *PAPER_COLUMNS
         )
         winners = cleaning.title_winners(load, ["origin_seq"])
-        unseen = winners.join(self.firsts.read().select("title"), "title", "left_anti")
+        seen = _also_in(self.firsts.read(), winners, "title")
+        unseen = winners.join(seen, "title", "left_anti")
         self.firsts.append(unseen, self.firsts.next_version())
 
 
@@ -64,9 +65,15 @@ class RevisionTable:
     def merge_feed(self, entries: DataFrame) -> None:
         """Insert new papers, and replace those of which an equal or later version is offered."""
         offered = revisions.latest_revisions(flatten_entries(entries, "fetch_seq"), "fetch_seq")
-        accepted = revisions.accepted_revisions(self.table.read(), offered)
+        contested = _also_in(self.table.read(), offered, "paper_key")
+        accepted = revisions.accepted_revisions(contested, offered)
         self.table.merge(accepted, self.table.next_version())
 
     def read(self) -> DataFrame:
         """One row per ``paper_key``."""
         return self.table.read()
+
+
+def _also_in(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """The stored rows that a load touches. A small load is broadcast and they are not shuffled."""
+    return stored.join(load.select(key), key, "left_semi")

@@ -78,17 +78,17 @@ def _parse_feed(body: Column) -> Column:
     arrow_type = to_arrow_type(declared)
 
     def parse_feeds(bodies: pa.Array) -> pa.Array:
-        return pa.array([_read_feed(text.as_py()) for text in bodies], arrow_type)
+        return pa.array([_read_feed(each.as_py()) for each in bodies], arrow_type)
 
-    return F.arrow_udf(parse_feeds, declared)(body)
+    return F.arrow_udf(parse_feeds, declared)(body.cast("binary"))
 
 
-def _read_feed(body: str | None) -> dict[str, Any]:
+def _read_feed(body: bytes | None) -> dict[str, Any]:
     if not body:
         return {"problem": "empty_body"}
     try:
-        root = ElementTree.fromstring(body)
-    except ElementTree.ParseError:
+        root = ElementTree.fromstring(body.decode())
+    except (ElementTree.ParseError, UnicodeDecodeError):
         return {"problem": "malformed_xml"}
     if _local_name(root) != "feed":
         return {"problem": "not_a_feed"}

@@ -8,7 +8,7 @@ folders that a retention job may drop.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +37,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a table that was never written."""
-        changes = self._changes()
-        return changes[-1].version + 1 if changes else 0
+        return next((change.version + 1 for change in self._newest_first()), 0)
 
     def read(self) -> DataFrame:
         """The current rows; none for a table that was never written."""
@@ -59,22 +58,20 @@ class VersionedTable:
         self._write(rows, version, _ADDITION)
 
     def current(self) -> list[str]:
-        """The folders that make up the table now."""
-        changes = self._changes()
-        return [change.folder for change in changes[_latest_snapshot(changes) :]]
+        """The folders that make up the table now, oldest first."""
+        return _back_to_snapshot(self._newest_first())[::-1]
 
     def superseded(self) -> list[str]:
         """The folders that a later snapshot has made unnecessary."""
-        changes = self._changes()
-        return [change.folder for change in changes[: _latest_snapshot(changes)]]
+        changes = list(self._newest_first())
+        return [change.folder for change in changes[len(_back_to_snapshot(changes)) :]]
 
-    def _changes(self) -> list[_Change]:
-        changes = []
-        for marker in files.glob(self.spark, files.join(self.path, "[0-9]*-*-*", "_SUCCESS")):
+    def _newest_first(self) -> Iterator[_Change]:
+        markers = files.join(self.path, "[0-9]*-*-*", "_SUCCESS")
+        for marker in files.matches_descending(self.spark, markers):
             folder = marker.removesuffix("/_SUCCESS")
             version, kind, _ = folder.rpartition("/")[2].split("-")
-            changes.append(_Change(int(version), kind, folder))
-        return sorted(changes)
+            yield _Change(int(version), kind, folder)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version >= self.next_version():
@@ -83,8 +80,13 @@ class VersionedTable:
             rows.write.option(_MARK_SUCCESS, True).parquet(folder)
 
 
-def _latest_snapshot(changes: Sequence[_Change]) -> int:
-    return max((at for at, change in enumerate(changes) if change.kind == _SNAPSHOT), default=0)
+def _back_to_snapshot(newest_first: Iterable[_Change]) -> list[str]:
+    folders = []
+    for change in newest_first:
+        folders.append(change.folder)
+        if change.kind == _SNAPSHOT:
+            break
+    return folders
 
 
 class KeyedTable:
