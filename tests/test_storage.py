@@ -11,7 +11,7 @@ from tests.builders import day, failing_halfway, paper, papers, table
 from tests.comparison import assert_same_rows, records, tuples
 from topicshelf import scratch
 from topicshelf.errors import InvalidRequestError, TooLargeError
-from topicshelf.execution import collect_bounded, run_concurrently
+from topicshelf.execution import broadcast_if_small, collect_bounded, run_concurrently
 from topicshelf.sources.corpus import read_papers, write_table
 from topicshelf.sources.runs import read_runs, recorded_run
 from topicshelf.sources.versioned import KeyedTable, VersionedTable
@@ -119,6 +119,12 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
+    small, large = scratch.materialize(spark.range(10)), spark.range(10**9)
+    assert broadcast_if_small(small) is not small
+    assert broadcast_if_small(large) is large
+
+
 def test_an_oversized_list_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), "numbers", limit=3)) == 3
     with pytest.raises(TooLargeError):

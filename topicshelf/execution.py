@@ -1,4 +1,4 @@
-"""Helpers for running Spark actions: bounded collection, small local tables and concurrency."""
+"""Helpers for running work: bounded collects and broadcasts, local tables and concurrency."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from topicshelf.errors import TooLargeError
 T = TypeVar("T")
 
 MAX_SETTING_ROWS = 100_000
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTING_ROWS) -> list[Row]:
@@ -29,6 +30,16 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_SETTING_ROWS) -
     return fetched
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if its size, known from the files behind it, is in bounds.
+
+    The other side then needs no shuffle, so its hot keys do no harm. A larger lookup is left to a
+    shuffle join, whose skewed partitions adaptive execution splits.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+
+
 def is_empty(rows: DataFrame) -> bool:
     """Whether there are no rows. Unlike ``isEmpty``, this starts with a single task."""
     return rows.select(F.lit(True)).first() is None

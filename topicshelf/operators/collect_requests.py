@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicshelf.execution import broadcast_if_small
 from topicshelf.operators import cleaning, selection
 from topicshelf.operators.ranking import first_per_group, number_rows
 from topicshelf.scratch import materialize
@@ -24,9 +25,9 @@ def run_collect_requests(
     """One outcome per request: its status, quota, corpus size and the categories it misses."""
     checked = _check_requests(requests)
     valid = checked.where(F.col("rejection").isNull())
-    wanted = valid.withColumn("requested_category", F.explode("codes"))
+    wanted = materialize(valid.withColumn("requested_category", F.explode("codes")))
     shortlist = _shortlist(feed, wanted, allowed)
-    picks = shortlist.join(wanted, "requested_category").where(
+    picks = shortlist.join(broadcast_if_small(wanted), "requested_category").where(
         (F.col("position") <= F.col("depth"))
         & (F.col("allowed_position") <= F.col("quota"))
         & (F.col("primary_mode") | F.array_contains("codes", F.col("primary_category")))
@@ -74,7 +75,7 @@ def _shortlist(feed: DataFrame, wanted: DataFrame, allowed: Collection[str]) ->
     listed = (
         selection.latest_entries(feed)
         .select("fetch_seq", "id", "published", "primary_category", codes)
-        .join(depths, category)
+        .join(broadcast_if_small(depths), category)
     )
     ranked = number_rows(selection.within_reach(listed, F.col("depth")), category, newest)
     candidates = ranked.where(F.col("position") <= F.col("depth")).drop("depth")

@@ -1,8 +1,4 @@
-"""Readable labels for category codes and cluster numbers.
-
-The lookups carry no broadcast hint. Spark broadcasts a stored table whose size is within its
-threshold, and otherwise shuffles it and splits skewed partitions.
-"""
+"""Readable labels for category codes and cluster numbers."""
 
 from __future__ import annotations
 
@@ -12,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf import defaults
-from topicshelf.execution import local_table
+from topicshelf.execution import broadcast_if_small, local_table
 from topicshelf.functions.display import numbered_name
 from topicshelf.functions.text import empty_to_null
 
@@ -31,7 +27,7 @@ def label_categories(
     A code without a label is its own label.
     """
     lookup = taxonomy.select("code", "label", *also).toDF("primary_category", label, *also)
-    return rows.join(lookup, "primary_category", "left").select(
+    return rows.join(broadcast_if_small(lookup), "primary_category", "left").select(
         *rows.columns, F.coalesce(label, "primary_category").alias(label), *also
     )
 
@@ -39,6 +35,5 @@ def label_categories(
 def caption_clusters(rows: DataFrame, captions: DataFrame) -> DataFrame:
     """Add ``cluster_name``: the cluster's ``caption``, or its numbered name if that is blank."""
     name = F.coalesce(empty_to_null(F.col("caption")), numbered_name(F.col("cluster")))
-    return rows.join(captions.select("cluster", "caption"), "cluster", "left").select(
-        *rows.columns, name.alias("cluster_name")
-    )
+    lookup = broadcast_if_small(captions.select("cluster", "caption"))
+    return rows.join(lookup, "cluster", "left").select(*rows.columns, name.alias("cluster_name"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicshelf.execution import broadcast_if_small
 from topicshelf.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -64,7 +65,7 @@ def number_by_ranges(
     runs = serial.groupBy("_run").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
     up_to_run = Window.partitionBy(*(F.col("_run")[key] for key in keys)).orderBy("_run._range")
     shifts = runs.select("_run", (F.sum("rows").over(up_to_run) - F.col("last")).alias("_shift"))
-    return serial.join(materialize(shifts), "_run").select(
+    return serial.join(broadcast_if_small(materialize(shifts)), "_run").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(position)
     )
 

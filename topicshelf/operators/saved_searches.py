@@ -12,7 +12,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from topicshelf.execution import local_table
+from topicshelf.execution import broadcast_if_small, local_table
 from topicshelf.operators import search
 from topicshelf.operators.paging import DEFAULT_PER_PAGE, page_count
 from topicshelf.operators.ranking import number_rows
@@ -35,7 +35,7 @@ def run_saved_searches(searches: DataFrame, papers: DataFrame) -> DataFrame:
     numbered = number_rows(findings.where(F.col("seq").isNotNull()), ["search_id"], ["seq"])
     page_end = F.col("page").cast("long") * F.col("per_page")
     wanted_pages = (
-        numbered.join(filled, "search_id")
+        numbered.join(broadcast_if_small(filled), "search_id")
         .where(F.col("position").between(page_end - F.col("per_page") + 1, page_end))
         .groupBy("search_id")
         .agg(F.sort_array(F.collect_list("seq")).alias("seqs"))

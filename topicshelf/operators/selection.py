@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from topicshelf import defaults
 from topicshelf.errors import InvalidRequestError
+from topicshelf.execution import broadcast_if_small
 from topicshelf.functions.display import LIST_SEPARATOR
 from topicshelf.functions.text import count_occurrences
 from topicshelf.functions.times import utc_date
@@ -103,7 +104,8 @@ def within_reach(listed: DataFrame, depth: Column) -> DataFrame:
     up_to_day = Window.partitionBy("day.requested_category").orderBy(F.desc_nulls_last("day.date"))
     newer = F.sum("listings").over(up_to_day) - F.col("listings")
     reached = per_day.withColumn("newer", newer).where(F.col("newer") < F.col("day.depth"))
-    return dated.join(materialize(reached.select("day")), "day", "left_semi").drop("day")
+    days = broadcast_if_small(materialize(reached.select("day")))
+    return dated.join(days, "day", "left_semi").drop("day")
 
 
 def newest_per_category(listed: DataFrame, limit: int) -> DataFrame:
@@ -175,7 +177,8 @@ def fetch_entries(feed: DataFrame, picks: DataFrame) -> DataFrame:
 
     Picking on keys and fetching afterwards keeps the feed's text out of the ranking's shuffles.
     """
-    picked = feed.join(materialize(picks.select("fetch_seq")), "fetch_seq", "left_semi")
+    keys = broadcast_if_small(materialize(picks.select("fetch_seq")))
+    picked = feed.join(keys, "fetch_seq", "left_semi")
     return flatten_entries(distinct_fetches(picked), "fetch_seq")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.execution import is_empty
+from topicshelf.execution import broadcast_if_small, is_empty
 from topicshelf.functions.text import clean_text
 from topicshelf.operators import profiles
 from topicshelf.scratch import materialize
@@ -41,8 +41,9 @@ def estimate_top_words(
     )
     short = sketched.where(~is_full).drop("top")
     if not is_empty(short):
-        exact = profiles.word_counts(clustered.join(short, "cluster", "left_semi"), words)
-        counts = counts.unionByName(exact.join(short, "cluster"))
+        lookup = broadcast_if_small(short)
+        exact = profiles.word_counts(clustered.join(lookup, "cluster", "left_semi"), words)
+        counts = counts.unionByName(exact.join(lookup, "cluster"))
     return profiles.most_used(counts, limit)
 
 

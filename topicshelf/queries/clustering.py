@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicshelf.execution import broadcast_if_small
 from topicshelf.functions.display import comma_list
 from topicshelf.functions.geometry import nearest_centre
 from topicshelf.operators import embeddings, features, kmeans, profiles, routing, scoring
@@ -71,7 +72,7 @@ def cluster_from_balanced_sample(spark: SparkSession, data_dir: str, k: int = K)
     """Learn weights and centres from a category-balanced sample, then assign every paper."""
     tables = Tables(spark, data_dir)
     drawn = sample_by_category(spark, data_dir, CORPUS_SIZE).select("seq").distinct()
-    marks = materialize(drawn.withColumn("in_sample", F.lit(True)))
+    marks = broadcast_if_small(materialize(drawn.withColumn("in_sample", F.lit(True))))
     # Gathered into a few partitions, the sample no longer costs a task per split of the table.
     sample = tables.read("papers").join(marks, "seq", "left_semi").hint("rebalance")
     vectors, feature_model = features.vectorize(sample, FeatureSettings(tables.stop_words()))
@@ -92,7 +93,7 @@ def split_largest_cluster(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     assigned = kmeans.assign_clusters(vectors, fit.centres)
     leading = profiles.top_words(assigned, features.tokens(settings.stop_words), limit=3)
     labels = leading.groupBy("cluster").agg(comma_list(list_in_order("word")).alias("top_words"))
-    return assigned.join(materialize(labels), "cluster", "left").select(
+    return assigned.join(broadcast_if_small(materialize(labels)), "cluster", "left").select(
         "seq",
         F.lit(parent).cast("long").alias("parent_cluster"),
         F.col("cluster").alias("sub_cluster"),

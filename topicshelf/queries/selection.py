@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicshelf.execution import broadcast_if_small
 from topicshelf.operators import cleaning, collect_requests, reports, selection
 from topicshelf.operators.selection import CollectRequest
 from topicshelf.plans.collect import collect_corpus
@@ -86,7 +87,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
             sample_by_keyword(spark, data_dir).select("seq", "search_keyword"),
         ]
     )
-    return Tables(spark, data_dir).read("papers").join(materialize(picks), "seq")
+    papers = Tables(spark, data_dir).read("papers")
+    return papers.join(broadcast_if_small(materialize(picks)), "seq")
 
 
 def missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
