@@ -25,7 +25,7 @@ ODD_TEXTS = [
     ("İstanbul \u212aelvin NAÏVE", 'He said "C++", \\ then\r\nleft.\r' + LONG_TEXT),
     ("NA", "null"),
     ("VÖRMETH vörmethvörmeth", "the and with " * 20),
-    ("数据 聚类分析", "данные модель " * 12),
+    ("数据 聚类分析", "данные ΟΔΟΣ " * 300),
 ]
 ODD_CATEGORIES = [
     (["cs.LG", "cs.LG", None], "cs.LG"),

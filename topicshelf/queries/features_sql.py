@@ -4,8 +4,14 @@ Vectors are rows ``(seq, bucket, weight)``. The functions build common table exp
 other SQL modules share.
 """
 
-# DuckDB lower-cases one character to one, so the dotted capital I needs its full mapping.
-LOWER_TEXT = "lower(replace(concat_ws(' ', title, summary), 'İ', 'i' || chr(775)))"
+
+def lower_case(text: str) -> str:
+    """Full Unicode lower case. DuckDB knows neither the dotted capital I nor the final sigma."""
+    dotted = f"replace({text}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
+LOWER_TEXT = lower_case("concat_ws(' ', title, summary)")
 _WORDS = f"regexp_extract_all({LOWER_TEXT}, '[a-z]{{3,}}')"
 
 

@@ -1,5 +1,7 @@
 """DuckDB SQL that states what the search queries return."""
 
+from topicshelf.queries.features_sql import lower_case
+
 CAPTIONED_ARCHIVE = """(
     SELECT archive_papers.*, coalesce(nullif(caption, ''), 'Cluster ' || cluster) AS cluster_name
     FROM archive_papers LEFT JOIN cluster_captions USING (cluster))"""
@@ -9,11 +11,7 @@ _HIT_COLUMNS = "seq, id, title, authors, primary_category, cluster"
 
 def _holds_term(term: str) -> str:
     fields = ("title", "summary", "authors")
-    return " OR ".join(f"contains({_lower(field)}, {_lower(term)})" for field in fields)
-
-
-def _lower(text: str) -> str:
-    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+    return " OR ".join(f"contains({lower_case(field)}, {lower_case(term)})" for field in fields)
 
 
 def _holds_pattern(pattern: str) -> str:
