@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -16,12 +16,17 @@ from topicshelf.sources import schemas
 from topicshelf.sources.feed import split_into_loads
 
 FILES_PER_BATCH = 1000
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
+# On a local disk, Spark's usual checkpoint writer starts shell processes for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _settings_lock = Lock()
 
 
@@ -52,7 +57,7 @@ class FeedJob(ABC):
         entries = source.option("maxFilesPerTrigger", files_per_batch).parquet(str(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(entries).option("checkpointLocation", self._path("checkpoint"))
-        with _state_defaults(self.spark):
+        with _unless_set(self.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -74,6 +79,15 @@ class FeedJob(ABC):
                 self.catch_up(self._path("landing"))
         return self.result()
 
+    def _settings(self) -> dict[str, str | int]:
+        settings = dict(STATE_SETTINGS)
+        if files.qualified(self.spark, self.folder).startswith("file:"):
+            settings |= LOCAL_DISK_SETTINGS
+        if is_local(self.spark):
+            # State partitions are never merged, and the usual 200 are too many for one machine.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        return settings
+
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
 
@@ -97,12 +111,8 @@ def on_computed_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[Data
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open while a stream copies them."""
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never merged, and the usual 200 are too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+def _unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a stream copies them."""
     with _settings_lock:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
