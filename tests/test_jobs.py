@@ -78,6 +78,7 @@ def test_a_failed_collection_is_recorded_and_keeps_the_earlier_corpus(spark, pro
     [
         ("absent.csv", None, errors.MissingDataError),
         ("empty.csv", "title,summary,primary_category\n", errors.EmptyCorpusError),
+        ("blank.csv", "", errors.UnreadableCorpusError),
         ("narrow.csv", "title\nA\n", errors.UnreadableCorpusError),
         ("ragged.csv", "title,summary,primary_category\na,b,c,d\n", errors.UnreadableCorpusError),
         ("corrupt.parquet", "not Parquet at all", errors.UnreadableCorpusError),

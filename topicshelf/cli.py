@@ -183,25 +183,31 @@ def _parser() -> ArgumentParser:
     importing = command("import", _import, "make the corpus from XML, JSON-lines and CSV files")
     importing.add_argument("folder", help="the folder that holds the files")
 
-    browse = command("browse", _browse, "show one page of the clustered papers")
-    browse.add_argument("--search", help="regular expression to find in title or summary")
-    browse.add_argument("--cluster", type=int, help="show only this cluster")
-    browse.add_argument("--page", type=int, default=1, help="counted from 1")
-    browse.add_argument("--per-page", type=int, default=paging.DEFAULT_PER_PAGE, help="page size")
-
+    _add_browse_options(command("browse", _browse, "show one page of the clustered papers"))
     command("report", _report, "show each cluster's size, words and categories")
     command("stats", _stats, "show the dashboard figures")
     command("runs", _runs, "show the outcome of every recorded run")
-
-    stream = command("stream", _stream, "keep a result current as feed files land")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("landing", help="the folder in which Parquet files of entries arrive")
-    stream.add_argument("--interval", help='such as "5 minutes"; without it, catch up and stop')
-    stream.add_argument("--decay", type=float, default=1.0, help="weight centres keep per batch")
-    _add_request_options(stream)
+    _add_stream_options(command("stream", _stream, "keep a result current as feed files land"))
     return parser
 
 
+def _add_browse_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--search", help="regular expression to find in title or summary")
+    add("--cluster", type=int, help="show only this cluster")
+    add("--page", type=int, default=1, help="counted from 1")
+    add("--per-page", type=int, default=paging.DEFAULT_PER_PAGE, help="page size")
+
+
+def _add_stream_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("job", choices=STREAM_JOBS)
+    add("landing", help="the folder in which Parquet files of entries arrive")
+    add("--interval", help='such as "5 minutes"; without it, catch up and stop')
+    add("--decay", type=float, default=1.0, help="share of weight that centres keep per batch")
+    _add_request_options(parser)
+
+
 def _add_request_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--lists", help="folder with taxonomy.parquet and stop_words.parquet to use")

@@ -35,7 +35,7 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": 200_000,
     },
 }
-_SPARK_OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+_SPARK_OUTPUT_NAMES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 _READ_FAILURES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
 
