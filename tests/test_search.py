@@ -40,6 +40,52 @@ def test_an_empty_search_keeps_every_row(shelf, matches):
     assert found(shelf, matches("")) == found(shelf, matches(None)) == [1, 2, 3]
 
 
+PERL_TITLES = [r"a \mathbb{R} graph", "42", "aa [x&y]", "1+1"]
+PERL_MATCHES = {
+    "mathbb{R}": [0],
+    "(?P<w>graph)": [0],
+    "(?#c)graph": [0],
+    "[[:digit:]]+": [1, 3],
+    "^[[:^alpha:]]{,2}$": [1],
+    "[[:word:]][[:punct:]]1": [3],
+    "(?<first_one>a)(?P=first_one)": [2],
+    r"(\d)\+\g{1}": [3],
+    "[[]x[&&]y[]]": [2],
+    r"\p{L}{5} ?$|\Q{R}\E": [0],
+    "(?#open": None,
+    "[[:unknown:]]": None,
+    "[a": None,
+}
+
+
+def test_patterns_match_as_in_perl(spark):
+    titled = archive(spark, [paper(n, title=t, summary=None) for n, t in enumerate(PERL_TITLES)])
+    rows = [(number, pattern, True) for number, pattern in enumerate(PERL_MATCHES)]
+    searches = table(spark, TABLES["saved_searches"], rows)
+    answers = saved_searches.run_saved_searches(searches, titled).join(searches, "search_id")
+    assert dict(tuples(answers, "term", "seqs")) == PERL_MATCHES
+    for pattern, seqs in list(PERL_MATCHES.items())[:4]:
+        assert found(titled, search.matches_pattern(pattern)) == seqs
+
+
+def test_saved_searches_store_only_the_blocks_of_their_pages(spark, monkeypatch):
+    monkeypatch.setattr(saved_searches, "PAPERS_PER_BLOCK", 10)
+    numbered = []
+    number_rows = saved_searches.number_rows
+
+    def counting(rows, *order):
+        numbered.append(rows.count())
+        return number_rows(rows, *order)
+
+    monkeypatch.setattr(saved_searches, "number_rows", counting)
+    many = archive(spark, [paper(3 * n) for n in range(-500, 500)])
+    rows = [(1, "", False, None, 1, 7), (2, "", False, None, 72, 7), (3, "", False, None, 143, 7)]
+    answers = saved_searches.run_saved_searches(table(spark, TABLES["saved_searches"], rows), many)
+    seqs = list(range(-1500, 1500, 3))
+    assert tuples(answers, "total", "seqs") == [(1000, seqs[n : n + 7]) for n in (0, 497, 994)]
+    assert numbered[0] <= 60
+
+
 def test_an_invalid_pattern_or_page_is_rejected(shelf):
     with pytest.raises(InvalidRequestError):
         search.matches_pattern("(see")

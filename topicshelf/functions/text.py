@@ -12,8 +12,6 @@ TAG = "<[^>]+>"
 WHITE_SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
 MIN_TOKEN_LENGTH = 3
 MIN_PLAIN_WORD_LENGTH = 4
-# Ignore case and use Unicode classes; only a line feed ends a line, as in Perl.
-SEARCH_FLAGS = "(?iUd)"
 
 
 def clean_text(text: Column | str, tag: str = TAG) -> Column:

@@ -1,50 +1,55 @@
 """Answering a whole table of saved searches.
 
 Searches become conditions of a scan rather than one side of a join: each pattern is compiled once
-per task, each text is lower-cased once, and no paper is copied per search.
+per task, each text is lower-cased once, and searches with equal criteria are evaluated once. A
+first scan only counts the matches per block of ``seq``. That tells which blocks hold the wanted
+pages, and a second scan fetches just those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from topicshelf.execution import broadcast_if_small, local_table
+from topicshelf.execution import broadcast_if_small, local_table, run_concurrently
 from topicshelf.operators import search
 from topicshelf.operators.paging import DEFAULT_PER_PAGE, page_count
 from topicshelf.operators.ranking import number_rows
-from topicshelf.scratch import new_folder
+from topicshelf.scratch import materialize, new_folder
 
 SEARCHES_PER_SCAN = 64
-# A row without a ``seq`` marks a search whose pattern is invalid.
-_FINDINGS_SCHEMA = "search_id long, seq long"
+SCANS_AT_ONCE = 4
+PAPERS_PER_BLOCK = 1000
+MAX_BLOCKS = 100_000
+
+_CRITERIA = ("term", "is_regex", "cluster")
+# A row without a ``block`` marks a criterion whose pattern is invalid.
+_COUNTS_SCHEMA = "criterion long, block long, matches long, first_seq long, last_seq long"
+_MATCHES_SCHEMA = "criterion long, block long, seq long"
 
 
 def run_saved_searches(searches: DataFrame, papers: DataFrame) -> DataFrame:
     """One row per search: its ``status``, ``total``, ``pages`` and the ``seqs`` of its page."""
     filled = searches.fillna({"page": 1, "per_page": DEFAULT_PER_PAGE, "is_regex": False})
+    asked = filled.withColumn("criterion", F.xxhash64(F.to_json(F.struct(*_CRITERIA))))
     has_bad_page = (F.col("page") < 1) | (F.col("per_page") < 1)
-    findings = _find_matches(filled.where(~has_bad_page), papers)
+    usable = asked.where(~has_bad_page)
 
-    totals = findings.groupBy("search_id").agg(
-        F.count("seq").alias("total"), F.bool_or(F.col("seq").isNull()).alias("has_bad_pattern")
-    )
-    numbered = number_rows(findings.where(F.col("seq").isNotNull()), ["search_id"], ["seq"])
-    page_end = F.col("page").cast("long") * F.col("per_page")
-    wanted_pages = (
-        numbered.join(broadcast_if_small(filled), "search_id")
-        .where(F.col("position").between(page_end - F.col("per_page") + 1, page_end))
-        .groupBy("search_id")
-        .agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+    blocked = papers.withColumn("block", _block(papers))
+    criteria = usable.select("criterion", *_CRITERIA).distinct()
+    counts = _scan_in_groups(criteria, partial(_count_matches, blocked), _COUNTS_SCHEMA)
+    totals = counts.groupBy("criterion").agg(
+        F.sum("matches").alias("total"), F.bool_or(F.col("block").isNull()).alias("has_bad_pattern")
     )
 
     status = F.when(has_bad_page, "bad_page").when(F.col("has_bad_pattern"), "bad_pattern")
     answered = (
-        filled.join(totals, "search_id", "left")
-        .join(wanted_pages, "search_id", "left")
+        asked.join(totals, "criterion", "left")
+        .join(_wanted_pages(usable, counts, blocked), "search_id", "left")
         .withColumn("status", status.otherwise("ok"))
     )
     is_ok, total = F.col("status") == "ok", F.coalesce("total", F.lit(0))
@@ -57,37 +62,92 @@ def run_saved_searches(searches: DataFrame, papers: DataFrame) -> DataFrame:
     )
 
 
-def _find_matches(searches: DataFrame, papers: DataFrame) -> DataFrame:
-    """The stored ``(search_id, seq)`` of all matches, from one scan per group of searches."""
-    spark = papers.sparkSession
+def _block(papers: DataFrame) -> Column:
+    """The number of a paper's block; it never falls as ``seq`` rises."""
+    first, last, count = papers.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    blocks = min(count // PAPERS_PER_BLOCK + 2, MAX_BLOCKS)
+    width = max((last - first) // blocks, 1) if count else 1
+    return F.expr(f"seq DIV {width:d}")
+
+
+def _wanted_pages(searches: DataFrame, counts: DataFrame, papers: DataFrame) -> DataFrame:
+    page_end = F.col("page").cast("long") * F.col("per_page")
+    page_start = page_end - F.col("per_page")
+    so_far = F.sum("matches").over(Window.partitionBy("criterion").orderBy("block"))
+    wanted = materialize(
+        counts.withColumn("before", so_far - F.col("matches"))
+        .join(broadcast_if_small(searches), "criterion")
+        .where((F.col("before") < page_end) & (F.col("before") + F.col("matches") > page_start))
+    )
+    place = ["criterion", "block"]
+    spans = wanted.groupBy("criterion", *_CRITERIA).agg(
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")
+    )
+    fetch = partial(_fetch_matches, papers, wanted.select(place))
+    return (
+        number_rows(_scan_in_groups(spans, fetch, _MATCHES_SCHEMA), place, ["seq"])
+        .join(broadcast_if_small(wanted), place)
+        .where((F.col("before") + F.col("position")).between(page_start + 1, page_end))
+        .groupBy("search_id")
+        .agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+    )
+
+
+def _scan_in_groups(
+    criteria: DataFrame, scan: Callable[[Sequence[Row]], DataFrame], schema: str
+) -> DataFrame:
+    """The stored results of one scan per group of criteria. Only a few groups are held at once."""
+    spark = criteria.sparkSession
+
+    def store(group: Sequence[Row]) -> str:
+        folder = new_folder(spark, "matches")
+        scan(group).write.parquet(folder)
+        return folder
+
     folders = []
-    for group in _in_groups(searches):
-        folders.append(new_folder(spark, "matches"))
-        _scan(papers, group).write.parquet(folders[-1])
+    groups = _in_groups(criteria.toLocalIterator(), SEARCHES_PER_SCAN)
+    for together in _in_groups(groups, SCANS_AT_ONCE):
+        folders += run_concurrently(spark, [partial(store, group) for group in together])
     if not folders:
-        return local_table(spark, [], _FINDINGS_SCHEMA)
-    return spark.read.schema(_FINDINGS_SCHEMA).parquet(*folders)
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def _in_groups(searches: DataFrame) -> Iterator[list[Row]]:
-    rows = searches.select("search_id", "term", "is_regex", "cluster").toLocalIterator()
-    while group := list(islice(rows, SEARCHES_PER_SCAN)):
+def _in_groups(items: Iterator, size: int) -> Iterator[list]:
+    while group := list(islice(items, size)):
         yield group
 
 
-def _scan(papers: DataFrame, searches: Sequence[Row]) -> DataFrame:
+def _count_matches(papers: DataFrame, criteria: Sequence[Row]) -> DataFrame:
     spark = papers.sparkSession
     conditions, invalid = {}, []
-    for search_id, term, is_regex, cluster in searches:
-        in_cluster = search.Facets(cluster).condition()
-        if not is_regex:
-            conditions[search_id] = in_cluster & search.matches_term(term, lowered=True)
-        elif search.is_valid_pattern(spark, term or ""):
-            conditions[search_id] = in_cluster & search.matches_pattern(term)
+    for criterion in criteria:
+        if not criterion.is_regex or search.is_valid_pattern(spark, criterion.term or ""):
+            conditions[criterion.criterion] = _condition(criterion)
         else:
-            invalid.append({"search_id": search_id})
-    findings = local_table(spark, invalid, _FINDINGS_SCHEMA)
+            invalid.append({"criterion": criterion.criterion})
+    marks = local_table(spark, invalid, _COUNTS_SCHEMA)
     if not conditions:
-        return findings
-    matches = search.tag_matches(search.with_lowered_text(papers), "search_id", conditions)
-    return findings.union(matches.select("search_id", "seq"))
+        return marks
+    matches = search.tag_matches(search.with_lowered_text(papers), "criterion", conditions)
+    figures = F.count("*"), F.min("seq"), F.max("seq")
+    return marks.union(matches.groupBy("criterion", "block").agg(*figures))
+
+
+def _fetch_matches(papers: DataFrame, blocks: DataFrame, criteria: Sequence[Row]) -> DataFrame:
+    conditions = {
+        each.criterion: F.col("seq").between(each.first_seq, each.last_seq) & _condition(each)
+        for each in criteria
+    }
+    first, last = min(each.first_seq for each in criteria), max(each.last_seq for each in criteria)
+    in_reach = search.with_lowered_text(papers.where(F.col("seq").between(first, last)))
+    matches = search.tag_matches(in_reach, "criterion", conditions)
+    found = matches.select(F.col("criterion").cast("long"), "block", "seq")
+    return found.join(broadcast_if_small(blocks), blocks.columns, "left_semi")
+
+
+def _condition(criterion: Row) -> Column:
+    in_cluster = search.Facets(criterion.cluster).condition()
+    if criterion.is_regex:
+        return in_cluster & search.matches_pattern(criterion.term)
+    return in_cluster & search.matches_term(criterion.term, lowered=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
 from topicshelf.functions.display import byline, numbered_name, snippet
-from topicshelf.functions.text import SEARCH_FLAGS
+from topicshelf.functions.patterns import to_java
 from topicshelf.functions.times import utc_date
 from topicshelf.operators.labels import label_categories
 
@@ -46,9 +46,9 @@ class Facets:
 
 
 def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
-    """Whether the regular expression compiles in the engine that will run it."""
+    """Whether the Perl-style pattern compiles in the engine that will run it."""
     try:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(SEARCH_FLAGS + pattern)
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(to_java(pattern))
     except IllegalArgumentException:
         return False
     return True
@@ -60,7 +60,7 @@ def matches_pattern(pattern: str | None, columns: Sequence[str] = PATTERN_COLUMN
         return F.lit(True)
     if not is_valid_pattern(SparkSession.active(), pattern):
         raise InvalidRequestError(f"not a valid regular expression: {pattern}")
-    return reduce(operator.or_, (F.col(name).rlike(SEARCH_FLAGS + pattern) for name in columns))
+    return reduce(operator.or_, (F.col(name).rlike(to_java(pattern)) for name in columns))
 
 
 def matches_term(term: str | None, lowered: bool = False) -> Column:
