@@ -160,3 +160,35 @@ def test_a_broken_json_line_costs_only_itself(spark):
     problems = ["not_a_json_object"] * 4 + ["missing_id"] * 2
     broken = parsed.where("problem IS NOT NULL")
     assert tuples(broken, "entry_no", "problem") == list(enumerate(problems, start=3))
+
+
+def test_lines_that_only_look_like_one_object_are_quarantined(spark, tmp_path):
+    lines = [
+        '{"entry_id":"a"},{"entry_id":"b"}]',
+        '{"entry_id":"c"},null]',
+        '{"entry_id":"d"}]',
+        '{"entry_id":"e","x":NaN}',
+        '{"entry_id":"f","x":-Infinity}',
+    ]
+    parsed = parse_json_dumps(dumps(spark, "jsonl", ["\n".join(lines)]))
+    assert tuples(quarantine(parsed, ["entry_no"], tmp_path / "bad")) == []
+    reported = tuples(spark.read.parquet(str(tmp_path / "bad")))
+    assert reported == [(number, "not_a_json_object") for number in range(1, 6)]
+
+
+def test_instants_may_use_either_notation_and_a_decimal_comma(spark):
+    seconds_after_midnight = {
+        "20240101T000014Z": 14,
+        "20240101T0131+0130": 60,
+        "2024-01-01T00:00:14,5Z": 14.5,
+        "20231231T230000.25-01": 0.25,
+        "2024-01-01T00:01Z": 60,
+        "20240230T000000Z": None,
+        "2024-01-01T000014Z": None,
+        "20240101T000014": None,
+    }
+    lines = [json.dumps({"entry_id": "a", "published": text}) for text in seconds_after_midnight]
+    parsed = parse_json_dumps(dumps(spark, "jsonl", ["\n".join(lines)]))
+    instants = [instant for _, instant in tuples(parsed, "entry_no", "published")]
+    found = [instant and (instant - day(0)).total_seconds() for instant in instants]
+    assert found == list(seconds_after_midnight.values())

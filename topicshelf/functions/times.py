@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"\d\d:\d\d(:\d\d(\.\d+)?)?"
-_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
-_MISSING_SECONDS = r"(?<=[T ]\d\d:\d\d)(?=[Z+-])"
+_FRACTION = r"(?:[.,](\d+))?"
+_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_EXTENDED = rf"\d{{4}}-\d\d-\d\d[%s]\d\d:\d\d(?::\d\d{_FRACTION})?"
+_BASIC = rf"\d{{8}}T\d{{4}}(?:\d\d{_FRACTION})?"
+_FIELDS = rf"(\d{{4}})-?(\d\d)-?(\d\d).(\d\d):?(\d\d):?(\d\d)?{_FRACTION}"
+_EMPTY_FIELD = r"(?<=[:.])(?=[.Z+-])"
 
 
 def parse_instant(text: Column, separators: str = "T ") -> Column:
-    """Read a date, one of ``separators``, a time and an offset. Anything else gives null."""
-    is_instant = text.rlike(rf"\A{_DATE}[{separators}]{_TIME}{_OFFSET}\z")
-    return F.when(is_instant, F.regexp_replace(text, _MISSING_SECONDS, ":00").try_cast("timestamp"))
+    """Read an ISO 8601 date, time and offset, with or without punctuation; else give null.
+
+    With punctuation, any of ``separators`` may stand between date and time.
+    """
+    is_instant = text.rlike(rf"\A(?:{_EXTENDED % separators}|{_BASIC}){_OFFSET}\z")
+    spelled_out = F.regexp_replace(text, _FIELDS, "$1-$2-$3T$4:$5:$6.$7")
+    complete = F.regexp_replace(spelled_out, _EMPTY_FIELD, "00")
+    return F.when(is_instant, complete.try_cast("timestamp"))
 
 
 def utc_date(instant: Column | str) -> Column:

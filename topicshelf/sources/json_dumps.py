@@ -16,7 +16,7 @@ ENTRY_SCHEMA = """
     published string, updated string, categories array<string>, primary_category string,
     pdf_url string, doi string
 """
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json_dumps(dumps: DataFrame) -> DataFrame:
@@ -29,13 +29,15 @@ def parse_json_dumps(dumps: DataFrame) -> DataFrame:
         .select("dump_id", F.posexplode(F.split("body", "\n")).alias("index", "line"))
         .where(F.col("line").rlike(r"\S"))
     )
-    # ``from_json`` overlooks whatever follows the first value. Inside a list of two it shows.
-    wrapped = F.concat(F.lit("["), "line", F.lit(",null]"))
+    # ``from_json`` overlooks whatever follows the first value. So the line is put in a list before
+    # an end mark, which it cannot forge because the mark is the line's own digest.
+    end_mark = F.md5("line")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"title":"'), end_mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, ArrayType(StructType.fromDDL(ENTRY_SCHEMA)), _STRICT_JSON)
     entries = lines.withColumn("parsed", parsed).select(
         "dump_id",
         (F.col("index") + 1).alias("entry_no"),
-        F.array_size("parsed").eqNullSafe(2).alias("is_object"),
+        F.get("parsed", 1)["title"].eqNullSafe(end_mark).alias("is_object"),
         F.inline_outer(F.slice("parsed", 1, 1)),
     )
     entry_id = F.when(F.schema_of_variant("entry_id") == "STRING", F.col("entry_id").cast("string"))
