@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.execution import broadcast_if_small
@@ -27,7 +27,10 @@ def run_collect_requests(
     valid = checked.where(F.col("rejection").isNull())
     wanted = materialize(valid.withColumn("requested_category", F.explode("codes")))
     shortlist = _shortlist(feed, wanted, allowed)
-    picks = shortlist.join(broadcast_if_small(wanted), "requested_category").where(
+    banded = shortlist.withColumn("band", _band("allowed_position"))
+    reached = wanted.withColumn("band", F.explode(F.sequence(F.lit(1), _band("quota"))))
+    lookup = broadcast_if_small(materialize(reached))
+    picks = banded.join(lookup, ["requested_category", "band"]).where(
         (F.col("position") <= F.col("depth"))
         & (F.col("allowed_position") <= F.col("quota"))
         & (F.col("primary_mode") | F.array_contains("codes", F.col("primary_category")))
@@ -45,6 +48,11 @@ def run_collect_requests(
     return _outcomes(checked.join(corpora, "request_id", "left"))
 
 
+def _band(place: str) -> Column:
+    """Bands double in length, so a request meets fewer than twice the places that it can fill."""
+    return F.length(F.bin(place))
+
+
 def _check_requests(requests: DataFrame) -> DataFrame:
     """Apply the defaults and the rules of ``CollectRequest`` to every row."""
     listed = F.coalesce(F.array_size("categories"), F.lit(0))

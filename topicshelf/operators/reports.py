@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from topicshelf.functions.display import comma_list, share_in_tenths
 from topicshelf.operators import profiles
 from topicshelf.operators.ranking import list_in_order, number_rows, top_per_group
+from topicshelf.scratch import materialize
 
 # Clusters count as balanced below this coefficient of variation and above this ratio of sizes.
 MAX_BALANCED_VARIATION = 0.5
@@ -79,7 +80,7 @@ def rank_categories(per_category: DataFrame, limit: int | None = None) -> DataFr
     largest_first = [F.desc("papers"), F.asc("primary_category")]
     if limit is not None:
         return top_per_group(per_category, [], largest_first, limit)
-    ranked = number_rows(per_category, [], largest_first, "rank")
+    ranked = number_rows(materialize(per_category), [], largest_first, "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicshelf.execution import broadcast_if_small, is_empty
@@ -24,7 +24,8 @@ def estimate_top_words(
     """Each cluster's most used words by a frequent-items sketch, and its exact token count.
 
     The sketch reports only words that stand out from its error. Where that leaves a list short,
-    as in a cluster whose words are nearly all rare, that cluster alone is counted exactly.
+    all other words of the cluster are equally rare within that error, so the list is filled up
+    with the alphabetically first of them. Only those are counted.
     """
     uses = clustered.select("cluster", F.explode(words).alias("word"))
     shards = uses.groupBy("cluster", _shard()).agg(
@@ -35,15 +36,12 @@ def estimate_top_words(
     sketched = materialize(
         shards.groupBy("cluster").agg(top.alias("top"), F.sum("tokens").alias("cluster_tokens"))
     )
-    is_full = F.size("top") >= limit
-    counts = sketched.where(is_full).select(
+    counts = sketched.select(
         "cluster", F.inline("top").alias("word", "occurrences"), "cluster_tokens"
     )
-    short = sketched.where(~is_full).drop("top")
+    short = sketched.where(F.size("top") < limit)
     if not is_empty(short):
-        lookup = broadcast_if_small(short)
-        exact = profiles.word_counts(clustered.join(lookup, "cluster", "left_semi"), words)
-        counts = counts.unionByName(exact.join(lookup, "cluster"))
+        counts = counts.unionByName(_first_unlisted_words(uses, short, limit))
     return profiles.most_used(counts, limit)
 
 
@@ -55,6 +53,9 @@ def estimate_distinct_counts(papers: DataFrame, words: Column) -> DataFrame:
     # The first item of each paper is its title; the others are its words.
     listed = F.concat(F.array(clean_text("title")), words)
     items = papers.select("primary_category", F.posexplode(listed).alias("index", "item"))
+    # One item that counts for nothing gives even an empty table its overall row.
+    nothing = papers.sparkSession.range(1, numPartitions=1).selectExpr("NULL", "1", "NULL")
+    items = items.union(nothing)
     is_title, item = F.col("index") == 0, F.when(F.col("item") != "", F.xxhash64("item"))
     sketches = items.groupBy("primary_category", _shard()).agg(
         F.count_if(is_title).alias("papers"),
@@ -73,5 +74,18 @@ def estimate_distinct_counts(papers: DataFrame, words: Column) -> DataFrame:
     ).where(F.col("primary_category").isNotNull())
 
 
+def _first_unlisted_words(uses: DataFrame, sketched: DataFrame, limit: int) -> DataFrame:
+    """Each task passes on only the uses of its own first ``limit`` words per cluster."""
+    alphabetically = Window.partitionBy("cluster").orderBy("word")
+    return (
+        uses.join(broadcast_if_small(sketched), "cluster")
+        .where(~F.array_contains("top.item", F.col("word")))
+        .withColumn("place", F.dense_rank().over(alphabetically))
+        .where(F.col("place") <= limit)
+        .groupBy("cluster", "word", "cluster_tokens")
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
 def _shard() -> Column:
     return (F.spark_partition_id() % MERGE_SHARDS).alias("shard")
