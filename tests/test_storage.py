@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, records, tuples
 from topicshelf import scratch
 from topicshelf.errors import InvalidRequestError, TooLargeError
 from topicshelf.execution import broadcast_if_small, collect_bounded, run_concurrently
-from topicshelf.sources.corpus import read_papers, write_table
+from topicshelf.sources.corpus import read_papers, replaced_tables, write_table
 from topicshelf.sources.runs import read_runs, recorded_run
 from topicshelf.sources.versioned import KeyedTable, VersionedTable
 
@@ -57,6 +57,22 @@ def test_only_an_earlier_table_is_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_failed_write_in_place_leaves_the_earlier_table(spark, tmp_path, file_format):
+    path = tmp_path / "corpus"
+    rows = papers(spark, [paper(1), paper(2)])
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing_halfway(rows.repartition(2), F.col("seq") > 1), path, file_format)
+    assert not path.exists()
+    write_table(rows, path, file_format)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing_halfway(read_papers(spark, path), F.col("seq") > 1), path, file_format)
+    write_table(read_papers(spark, path).where("seq = 2"), path, file_format)
+    assert tuples(read_papers(spark, path), "seq") == [(2,)]
+    (earlier,) = replaced_tables(spark, path)
+    assert tuples(read_papers(spark, earlier), "seq") == [(1,), (2,)]
+
+
 def test_a_version_is_written_once_and_only_counts_when_complete(spark, tmp_path):
     stored = VersionedTable(spark, tmp_path / "t", "id long")
     assert tuples(stored.read()) == []
@@ -89,6 +105,21 @@ def test_a_keyed_table_keeps_one_winner_per_key(spark, tmp_path, compact_after,
     assert len(stored.history.current()) <= compact_after
 
 
+def test_small_merges_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path / "t", "key long, n long", ["key"], ["n"])
+    stored.merge(spark.range(100_000).selectExpr("id AS key", "id AS n"), 0)
+    (base,) = stored.history.current()
+    expected = {key: key for key in range(10)}
+    for version in range(1, 41):
+        key, n = version % 10, version * 7 % 11
+        stored.merge(table(spark, "key long, n long", [(key, n)]), version)
+        expected[key] = min(expected[key], n)
+    assert stored.history.current()[0] == base and len(stored.history.current()) <= 16
+    assert len(stored.history.current()) + len(stored.history.superseded()) == 41
+    assert dict(tuples(stored.read().where("key < 10"))) == expected
+    assert stored.read().count() == 100_000
+
+
 def test_runs_are_recorded_as_running_completed_or_failed(spark, tmp_path):
     folder = tmp_path / "runs"
     assert tuples(read_runs(spark, folder)) == []
@@ -113,8 +144,9 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InvalidRequestError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -48,9 +48,22 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path."""
+    """The absolute form of a path, with its file system."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toString()
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name that is not in use."""
+    file_system, source_path = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(source_path, resolve(spark, target)[1]):
+        raise OSError(f"{source} cannot be moved to {target}")
 
 
 def modified_at(spark: SparkSession, path: str) -> datetime:

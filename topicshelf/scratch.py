@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,8 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise InvalidRequestError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="topicshelf-"))
-    return context.getCheckpointDir()
+    return _process_folder().name
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """For a session that is a single process: a folder that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="topicshelf-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

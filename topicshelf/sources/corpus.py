@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from datetime import datetime, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +16,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from topicshelf import files
 from topicshelf.errors import InvalidRequestError, MissingDataError, UnreadableCorpusError
 from topicshelf.functions.times import parse_instant
-from topicshelf.scratch import materialize
 from topicshelf.sources import schemas
 
 # Spark's defaults escape with backslashes, trim fields and cut times to milliseconds.
@@ -44,16 +44,28 @@ def write_table(
 ) -> None:
     """Store ``rows`` at ``path`` in place of earlier output, even if they were read from it.
 
-    Only a table that Spark wrote is replaced; a path that holds anything else is refused.
+    The new table is written beside the path and moved there when complete, so a failed write
+    changes nothing. The earlier table is kept under a name that ``replaced_tables`` lists. Only a
+    table that Spark wrote is replaced; a path that holds anything else is refused.
     """
+    spark = rows.sparkSession
     if file_format not in _WRITE_OPTIONS:
         raise InvalidRequestError(f"format must be one of {', '.join(_WRITE_OPTIONS)}")
-    if _holds_other_files(rows.sparkSession, path):
+    if _holds_other_files(spark, path):
         raise InvalidRequestError(f"{path} holds files that are not an earlier table")
-    if _reads_from(rows, path):
-        rows = materialize(rows)
-    writer = rows.write.options(**_WRITE_OPTIONS[file_format], partitionOverwriteMode="static")
-    writer.save(str(path), file_format, "overwrite", partition_by)
+    attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    pending = _beside(spark, path, f"pending-{attempt}")
+    writer = rows.write.options(**_WRITE_OPTIONS[file_format])
+    writer.save(pending, file_format, partitionBy=partition_by)
+    if files.exists(spark, path):
+        files.move(spark, path, _beside(spark, path, f"replaced-{attempt}"))
+    files.move(spark, pending, path)
+    spark.catalog.refreshByPath(str(path))
+
+
+def replaced_tables(spark: SparkSession, path: str) -> Iterator[str]:
+    """The earlier tables at ``path``, the latest first. Nothing reads them any more."""
+    return files.matches_descending(spark, _beside(spark, path, "replaced-*"))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -132,11 +144,5 @@ def _holds_other_files(spark: SparkSession, path: str) -> bool:
     return files.is_file(spark, path) or _count_inside(spark, path, "*") > own
 
 
-def _reads_from(rows: DataFrame, path: str) -> bool:
-    if not files.exists(rows.sparkSession, path):
-        return False
-    target = urlsplit(files.qualified(rows.sparkSession, path))
-    return any(
-        source.netloc == target.netloc and f"{source.path}/".startswith(f"{target.path}/")
-        for source in map(urlsplit, rows.inputFiles())
-    )
+def _beside(spark: SparkSession, path: str, suffix: str) -> str:
+    return f"{files.qualified(spark, path)}.{suffix}"

@@ -15,19 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf import files
-from topicshelf.execution import local_table
+from topicshelf.execution import broadcast_if_small, local_table
 from topicshelf.operators.ranking import first_per_group
 
-_SNAPSHOT, _ADDITION = "snapshot", "addition"
+# A fold's name goes on with the first version that it stands for.
+_SNAPSHOT, _ADDITION, _FOLD = "snapshot", "addition", "fold"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITTEN_IN = "written_in"
+# A folder is rewritten once the newer ones amount to this share of its size.
+FOLD_SHARE = 0.5
 
 
 class _Change(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``."""
+
+    since: int
     version: int
-    kind: str
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> _Change:
+        version, kind, _ = folder.rpartition("/")[2].split("-")
+        since = {_SNAPSHOT: 0, _ADDITION: version}.get(kind, kind.removeprefix(_FOLD))
+        return cls(int(since), int(version), folder)
+
 
 class VersionedTable:
     """The rows of the latest snapshot and of all additions since."""
@@ -37,7 +48,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a table that was never written."""
-        return next((change.version + 1 for change in self._newest_first()), 0)
+        return next((change.version + 1 for change in _newest_first(self.spark, self.path)), 0)
 
     def read(self) -> DataFrame:
         """The current rows; none for a table that was never written."""
@@ -57,21 +68,17 @@ class VersionedTable:
         """Add ``rows`` to the table, unless ``version`` is already stored."""
         self._write(rows, version, _ADDITION)
 
+    def replace_from(self, folder: str, rows: DataFrame, version: int) -> None:
+        """Put ``rows`` in place of a current folder and all later ones, under the same proviso."""
+        self._write(rows, version, f"{_FOLD}{_Change.of(folder).since}")
+
     def current(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        return _back_to_snapshot(self._newest_first())[::-1]
+        return list(_in_force(_newest_first(self.spark, self.path)))[::-1]
 
     def superseded(self) -> list[str]:
-        """The folders that a later snapshot has made unnecessary."""
-        changes = list(self._newest_first())
-        return [change.folder for change in changes[len(_back_to_snapshot(changes)) :]]
-
-    def _newest_first(self) -> Iterator[_Change]:
-        markers = files.join(self.path, "[0-9]*-*-*", "_SUCCESS")
-        for marker in files.matches_descending(self.spark, markers):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            yield _Change(int(version), kind, folder)
+        """The folders that later ones have made unnecessary."""
+        return superseded_folders(self.spark, self.path)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if version >= self.next_version():
@@ -80,20 +87,34 @@ class VersionedTable:
             rows.write.option(_MARK_SUCCESS, True).parquet(folder)
 
 
-def _back_to_snapshot(newest_first: Iterable[_Change]) -> list[str]:
-    folders = []
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that no longer count, newest first."""
+    changes = list(_newest_first(spark, path))
+    in_force = set(_in_force(changes))
+    return [change.folder for change in changes if change.folder not in in_force]
+
+
+def _newest_first(spark: SparkSession, path: str) -> Iterator[_Change]:
+    for marker in files.matches_descending(spark, files.join(path, "[0-9]*-*-*", "_SUCCESS")):
+        yield _Change.of(marker.removesuffix("/_SUCCESS"))
+
+
+def _in_force(newest_first: Iterable[_Change]) -> Iterator[str]:
+    covered_from = None
     for change in newest_first:
-        folders.append(change.folder)
-        if change.kind == _SNAPSHOT:
-            break
-    return folders
+        if covered_from is None or change.version < covered_from:
+            yield change.folder
+            covered_from = change.since
+        if covered_from == 0:
+            return
 
 
 class KeyedTable:
     """One row per non-null key: the latest written of those with the ``lowest`` column values.
 
     A merge writes only its own rows and readers settle which one wins. Whenever the table has
-    ``compact_after`` folders, the next merge folds them into one snapshot.
+    ``compact_after`` folders, the next merge folds the newest ones into one, as far back as they
+    are of comparable size. A large base is thus rewritten only after it has grown by half.
     """
 
     def __init__(
@@ -114,28 +135,37 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The winning row of each key."""
-        return self._settled().drop(_WRITTEN_IN)
+        return self._settled(self.history.current()).drop(_WRITTEN_IN)
 
     def merge(self, rows: DataFrame, version: int) -> None:
         """Offer ``rows``, at most one per key, unless ``version`` is already stored."""
         offered = rows.withColumn(_WRITTEN_IN, F.lit(version).cast("long"))
-        if len(self.history.current()) < self.compact_after:
+        folders = self.history.current()
+        if len(folders) < self.compact_after:
             self.history.append(offered, version)
         elif version >= self.next_version():
-            self.history.replace(self._settled(offered), version)
-
-    def _settled(self, offered: DataFrame | None = None) -> DataFrame:
-        """The oldest folder holds most rows, so only its key and rank columns join the contest."""
-        folders = self.history.current()
+            folded = self._worth_folding(folders)
+            settled = self._settled(folded, offered).hint("rebalance")
+            self.history.replace_from(folded[0], settled, version)
+
+    def _worth_folding(self, folders: list[str]) -> list[str]:
+        """The folders from the oldest on that is small beside those after it; at least the last."""
+        sizes = [files.size(self.history.spark, folder) for folder in folders]
+        for first, size in enumerate(sizes):
+            if sum(sizes[first + 1 :]) >= FOLD_SHARE * size:
+                return folders[first:]
+        return folders[-1:]
+
+    def _settled(self, folders: Sequence[str], offered: DataFrame | None = None) -> DataFrame:
+        """The oldest folder holds most rows, so only those of contested keys join the contest."""
         base = self.history.read_folders(folders[:1])
         if len(folders) <= 1 and offered is None:
             return base
         later = self.history.read_folders(folders[1:])
         if offered is not None:
             later = later.unionByName(offered, allowMissingColumns=True)
+        contested = broadcast_if_small(later.select(self.key))
         if self.lowest:
-            defenders = base.select(*self.key, *self.lowest)
-            later = later.unionByName(defenders, allowMissingColumns=True)
-        winners = first_per_group(later, self.key, [*self.lowest, F.desc_nulls_last(_WRITTEN_IN)])
-        overriding = winners.where(F.col(_WRITTEN_IN).isNotNull())
-        return overriding.unionByName(base.join(overriding, self.key, "left_anti"))
+            later = later.unionByName(base.join(contested, self.key, "left_semi"))
+        winners = first_per_group(later, self.key, [*self.lowest, F.desc(_WRITTEN_IN)])
+        return winners.unionByName(base.join(contested, self.key, "left_anti"))
