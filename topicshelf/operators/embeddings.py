@@ -11,7 +11,9 @@ from topicshelf.operators.kmeans import KMeansSettings, fit_kmeans
 from topicshelf.operators.topics import cluster_with_outliers
 
 
-def cluster_embeddings(rows: DataFrame, dimension: int, settings: KMeansSettings) -> DataFrame:
+def cluster_embeddings(
+    rows: DataFrame, dimension: int, settings: KMeansSettings, key: str = "vec_id"
+) -> DataFrame:
     """Replace ``embedding`` by ``is_usable`` and the row's assignment.
 
     An embedding that does not hold ``dimension`` finite numbers takes no part in the fit. It is an
@@ -23,6 +25,6 @@ def cluster_embeddings(rows: DataFrame, dimension: int, settings: KMeansSettings
         .withColumn("features", F.when(is_usable, array_to_vector(F.col("embedding"))))
         .drop("embedding")
     )
-    fit = fit_kmeans(vectors.where(is_usable), dimension, settings)
+    fit = fit_kmeans(vectors.where(is_usable), dimension, settings, key)
     clustered, _ = cluster_with_outliers(vectors, fit.centres, outlier_cluster=settings.k)
     return clustered

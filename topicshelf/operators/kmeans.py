@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
-from topicshelf.execution import collect_bounded, is_empty, local_table, run_concurrently
+from topicshelf.execution import collect_bounded, local_table, run_concurrently
 from topicshelf.functions import geometry
 from topicshelf.functions.geometry import MAX_CENTRE_WEIGHTS, Centres, make_centres
 
@@ -31,17 +31,26 @@ _BUSY_VECTORS_PER_CORE = 20_000
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit stops once no centre moves more than ``tolerance``, or after ``max_iterations``."""
+    """A fit stops once no centre moves more than ``tolerance``, or after ``max_iterations``.
+
+    MLlib draws its first centres partition by partition. A seeded fit therefore lays the vectors
+    out by their key, over one partition per ``vectors_per_partition`` but at least
+    ``min_partitions``. These settings shape the result; files and cores do not.
+    """
 
     k: int = 5
     seed: int = 123
     max_iterations: int = 50
     tolerance: float = 1e-4
     seeding: str = SEED_BY_DISTANCE
+    min_partitions: int = 8
+    vectors_per_partition: int = 100_000
 
     def __post_init__(self) -> None:
         if self.k < 2:
             raise InvalidRequestError("k must be at least 2")
+        if min(self.max_iterations, self.min_partitions, self.vectors_per_partition) < 1:
+            raise InvalidRequestError("the iteration limit and partition sizes must be positive")
 
 
 @dataclass(frozen=True)
@@ -63,12 +72,16 @@ class MemberTotals:
     costs: np.ndarray
 
 
-def fit_kmeans(vectors: DataFrame, dimension: int, settings: KMeansSettings) -> KMeansFit:
-    """Fit ``k`` centres with MLlib; fewer if there are fewer distinct vectors."""
+def fit_kmeans(
+    vectors: DataFrame, dimension: int, settings: KMeansSettings, key: str = "seq"
+) -> KMeansFit:
+    """Fit ``k`` centres with MLlib, or one per distinct vector if fewer. ``key`` is unique."""
     geometry.check_size(settings.k, dimension)
-    points = vectors.select("features")
-    if is_empty(points):
+    count = vectors.count()
+    if count == 0:
         return KMeansFit(make_centres([], dimension), is_final=True)
+    partitions = max(settings.min_partitions, -(-count // settings.vectors_per_partition))
+    points = vectors.repartition(partitions, key).sortWithinPartitions(key).select("features")
     estimator = KMeans(
         k=settings.k,
         seed=settings.seed,
@@ -93,7 +106,9 @@ def fit_several(
 
     Every fit caches its own copy of the vectors, so fits overlap only if one leaves cores idle.
     """
-    spark = vectors.sparkSession
+    spark, settings = vectors.sparkSession, list(settings)
+    for each in settings:
+        geometry.check_size(each.k, dimension)
     is_busy = vectors.count() >= _BUSY_VECTORS_PER_CORE * spark.sparkContext.defaultParallelism
     fits = [partial(fit_kmeans, vectors, dimension, each) for each in settings]
     return [fit() for fit in fits] if is_busy else run_concurrently(spark, fits)
@@ -123,6 +138,11 @@ def refine_centres(
         packed.unpersist()
 
 
+def converge(vectors: DataFrame, start: Centres, settings: KMeansSettings) -> KMeansFit:
+    """The last state of ``refine_centres``."""
+    return deque(refine_centres(vectors, KMeansFit(start), settings), maxlen=1).pop()
+
+
 def member_totals(vectors: DataFrame, centre_sets: Sequence[Centres]) -> list[MemberTotals]:
     """Totals for every set of centres from one scan. Each task sends sums, not vectors."""
     return _sum_members(_unwrapped(vectors), centre_sets)
