@@ -10,9 +10,11 @@ from tests.builders import day, entry, feed, points
 from tests.comparison import tuples
 from topicshelf.errors import MissingDataError
 from topicshelf.functions.geometry import make_centres
+from topicshelf.operators.cleaning import clean_corpus
 from topicshelf.operators.features import FeatureModel
 from topicshelf.operators.selection import CollectRequest
 from topicshelf.operators.topics import TopicModel
+from topicshelf.sources.feed import flatten_entries
 from topicshelf.sources.models import save_topic_model
 from topicshelf.streaming.assignment import AssignClustersJob, ClusterDriftJob
 from topicshelf.streaming.centres import FollowCentresJob
@@ -130,3 +132,42 @@ def test_centres_follow_the_feed_and_forget_at_the_given_rate(deliver, model_pat
 def test_centres_cannot_be_followed_before_they_exist(spark, tmp_path, model_path):
     with pytest.raises(MissingDataError):
         FollowCentresJob(spark, tmp_path / "job", model_path).catch_up(model_path)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "column", "expected"),
+    [
+        (AssignClustersJob, "cluster", [0, 0]),
+        (ClusterDriftJob, "size", [2]),
+        (FollowCentresJob, "arrivals", [0, 2]),
+    ],
+)
+def test_a_job_keeps_to_its_first_model(spark, tmp_path, model_path, job_class, column, expected):
+    for fetch_seq in (1, 2):
+        job = job_class(spark, tmp_path / "job", model_path)
+        if job_class is FollowCentresJob:
+            job.start_from(CENTRES, points(spark, [[2], [10]]))
+        result = job.deliver([feed(spark, [entry_of_length(fetch_seq, 2)])])
+        fivefold = TopicModel(FeatureModel((), np.full(1, 5.0)), CENTRES, outlier_cluster=2)
+        save_topic_model(spark, fivefold, model_path)
+    assert [value for (value,) in tuples(result, column)] == expected
+
+
+def test_replayed_batches_do_not_depend_on_the_files(spark, tmp_path, model_path):
+    entries = feed(spark, [entry_of_length(number, 3 + number * 5 % 7) for number in range(12)])
+    found = []
+    for stored_files in (1, 4):
+        entries.repartition(stored_files).write.parquet(str(tmp_path / f"feed{stored_files}"))
+        job = FollowCentresJob(spark, tmp_path / f"job{stored_files}", model_path, decay=0.5)
+        job.start_from(CENTRES, points(spark, [[2], [10]]))
+        found.append(tuples(job.replay(tmp_path / f"feed{stored_files}", batches=2)))
+    assert found[0] == found[1]
+
+
+def test_late_and_repeated_deliveries_end_in_the_corpus_of_one_batch(spark, sample_dir, tmp_path):
+    delivered = spark.read.parquet(f"{sample_dir}/feed_deliveries.parquet")
+    numbers = tuples(delivered.select("delivery_no").distinct())
+    loads = [delivered.where(f"delivery_no = {number}") for (number,) in numbers]
+    streamed = CleanCorpusJob(spark, tmp_path / "job").deliver(loads)
+    at_once = clean_corpus(flatten_entries(delivered, "fetch_seq"), ["fetch_seq"])
+    assert tuples(streamed) == tuples(at_once)

@@ -1,4 +1,4 @@
-"""Hashed TF-IDF vectors of titles and summaries.
+"""Hashed TF-IDF vectors of the text of papers, by default their titles and summaries.
 
 Hashing needs no vocabulary, so the only thing fitted is one weight per bucket, whatever the size
 of the corpus.
@@ -36,10 +36,21 @@ class FeatureSettings:
     num_features: int = NUM_FEATURES
     min_doc_freq: int = 2
     unit_length: bool = False
+    text_columns: Sequence[str] = TEXT_COLUMNS
 
     def __post_init__(self) -> None:
         if self.num_features < 1:
             raise InvalidRequestError("the bucket count must be positive")
+        if not self.text_columns:
+            raise InvalidRequestError("at least one text column is needed")
+
+    def tokens(self) -> Column:
+        """A paper's tokens under these settings."""
+        return tokens(self.stop_words, self.text_columns)
+
+    def count_terms(self, papers: DataFrame) -> DataFrame:
+        """Add ``term_counts`` under these settings."""
+        return _hash_words(papers, self.tokens(), self.num_features)
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,6 +60,19 @@ class FeatureModel:
     stop_words: tuple[str, ...]
     idf: np.ndarray
     unit_length: bool = False
+    text_columns: tuple[str, ...] = TEXT_COLUMNS
+    min_doc_freq: int = FeatureSettings.min_doc_freq
+
+    @property
+    def settings(self) -> FeatureSettings:
+        """The settings that fit a like model on other papers."""
+        return FeatureSettings(
+            self.stop_words,
+            self.num_features,
+            self.min_doc_freq,
+            self.unit_length,
+            self.text_columns,
+        )
 
     @property
     def num_features(self) -> int:
@@ -57,7 +81,7 @@ class FeatureModel:
 
     def transform(self, papers: DataFrame) -> DataFrame:
         """Add the ``features`` vector to a table or a stream of papers."""
-        return self.weigh(count_terms(papers, self.stop_words, self.num_features))
+        return self.weigh(self.settings.count_terms(papers))
 
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Turn ``term_counts`` into ``features``."""
@@ -108,7 +132,13 @@ def bucket_weights(counted: DataFrame, settings: FeatureSettings) -> DataFrame:
 def fit_features(counted: DataFrame, settings: FeatureSettings) -> FeatureModel:
     """Fit the bucket weights on papers with ``term_counts``."""
     weights = bucket_weights(counted, settings).toArrow().sort_by("bucket")
-    return FeatureModel(tuple(settings.stop_words), weights["idf"].to_numpy(), settings.unit_length)
+    return FeatureModel(
+        tuple(settings.stop_words),
+        weights["idf"].to_numpy(),
+        settings.unit_length,
+        tuple(settings.text_columns),
+        settings.min_doc_freq,
+    )
 
 
 def vectorize(
@@ -122,8 +152,7 @@ def vectorize(
     The text is read once; the weights and all later steps work from the stored counts. With
     ``fit_on``, only the papers that meet this condition shape the weights.
     """
-    counted = count_terms(papers, settings.stop_words, settings.num_features)
-    stored = materialize(counted.select(*keep, "term_counts"))
+    stored = materialize(settings.count_terms(papers).select(*keep, "term_counts"))
     model = fit_features(stored if fit_on is None else stored.where(fit_on), settings)
     return model.weigh(stored), model
 

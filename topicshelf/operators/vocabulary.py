@@ -13,7 +13,7 @@ from topicshelf.operators.ranking import top_per_group
 def bucket_vocabulary(papers: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Every distinct token with its bucket, its counts, and its rank and share in that bucket."""
     # In a sorted list a paper's first use of a word is the one unlike its predecessor.
-    uses = papers.select(F.sort_array(features.tokens(settings.stop_words)).alias("sorted")).select(
+    uses = papers.select(F.sort_array(settings.tokens()).alias("sorted")).select(
         "sorted", F.posexplode_outer("sorted").alias("index", "word")
     )
     is_first_use = ~F.get("sorted", F.col("index") - 1).eqNullSafe(F.col("word"))
@@ -40,14 +40,14 @@ def centre_top_terms(clustered: DataFrame, settings: FeatureSettings, limit: int
 
     The mean follows from whole counts, so buckets with equal counts and weights tie exactly.
     """
-    words = profiles.word_counts(clustered, features.tokens(settings.stop_words))
+    words = profiles.word_counts(clustered, settings.tokens())
     main_word = F.min(F.struct(-F.col("occurrences"), "word"))["word"]
     buckets = (
         features.with_bucket(words, settings.num_features)
         .groupBy("cluster", "bucket")
         .agg(F.sum("occurrences").alias("occurrences"), main_word.alias("word"))
     )
-    counted = features.count_terms(clustered, settings.stop_words, settings.num_features)
+    counted = settings.count_terms(clustered)
     weighted = (
         buckets.join(features.bucket_weights(counted, settings), "bucket")
         .join(profiles.cluster_sizes(clustered), "cluster")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.functions.display import comma_list
@@ -21,14 +21,11 @@ def flatten_entries(entries: DataFrame, *keep: str) -> DataFrame:
     return entries.withColumns(flat).select(*keep, *PAPER_COLUMNS)
 
 
-def split_into_loads(feed: DataFrame, loads: int) -> list[DataFrame]:
-    """Cut a stored feed into consecutive ranges of ``fetch_seq`` that together hold every row."""
-    first, last = feed.agg(F.min("fetch_seq"), F.max("fetch_seq")).first()
+def split_into_loads(feed: DataFrame, loads: int, by: Column | None = None) -> list[DataFrame]:
+    """Cut a stored feed into equal ranges of an integer that no row lacks, or of ``fetch_seq``."""
+    by = F.col("fetch_seq") if by is None else by
+    first, last = feed.agg(F.min(by), F.max(by)).first()
     if first is None:
         return [feed]
     cuts = [first + (last + 1 - first) * step // loads for step in range(loads + 1)]
-    return [
-        feed.where(F.col("fetch_seq").between(start, end - 1))
-        for start, end in pairwise(cuts)
-        if start < end
-    ]
+    return [feed.where(by.between(start, end - 1)) for start, end in pairwise(cuts) if start < end]

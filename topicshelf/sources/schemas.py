@@ -31,7 +31,16 @@ CLUSTERED_COLUMNS = (
     "cluster",
 )
 
-_NOT_TEXT = {"seq": "long", "published": "timestamp", "updated": "timestamp", "cluster": "long"}
+# The columns by which a paper may be recognised in a later corpus.
+IDENTITY_COLUMNS = ("seq", "origin", "origin_seq", "id")
+
+_NOT_TEXT = {
+    "seq": "long",
+    "origin_seq": "long",
+    "published": "timestamp",
+    "updated": "timestamp",
+    "cluster": "long",
+}
 
 
 def column_type(name: str) -> str:

@@ -1,4 +1,8 @@
-"""Routing arriving papers to the clusters of a saved topic model, and watching for drift."""
+"""Routing arriving papers to the clusters of a saved topic model, and watching for drift.
+
+A job copies the model into its own folder when it is first created, and keeps to that copy across
+restarts. To route by a newer model, start a job in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,8 @@ from topicshelf import files
 from topicshelf.execution import local_table
 from topicshelf.functions.times import utc_month
 from topicshelf.operators.topics import ASSIGNMENT_COLUMNS, TopicModel
-from topicshelf.sources.models import load_topic_model
+from topicshelf.sources.feed import flatten_entries
+from topicshelf.sources.models import load_topic_model, pin_model
 from topicshelf.sources.versioned import KeyedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
 from topicshelf.streaming.repeats import drop_repeats
@@ -30,7 +35,7 @@ class AssignClustersJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self.model = load_topic_model(spark, model_path)
+        self.model = load_topic_model(spark, pin_model(spark, model_path, self._path("model")))
 
     def result(self) -> DataFrame:
         """One row per ``fetch_seq``."""
@@ -48,7 +53,7 @@ class ClusterDriftJob(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self.model = load_topic_model(spark, model_path)
+        self.model = load_topic_model(spark, pin_model(spark, model_path, self._path("model")))
         self.figures = KeyedTable(spark, self._path("drift"), DRIFT_SCHEMA, key=_DRIFT_GROUP)
 
     def result(self) -> DataFrame:
@@ -75,5 +80,6 @@ class ClusterDriftJob(FeedJob):
 
 def _assign_once(entries: DataFrame, model: TopicModel, *keep: str) -> DataFrame:
     """Repeated deliveries are dropped after assigning, so that no text is shuffled."""
-    assigned = model.assign(entries).select("fetch_seq", *keep, *ASSIGNMENT_COLUMNS)
+    papers = flatten_entries(entries, "fetch_seq", *keep)
+    assigned = model.assign(papers).select("fetch_seq", *keep, *ASSIGNMENT_COLUMNS)
     return drop_repeats(assigned, ["fetch_seq"])

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicshelf.errors import InvalidRequestError, MissingDataError
 from topicshelf.functions.geometry import Centres, make_centres
 from topicshelf.operators import kmeans
-from topicshelf.operators.features import TEXT_COLUMNS
 from topicshelf.operators.kmeans import MemberTotals
-from topicshelf.sources.models import load_feature_model
+from topicshelf.sources.feed import flatten_entries
+from topicshelf.sources.models import load_feature_model, pin_model
 from topicshelf.sources.versioned import VersionedTable
 from topicshelf.streaming.feed_job import FeedJob, on_computed_batch
 from topicshelf.streaming.repeats import drop_repeats
@@ -24,14 +24,16 @@ class FollowCentresJob(FeedJob):
     """Assigns each batch to the current centres and moves each centre to its new running mean.
 
     A centre's ``weight`` is the number of papers it stands for. Every batch with papers first
-    multiplies it by ``decay``: 1 remembers everything, and less lets old topics fade.
+    multiplies it by ``decay``: 1 remembers everything, and less lets old topics fade. The job
+    keeps the feature weights that it was first created with.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, decay: float = 1.0):
         if not 0 <= decay <= 1:
             raise InvalidRequestError("decay must be between 0 and 1")
         super().__init__(spark, folder)
-        self.features, self.decay = load_feature_model(spark, model_path), decay
+        self.model_path = pin_model(spark, model_path, self._path("model"))
+        self.features, self.decay = load_feature_model(spark, self.model_path), decay
         self.state = VersionedTable(spark, self._path("centres"), STATE_SCHEMA)
 
     def start_from(self, centres: Centres, vectors: DataFrame) -> None:
@@ -48,7 +50,9 @@ class FollowCentresJob(FeedJob):
     def _writer(self, entries: DataFrame) -> DataStreamWriter:
         if self.state.next_version() == 0:
             raise MissingDataError("there are no centres to follow; call start_from first")
-        unseen = drop_repeats(entries.select("fetch_seq", *TEXT_COLUMNS), ["fetch_seq"])
+        papers = flatten_entries(entries, "fetch_seq")
+        texts = papers.select("fetch_seq", *dict.fromkeys(self.features.text_columns))
+        unseen = drop_repeats(texts, ["fetch_seq"])
         vectors = self.features.transform(unseen).select("features")
         return vectors.writeStream.foreachBatch(on_computed_batch(self._apply))
 

@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicshelf import files
-from topicshelf.session import is_local
 from topicshelf.sources import schemas
 from topicshelf.sources.feed import split_into_loads
 
 FILES_PER_BATCH = 1000
+ALL_FILES = 2**31 - 1
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
-# On a local disk, Spark's usual checkpoint writer starts shell processes for every rename.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 _settings_lock = Lock()
 
 
@@ -57,7 +52,7 @@ class FeedJob(ABC):
         entries = source.option("maxFilesPerTrigger", files_per_batch).parquet(str(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(entries).option("checkpointLocation", self._path("checkpoint"))
-        with _unless_set(self.spark, self._settings()):
+        with _unless_set(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
@@ -65,29 +60,22 @@ class FeedJob(ABC):
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
 
     def replay(self, feed_path: str, batches: int = 3) -> DataFrame:
-        """Backfill from a stored feed in several batches, and return the result.
+        """Backfill from a stored feed, cut into ``batches`` equal spans of ``fetched_at``.
 
-        A stream cannot split a file. A feed of too few files is therefore copied piece by piece
-        to a landing folder, and the job catches up after each piece.
+        The batches depend on the rows alone, not on the files they are stored in. To stream those
+        files as they are, without a copy, use ``catch_up``.
         """
         feed = self.spark.read.schema(schemas.FEED_ENTRIES).parquet(str(feed_path))
-        if files_per_batch := min(len(feed.inputFiles()) // batches, FILES_PER_BATCH):
-            self.catch_up(feed_path, files_per_batch)
-        else:
-            for piece in split_into_loads(feed, batches):
-                piece.write.parquet(self._path("landing"), mode="append")
-                self.catch_up(self._path("landing"))
+        return self.deliver(split_into_loads(feed, batches, F.unix_seconds("fetched_at")))
+
+    def deliver(self, loads: Iterable[DataFrame]) -> DataFrame:
+        """Land each load of entries and process it as one batch; then return the result."""
+        landing = self._path("landing")
+        for load in loads:
+            load.write.parquet(landing, mode="append")
+            self.catch_up(landing, ALL_FILES)
         return self.result()
 
-    def _settings(self) -> dict[str, str | int]:
-        settings = dict(STATE_SETTINGS)
-        if files.qualified(self.spark, self.folder).startswith("file:"):
-            settings |= LOCAL_DISK_SETTINGS
-        if is_local(self.spark):
-            # State partitions are never merged, and the usual 200 are too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        return settings
-
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
 
