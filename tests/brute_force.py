@@ -37,15 +37,17 @@ def clean_corpus(ordered: Iterable[dict]) -> list[dict]:
     return [row for row in firsts.values() if row["title"] and len(row["summary"]) >= 100]
 
 
-def token_lists(rows: Iterable[dict], data_dir: str) -> list[list[str]]:
+def token_lists(
+    rows: Iterable[dict], data_dir: str, columns: Sequence[str] = ("title", "summary")
+) -> list[list[str]]:
     stop_words = {row["word"] for row in read_table(data_dir, "stop_words")}
-    texts = (f"{row['title'] or ''} {row['summary'] or ''}".lower() for row in rows)
+    texts = (" ".join(row[name] or "" for name in columns).lower() for row in rows)
     return [[w for w in re.findall("[a-z]{3,}", text) if w not in stop_words] for text in texts]
 
 
 @cache
-def bucket(word: str) -> int:
-    """32-bit MurmurHash3 with seed 42, read as signed, modulo 3000."""
+def bucket(word: str, buckets: int = 3000) -> int:
+    """32-bit MurmurHash3 with seed 42, read as signed, modulo the bucket count."""
 
     def rotate(value: int, bits: int) -> int:
         return (value << bits | value % 2**32 >> 32 - bits) % 2**32
@@ -59,16 +61,23 @@ def bucket(word: str) -> int:
     state ^= len(data)
     for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
         state = (state ^ state >> shift) * factor % 2**32
-    return (state - (state >> 31 << 32)) % 3000
-
-
-def tfidf(rows: Sequence[dict], data_dir: str, fit_on: Sequence[bool] | None = None) -> np.ndarray:
-    counts = np.zeros((len(rows), 3000))
-    for row, words in zip(counts, token_lists(rows, data_dir)):
-        np.add.at(row, [bucket(word) for word in words], 1)
+    return (state - (state >> 31 << 32)) % buckets
+
+
+def tfidf(
+    rows: Sequence[dict],
+    data_dir: str,
+    fit_on: Sequence[bool] | None = None,
+    columns: Sequence[str] = ("title", "summary"),
+    buckets: int = 3000,
+    min_doc_freq: int = 2,
+) -> np.ndarray:
+    counts = np.zeros((len(rows), buckets))
+    for row, words in zip(counts, token_lists(rows, data_dir, columns)):
+        np.add.at(row, [bucket(word, buckets) for word in words], 1)
     fitted = counts if fit_on is None else counts[np.array(fit_on)]
     doc_freq = (fitted > 0).sum(axis=0)
-    return counts * np.where(doc_freq < 2, 0, np.log((len(fitted) + 1) / (doc_freq + 1)))
+    return counts * np.where(doc_freq < min_doc_freq, 0, np.log((len(fitted) + 1) / (doc_freq + 1)))
 
 
 def top_words(lists: Iterable[list[str]], limit: int) -> list[str]:

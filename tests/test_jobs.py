@@ -10,10 +10,13 @@ from tests.builders import SUMMARY, entry, failing_halfway, feed, paper, papers
 from tests.comparison import records, tuples
 from topicshelf import cli, errors
 from topicshelf.operators.selection import CollectRequest
+from topicshelf.plans import outputs
 from topicshelf.plans.cluster import ClusterSettings, cluster_corpus
 from topicshelf.plans.collect import collect_corpus
 from topicshelf.plans.incremental import GrowingCorpus, RevisionTable
 from topicshelf.plans.project import Project
+from topicshelf.plans.refresh import refresh_clusters
+from topicshelf.sources.corpus import read_papers, write_table
 from topicshelf.sources.runs import read_runs
 
 TOPICS = {
@@ -31,6 +34,15 @@ def topical_entries():
     ]
 
 
+def topical_papers(count):
+    """Made-up papers on the three topics in turn. Each topic has its own author."""
+    topics = list(zip(TOPICS.items(), ("Ann Archer", "Bob Baker", "Cem Cook"))) * count
+    return [
+        paper(n, summary=text * 5, primary_category=code, authors=author)
+        for n, ((code, text), author) in enumerate(topics[:count])
+    ]
+
+
 def only_json_record(folder):
     (part,) = Path(folder).glob("*.json")
     return json.loads(part.read_text())
@@ -91,7 +103,7 @@ def test_an_unusable_corpus_is_rejected(spark, tmp_path, name, content, error):
     with pytest.raises(error):
         cluster_corpus(spark, project)
     assert tuples(read_runs(spark, project.runs), "job", "status") == [("cluster", "failed")]
-    assert not Path(project.export).exists()
+    assert not list(project.published(spark))
 
 
 def test_on_demand_settings_cap_the_buckets():
@@ -118,17 +130,18 @@ def test_a_project_from_feed_to_results(spark, project, command, tmp_path):
         "Mixed/Other Fields": 1,
     }
     sizes = {str(row["cluster"]): row["size"] for row in clusters}
-    summary = only_json_record(project.run_summary)
+    results = project.results(spark)
+    summary = only_json_record(results.run_summary)
     assert (summary["k"], summary["total_papers"], summary["cluster_sizes"]) == (3, 36, sizes)
     assert summary["silhouette"] == pytest.approx(35 / 36)
     assert summary["balance"]["balance_score"] == pytest.approx(1 / 12)
     assert summary["cluster_details"]["3"]["outlier_count"] == 1
-    assert tuples(spark.read.parquet(project.sweep), "k", "is_best") == [
+    assert tuples(spark.read.parquet(results.sweep), "k", "is_best") == [
         (2, False),
         (3, True),
         (4, False),
     ]
-    charts = {path.name: spark.read.parquet(str(path)) for path in Path(project.charts).iterdir()}
+    charts = {path.name: spark.read.parquet(str(path)) for path in Path(results.charts).iterdir()}
     assert set(charts) == {"pie", "bar", "heatmap", "cloud"}
     assert dict(tuples(charts["pie"], "item", "n")) == sizes
 
@@ -144,6 +157,58 @@ def test_a_project_from_feed_to_results(spark, project, command, tmp_path):
     assert command("stream", "centres", tmp_path / "feed") == [{"stored_rows": 3}]
 
 
+def test_results_take_over_together_or_not_at_all(spark, project, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    write_table(papers(spark, topical_papers(12)), project.corpus)
+    cluster_corpus(spark, project, ClusterSettings.on_demand((3, 4)))
+    cluster_corpus(spark, project, ClusterSettings.on_demand(2))
+    monkeypatch.setattr(outputs, "write_run_summary", stop)
+    for job in (cluster_corpus, refresh_clusters):
+        with pytest.raises(OSError, match="stopped"):
+            job(spark, project)
+
+    results = project.results(spark)
+    assert tuples(spark.read.parquet(results.sweep), "k", "is_best") == [(2, True)]
+    assert only_json_record(results.run_summary)["k"] == 2
+    assert read_papers(spark, results.export).count() == 12
+
+
+def test_a_model_on_chosen_columns_files_entries_and_is_refreshed(spark, project, command, tmp_path):
+    write_table(papers(spark, topical_papers(9)), project.corpus)
+    options = ("--text-columns", "authors", "--min-doc-freq", 1, "--max-iterations", 9, "--k", 3)
+    names = {row["name"]: row["cluster"] for row in command("run", "--only", "cluster", *options)}
+    vision = names["Computer Vision (Ann, Archer)"]
+
+    arrival = entry(70, summary=TOPICS["cs.DB"], authors=[{"name": "Ann Archer"}])
+    feed(spark, [arrival, arrival]).write.parquet(str(tmp_path / "feed"))
+    for _ in range(2):
+        (filed,) = command("file", tmp_path / "feed", "--corpus", tmp_path / "absent")
+        assert (filed["cluster"], filed["filed"]) == (vision, 1)
+    filters = ("--term", "ANN a", "--name", filed["cluster_name"])
+    assert [row["id"] for row in command("browse", *filters)] == ["p0", "p3", "p6", "e70"]
+    assert [row["id"] for row in command("browse", *filters, "--category", "cs.LG")] == ["e70"]
+
+    grown = topical_papers(12)
+    grown[1]["authors"] = "Ann Archer"
+    write_table(papers(spark, grown), project.corpus)
+    moves = {(row["previous_cluster"], row["cluster"]): row["papers"] for row in command("refresh")}
+    (left,) = (before for before, after in moves if before not in (None, after))
+    assert (moves[vision, vision], moves[left, vision], moves[left, left]) == (3, 1, 2)
+    assert [moves[None, cluster] for cluster in range(3)] == [1, 1, 1]
+    droppable = [Path(row["folder"]).name[:7] for row in command("droppable")]
+    assert droppable == ["000000-", "corpus."]
+
+
+def test_a_missing_text_column_or_earlier_run_is_rejected(spark, project, capsys):
+    write_table(papers(spark, topical_papers(3)).drop("authors"), project.corpus)
+    assert cli.main(["run", project.root, "--only", "cluster", "--text-columns", "authors"], spark)
+    assert "lack: authors" in capsys.readouterr().err
+    with pytest.raises(errors.MissingDataError):
+        refresh_clusters(spark, project)
+
+
 def test_importing_a_folder_sets_broken_files_aside(spark, project, command, tmp_path):
     # These files, the broken ones too, are made up for the test.
     atom_entry = f"<entry><id>x</id><title>One</title><summary>{SUMMARY}</summary></entry>"

@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.brute_force import assert_converged, read_table, tfidf
 from tests.comparison import assert_same_rows, run_sql
 from topicshelf.queries import clustering, features, jobs, loading, profiles, scoring, streams
-from topicshelf.queries.loading_sql import PARSE_JSON_DUMPS_SQL
+from topicshelf.queries.loading_sql import APPEND_TO_CORPUS_SQL, PARSE_JSON_DUMPS_SQL
 from topicshelf.queries.scoring_sql import DISTANCE_TO_CENTER_SQL
 from topicshelf.queries.selection_sql import BALANCED_SAMPLE_SQL, BUILD_CORPUS_SQL
 
@@ -230,6 +230,58 @@ def test_collect_and_cluster(result, data_dir):
         assert {row["cluster_keywords"] for row in members} == {", ".join(leading).title()}
 
 
+@result_of(jobs.fit_and_apply_topic_model)
+def test_fit_and_apply_topic_model(result, data_dir, papers):
+    found = columns(result, [("origin", "descending"), ("origin_seq", "ascending")])
+    corpus = brute_force.clean_corpus(papers)
+    fetches = {
+        row["fetch_seq"]: {
+            "title": brute_force.clean(row["title"]),
+            "summary": brute_force.clean(row["summary"]),
+            "authors": ", ".join(each["name"] or "" for each in row["authors"] or [] if each),
+        }
+        for row in read_table(data_dir, "feed_entries")
+    }
+    assert found["origin_seq"] == [*(row["seq"] for row in corpus), *fetches]
+    fitted = np.array(found["origin"]) == "papers"
+    text_columns = ("title", "summary", "authors")
+    weighted = tfidf([*corpus, *fetches.values()], data_dir, fitted, text_columns, 5000, 1)
+    distances = np.array(found["distance_to_center"])
+    assert_converged(weighted, found["original_cluster"], distances, fitted)
+    is_outlier = distances > brute_force.outlier_threshold(distances[fitted])
+    assert found["cluster"] == np.where(is_outlier, 5, found["original_cluster"]).tolist()
+    assert len(set(zip(found["cluster"], found["cluster_name"]))) == len(set(found["cluster"]))
+    assert len(set(zip(found["combined_text"], distances))) == len(set(found["combined_text"]))
+
+
+@result_of(jobs.refresh_clusters)
+def test_refresh_clusters(result, data_dir, five_centres):
+    def clustered(vectors, start):
+        centres, _ = brute_force.lloyd(vectors, start)
+        to_centres = brute_force.distances(vectors, centres)
+        nearest, distances = to_centres.argmin(axis=1), to_centres.min(axis=1)
+        final = np.where(distances > brute_force.outlier_threshold(distances), 5, nearest)
+        return centres, nearest, final.tolist(), distances
+
+    found = columns(result, [("origin", "descending"), ("origin_seq", "ascending")])
+    rows = run_sql(APPEND_TO_CORPUS_SQL, data_dir)
+    rows.sort(key=lambda row: (row["origin"] == "feed", row["origin_seq"]))
+    old = found["origin"].count("papers")
+    centres, members, before, _ = clustered(tfidf(rows[:old], data_dir), five_centres)
+    grown = tfidf(rows, data_dir)
+    for cluster in set(members):
+        centres[cluster] = grown[:old][members == cluster].mean(axis=0)
+    _, _, after, distances = clustered(grown, centres)
+
+    added = len(rows) - old
+    assert found["id"] == [row["id"] for row in rows]
+    assert (found["previous_cluster"], found["cluster"]) == (before + [None] * added, after)
+    assert found["distance_to_center"] == pytest.approx(distances, abs=1e-6)
+    stays = ["stayed" if first == second else "moved" for first, second in zip(before, after)]
+    assert found["change"] == stays + ["new"] * added
+    assert [name is None for name in found["previous_name"]] == [False] * old + [True] * added
+
+
 @result_of(streams.stream_update_centres)
 def test_stream_update_centres_keeps_running_means(result, data_dir, papers):
     found = columns(result, "cluster")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from topicshelf import defaults, files
 from topicshelf.errors import MissingDataError, TopicShelfError
-from topicshelf.operators import paging, reports
+from topicshelf.execution import local_table
+from topicshelf.operators import paging, reports, search
 from topicshelf.operators.cleaning import clean_corpus
 from topicshelf.operators.features import FeatureSettings
 from topicshelf.operators.kmeans import SEED_AT_RANDOM, SEED_BY_DISTANCE, KMeansSettings
 from topicshelf.operators.scoring import SWEEP_SETTINGS
 from topicshelf.operators.selection import CollectRequest
-from topicshelf.plans import cluster, ingest, serve
+from topicshelf.plans import cluster, filing, ingest, refresh, retention, serve
 from topicshelf.plans.cluster import ClusterSettings
 from topicshelf.plans.project import Project
 from topicshelf.scratch import scratch_scope
@@ -77,20 +78,42 @@ def _import(spark: SparkSession, project: Project, options: Namespace) -> DataFr
     return _describe_corpus(spark, project)
 
 
+def _refresh(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
+    taxonomy = Tables(spark, options.lists).read("taxonomy") if options.lists else None
+    limit = KMeansSettings(max_iterations=options.max_iterations)
+    settings = ClusterSettings(kmeans=limit, file_format=options.format)
+    refresh.refresh_clusters(spark, project, options.key, settings, taxonomy)
+    return spark.read.parquet(project.results(spark).moves).orderBy("previous_cluster", "cluster")
+
+
+def _file(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
+    filed = filing.file_entries(_read_feed(spark, options.feed), project)
+    sizes = filed.groupBy("cluster", "cluster_name").agg(F.count("*").alias("filed"))
+    return sizes.orderBy("cluster")
+
+
 def _browse(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
-    return serve.browse_papers(
-        spark, project.export, options.search, options.cluster, options.page, options.per_page
-    ).orderBy("position")
+    facets = search.Facets(options.cluster, options.name, options.category).condition()
+    condition = facets & search.matches_pattern(options.search) & search.matches_term(options.term)
+    results = project.results(spark)
+    page = serve.browse_results(spark, results, condition, options.page, options.per_page)
+    return page.orderBy("position")
 
 
 def _report(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
-    if not files.exists(spark, project.profiles):
-        raise MissingDataError("the project has not been clustered")
-    return reports.cluster_report(spark.read.parquet(project.profiles)).orderBy("cluster")
+    profiles = spark.read.parquet(project.results(spark).profiles)
+    return reports.cluster_report(profiles).orderBy("cluster")
 
 
 def _stats(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
-    return serve.project_stats(spark, project.export, project.corpus)
+    export = next((results.export for results in project.published(spark)), None)
+    return serve.project_stats(spark, export, project.corpus)
+
+
+def _droppable(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
+    folders = retention.droppable_folders(spark, project)
+    rows = ({"folder": folder, "bytes": files.size(spark, folder)} for folder in folders)
+    return local_table(spark, rows, "folder string, bytes long")
 
 
 def _runs(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
@@ -104,8 +127,8 @@ def _stream(spark: SparkSession, project: Project, options: Namespace) -> DataFr
         "corpus": lambda: CleanCorpusJob(spark, folder),
         "counts": lambda: CategoryCountsJob(spark, folder),
         "newest": lambda: NewestPerCategoryJob(spark, folder, *_request(lists, options)),
-        "assign": lambda: AssignClustersJob(spark, folder, project.model),
-        "drift": lambda: ClusterDriftJob(spark, folder, project.model),
+        "assign": lambda: AssignClustersJob(spark, folder, project.results(spark).model),
+        "drift": lambda: ClusterDriftJob(spark, folder, project.results(spark).model),
         "centres": lambda: _follow_centres(spark, project, folder, options.decay),
     }[options.job]()
     job.start(options.landing, options.interval).awaitTermination()
@@ -123,20 +146,34 @@ def _request(lists: Tables | None, options: Namespace) -> tuple[CollectRequest,
 def _cluster_settings(lists: Tables | None, options: Namespace) -> ClusterSettings:
     stop_words = lists.stop_words() if lists else defaults.STOP_WORDS
     seeding = SEED_AT_RANDOM if options.unit_length else SEED_BY_DISTANCE
+    fit = KMeansSettings(
+        options.k,
+        options.seed,
+        options.max_iterations,
+        seeding=seeding,
+        min_partitions=options.min_partitions,
+    )
+    features = FeatureSettings(
+        stop_words,
+        options.num_features,
+        options.min_doc_freq,
+        options.unit_length,
+        tuple(options.text_columns),
+    )
     return ClusterSettings(
-        features=FeatureSettings(stop_words, options.num_features, unit_length=options.unit_length),
-        kmeans=KMeansSettings(options.k, options.seed, seeding=seeding),
+        features=features,
+        kmeans=fit,
         k_range=tuple(options.k_range) if options.k_range else None,
-        sweep=replace(SWEEP_SETTINGS, seeding=seeding),
+        sweep=replace(fit, seed=SWEEP_SETTINGS.seed),
         top_words=options.top_words,
         file_format=options.format,
     )
 
 
 def _follow_centres(spark: SparkSession, project: Project, folder: str, decay: float) -> FeedJob:
-    job = FollowCentresJob(spark, folder, project.model, decay)
+    job = FollowCentresJob(spark, folder, project.results(spark).model, decay)
     corpus = job.features.transform(read_papers(spark, project.corpus))
-    job.start_from(load_topic_model(spark, project.model).centres, corpus)
+    job.start_from(load_topic_model(spark, job.model_path).centres, corpus)
     return job
 
 
@@ -177,16 +214,23 @@ def _parser() -> ArgumentParser:
 
     clean = command("clean", _clean, "make the corpus from a whole table of papers")
     clean.add_argument("papers", help="Parquet or CSV table of papers")
-    for writer, default in ((run, "csv"), (clean, "parquet")):
+
+    again = command("refresh", _refresh, "refit the clusters on a grown corpus, keeping numbers")
+    _add_refresh_options(again)
+    for writer, default in ((run, "csv"), (again, "csv"), (clean, "parquet")):
         writer.add_argument("--format", choices=("csv", "parquet"), default=default, help="output")
 
     importing = command("import", _import, "make the corpus from XML, JSON-lines and CSV files")
     importing.add_argument("folder", help="the folder that holds the files")
 
+    to_file = command("file", _file, "file feed entries under the topics of the saved model")
+    to_file.add_argument("feed", help="Parquet table of feed entries")
+
     _add_browse_options(command("browse", _browse, "show one page of the clustered papers"))
     command("report", _report, "show each cluster's size, words and categories")
     command("stats", _stats, "show the dashboard figures")
     command("runs", _runs, "show the outcome of every recorded run")
+    command("droppable", _droppable, "list the folders that newer output has made unnecessary")
     _add_stream_options(command("stream", _stream, "keep a result current as feed files land"))
     return parser
 
@@ -194,11 +238,21 @@ def _parser() -> ArgumentParser:
 def _add_browse_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--search", help="regular expression to find in title or summary")
+    add("--term", help="plain text to find in title, summary or authors")
     add("--cluster", type=int, help="show only this cluster")
+    add("--name", help="show only clusters of this name")
+    add("--category", help="show only this primary category")
     add("--page", type=int, default=1, help="counted from 1")
     add("--per-page", type=int, default=paging.DEFAULT_PER_PAGE, help="page size")
 
 
+def _add_refresh_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--key", nargs="+", default=["id"], metavar="COLUMN", help="what identifies a paper")
+    add("--lists", help="folder with the taxonomy.parquet to use")
+    add("--max-iterations", type=int, default=KMeansSettings.max_iterations, help="limit of a fit")
+
+
 def _add_stream_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("job", choices=STREAM_JOBS)
@@ -221,6 +275,10 @@ def _add_cluster_options(parser: ArgumentParser) -> None:
     add("--k", type=int, default=KMeansSettings.k, help="number of topics")
     add("--k-range", type=int, nargs=2, metavar=("LOW", "HIGH"), help="choose k in this range")
     add("--seed", type=int, default=KMeansSettings.seed, help="seed of the final fit")
+    add("--max-iterations", type=int, default=KMeansSettings.max_iterations, help="limit of a fit")
+    add("--min-partitions", type=int, default=KMeansSettings.min_partitions, help="tasks of a fit")
+    add("--text-columns", nargs="+", default=FeatureSettings.text_columns, help="source of words")
+    add("--min-doc-freq", type=int, default=FeatureSettings.min_doc_freq, help="papers per bucket")
     add("--num-features", type=int, default=FeatureSettings.num_features, help="hash buckets")
     add("--unit-length", action="store_true", help="scale vectors so that length does not matter")
     add("--top-words", type=int, default=ClusterSettings.top_words, help="words per profile")

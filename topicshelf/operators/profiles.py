@@ -99,20 +99,28 @@ def outlier_figures(clustered: DataFrame) -> DataFrame:
     )
 
 
-def outline_clusters(clustered: DataFrame, words: Column, word_limit: int = TOP_WORDS) -> DataFrame:
-    """Per cluster: ``homogeneity``, ``percentage``, and the lists of top words and categories."""
+def outline_clusters(
+    clustered: DataFrame, words: Column, word_limit: int = TOP_WORDS, texts: DataFrame | None = None
+) -> DataFrame:
+    """Per cluster: ``homogeneity``, ``percentage``, and the lists of top words and categories.
+
+    If ``clustered`` was stored without its text, ``texts`` has the same papers with it.
+    """
+    leading_words = top_words(clustered if texts is None else texts, words, word_limit)
     counts = category_counts(clustered)
     word = F.struct("word", F.col("occurrences").alias("n"))
     category = F.struct(F.col("primary_category").alias("category"), F.col("papers").alias("n"))
     outline = homogeneity(counts)
-    outline = _with_list(outline, "top_words", top_words(clustered, words, word_limit), word)
+    outline = _with_list(outline, "top_words", leading_words, word)
     outline = _with_list(outline, "top_categories", top_categories(counts), category)
     return with_percentage(outline)
 
 
-def profile_clusters(clustered: DataFrame, words: Column, word_limit: int = TOP_WORDS) -> DataFrame:
-    """The full description of each non-empty cluster."""
-    outline = outline_clusters(clustered, words, word_limit)
+def profile_clusters(
+    clustered: DataFrame, words: Column, word_limit: int = TOP_WORDS, texts: DataFrame | None = None
+) -> DataFrame:
+    """The full description of each non-empty cluster. ``texts`` is as in ``outline_clusters``."""
+    outline = outline_clusters(clustered, words, word_limit, texts)
     titled = _with_list(outline, "sample_titles", first_titles(clustered), F.col("title"))
     return titled.join(outlier_figures(clustered), "cluster", "left").select(
         "cluster",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf import files
 from topicshelf.execution import local_table
 from topicshelf.operators import paging, reports, search
 from topicshelf.operators.search import Facets
+from topicshelf.plans.filing import filed_table
+from topicshelf.plans.project import Results
 from topicshelf.sources.corpus import read_papers
 from topicshelf.sources.schemas import CLUSTERED_COLUMNS
 
@@ -35,6 +37,25 @@ def browse_papers(
     return found.select("seq", "position", *papers.drop("seq").columns, "total", "pages")
 
 
+def browse_results(
+    spark: SparkSession,
+    results: Results,
+    condition: Column,
+    page: int = 1,
+    per_page: int = paging.DEFAULT_PER_PAGE,
+) -> DataFrame:
+    """One page of a run's papers that meet a condition. Entries filed since follow its corpus."""
+    papers = read_papers(spark, results.export, (*CLUSTERED_COLUMNS, "cluster_name"))
+    filed = filed_table(spark, results).read()
+    (first_fetch,) = filed.agg(F.min("fetch_seq")).first()
+    if first_fetch is not None:
+        (last_seq,) = papers.agg(F.max("seq")).first()
+        numbered = filed.withColumn("seq", F.col("fetch_seq") - first_fetch + last_seq + 1)
+        papers = papers.union(numbered.select(papers.columns))
+    found = paging.fetch_page(papers, condition, page, per_page)
+    return found.select("position", *papers.columns, "total", "pages")
+
+
 def results_page(
     named: DataFrame,
     taxonomy: DataFrame,
@@ -53,14 +74,16 @@ def results_page(
     )
 
 
-def project_stats(spark: SparkSession, clustered_path: str, collected_path: str) -> DataFrame:
+def project_stats(
+    spark: SparkSession, clustered_path: str | None, collected_path: str
+) -> DataFrame:
     """Dashboard figures of the furthest stage whose table exists, and when it was written."""
     stages = (
         ("completed", clustered_path, ["primary_category", "cluster"]),
         ("data_collected", collected_path, ["primary_category"]),
     )
     for status, path, columns in stages:
-        if files.exists(spark, path):
+        if path and files.exists(spark, path):
             stats = reports.corpus_stats(read_papers(spark, path, columns), status)
             return stats.withColumn("last_run", F.lit(files.modified_at(spark, path)))
     stats = reports.corpus_stats(local_table(spark, [], "primary_category string"), "not_started")

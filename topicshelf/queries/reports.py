@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from topicshelf.operators import charts, cleaning, features, labels, profiles, reports
 from topicshelf.operators.selection import union_batches
 from topicshelf.plans import outputs, serve
-from topicshelf.plans.project import Project
 from topicshelf.scratch import materialize, new_folder
 from topicshelf.sources.corpus import write_table
 from topicshelf.sources.tables import Tables
@@ -67,11 +66,11 @@ def category_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard as it looks with both tables, with ``papers`` alone, and with neither."""
     tables = Tables(spark, data_dir)
-    unwritten = Project(new_folder(spark, "project"))
+    unwritten = new_folder(spark, "table")
     situations = [
         (tables.path("archive_papers"), tables.path("papers")),
-        (unwritten.export, tables.path("papers")),
-        (unwritten.export, unwritten.corpus),
+        (unwritten, tables.path("papers")),
+        (unwritten, unwritten),
     ]
     stages = [serve.project_stats(spark, *paths) for paths in situations]
     return union_batches(stages).drop("last_run")
