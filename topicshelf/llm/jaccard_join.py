@@ -45,11 +45,16 @@ ENTRY = ["set_id", "size", "reach", "component"]
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Words per shingle, the least similarity in percent, and the number of token orders."""
+    """Words per shingle, the least similarity in percent, and the number of token orders.
+
+    ``all_links`` also lists the links between sets that others already connect. The components are
+    the same, but n different near copies then give up to n * (n - 1) / 2 rows.
+    """
 
     shingle_words: int = 5
     min_percent: int = 75
     orders: int = 3
+    all_links: bool = False
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 1 <= self.min_percent <= 100 or self.orders < 2:
@@ -204,6 +209,9 @@ def _in_order(tokens: np.ndarray, frequencies: np.ndarray, order: int) -> np.nda
 def _connect(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Links that connect all similar sets, and the components that they form."""
     entries = _prefix_entries(sets, settings)
+    if settings.all_links:
+        links = store(_verified(_pairs_with_outsiders(store(_unsettled(entries))), sets, settings))
+        return links, connected_components(links.select("a_id", "b_id"))
     links = None
     for attempt in range(MAX_PIVOT_PASSES):
         found = store(_verified(_pairs_with_pivots(entries, attempt), sets, settings))
