@@ -7,6 +7,9 @@ stage; a later stage that is run by itself passes them on. An empty table stays
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicshelf.llm.byte_pairs import encode_documents
@@ -16,6 +19,9 @@ from topicshelf.llm.jaccard_join import drop_near_duplicates
 from topicshelf.llm.language_id import drop_rejected, learn_languages
 from topicshelf.llm.line_dedup import drop_recurring_lines
 from topicshelf.llm.tables import default_ranks, read_table
+from topicshelf.scratch import scratch_scope
+from topicshelf.session import build_session
+from topicshelf.sources.corpus import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +73,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline from the command line, store its tokens and remove its scratch tables."""
+    parser = ArgumentParser("corpus_pipeline", description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to store the encoded documents as Parquet")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    options = parser.parse_args(argv)
+    spark = spark or build_session(options.master)
+    with scratch_scope(spark):
+        write_table(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()

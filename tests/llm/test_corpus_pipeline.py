@@ -27,7 +27,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts |= {20: "12345", 21: None, 22: clean[3], 23: edited(clean[4], [9], "e")}
     texts |= {24: f"{prose(24, 50)} {LEAK}"}
     folder = tables_with(spark, tmp_path, [(i, text, "en") for i, text in texts.items()])
-    decoded = decode_documents(corpus_pipeline.run(spark, folder), default_ranks())
+    corpus_pipeline.main([folder, f"{folder}/tokens"], spark)
+    decoded = decode_documents(spark.read.parquet(f"{folder}/tokens"), default_ranks())
     expected = {**clean, 0: texts[0]}
     assert tuples(decoded, "doc_id", "decoded") == [(i, t.encode()) for i, t in expected.items()]
 
