@@ -3,8 +3,11 @@
 import html
 import re
 
+import pytest
+
 from tests.comparison import records, tuples
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
+from tests.llm.sites import LAYOUTS, site
 from topicshelf.execution import local_table
 from topicshelf.llm import queries
 from topicshelf.llm.html_extraction import extract_main_text
@@ -54,6 +57,12 @@ def test_a_site_without_telling_markup(spark):
     assert found == ["\n".join([f"Title {i}", *body]) for i, body in enumerate(bodies)]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_are_found_in_many_layouts(spark, layout):
+    sources, articles = zip(*site(layout, 40))
+    assert extracted(spark, sources) == list(articles)
+
+
 def test_copied_articles_and_common_lines_are_not_taken_for_the_template(spark):
     bodies = [paragraphs(0, 2)] * 7 + [[*paragraphs(i, 2), "A common line"] for i in range(1, 5)]
     sources = [f"<nav>{i}</nav><article>{marked_up(b)}</article>" for i, b in enumerate(bodies)]
@@ -77,6 +86,10 @@ def test_single_pages_with_every_kind_of_furniture_and_broken_markup(spark):
         "just text": "just text",
         "<nav>only a menu</nav>": "",
         "<p>cut off <a href='x": "cut off",
+        "<div>open" * 20: "\n".join(["open"] * 20),
+        "<p>before<table><tr><td>a long cell<td>another</table>after": (
+            "before\na long cell\nanother\nafter"
+        ),
         "<div>" * 5000 + "deep": "deep",
         f"<section>{marked_up(long)}</section><section>end</section>": "\n".join([*long, "end"]),
     }

@@ -8,29 +8,32 @@ site together, so even an article of one word is found beside a long advert.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, compress, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.llm.arrays import in_chunks
-from topicshelf.llm.page_markup import HEADINGS, LANDMARKS, PROSE, Block, Element, Page
+from topicshelf.llm.page_markup import HEADINGS, LANDMARKS, PROSE, START, Element, Page
 from topicshelf.llm.page_templates import (
     TemplateSettings,
     deduce_templates,
     host_tables,
+    slot_chars,
     with_host_rows,
 )
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-# The share of its parent's text from which a part is the article or contains it.
-BULK = 0.6
-# Text counts this many times where the markup itself calls it an article.
+# Text counts this many times where the markup calls it an article, or puts the title on it.
 LANDMARK_FACTOR = 4
-# Outside prose, a block with a greater share of link text is a menu.
-MENU_LINK_SHARE = 0.6
+# A part with this share of the heaviest part's text may belong to the same article.
+COMPANION_SHARE = 0.2
+# Outside paragraphs and headings, a greater share of link text makes a menu.
+MENU_LINK_SHARE = 0.7
+PARAGRAPHS = PROSE - HEADINGS
 
 
 def extract_main_text(
@@ -60,59 +63,139 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = host_tables(batch)
         for chunk in in_chunks([batch], "html"):
             pages = (Page(html or "") for html in chunk["html"].to_pylist())
-            texts = [_main_text(page, next(templates)) for page in pages]
+            texts = [_Slots(page, next(templates)).main_text() for page in pages]
             yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
 
-def _main_text(page: Page, template: dict[int, dict]) -> str:
-    # A site without any varying text shows one article on all its pages, which is no template.
-    if not template.get(page.root.token, {}).get("slot_chars"):
-        template = {}
-    in_slot = [not (block.token in template or block.element.declared) for block in page.blocks]
-    return "\n".join(
-        page.blocks[number].text
-        for part in _article_parts(page, template, in_slot)
-        for number in range(part.start, part.end)
-        if in_slot[number] and not _is_menu(page.blocks[number])
-    )
-
-
-def _article_parts(page: Page, template: dict[int, dict], in_slot: list[bool]) -> list[Element]:
-    """Walk down to the element with the bulk of the text, picking up its title on the way."""
-    before = [0, *accumulate(block.weight * free for block, free in zip(page.blocks, in_slot))]
-    landmarks = set()
-    for element in reversed(page.elements):
-        if element in landmarks or (element.tag in LANDMARKS and not element.declared):
-            landmarks.update((element, element.parent))
-
-    def chars(element: Element) -> int:
-        return before[element.end] - before[element.start]
-
-    def weight(element: Element) -> float:
-        usual = template.get(element.token, {}).get("slot_chars", chars(element))
-        return usual * (LANDMARK_FACTOR if element in landmarks else 1)
-
-    def continues(part: Element, other: Element) -> bool:
-        """Like siblings are instalments of one text, unless the template always prints both."""
-        first, second = (template.get(each.token, {}).get("class_id") for each in (part, other))
-        alike = other.role == part.role and (other in landmarks) == (part in landmarks)
-        return other is not part and alike and chars(other) > 0 and (not first or first != second)
-
-    region, title = page.root, []
-    while region.children and region.tag != "article":
-        children = region.children
-        best = max(children, key=weight)
-        total = sum(map(weight, children)) + chars(region) - sum(map(chars, children))
-        is_split = any(continues(best, other) for other in children)
-        if best.tag in PROSE or is_split or weight(best) <= BULK * total:
-            break
-        leading = [child for child in children[: children.index(best)] if child.tag in PROSE]
-        if any(child.tag in HEADINGS and chars(child) for child in leading):
-            title.extend(leading)
-        region = best
-    return [*title, region]
-
-
-def _is_menu(block: Block) -> bool:
-    is_prose = block.element.in_article or block.element.tag in ("p", *HEADINGS)
-    return not is_prose and block.link_chars > MENU_LINK_SHARE * len(block.text)
+class _Slots:
+    """A page as its site's template sees it."""
+
+    def __init__(self, page: Page, template: dict[int, dict]) -> None:
+        # A site without any varying text shows one article on all its pages, which is no template.
+        self.template = template if template.get(page.root.token, {}).get("slot_chars") else {}
+        self.page = page
+        tokens, weights = page.tokens_and_weights()
+        inside = slot_chars(tokens, weights, self.template)
+        at_starts = (inside[at] for at, weight in enumerate(weights) if weight == START)
+        self.chars = dict(zip(page.elements, at_starts))
+        self.titles = [each for each in page.elements if each.tag == "h1" and self.chars[each]]
+        self.marked = self._marked_as_article()
+
+    def main_text(self) -> str:
+        """The title and the article's parts, without what the template puts between them."""
+        blocks = self.page.blocks
+        parts = self._parts()
+        kept = [False] * len(blocks)
+        for part in parts:
+            kept[part.start : part.end] = [True] * (part.end - part.start)
+        for inset in self._insets(parts):
+            kept[inset.start : inset.end] = [False] * (inset.end - inset.start)
+        for title in self.titles[:1]:
+            kept[title.start] |= title.start < parts[-1].end
+        return "\n".join(
+            block.text
+            for block in compress(blocks, kept)
+            if not (block.token in self.template or block.element.declared)
+        )
+
+    def _marked_as_article(self) -> set[Element]:
+        """The elements that are or hold a landmark, or a title with more text below it."""
+        marked, title_chars = set(), {title: self.chars[title] for title in self.titles[:1]}
+        for element in reversed(self.page.elements):
+            if element in title_chars:
+                title_chars[element.parent] = title_chars[element]
+            is_titled = self.chars[element] > 2 * title_chars.get(element, math.inf)
+            is_landmark = element.tag in LANDMARKS and not element.declared
+            if is_titled or is_landmark or element in marked:
+                marked.update((element, element.parent))
+        return marked
+
+    def _usual_chars(self, element: Element) -> float:
+        return self.template.get(element.token, {}).get("slot_chars", self.chars[element])
+
+    def _weight(self, element: Element) -> float:
+        return self._usual_chars(element) * (LANDMARK_FACTOR if element in self.marked else 1)
+
+    def _parts(self) -> list[Element]:
+        """Walk down into the heaviest container for as long as there is little prose around it."""
+        region, parts = self.page.root, []
+        while region.tag != "article":
+            children = region.children
+            best = max((c for c in children if c.tag not in PROSE), key=self._weight, default=None)
+            if best is None or self._is_amid_prose(best):
+                break
+            instalments = list(self._instalments(best))
+            first, last = (children.index(instalments[end]) for end in (0, -1))
+            parts += self._opening(children[:first], best)
+            if len(instalments) > 1:
+                between = children[first : last + 1]
+                return parts + [c for c in between if c.role == best.role or c.tag in PROSE]
+            region = best
+        return [*parts, region]
+
+    def _is_amid_prose(self, container: Element) -> bool:
+        """Whether it is a table or box within a text, or follows a paragraph left open."""
+        around = container.parent
+        bare = self._bare_chars(around)
+        if bare and container.tag == around.tag and self._bare_chars(container):
+            return True
+        paragraphs = sum(self._usual_chars(c) for c in around.children if c.tag in PARAGRAPHS)
+        return bare + paragraphs >= COMPANION_SHARE * self._weight(container)
+
+    def _bare_chars(self, element: Element) -> int:
+        """The varying text that stands in an element itself, outside its children."""
+        borders = [element.start, *(at for c in element.children for at in (c.start, c.end))]
+        gaps = zip(borders[::2], [*borders[1::2], element.end])
+        own = (block for start, end in gaps for block in self.page.blocks[start:end])
+        return sum(block.weight for block in own if block.token not in self.template)
+
+    def _instalments(self, part: Element) -> Iterator[Element]:
+        """``part`` and the like siblings that go on with its text, as fixed places seldom do."""
+        is_prose, inner, own_class = _holds_prose(part), _inner_roles(part), self._class_of(part)
+
+        def continues(other: Element) -> bool:
+            if other.role != part.role or not self.chars[other] or _holds_prose(other) != is_prose:
+                return False
+            is_built_alike = not inner.isdisjoint(_inner_roles(other))
+            if own_class is not None and own_class == self._class_of(other):
+                is_minor = self._usual_chars(other) < COMPANION_SHARE * self._usual_chars(part)
+                return is_prose and is_built_alike and not is_minor
+            return is_prose or (is_built_alike and (part in self.marked) == (other in self.marked))
+
+        return (each for each in part.parent.children if each is part or continues(each))
+
+    def _class_of(self, element: Element) -> int | None:
+        return self.template.get(element.token, {}).get("class_id")
+
+    def _opening(self, before: list[Element], body: Element) -> list[Element]:
+        """From a heading up to the body: prose, and containers large enough to be its lead."""
+        least = COMPANION_SHARE * self._usual_chars(body)
+        headed = dropwhile(lambda each: not (each.tag in HEADINGS and self.chars[each]), before)
+        return [each for each in headed if each.tag in PROSE or self._usual_chars(each) >= least]
+
+    def _insets(self, parts: list[Element]) -> Iterator[Element]:
+        """Menus inside the parts, and minor boxes that carry a label printed by the template."""
+        figures = (
+            (len(block.text), block.link_chars, block.token in self.template)
+            for block in self.page.blocks
+        )
+        sums = [[0, *accumulate(column)] for column in zip(*figures)]
+        minor = sum(map(self._usual_chars, parts)) / 2
+        waiting = [child for part in parts for child in part.children if child.start < child.end]
+        while waiting:
+            element = waiting.pop()
+            chars, linked, printed = (total[element.end] - total[element.start] for total in sums)
+            is_menu = element.tag not in ("p", *HEADINGS) and linked > MENU_LINK_SHARE * chars
+            is_box = element.tag in ("div", "section") and self._usual_chars(element) < minor
+            if is_menu or (is_box and printed):
+                yield element
+            elif element.tag not in (*PROSE, "table"):
+                waiting += element.children
+
+
+def _holds_prose(element: Element) -> bool:
+    return not element.children or any(child.tag == "p" for child in element.children)
+
+
+def _inner_roles(element: Element) -> set[int | None]:
+    return {child.role for child in element.children} or {None}

@@ -1,13 +1,15 @@
 """Reading a web page into tokens, forgiving the markup that real pages leave unclosed.
 
 A token is the start or the end of a block element, or a block of text. Its hash covers its path
-from the root, so the same tag or phrase in another role is another token.
+from the root, so the same tag or phrase in another role is another token. A container has one more
+token for its place among like siblings, which tells the columns of a layout apart.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -68,10 +70,13 @@ QUALIFIERS = frozenset("has with no is tag category".split())
 # Same-looking siblings are told apart by their number up to this one.
 LAST_NUMBERED_SIBLING = 6
 
+# In a page's outline, these stand in place of a weight for the tokens that are markup.
+START, PLACE, END = -1, -2, -3
+
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``role`` hashes its path; ``token`` also its number among like siblings."""
+    """A block element. ``role`` hashes its path; for a container, ``token`` hashes its place."""
 
     tag: str
     role: int
@@ -107,13 +112,13 @@ class _Open(NamedTuple):
 
 
 class Page:
-    """A parsed page. ``items`` has each element at its start and end, and the blocks between."""
+    """A parsed page. Its ``outline`` lists each token with its kind of markup or its block."""
 
     def __init__(self, html: str) -> None:
-        self.root = Element("", 1, 1)
+        self.root = Element("", role=1, token=2)
         self.elements = [self.root]
         self.blocks: list[Block] = []
-        self.items: list[Element | Block] = [self.root]
+        self.outline: list[tuple[int, int | Block]] = [(1, START), (2, PLACE)]
         self._stack = [_Open("", self.root, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._siblings: Counter[tuple[Element, int]] = Counter()
@@ -133,11 +138,35 @@ class Page:
         self._add_text(html[done:])
         while self._stack:
             self._pop()
+        self._hand_down_declarations()
+
+    def tokens_and_weights(self) -> tuple[list[int], list[int]]:
+        """The outline as two lists, with each block's weight in its place."""
+        weights = [item.weight if isinstance(item, Block) else item for _, item in self.outline]
+        return [token for token, _ in self.outline], weights
+
+    def _hand_down_declarations(self) -> None:
+        """What an element declares holds for all inside it, unless it wraps the main content."""
+        for element in self._wrappers():
+            element.declared = CONTENT
         for element in self.elements[1:]:
             element.declared = max(element.declared, element.parent.declared)
             if element.declared == HEADER and element.in_article and element.tag in HEADINGS:
                 element.declared = CONTENT
 
+    def _wrappers(self) -> Iterator[Element]:
+        """The way up from ``main``, or else from the only top heading with prose beside it."""
+        centres = [element for element in self.elements if element.tag == "main"] or [
+            element
+            for element in self.elements
+            if any(map(_is_title, element.children))
+            and (element.tag == "article" or sum(c.tag == "p" for c in element.children) > 1)
+        ]
+        element = centres[0] if len(centres) == 1 else None
+        while element:
+            yield element
+            element = element.parent
+
     def _add_text(self, raw: str) -> None:
         top = self._stack[-1]
         if not top.is_muted:
@@ -153,7 +182,7 @@ class Page:
             element = self._stack[-1].element
             block = Block(_hash(f" {text}", element.role), element, text, self._link_chars)
             self.blocks.append(block)
-            self.items.append(block)
+            self.outline.append((block.token, block))
         self._pending, self._link_chars = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -174,16 +203,17 @@ class Page:
         top = self._stack[-1]
         parent = top.element
         label, declared = _describe(tag, attributes)
-        role = _hash(label, parent.role)
+        token = role = _hash(label, parent.role)
+        self.outline.append((role, START))
         if tag in CONTAINERS:
             self._siblings[parent, role] += 1
-            label += str(min(self._siblings[parent, role], LAST_NUMBERED_SIBLING))
-        if tag == "main" or (tag in ("article", "h1") and self._open_tags["form"]):
-            self._clear_wrappers(only_forms=tag != "main")
+            number = min(self._siblings[parent, role], LAST_NUMBERED_SIBLING)
+            token = _hash(f"{label}{number}", parent.token)
+            self.outline.append((token, PLACE))
         element = Element(
             tag,
             role,
-            _hash(label, parent.token),
+            token,
             parent,
             FURNITURE if top.is_muted else declared,
             parent.in_article or tag in LANDMARKS,
@@ -191,15 +221,8 @@ class Page:
         )
         parent.children.append(element)
         self.elements.append(element)
-        self.items.append(element)
         self._push(_Open(tag, element, top.is_link, top.is_muted))
 
-    def _clear_wrappers(self, only_forms: bool) -> None:
-        """An element around the main content is a wrapper, whatever it is called."""
-        for opened in self._stack:
-            if opened.tag == "form" or not only_forms:
-                opened.element.declared = CONTENT
-
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
@@ -216,12 +239,17 @@ class Page:
         if tag == element.tag:
             self._end_block()
             element.end = len(self.blocks)
-            self.items.append(element)
+            self.outline.append((-element.role, END))
         self._stack.pop()
         self._open_tags[tag] -= 1
         return tag
 
 
+def _is_title(element: Element) -> bool:
+    inside = element.children if element.declared == HEADER else ()
+    return any(each.tag == "h1" for each in (element, *inside))
+
+
 def _hash(text: str, path: int) -> int:
     """A positive hash, so that the end of an element can be the negative of its start."""
     return xxh3_64_intdigest(text.encode(), path) >> 1

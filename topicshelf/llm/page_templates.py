@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,10 +24,7 @@ from pyspark.sql import functions as F
 from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks
 from topicshelf.llm.frames import store
-from topicshelf.llm.page_markup import Block, Page
-
-# The weight that marks a token as markup.
-TAG = -1
+from topicshelf.llm.page_markup import END, PLACE, START, Page
 
 OUTLINES = "host string, tokens array<long>, weights array<int>, is_first array<boolean>"
 OBSERVATION = pa.schema(
@@ -64,8 +61,8 @@ def deduce_templates(
     """The template tokens of every host in ``pages (host, html)``.
 
     A row has ``host``, ``token``, ``class_id``, its ``rank`` in the class, the ``parent_class``
-    that the class nests in, ``is_markup`` and ``slot_chars``: for the start of an element, the mean
-    amount of varying plain text inside it. Printed text that moves about is a class of its own.
+    that the class nests in, ``is_markup`` and ``slot_chars``: for an element's start or place, the
+    mean of what ``slot_chars`` measures in it. Printed text that moves about is a class of its own.
     Pages with equal tokens count once, and pages without a host not at all.
     """
     hosted = pages.where(F.col("host").isNotNull() & F.col("html").isNotNull())
@@ -129,18 +126,9 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokens_of(html: str) -> tuple[list[int], list[int], list[bool]]:
-    tokens, weights, is_first, started, met = [], [], [], set(), set()
-    for item in Page(html).items:
-        if isinstance(item, Block):
-            tokens.append(item.token)
-            weights.append(item.weight)
-        else:
-            tokens.append(-item.token if item in started else item.token)
-            weights.append(TAG)
-            started.add(item)
-        is_first.append(tokens[-1] not in met)
-        met.add(tokens[-1])
-    return tokens, weights, is_first
+    tokens, weights = Page(html).tokens_and_weights()
+    firsts: dict[int, int] = {}
+    return tokens, weights, [firsts.setdefault(token, at) == at for at, token in enumerate(tokens)]
 
 
 def _class_members(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -155,7 +143,7 @@ def _class_members(outlines: DataFrame, settings: TemplateSettings) -> DataFrame
         F.count("*").alias("occurrences"),
         F.count_if("at.is_first").alias("pages"),
         F.sum(F.when(F.col("at.is_first"), F.col("position"))).alias("first_positions"),
-        F.bool_or(F.col("at.weights") == TAG).alias("is_markup"),
+        F.bool_or(F.col("at.weights") < 0).alias("is_markup"),
     )
     hosts = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
     share = F.when(F.col("is_markup"), settings.markup_share).otherwise(settings.text_share)
@@ -183,7 +171,7 @@ def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (host, token_list, weight_list), members in zip(pages, host_tables(batch)):
             tokens = token_list.values.to_numpy().tolist()
             parents = _nest(_ordered_occurrences(tokens, members))
-            filled = _slot_chars(tokens, weight_list.values.to_numpy().tolist(), members)
+            filled = slot_chars(tokens, weight_list.values.to_numpy().tolist(), members)
             for position, token in enumerate(tokens):
                 if token in members:
                     total = totals[host, token]
@@ -242,15 +230,35 @@ def _nest(occurrences: list[tuple[int, list[int]]]) -> dict[int, int | None]:
     return {at: parent for number, parent in parents.items() for at in occurrences[number][1]}
 
 
-def _slot_chars(tokens: list[int], weights: list[int], members: dict[int, dict]) -> dict[int, int]:
-    """For the position of each element's start, the weight of the varying text inside it."""
-    inside, started, so_far = {}, [], 0
+@dataclass(slots=True)
+class _Tally:
+    positions: list[int]
+    chars: int = 0
+    has_children: bool = False
+    records: dict[int, int] = field(default_factory=dict)
+
+
+def slot_chars(tokens: list[int], weights: list[int], printed: Container[int]) -> dict[int, int]:
+    """At the position of each element's start and place, the varying plain text inside it.
+
+    Paragraphs add up. Of like siblings with a structure of their own, such as comments or teasers,
+    only the largest counts, so that many small records do not outweigh one article.
+    """
+    inside, tallies = {}, [_Tally([])]
     for position, (token, weight) in enumerate(zip(tokens, weights)):
-        if weight != TAG:
-            so_far += 0 if token in members else weight
-        elif token > 0:
-            started.append((position, so_far))
-        else:
-            start, before = started.pop()
-            inside[start] = so_far - before
+        if weight == START:
+            tallies[-1].has_children = True
+            tallies.append(_Tally([position]))
+        elif weight == PLACE:
+            tallies[-1].positions.append(position)
+        elif weight == END:
+            ended, parent = tallies.pop(), tallies[-1]
+            chars = ended.chars + sum(ended.records.values())
+            inside.update(dict.fromkeys(ended.positions, chars))
+            if ended.has_children:
+                parent.records[token] = max(chars, parent.records.get(token, 0))
+            else:
+                parent.chars += chars
+        elif token not in printed:
+            tallies[-1].chars += weight
     return inside
