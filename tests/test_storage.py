@@ -151,6 +151,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"})
+    assert scratch.shared_folder(session) == "file:/w/topicshelf-scratch"
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     small, large = scratch.materialize(spark.range(10)), spark.range(10**9)
     assert broadcast_if_small(small) is not small

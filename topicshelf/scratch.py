@@ -7,12 +7,10 @@ decides whether to broadcast it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,20 +24,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. A local session without one uses its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise InvalidRequestError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-    return _process_folder().name
-
-
-@cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    """For a session that is a single process: a folder that goes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="topicshelf-", ignore_cleanup_errors=True)
+    return files.join(spark.conf.get("spark.sql.warehouse.dir"), "topicshelf-scratch")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
