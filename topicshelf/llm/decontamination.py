@@ -63,12 +63,9 @@ def find_contamination(
         raise InvalidRequestError("a window needs a word, and the filter a power of two from 64")
     items = benchmark.select("item_id", F.col("text").cast("string"))
     id_type = items.schema["item_id"].dataType.simpleString()
-    test_prints = store(
-        items.mapInArrow(
-            partial(_fingerprint_items, window_words=window_words),
-            f"{FINGERPRINT}, item_id {id_type}",
-        ).distinct()
-    )
+    fingerprint = partial(_fingerprint_items, window_words=window_words)
+    placed = items.mapInArrow(fingerprint, f"{FINGERPRINT}, item_id {id_type}")
+    test_prints = store(placed.drop("position").distinct())
     scan = partial(
         _fingerprint_documents,
         windows=test_prints.agg(F.collect_set("window")).first()[0] or [window_words],
