@@ -16,7 +16,7 @@ from topicshelf.llm.language_model import LanguageModel, fit_classifier
 from topicshelf.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+MIN_SCORE = 0.65
 LETTER = r"\p{L}"
 MAX_WEIGHTS = 2**24
 
