@@ -14,6 +14,7 @@ from topicshelf.plans.ingest import quarantine
 from topicshelf.sources.atom_dumps import parse_atom_dumps
 from topicshelf.sources.csv_files import parse_paper_files, validate_paper_files
 from topicshelf.sources.json_dumps import parse_json_dumps
+from topicshelf.sources.raw_files import read_dumps
 
 FIELDS = st.text(',"\\\r\n a𝔽\ufeff', max_size=6)
 
@@ -192,3 +193,32 @@ def test_instants_may_use_either_notation_and_a_decimal_comma(spark):
     instants = [instant for _, instant in tuples(parsed, "entry_no", "published")]
     found = [instant and (instant - day(0)).total_seconds() for instant in instants]
     assert found == list(seconds_after_midnight.values())
+
+
+def test_markup_prologs_and_entities_follow_the_rules_of_xml(spark):
+    def body(title, prolog="", epilog=""):
+        return f"{prolog}<feed><entry><id>1</id><title>{title}</title></entry></feed>{epilog}"
+
+    expected = {
+        body('a <x:i xmlns:x="u" k="v">b</x:i><br/> &lt;i> <![CDATA[<b>]]>'): "a b <i> <b>",
+        body("a<!-- <b> --> <?p <i?>b", '\ufeff<?xml version="1.0"?><!---->', "\n<!---->"): "a b",
+        body("&co;", '<!DOCTYPE feed [<!ENTITY co "R&amp;D">]>'): "R&D",
+        body("&undeclared;"): None,
+        body("<i>unclosed"): None,
+        body("late", ' <?xml version="1.0"?>'): None,
+        body("escaped space", "&#32;"): None,
+        body("two roots", epilog="<feed/>"): None,
+        body("escapes", epilog="</wrapper>"): None,
+    }
+    parsed = parse_atom_dumps(dumps(spark, "atom", list(expected)))
+    assert tuples(parsed, "dump_id", "title") == list(enumerate(expected.values()))
+    assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_json_lines_file_is_numbered_across_its_splits(spark, tmp_path):
+    lines = [json.dumps({"entry_id": str(number)}) if number % 7 else "" for number in range(1, 99)]
+    (tmp_path / "large.jsonl").write_text("\n".join(lines))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    parsed = parse_json_dumps(read_dumps(splitting, tmp_path))
+    assert tuples(parsed, "entry_no", "id") == [(n, str(n)) for n in range(1, 99) if n % 7]

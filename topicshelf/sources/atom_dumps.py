@@ -1,43 +1,51 @@
-"""Stored feed responses in Atom XML.
+"""Stored feed responses in Atom XML, parsed inside the JVM.
 
 Spark's ``from_xml`` accepts any root element and overlooks text after it, so it would take an
-error page for an empty feed. A small Arrow function lets a conforming parser pick out the raw
-values instead; they are trimmed, typed and joined by native expressions.
+error page for an empty feed. Each body is therefore parsed inside a wrapper, and counts only if
+the wrapper holds one ``feed`` and nothing else. First the body's elements get the prefix ``el_``.
+It then cannot close the wrapper, and markup within a text differs from escaped brackets.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
-from typing import Any
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from topicshelf.functions.display import comma_list
 from topicshelf.functions.text import empty_to_null
 from topicshelf.functions.times import parse_instant
 from topicshelf.sources.schemas import PAPER_COLUMNS
 
-# Tasks receive this module's code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FEED_SCHEMA = """
-    problem string,
-    entries array<struct<
-        id: string, title: string, summary: string, authors: array<string>, published: string,
-        updated: string, categories: array<string>, primary_category: string, pdf_url: string,
-        doi: string>>
+# Every element is read as a list, since any may be repeated. ``xs_any`` takes unknown elements.
+WRAPPER_SCHEMA = """
+    el_feed array<struct<el_entry: array<struct<
+        el_id: array<string>, el_title: array<string>, el_summary: array<string>,
+        el_published: array<string>, el_updated: array<string>, el_doi: array<string>,
+        el_author: array<struct<el_name: array<string>>>,
+        el_category: array<struct<_term: string>>,
+        el_primary_category: array<struct<_term: string>>,
+        el_link: array<struct<_title: string, _href: string>>>>>>,
+    xs_any array<string>, _VALUE array<string>, _corrupt_record string
 """
-_TEXT_ELEMENTS = ("id", "title", "summary", "published", "updated", "doi")
+_XML_OPTIONS = {
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 _XML_WHITE_SPACE = " \t\r\n"
 
+_REMARK = r"<!--.*?-->|<\?.*?\?>"
+_DOCUMENT_TYPE = rf"(?:\s++|{_REMARK})*+<!DOCTYPE\s[^\[>]*+(?:\[.*?\]\s*+)?>"
+# What may only stand at the start of a document, and so not inside the wrapper.
+_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s+version[^<>?]*+\?>)?(?:{_DOCUMENT_TYPE})?"
+# An entity that refers to no other. Nested and external ones are never resolved.
+_ENTITY = r"""<!ENTITY\s+(\S+)\s+(["'])((?:(?!\2)[^&]|&(?:#|amp;|lt;|gt;))*+)\2\s*>"""
+# Escaped white space around the root is an error that the wrapper would hide.
+_ESCAPE_OUTSIDE = rf"{_PROLOG}(?:\s++|{_REMARK})*+(?:&|<!\[)|(?:;|\]\]>)\s*+\z"
+_UP_TO_NEXT_NAME = (
+    rf"(?s)\G(?:[^<]++|<!\[CDATA\[.*?\]\]>|{_REMARK})*+</?+(?:[\w.-]++:)?+(?=[\p{{L}}_])"
+)
+
 
 def parse_atom_dumps(dumps: DataFrame) -> DataFrame:
     """A flat paper record for each entry of the ``atom`` dumps, with ``entry_no`` from 1.
@@ -45,78 +53,64 @@ def parse_atom_dumps(dumps: DataFrame) -> DataFrame:
     ``problem`` says why an entry is unusable and is null otherwise. A broken body gives a single
     row with a ``problem`` and no ``entry_no``.
     """
+    wrapper = F.from_xml(_wrapped(F.col("body")), WRAPPER_SCHEMA, _XML_OPTIONS)
+    found = F.when(F.col("problem").isNull(), F.get("el_feed", 0)["el_entry"])
     entries = (
         dumps.where(F.col("dump_format") == "atom")
-        .select("dump_id", _parse_feed(F.col("body")).alias("feed"))
-        .select("dump_id", "feed.*")
-        .select("dump_id", "problem", F.posexplode_outer("entries").alias("index", "entry"))
+        .select("dump_id", "body", F.inline_outer(F.array(wrapper)))
+        .withColumn("problem", _problem())
+        .select("dump_id", "problem", F.posexplode_outer(found).alias("index", "entry"))
         .where(F.col("index").isNotNull() | F.col("problem").isNotNull())
     )
-    values = {name: _decode(name, F.col("entry")[name]) for name in PAPER_COLUMNS}
+    values = _record(F.col("entry"))
     return entries.select(
         "dump_id",
         (F.col("index") + 1).alias("entry_no"),
         F.coalesce("problem", F.when(values["id"].isNull(), "missing_id")).alias("problem"),
-        *(value.alias(name) for name, value in values.items()),
+        *(values[name].alias(name) for name in PAPER_COLUMNS),
     )
 
 
-def _decode(name: str, raw: Column) -> Column:
-    if name in ("authors", "categories"):
-        return empty_to_null(comma_list(F.transform(raw, _stripped)))
-    if name in ("published", "updated"):
-        return parse_instant(_stripped(raw), separators="T")
-    return _stripped(raw)
-
-
-def _stripped(text: Column) -> Column:
-    return empty_to_null(F.btrim(text, F.lit(_XML_WHITE_SPACE)))
-
+def _wrapped(body: Column) -> Column:
+    def resolve(text: Column, entity: Column) -> Column:
+        name, value = (F.regexp_extract(entity, _ENTITY, group) for group in (1, 3))
+        return F.replace(text, F.format_string("&%s;", name), value)
 
-def _parse_feed(body: Column) -> Column:
-    declared = StructType.fromDDL(FEED_SCHEMA)
-    arrow_type = to_arrow_type(declared)
+    entities = F.regexp_extract_all(F.regexp_extract(body, _PROLOG, 0), F.lit(_ENTITY), 0)
+    content = F.aggregate(entities, F.regexp_replace(body, _PROLOG, ""), resolve)
+    prefixed = F.regexp_replace(content, _UP_TO_NEXT_NAME, "$0el_")
+    return F.concat(F.lit("<wrapper>"), prefixed, F.lit("</wrapper>"))
 
-    def parse_feeds(bodies: pa.Array) -> pa.Array:
-        return pa.array([_read_feed(each.as_py()) for each in bodies], arrow_type)
 
-    return F.arrow_udf(parse_feeds, declared)(body.cast("binary"))
-
-
-def _read_feed(body: bytes | None) -> dict[str, Any]:
-    if not body:
-        return {"problem": "empty_body"}
-    try:
-        root = ElementTree.fromstring(body.decode())
-    except (ElementTree.ParseError, UnicodeDecodeError):
-        return {"problem": "malformed_xml"}
-    if _local_name(root) != "feed":
-        return {"problem": "not_a_feed"}
-    return {"entries": [_read_entry(entry) for entry in _children(root)["entry"]]}
+def _problem() -> Column:
+    feeds, others = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("el_feed", "xs_any"))
+    is_whole = F.col("_corrupt_record").isNull() & F.col("_VALUE").isNull() & (feeds + others == 1)
+    is_flawed = ~F.is_valid_utf8("body") | F.col("body").rlike(_ESCAPE_OUTSIDE)
+    return (
+        F.when(F.coalesce("body", F.lit("")) == "", "empty_body")
+        .when(~is_whole | is_flawed, "malformed_xml")
+        .when(feeds == 0, "not_a_feed")
+    )
 
 
-def _read_entry(entry: Element) -> dict[str, Any]:
-    parts = _children(entry)
-    pdf_links = [link for link in parts["link"] if link.get("title", "").strip() == "pdf"]
+def _record(entry: Column) -> dict[str, Column]:
+    names = F.transform(entry["el_author"], lambda author: _first_text(author["el_name"]))
+    terms = F.transform(entry["el_category"]["_term"], _stripped)
+    pdf_links = F.filter(entry["el_link"], lambda link: _stripped(link["_title"]) == "pdf")
     return {
-        **{name: _first_text(parts[name]) for name in _TEXT_ELEMENTS},
-        "authors": [_first_text(_children(author)["name"]) for author in parts["author"]],
-        "categories": [category.get("term") for category in parts["category"]],
-        "primary_category": next((tag.get("term") for tag in parts["primary_category"]), None),
-        "pdf_url": next((link.get("href") for link in pdf_links), None),
+        **{name: _first_text(entry[f"el_{name}"]) for name in ("id", "title", "summary", "doi")},
+        "published": parse_instant(_first_text(entry["el_published"]), separators="T"),
+        "updated": parse_instant(_first_text(entry["el_updated"]), separators="T"),
+        "authors": empty_to_null(comma_list(names)),
+        "categories": empty_to_null(comma_list(terms)),
+        "primary_category": _stripped(F.get(entry["el_primary_category"], 0)["_term"]),
+        "pdf_url": _stripped(F.get(pdf_links, 0)["_href"]),
     }
 
 
-def _children(element: Element) -> dict[str, list[Element]]:
-    by_name = defaultdict(list)
-    for child in element:
-        by_name[_local_name(child)].append(child)
-    return by_name
-
+def _first_text(elements: Column) -> Column:
+    return _stripped(F.regexp_replace(F.get(elements, 0), r"</?(?:[^\s<>]*[:}])?el_[^>]*>", ""))
 
-def _local_name(element: Element) -> str:
-    return element.tag.rpartition("}")[2]
 
-
-def _first_text(elements: list[Element]) -> str | None:
-    return "".join(elements[0].itertext()) if elements else None
+def _stripped(text: Column) -> Column:
+    return empty_to_null(F.btrim(text, F.lit(_XML_WHITE_SPACE)))

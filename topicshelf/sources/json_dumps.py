@@ -22,11 +22,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_json_dumps(dumps: DataFrame) -> DataFrame:
     """A flat paper record for each non-blank line of the ``jsonl`` dumps.
 
-    ``entry_no`` is the line number. ``problem`` says why a line is unusable and is null otherwise.
+    ``entry_no`` is the line number; a dump that comes in parts tells each part's ``lines_before``.
+    ``problem`` says why a line is unusable and is null otherwise.
     """
+    before = F.col("lines_before") if "lines_before" in dumps.columns else F.lit(0)
+    numbered = F.posexplode(F.split("body", "\n")).alias("index", "line")
     lines = (
         dumps.where(F.col("dump_format") == "jsonl")
-        .select("dump_id", F.posexplode(F.split("body", "\n")).alias("index", "line"))
+        .select("dump_id", before.alias("before"), numbered)
         .where(F.col("line").rlike(r"\S"))
     )
     # ``from_json`` overlooks whatever follows the first value. So the line is put in a list before
@@ -36,7 +39,7 @@ def parse_json_dumps(dumps: DataFrame) -> DataFrame:
     parsed = F.from_json(wrapped, ArrayType(StructType.fromDDL(ENTRY_SCHEMA)), _STRICT_JSON)
     entries = lines.withColumn("parsed", parsed).select(
         "dump_id",
-        (F.col("index") + 1).alias("entry_no"),
+        (F.col("before") + F.col("index") + 1).alias("entry_no"),
         F.get("parsed", 1)["title"].eqNullSafe(end_mark).alias("is_object"),
         F.inline_outer(F.slice("parsed", 1, 1)),
     )
