@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
+from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import list_array
 from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, let, store
 from topicshelf.operators.ranking import number_by_ranges
@@ -90,7 +91,7 @@ def remove_recurring_lines(docs: DataFrame, settings: LineSettings = LineSetting
     numbers = F.sort_array(F.collect_set("line")).alias("dropped_lines")
     dropped = store(repeats.groupBy(DOCUMENT_KEY).agg(numbers))
 
-    documents = join_documents(keyed_rows(docs), dropped, "left").select(
+    documents = join_documents(keyed_rows(docs), broadcast_if_small(dropped), "left").select(
         "doc_id",
         _without_lines(F.col("row.text").cast("string"), F.col("dropped_lines")).alias("text"),
         F.coalesce("dropped_lines", F.array()).alias("dropped_lines"),
@@ -120,14 +121,18 @@ def _tokens(line: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def _path(tokens: Column, settings: LineSettings) -> Column:
+    """The ``leaf`` that a line's masked tokens lead to, and their hash as its ``shape``."""
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, settings.leading_tokens))
+    return F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
+
+
 def _lines_of_busy_leaves(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """The place, leaf and shape (a hash of the masked tokens) of every line that may recur."""
+    """The place, leaf and shape of every line that may recur."""
 
     def path(tokens: Column) -> Column:
-        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, settings.leading_tokens))
         has_letter = F.exists(tokens, lambda token: token.rlike(r"\p{L}"))
-        hashes = F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
-        return F.when((F.size(tokens) >= settings.min_tokens) & has_letter, hashes)
+        return F.when((F.size(tokens) >= settings.min_tokens) & has_letter, _path(tokens, settings))
 
     paths = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), path))
     lines = store(
@@ -143,22 +148,24 @@ def _lines_of_busy_leaves(texts: DataFrame, settings: LineSettings) -> DataFrame
 def _templates_of_shapes(lines: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
     """Fetch one example of each distinct line and let the leaves find their templates."""
     examples = store(
-        lines.groupBy("leaf", "shape")
+        lines.groupBy("shape")
         .agg(F.min(F.struct(*DOCUMENT_KEY, "line")).alias("at"))
         .groupBy("at.doc_id", "at.text_hash")
-        .agg(F.collect_list(F.struct("leaf", "shape", "at.line")).alias("examples"))
+        .agg(F.collect_list("at.line").alias("examples"))
     )
 
-    def with_tokens(text_lines: Column) -> Column:
-        return F.transform(
-            "examples", lambda at: at.withField("tokens", _tokens(F.get(text_lines, at["line"])))
-        )
+    def tokens_of_examples(text_lines: Column) -> Column:
+        return F.transform("examples", lambda number: _tokens(F.get(text_lines, number)))
 
     def generalise(leaf: pa.Table) -> pa.Table:
         return _generalise(leaf, settings)
 
-    fetched = join_documents(texts, examples, "inner")
-    tokenised = store(fetched.select(F.inline(let(F.split("text", "\n"), with_tokens))))
+    tokenised = store(
+        join_documents(texts, broadcast_if_small(examples), "inner")
+        .select(F.explode(let(F.split("text", "\n"), tokens_of_examples)).alias("tokens"))
+        .withColumn("path", _path(F.col("tokens"), settings))
+        .select("tokens", "path.*")
+    )
     capacity = f"greatest(2, least({LINES_PER_LEAF}, {TOKENS_PER_LEAF} DIV size(tokens)))"
     return (
         number_by_ranges(tokenised, ["leaf"], ["tokens"])
