@@ -37,7 +37,7 @@ _XML_WHITE_SPACE = " \t\r\n"
 _REMARK = r"<!--.*?-->|<\?.*?\?>"
 _DOCUMENT_TYPE = rf"(?:\s++|{_REMARK})*+<!DOCTYPE\s[^\[>]*+(?:\[.*?\]\s*+)?>"
 # What may only stand at the start of a document, and so not inside the wrapper.
-_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s+version[^<>?]*+\?>)?(?:{_DOCUMENT_TYPE})?"
+_PROLOG = rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s+version[^<>?]*+\?>)?(?:{_DOCUMENT_TYPE})?+"
 # An entity that refers to no other. Nested and external ones are never resolved.
 _ENTITY = r"""<!ENTITY\s+(\S+)\s+(["'])((?:(?!\2)[^&]|&(?:#|amp;|lt;|gt;))*+)\2\s*>"""
 # Escaped white space around the root is an error that the wrapper would hide.
