@@ -116,7 +116,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every set's size and digest; its shingles only if enough of them occur anywhere else."""
     keys_of = partial(_shingle_keys, width=settings.shingle_words)
-    repeats = repeated_places(texts, keys_of, BYTES_PER_WORD)
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    repeats = repeated_places(texts, keys_of, total_bytes // BYTES_PER_WORD)
     counts = store(repeats.groupBy("doc_id").agg(F.count("*").alias("repeated")))
     return texts.join(counts, "doc_id", "left").mapInArrow(
         partial(_describe_sets, settings=settings), SHINGLED

@@ -37,16 +37,15 @@ class Keys(NamedTuple):
 
 
 def repeated_places(
-    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], bytes_per_key: int
+    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], expected_keys: int
 ) -> DataFrame:
     """``(doc_id, place)`` of every key that occurs at least twice among documents with an id.
 
     No repeat is missed. Within a bucket keys are told apart by 32 bits, so about one unique key in
-    2000 is returned as well. ``bytes_per_key`` is a rough figure that sizes the buckets.
+    2000 is returned as well. ``expected_keys`` is a rough figure that sizes the buckets.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parts_for(total_bytes // bytes_per_key, KEYS_PER_BUCKET)
+    buckets = parts_for(expected_keys, KEYS_PER_BUCKET)
     blocks = texts.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), BLOCKS)
     return blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, place int")
 

@@ -2,8 +2,8 @@
 
 The array is sparse. Every window of ``min_bytes`` names one suffix inside it by winnowing, so equal
 windows name suffixes with equal leading bytes. A suffix whose leading bytes occur only once can
-have no match and is left out. The others are range-partitioned by sampled splitters, each with the
-few bytes around it that its windows cover.
+have no match and is left out, and equal texts take part through the earliest of them. The remaining
+suffixes are range-partitioned by sampled splitters, each with the few bytes that its windows cover.
 
 Each bucket is sorted by multikey quicksort, which puts the suffixes with equal leading bytes side
 by side, and their windows are compared there. A run that touches the border of its bucket may go
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
+from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import (
     GOLDEN,
     Texts,
@@ -72,7 +73,8 @@ def remove_repeated_substrings(
     if min_bytes < 1 or suffixes_per_bucket < 1:
         raise InvalidRequestError("min_bytes and suffixes_per_bucket must be positive")
     texts = keyed_texts(docs)
-    suffixes = store(_repeated_suffixes(texts, min_bytes))
+    copies, distinct_bytes = _later_copies(texts, min_bytes)
+    suffixes = store(_repeated_suffixes(texts, copies, distinct_bytes, min_bytes))
     buckets = suffixes.repartitionByRange(
         parts_for(suffixes.count(), suffixes_per_bucket),
         F.substring("context", F.col("skip") + 1, _leading_bytes(min_bytes)),
@@ -86,6 +88,7 @@ def remove_repeated_substrings(
     cuts = store(
         matches.where(F.col("window").isNull())
         .unionByName(across_borders)
+        .unionByName(copies, allowMissingColumns=True)
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     )
@@ -97,9 +100,27 @@ def _leading_bytes(min_bytes: int) -> int:
     return max(1, (min_bytes - 1) // 2)
 
 
-def _repeated_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _later_copies(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
+    """The whole texts that a smaller id has too, as matches; and the bytes of the distinct texts."""
+    digests = store(
+        texts.select(
+            *DOCUMENT_KEY,
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.octet_length("text").alias("end"),
+        ).where(F.col("doc_id").isNotNull() & (F.col("end") >= min_bytes))
+    )
+    owners = store(digests.groupBy("digest", "end").agg(F.min("doc_id").alias("owner")))
+    copies = digests.join(owners, ["digest", "end"]).where("doc_id > owner")
+    distinct_bytes = owners.agg(F.sum("end")).first()[0] or 0
+    return store(copies.selectExpr(*DOCUMENT_KEY, "0 AS start", "end")), distinct_bytes
+
+
+def _repeated_suffixes(
+    texts: DataFrame, copies: DataFrame, distinct_bytes: int, min_bytes: int
+) -> DataFrame:
+    originals = texts.join(broadcast_if_small(copies), DOCUMENT_KEY, "left_anti")
     keys_of = partial(_lead_keys, min_bytes=min_bytes)
-    repeats = repeated_places(texts, keys_of, bytes_per_key=min_bytes // 4 + 1)
+    repeats = repeated_places(originals, keys_of, distinct_bytes // (min_bytes // 4 + 1))
     places = store(repeats.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     cut_suffixes = partial(_suffixes_at, min_bytes=min_bytes)
     return texts.join(places, "doc_id").mapInArrow(cut_suffixes, SUFFIXES)
