@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
+from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks
+from topicshelf.llm.frames import store
 from topicshelf.llm.language_model import LanguageModel, fit_classifier
 from topicshelf.operators.ranking import top_per_group
 
@@ -19,6 +21,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.65
 LETTER = r"\p{L}"
 MAX_WEIGHTS = 2**24
+SPARE_DRAWS = 50
 
 PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -58,10 +61,10 @@ def learn_languages(
         .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .withColumns({"draw": F.xxhash64("text", "lang"), "size": F.octet_length("text")})
     )
-    keys = labelled.drop("text").where(F.col("size") <= settings.sample_bytes).distinct()
+    keys = store(labelled.drop("text").where(F.col("size") <= settings.sample_bytes).distinct())
     in_turn = ("rank", "draw")
     drawn = (
-        top_per_group(keys, ["lang"], ["draw"], settings.texts_per_language)
+        _lowest_draws(keys, settings.texts_per_language)
         .orderBy(*in_turn)
         .limit(settings.sample_texts)
         .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*in_turn)))
@@ -99,6 +102,14 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = MIN_
     return docs.where(~_prediction(model, min_score)["rejected"])
 
 
+def _lowest_draws(keys: DataFrame, wanted: int) -> DataFrame:
+    """Rank each language's draws. They are uniform, so a cutoff first leaves only a few."""
+    share = (2 * wanted + SPARE_DRAWS) / F.count("*")
+    cutoffs = store(keys.groupBy("lang").agg(((share - 0.5) * 2.0**64).alias("cutoff")))
+    likely = keys.join(broadcast_if_small(cutoffs), "lang").where("draw <= cutoff")
+    return top_per_group(likely, ["lang"], ["draw"], wanted)
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
