@@ -18,15 +18,17 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free its shuffle files at once.
 
-    Later steps read the written table, so a job needs scratch disk for one step at a time.
+    Later steps read the written table, so a job needs shuffle space for one step at a time. A
+    session that has its own choice of ``SHUFFLE_CLEANUP_SETTING`` keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        settings.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

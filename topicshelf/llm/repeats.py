@@ -46,7 +46,9 @@ def repeated_places(
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     buckets = parts_for(expected_keys, KEYS_PER_BUCKET)
-    blocks = texts.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), BLOCKS)
+    # Where a key is dealt depends on the rows before it, so a rerun task needs the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    blocks = ordered.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), BLOCKS)
     return blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, place int")
 
 
