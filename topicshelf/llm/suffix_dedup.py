@@ -7,8 +7,8 @@ suffixes are range-partitioned by sampled splitters, each with the few bytes tha
 
 Each bucket is sorted by multikey quicksort, which puts the suffixes with equal leading bytes side
 by side, and their windows are compared there. A run that touches the border of its bucket may go
-on in the next ones, so its windows are compared across borders by a join. A passage that a third
-of all documents hold is thus spread over many buckets. Matches are decided on the bytes themselves.
+on in the next ones, so the earliest of its equal windows are compared across borders by a join. A
+passage in a third of all documents is thus spread over many buckets. Bytes, not hashes, decide.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _leading_bytes(min_bytes: int) -> int:
 
 
 def _later_copies(texts: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
-    """The whole texts that a smaller id has too, as matches; and the bytes of the distinct texts."""
+    """The whole texts that a smaller id has too, as matches, and the bytes of distinct texts."""
     digests = store(
         texts.select(
             *DOCUMENT_KEY,
@@ -185,11 +185,22 @@ class _Bucket:
         before *= columns[:most_before] < self.skips[:, None]
         return np.hstack((suffix, before, np.stack((self.skips, self.lengths), 1).view(np.uint8)))
 
-    def windows_of(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every window of the suffixes: its suffix, its offset in the context and its bytes."""
+    def compare_windows(self, suffixes: np.ndarray, is_whole: bool) -> Iterator[pa.RecordBatch]:
+        """Sort the suffixes' windows and report those that follow one of an earlier document.
+
+        Unless the suffixes are whole runs, the earliest of each window is passed on for the join.
+        """
         counts = self.lengths[suffixes] - self.min_bytes + 1
         suffix, shift = np.repeat(suffixes, counts), ranges(0, counts)
-        return suffix, shift, self.windows[self.offsets[suffix] + shift]
+        windows = self.windows[self.offsets[suffix] + shift]
+        order, equal_runs = multikey_quicksort(windows)
+        is_later = self.follows_another(suffix[order], equal_runs)
+        later, earliest = order[is_later], order[~is_later]
+        yield self.matches(suffix[later], shift[later], self.min_bytes)
+        if not is_whole:
+            offsets = self.min_bytes * np.arange(len(earliest) + 1)
+            packed = binary_array(windows[earliest].ravel(), offsets)
+            yield self.matches(suffix[earliest], shift[earliest], self.min_bytes, packed)
 
     def follows_another(self, suffixes: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """Whether a smaller document id occurs in the same run."""
@@ -237,16 +248,10 @@ def _match_in_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Itera
     inner_runs, inner_sizes = runs[contested], sizes[contested]
     for first, last in portions(inner_sizes, SUFFIXES_AT_ONCE):
         suffixes = order[ranges(inner_runs[first:last], inner_sizes[first:last])]
-        suffix, shift, windows = bucket.windows_of(suffixes)
-        window_order, equal_windows = multikey_quicksort(windows)
-        later = window_order[bucket.follows_another(suffix[window_order], equal_windows)]
-        yield bucket.matches(suffix[later], shift[later], min_bytes)
-
+        yield from bucket.compare_windows(suffixes, is_whole=True)
     outer = order[np.repeat(for_join, sizes)]
     for first in range(0, len(outer), SUFFIXES_AT_ONCE):
-        suffix, shift, windows = bucket.windows_of(outer[first : first + SUFFIXES_AT_ONCE])
-        packed = binary_array(windows.ravel(), min_bytes * np.arange(len(windows) + 1))
-        yield bucket.matches(suffix, shift, min_bytes, packed)
+        yield from bucket.compare_windows(outer[first : first + SUFFIXES_AT_ONCE], is_whole=False)
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
