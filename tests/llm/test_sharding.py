@@ -32,6 +32,8 @@ def test_the_sample_corpus(spark, sample_dir):
     assert_even_and_gapless(placed, 16)
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     assert tuples(placed, "doc_id", "size") == sorted((i, len(t.encode()) + 1) for i, t in rows)
+    shard_of = dict(tuples(placed, "doc_id", "shard"))
+    assert len({(text, shard_of[i]) for i, text in rows}) == len({text for _, text in rows})
 
 
 def test_a_key_passes_only_full_shards(spark):
@@ -60,7 +62,8 @@ def test_neither_layout_nor_cell_size_matters(spark, monkeypatch):
     assert tuples(assign_shards(numbered(spark, 999, 7), ring)) == expected
 
 
-def test_odd_rows_and_a_hot_key(spark):
+def test_odd_rows_and_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_CELL", 10)
     rows = [(None, None), (None, ""), (1, "x"), (1, "x"), (2, prose(1, 100_000))]
     rows += [(i, "text", None, "hot") for i in range(10, 100)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("shard", F.lit("old"))
@@ -68,6 +71,7 @@ def test_odd_rows_and_a_hot_key(spark):
     assert placed.columns == [*docs.columns, "slot"]
     assert tuples(placed, "doc_id", "text") == tuples(docs, "doc_id", "text")
     assert_even_and_gapless(placed, 4)
+    assert len(set(tuples(placed.where("source IS NULL"), "shard"))) == 1
 
 
 def test_fewer_rows_than_shards_and_none(spark):

@@ -58,11 +58,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards whose row counts are at most one apart.
 
-    ``size`` includes a separator byte. ``grown_shard`` is null: under bounded loads a key's shard
-    depends on the other keys too.
+    The text is the key, so equal texts share a shard if they fit one. ``size`` includes a separator
+    byte. ``grown_shard`` is null: under bounded loads a key's shard depends on the other keys too.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read_table(spark, data_dir, "documents")).select(
+    return assign_shards(read_table(spark, data_dir, "documents"), key="text").select(
         "doc_id",
         (F.length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),

@@ -4,17 +4,19 @@ A key belongs to the next virtual node clockwise. If that node's shard is full,
 until it meets a shard with room (Mirrokni, Thorup and Zadimoghaddam, "Consistent Hashing with
 Bounded Loads", 2018). Loads are thus guaranteed, and a further shard moves few keys.
 
-All keys of one arc walk the same way, so the walk is planned on the counts per arc, a table of the
-ring's size. The rows only need their rank within their arc to find their place in that plan.
+All keys of one arc walk the same way, so the walk is planned on counts per arc, a table of the
+ring's size. Each arc has two queues: rows that share their key, which are placed first so that
+they can stay together, and single rows, which fill up the shards. A row only needs its rank among
+the queues to find its place in the plan.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +27,12 @@ from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.frames import count_up_to, long_array, parts_for, store
 
 MAX_RING_NODES = 2**17
-# The rows of an arc are ranked in cells of about this size, however many share a key.
+# The rows of a queue are ranked in cells of about this size, however many share a key.
 ROWS_PER_CELL = 20_000
 
+# Where runs of ranks stop on their walk. The reader takes each from the shard's room at once.
+Stops = Iterator[tuple[int, range]]
+
 
 @dataclass(frozen=True)
 class Ring:
@@ -73,19 +78,14 @@ def assign_shards(docs: DataFrame, ring: Ring = Ring(), key: str = "doc_id") ->
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard), replacing columns of those names.
 
     Every row is placed, whatever its text. Null is a key like any other. Rows that share a key
-    count one by one and may overflow into different shards; rows equal in id and text take their
-    places in any order. Otherwise the result does not depend on how the input is laid out.
-    ``docs`` is read three times, the first time only its key.
+    share a shard, unless their queue is more than any shard has room for. Rows equal in id and
+    text take their places in any order; otherwise the layout of the input has no effect. ``docs``
+    is read several times, so it should be a stored table.
     """
     positions, owners = ring.nodes(docs.sparkSession)
-    on_ring = docs.select(
-        F.xxhash64(key).alias("position"),
-        F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 1).alias("draw"),
-        F.struct("*").alias("row"),
-    ).withColumn("arc", count_up_to(positions, F.col("position")) % len(positions))
-
-    counted = dict(on_ring.groupBy("arc").count().collect())
-    loads = [counted.get(arc, 0) for arc in range(len(positions))]
+    on_ring = _in_queues(docs, key, positions)
+    counted = dict(on_ring.groupBy("queue").count().collect())
+    loads = [counted.get(queue, 0) for queue in range(2 * len(positions))]
     plan = plan_placements(loads, owners, ring.capacities(sum(loads)))
 
     step = count_up_to([placement.first for placement in plan], F.col("rank")) - 1
@@ -104,15 +104,35 @@ def write_shards(docs: DataFrame, path: str, ring: Ring = Ring(), key: str = "do
 def plan_placements(
     loads: Sequence[int], owners: Sequence[int], capacities: Sequence[int]
 ) -> list[Placement]:
-    """Walk the rows of all arcs clockwise in step, until each has met a shard with room.
+    """Place the queues of shared keys, the first half of ``loads``, and then the single rows."""
+    queues = [range(*ranks) for ranks in pairwise([0, *accumulate(loads)])]
+    shared, single = queues[: len(owners)], queues[len(owners) :]
+    room, plan = list(capacities), []
+    walks = _walk_whole(shared, owners, room), _walk_in_step(single, owners, room)
+    for shard, ranks in chain(*walks):
+        plan.append(Placement(ranks.start, shard, capacities[shard] - room[shard]))
+        room[shard] -= len(ranks)
+    return sorted(plan)
+
+
+def _walk_whole(queues: Sequence[range], owners: Sequence[int], room: Sequence[int]) -> Stops:
+    """Take each queue, the longest first, clockwise to the first shard with room for all of it."""
+    for node, ranks in sorted(enumerate(queues), key=lambda queue: -len(queue[1])):
+        while ranks:
+            needed = min(len(ranks), max(room))
+            while room[owners[node]] < needed:
+                node = (node + 1) % len(owners)
+            yield owners[node], ranks[:needed]
+            ranks = ranks[needed:]
+
+
+def _walk_in_step(queues: Sequence[range], owners: Sequence[int], room: Sequence[int]) -> Stops:
+    """Move all queues clockwise one node at a time, leaving rows wherever there is room.
 
     A shard that is offered too many takes the same share from each of its nodes, which spreads
     its overflow over many successors.
     """
-    borders = pairwise([0, *accumulate(loads)])
-    walking = {node: range(*ranks) for node, ranks in enumerate(borders) if loads[node]}
-    filled = [0] * len(capacities)
-    plan = []
+    walking = {node: ranks for node, ranks in enumerate(queues) if ranks}
     while walking:
         offers = defaultdict(dict)
         for node, ranks in walking.items():
@@ -121,27 +141,45 @@ def plan_placements(
         for shard, offer in offers.items():
             offered = sum(map(len, offer.values()))
             for node, ranks in offer.items():
-                taken = min(len(ranks), len(ranks) * (capacities[shard] - filled[shard]) // offered)
+                taken = min(len(ranks), len(ranks) * room[shard] // offered)
                 if taken:
-                    plan.append(Placement(ranks.start, shard, filled[shard]))
+                    yield shard, ranks[:taken]
                 if taken < len(ranks):
                     walking[(node + 1) % len(owners)] = ranks[taken:]
-                filled[shard] += taken
                 offered -= len(ranks)
-    return sorted(plan)
+
+
+def _in_queues(docs: DataFrame, key: str, positions: Sequence[int]) -> DataFrame:
+    """Each ``row`` with its ``queue``, and a ``draw`` that is its key's unless that key is hot."""
+    rows = docs.select(
+        F.xxhash64(key).alias("position"),
+        F.xxhash64("text", "doc_id").alias("own_draw"),
+        F.struct("*").alias("row"),
+    )
+    shared = store(rows.groupBy("position").count().where("count > 1"))
+    arc = count_up_to(positions, F.col("position")) % len(positions)
+    is_hot = F.col("count") > ROWS_PER_CELL
+    draw = F.when(is_hot, F.col("own_draw")).otherwise(F.xxhash64("position"))
+    return rows.join(broadcast_if_small(shared), "position", "left").select(
+        (arc + F.when(F.col("count").isNull(), len(positions)).otherwise(0)).alias("queue"),
+        F.shiftrightunsigned(draw, 1).alias("draw"),
+        "own_draw",
+        "row",
+    )
 
 
 def _ranked_along_ring(on_ring: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """Add ``rank``: the row's number from 0 by arc and, within an arc, by its draw."""
-    cell_width = (2**63 - 1) // parts_for(max(loads), ROWS_PER_CELL)
-    in_cells = on_ring.withColumn("cell", F.expr(f"draw DIV {cell_width}L"))
-    before_arc = F.get(long_array([0, *accumulate(loads)]), F.col("arc"))
-    before_cell = F.sum("count").over(Window.partitionBy("arc").orderBy("cell")) - F.col("count")
-    cells = in_cells.groupBy("arc", "cell").count()
-    offsets = store(cells.select("arc", "cell", (before_arc + before_cell).alias("offset")))
-    in_cell = F.row_number().over(Window.partitionBy("arc", "cell").orderBy("draw"))
+    """Add ``rank``: the row's number from 0 by queue and, within a queue, by its draw."""
+    widths = long_array([(2**63 - 1) // parts_for(load, ROWS_PER_CELL) for load in loads])
+    cell = F.call_function("div", F.col("draw"), F.get(widths, "queue"))
+    in_cells = on_ring.withColumn("cell", cell)
+    before_queue = F.get(long_array([0, *accumulate(loads)]), F.col("queue"))
+    before_cell = F.sum("count").over(Window.partitionBy("queue").orderBy("cell")) - F.col("count")
+    cells = in_cells.groupBy("queue", "cell").count()
+    offsets = store(cells.select("queue", "cell", (before_queue + before_cell).alias("offset")))
+    in_cell = F.row_number().over(Window.partitionBy("queue", "cell").orderBy("draw", "own_draw"))
     return (
         in_cells.withColumn("in_cell", in_cell)
-        .join(broadcast_if_small(offsets), ["arc", "cell"])
+        .join(broadcast_if_small(offsets), ["queue", "cell"])
         .withColumn("rank", F.col("offset") + F.col("in_cell") - 1)
     )
