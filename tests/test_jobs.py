@@ -175,7 +175,7 @@ def test_results_take_over_together_or_not_at_all(spark, project, monkeypatch):
     assert read_papers(spark, results.export).count() == 12
 
 
-def test_a_model_on_chosen_columns_files_entries_and_is_refreshed(spark, project, command, tmp_path):
+def test_a_model_of_authors_files_entries_and_is_refreshed(spark, project, command, tmp_path):
     write_table(papers(spark, topical_papers(9)), project.corpus)
     options = ("--text-columns", "authors", "--min-doc-freq", 1, "--max-iterations", 9, "--k", 3)
     names = {row["name"]: row["cluster"] for row in command("run", "--only", "cluster", *options)}
