@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are many times the size of their text, so tasks take this much text at a time.
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**19
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

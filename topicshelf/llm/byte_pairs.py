@@ -23,6 +23,7 @@ from topicshelf.llm.arrays import (
     offsets_of,
     portions,
 )
+from topicshelf.llm.frames import in_small_batches
 from topicshelf.llm.pair_merging import PairMerger
 from topicshelf.llm.pretokenize import Splitter
 
@@ -38,7 +39,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     tokens, and invalid UTF-8 is first replaced by U+FFFD. Rows are independent, so null ids and
     repeated rows pass through.
     """
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     )
     lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
@@ -52,7 +53,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     A null list decodes to no bytes. A list with a null or unknown id decodes to null.
     """
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return ids.mapInArrow(partial(_decode, tokens=_tokens_by_id(ranks)), DECODED)
+    return in_small_batches(ids).mapInArrow(partial(_decode, tokens=_tokens_by_id(ranks)), DECODED)
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from topicshelf.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 # Tells documents apart even where an id is repeated with another text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -31,9 +33,22 @@ def store(rows: DataFrame) -> DataFrame:
         settings.unset(SHUFFLE_CLEANUP_SETTING)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session hand Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    Spark's 64 MB are held several times over outside the heap. The limit is read when a job runs,
+    so it has to stay set.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``DOCUMENT_KEY`` and ``text``."""
-    return docs.select(*_document_key(), F.col("text").cast("string").alias("text"))
+    """``DOCUMENT_KEY`` and ``text``, ready for Python tasks."""
+    text = F.col("text").cast("string").alias("text")
+    return in_small_batches(docs).select(*_document_key(), text)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

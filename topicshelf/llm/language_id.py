@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
 from topicshelf.execution import broadcast_if_small
-from topicshelf.llm.arrays import in_chunks
-from topicshelf.llm.frames import store
+from topicshelf.llm.arrays import CHUNK_BYTES, in_chunks
+from topicshelf.llm.frames import in_small_batches, store
 from topicshelf.llm.language_model import LanguageModel, fit_classifier
 from topicshelf.operators.ranking import top_per_group
 
@@ -93,13 +93,13 @@ def identify_languages(
     null text or one without a letter is ``und`` with score 0, and rejected. A model without
     languages calls every text ``und`` but has no ground to reject those with a letter.
     """
-    predicted = docs.select("doc_id", _prediction(model, min_score).alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    prediction = _prediction(model, min_score).alias("prediction")
+    return in_small_batches(docs).select("doc_id", prediction).select("doc_id", "prediction.*")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Keep the rows that ``identify_languages`` does not reject, exactly as they are."""
-    return docs.where(~_prediction(model, min_score)["rejected"])
+    return in_small_batches(docs).where(~_prediction(model, min_score)["rejected"])
 
 
 def _lowest_draws(keys: DataFrame, wanted: int) -> DataFrame:
@@ -117,7 +117,7 @@ def _valid_text() -> Column:
 def _prediction(model: LanguageModel, min_score: float) -> Column:
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": texts})], chunk_bytes=2**21)
+        chunks = in_chunks([pa.record_batch({"text": texts})], chunk_bytes=2 * CHUNK_BYTES)
         parts = [_predict(chunk["text"], model, min_score) for chunk in chunks]
         return pa.chunked_array(parts, PREDICTION).combine_chunks()
 

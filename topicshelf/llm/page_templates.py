@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks
-from topicshelf.llm.frames import store
+from topicshelf.llm.frames import in_small_batches, store
 from topicshelf.llm.page_markup import END, PLACE, START, Page
 
 OUTLINES = "host string, tokens array<long>, weights array<int>, is_first array<boolean>"
@@ -65,7 +65,7 @@ def deduce_templates(
     mean of what ``slot_chars`` measures in it. Printed text that moves about is a class of its own.
     Pages with equal tokens count once, and pages without a host not at all.
     """
-    hosted = pages.where(F.col("host").isNotNull() & F.col("html").isNotNull())
+    hosted = in_small_batches(pages).where(F.col("host").isNotNull() & F.col("html").isNotNull())
     outlines = store(hosted.select("host", "html").mapInArrow(_outline, OUTLINES).distinct())
     members = store(_class_members(outlines, settings))
     seen = (

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.llm.arrays import binary_array, bytes_of, in_chunks, mix, offsets_of
-from topicshelf.llm.frames import parts_for
+from topicshelf.llm.frames import BATCH_BYTES, parts_for
 
-KEYS_PER_BUCKET = 2_000_000
-TEXT_BYTES_PER_DEAL = 8 * 2**20
+KEYS_PER_BUCKET = 1_000_000
 # The tag of a key that its own task has already seen repeated.
 KNOWN_REPEAT = 0
 
@@ -42,7 +41,7 @@ def repeated_places(
     """``(doc_id, place)`` of every key that occurs at least twice among documents with an id.
 
     No repeat is missed. Within a bucket keys are told apart by 32 bits, so about one unique key in
-    2000 is returned as well. ``expected_keys`` is a rough figure that sizes the buckets.
+    4000 is returned as well. ``expected_keys`` is a rough figure that sizes the buckets.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     buckets = parts_for(expected_keys, KEYS_PER_BUCKET)
@@ -55,7 +54,7 @@ def repeated_places(
 def _deal(
     batches: Iterable[pa.RecordBatch], keys_of: Callable[[pa.Array], Keys], buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_chunks(batches, chunk_bytes=TEXT_BYTES_PER_DEAL):
+    for batch in in_chunks(batches, chunk_bytes=BATCH_BYTES):
         found = [(part["doc_id"].to_numpy(), keys_of(part["text"])) for part in in_chunks([batch])]
         doc_ids = np.concatenate([ids[keys.rows] for ids, keys in found])
         places = np.concatenate([keys.places for _, keys in found], dtype=np.int32)
