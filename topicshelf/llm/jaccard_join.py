@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
+from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks, list_array, mix, offsets_of, portions, run_starts
 from topicshelf.llm.components import connected_components, with_root
-from topicshelf.llm.frames import DOCUMENT_KEY, keyed_rows, keyed_texts, store
+from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, store
 from topicshelf.llm.repeats import Keys, repeated_places
 from topicshelf.llm.shingles import shingles_of
 from topicshelf.operators.ranking import first_per_group
@@ -108,9 +109,15 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Documents without words or without an id stay. Of rows equal in id and text, one stays.
     """
-    copies = jaccard_join(docs, settings).documents.where("doc_id != component_id")
-    distinct = first_per_group(keyed_rows(docs), DOCUMENT_KEY, DOCUMENT_KEY)
-    return distinct.join(copies, DOCUMENT_KEY, "left_anti").select("row.*")
+    is_copy = F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False)).alias("is_copy")
+    counted = jaccard_join(docs, settings).documents.groupBy(*DOCUMENT_KEY, is_copy).count()
+    affected = store(counted.where("is_copy OR count > 1"))
+    repeated = store(affected.where("NOT is_copy"))
+
+    rows = keyed_rows(docs)
+    untouched = join_documents(rows, broadcast_if_small(affected), "left_anti")
+    repeats = join_documents(rows, broadcast_if_small(repeated), "left_semi")
+    return untouched.union(first_per_group(repeats, DOCUMENT_KEY, DOCUMENT_KEY)).select("row.*")
 
 
 def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -119,7 +126,7 @@ def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     repeats = repeated_places(texts, keys_of, total_bytes // BYTES_PER_WORD)
     counts = store(repeats.groupBy("doc_id").agg(F.count("*").alias("repeated")))
-    return texts.join(counts, "doc_id", "left").mapInArrow(
+    return texts.join(broadcast_if_small(counts), "doc_id", "left").mapInArrow(
         partial(_describe_sets, settings=settings), SHINGLED
     )
 
