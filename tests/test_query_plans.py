@@ -81,6 +81,11 @@ def test_distances_take_one_arrow_pass_and_no_shuffle(plan_of, query):
     assert count_steps(plan, "Exchange") == count_steps(plan, "BatchEvalPython") == 0
 
 
+def test_a_request_meets_only_the_bands_of_the_ranking_that_it_reaches(plan_of):
+    plan = plan_of(selection.run_collect_requests)
+    assert re.search(r"Left keys \[2\]: \[requested_category#\d+, band#\d+\]", plan)
+
+
 def test_all_candidates_are_scored_in_one_scan(plan_of):
     plan = plan_of(scoring.select_best_k)
     assert count_steps(plan, "Scan parquet") == count_steps(plan, "ArrowEvalPython") == 1

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +14,7 @@ from topicshelf.sources.versioned import superseded_folders
 
 def droppable_folders(spark: SparkSession, project: Project) -> Iterator[str]:
     """Earlier results and corpora, and the folders that stream tables have folded into others."""
-    yield from (results.folder for results in islice(project.published(spark), 1, None))
+    yield from project.outdated(spark)
     for table in (project.corpus, project.quarantine):
         yield from replaced_tables(spark, table)
     for table in files.matches_descending(spark, files.join(project.streams, "*", "*")):
