@@ -17,12 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topicshelf.llm.arrays import (
+    binary_array,
     byte_set,
     bytes_of,
     hash_grams,
+    in_chunks,
     offsets_of,
     ranges,
-    slices,
     sum_runs,
     words_of,
 )
@@ -66,8 +67,19 @@ class Subwords(NamedTuple):
 def subwords_of(texts: pa.Array, buckets: int) -> Subwords:
     """Hash the 1- to 4-grams of every lower-cased word, with a space marking both of its ends."""
     words = words_of(pc.utf8_lower(texts), WORD_BYTES)
-    coded = slices(words.data, words.starts, words.ends).dictionary_encode()
-    data, offsets = bytes_of(coded.dictionary)
+    letters = words.data[WORD_BYTES[words.data]]
+    coded = binary_array(letters, offsets_of(words.ends - words.starts)).dictionary_encode()
+    distinct = in_chunks([pa.record_batch({"text": coded.dictionary})], chunk_bytes=2**16)
+    nothing = np.zeros(0, np.int64)
+    parts = [(nothing, nothing), *(_gram_buckets(part["text"], buckets) for part in distinct)]
+    rows, counts = map(np.concatenate, zip(*parts))
+    numbers = coded.indices.to_numpy().astype(np.int64)
+    return Subwords(numbers, words.offsets, rows, offsets_of(counts))
+
+
+def _gram_buckets(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the grams of one word after another, and how many each word has."""
+    data, offsets = bytes_of(words)
     spaced = np.insert(data, offsets, ord(" ")).tobytes().decode()
     points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
@@ -78,8 +90,7 @@ def subwords_of(texts: pa.Array, buckets: int) -> Subwords:
     padded = np.pad(points, (0, LONGEST_GRAM))
     grams = [hash_grams(padded, width)[: len(fits)] for width in range(1, LONGEST_GRAM + 1)]
     rows = (np.stack(grams, axis=1)[fits] % buckets).view(np.int64)
-    numbers = coded.indices.to_numpy().astype(np.int64)
-    return Subwords(numbers, words.offsets, rows, offsets_of(fits.sum(axis=1))[spaces])
+    return rows, sum_runs(fits.sum(axis=1), spaces)
 
 
 @dataclass(frozen=True)
