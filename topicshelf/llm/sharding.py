@@ -28,7 +28,7 @@ from topicshelf.llm.frames import count_up_to, long_array, parts_for, store
 
 MAX_RING_NODES = 2**17
 # The rows of a queue are ranked in cells of about this size, however many share a key.
-ROWS_PER_CELL = 20_000
+ROWS_PER_CELL = 500
 
 # Where runs of ranks stop on their walk. The reader takes each from the shard's room at once.
 Stops = Iterator[tuple[int, range]]
