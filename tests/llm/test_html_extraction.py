@@ -84,6 +84,7 @@ def test_single_pages_with_every_kind_of_furniture_and_broken_markup(spark):
     cases = {
         furnished: "Head\nOne &lt; two 3 < 4\nnext\nopen\na\nb",
         "just text": "just text",
+        f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
         "<nav>only a menu</nav>": "",
         "<p>cut off <a href='x": "cut off",
         "<div>open" * 20: "\n".join(["open"] * 20),

@@ -25,6 +25,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements by how they are laid out.
@@ -170,7 +172,7 @@ class Page:
     def _add_text(self, raw: str) -> None:
         top = self._stack[-1]
         if not top.is_muted:
-            text = unescape(raw)
+            text = unescape(LONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw)
             self._pending.append(text)
             self._link_chars += top.is_link * len(text)
 
