@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.llm.arrays import binary_array, bytes_of, in_chunks, mix, offsets_of
+from topicshelf.llm.arrays import binary_array, bytes_of, in_chunks, mix, offsets_of, run_starts
 from topicshelf.llm.frames import BATCH_BYTES, parts_for
 
 KEYS_PER_BUCKET = 1_000_000
@@ -48,7 +49,8 @@ def repeated_places(
     # Where a key is dealt depends on the rows before it, so a rerun task needs the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     blocks = ordered.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), BLOCKS)
-    return blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, "doc_id long, place int")
+    by_bucket = blocks.repartition("bucket").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(_sift, "doc_id long, place int")
 
 
 def _deal(
@@ -79,11 +81,21 @@ def _deal(
         yield pa.record_batch({"bucket": used.astype(np.int32), **packed})
 
 
-def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
+def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
+    )
+    for _, blocks in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        yield _repeats_in_bucket(pa.concat_batches(list(blocks)))
+
+
+def _repeats_in_bucket(blocks: pa.RecordBatch) -> pa.RecordBatch:
     def unpacked(name: str, kind: type) -> np.ndarray:
-        return bytes_of(blocks[name].combine_chunks())[0].view(kind)
+        return bytes_of(blocks[name])[0].view(kind)
 
     tags = unpacked("tags", np.uint32)
     repeated = pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
     doc_ids, places = unpacked("doc_ids", np.int64), unpacked("places", np.int32)
-    return pa.table({"doc_id": doc_ids[repeated], "place": places[repeated]})
+    return pa.record_batch({"doc_id": doc_ids[repeated], "place": places[repeated]})
