@@ -4,28 +4,25 @@ Lines are parsed by a tree of fixed depth (He et al., "Drain", 2017). Tokens wit
 masked; the first level of the tree is the number of tokens and the next levels are the leading
 tokens. In a leaf, a line joins the most similar template, whose differing places become variable
 fields, or starts a template of its own. The path to a leaf is a grouping key, so leaves are
-worked on in parallel, and only those that enough documents reach are opened at all.
+worked on in parallel, and only those that enough documents reach are opened at all. Lines
+that could share a template always meet in one task, however full their leaf is.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
 from topicshelf.execution import broadcast_if_small
-from topicshelf.llm.arrays import list_array
 from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, let, store
-from topicshelf.operators.ranking import number_by_ranges
+from topicshelf.llm.line_templates import FIELD, generalise
 
-FIELD = "<*>"
-# A fuller leaf is cut, in the order of its distinct lines, into leaves of this size.
+# In a fuller leaf, lines that resemble no other are sifted out before one task takes the rest.
 LINES_PER_LEAF = 1000
 TOKENS_PER_LEAF = 2**20
 
@@ -51,6 +48,10 @@ class LineSettings:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 < self.similarity <= 1:
             raise InvalidRequestError(f"unusable settings: {self}")
 
+    def needed(self, width: int) -> int:
+        """In how many places a line of ``width`` tokens must agree with its template."""
+        return max(math.ceil(self.similarity * width), self.min_shared_tokens)
+
 
 @dataclass(frozen=True)
 class LineResult:
@@ -157,46 +158,51 @@ def _templates_of_shapes(lines: DataFrame, texts: DataFrame, settings: LineSetti
     def tokens_of_examples(text_lines: Column) -> Column:
         return F.transform("examples", lambda number: _tokens(F.get(text_lines, number)))
 
-    def generalise(leaf: pa.Table) -> pa.Table:
-        return _generalise(leaf, settings)
-
     tokenised = store(
         join_documents(texts, broadcast_if_small(examples), "inner")
         .select(F.explode(let(F.split("text", "\n"), tokens_of_examples)).alias("tokens"))
         .withColumn("path", _path(F.col("tokens"), settings))
         .select("tokens", "path.*")
     )
-    capacity = f"greatest(2, least({LINES_PER_LEAF}, {TOKENS_PER_LEAF} DIV size(tokens)))"
+    lone = store(_lone_shapes(tokenised, settings).withColumn("own_group", F.col("shape")))
     return (
-        number_by_ranges(tokenised, ["leaf"], ["tokens"])
-        .groupBy("leaf", F.expr(f"(position - 1) DIV {capacity}"))
-        .applyInArrow(generalise, "shape long, template string")
+        tokenised.join(broadcast_if_small(lone), "shape", "left")
+        .select(F.coalesce("own_group", "leaf").alias("group"), "shape", "tokens")
+        .repartition("group")
+        .sortWithinPartitions("group", "tokens")
+        .mapInArrow(partial(generalise, needed=settings.needed), "shape long, template string")
         .withColumn("template_id", F.xxhash64("template"))
     )
 
 
-def _generalise(leaf: pa.Table, settings: LineSettings) -> pa.Table:
-    """Merge the distinct lines of one leaf into templates, taking them in sorted order."""
-    ordered = leaf.sort_by("position")
-    coded = ordered["tokens"].combine_chunks().flatten().dictionary_encode()
-    lines = coded.indices.to_numpy().reshape(len(ordered), -1)
-    width, field = lines.shape[1], len(coded.dictionary)
-    needed = max(math.ceil(settings.similarity * width), settings.min_shared_tokens)
-
-    templates, count, chosen = lines.copy(), 1, [0]
-    for line in lines[1:]:
-        agreement = np.count_nonzero(templates[:count] == line, axis=1)
-        best = int(agreement.argmax())
-        if agreement[best] >= needed:
-            templates[best, templates[best] != line] = field
-        else:
-            best, count = count, count + 1
-            templates[best] = line
-        chosen.append(best)
-
-    words = pa.concat_arrays([coded.dictionary, pa.array([FIELD])]).take(templates[chosen].ravel())
-    written = pc.binary_join(list_array(words, np.full(len(lines), width)), " ")
-    return pa.table({"shape": ordered["shape"], "template": written})
+def _lone_shapes(tokenised: DataFrame, settings: LineSettings) -> DataFrame:
+    """Lines of overfull leaves that can neither join a template nor be joined.
+
+    The places are dealt into one band more than similar lines may have differences, so such lines
+    are equal in a whole band. A line that shares no band has no effect on the rest of its leaf.
+    """
+    width = F.size("tokens")
+    sizes = tokenised.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum(width).alias("size"))
+    overfull = store(sizes.where(f"lines > {LINES_PER_LEAF} OR size > {TOKENS_PER_LEAF}"))
+    needed = F.greatest(F.ceil(width * settings.similarity), F.lit(settings.min_shared_tokens))
+
+    def band(first: Column) -> Column:
+        places = F.sequence(first, width - 1, F.col("bands"))
+        return F.xxhash64("leaf", first, F.transform(places, lambda place: F.get("tokens", place)))
+
+    bands = F.transform(F.sequence(F.lit(0), F.col("bands") - 1), band)
+    return (
+        tokenised.join(broadcast_if_small(overfull), "leaf", "left_semi")
+        .withColumn("bands", F.greatest(width - needed + 1, F.lit(1)).cast("int"))
+        .select("shape", "bands", F.explode(bands).alias("band"))
+        .groupBy("band")
+        .agg(F.count("*").alias("lines"), *(F.min(name).alias(name) for name in ("shape", "bands")))
+        .where("lines = 1")
+        .groupBy("shape", "bands")
+        .agg(F.count("*").alias("unshared"))
+        .where("unshared = bands")
+        .select("shape")
+    )
 
 
 def _without_lines(text: Column, dropped: Column) -> Column:
