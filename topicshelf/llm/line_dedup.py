@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
-from topicshelf.execution import broadcast_if_small
+from topicshelf.execution import broadcast_if_small, is_empty
 from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, let, store
 from topicshelf.llm.line_templates import FIELD, generalise
 
 # In a fuller leaf, lines that resemble no other are sifted out before one task takes the rest.
 LINES_PER_LEAF = 1000
 TOKENS_PER_LEAF = 2**20
+# Ignored at either end of a token when words are counted.
+PUNCTUATION = ".,;:!?\"'()"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class LineSettings:
 
     A line joins a template if they agree in ``similarity`` of their tokens, and in at least
     ``min_shared_tokens``. A template recurs if ``min_documents`` different texts have it. Lines
-    without a letter or with fewer than ``min_tokens`` tokens repeat by chance and always stay.
+    of up to ``short_tokens`` tokens also repeat by chance, so they must be in ``times_chance``
+    times as many texts as the frequency of their words in the longer lines would explain.
     With ``keep_first``, the text with the smallest id keeps its lines, so nothing is lost for good.
     """
 
@@ -41,8 +44,9 @@ class LineSettings:
     leading_tokens: int = 2
     similarity: float = 0.7
     min_shared_tokens: int = 4
-    min_tokens: int = 3
+    short_tokens: int = 2
     keep_first: bool = True
+    times_chance: float = 5.0
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 < self.similarity <= 1:
@@ -73,19 +77,24 @@ def remove_recurring_lines(docs: DataFrame, settings: LineSettings = LineSetting
     copies does not erase itself. A null id ranks last. Null and empty texts are unchanged.
     """
     texts = keyed_texts(docs)
-    lines = store(_lines_of_busy_leaves(texts, settings))
+    all_lines = store(_lines(texts, settings))
+    lines = store(_lines_of_busy_leaves(all_lines, settings))
     shapes = store(_templates_of_shapes(lines, texts, settings))
     templated = lines.join(shapes.select("shape", "template_id"), "shape")
     earliest = F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), *DOCUMENT_KEY))
-    recurring = store(
+    frequent = store(
         templated.groupBy("template_id")
         .agg(
             F.count_distinct("text_hash").alias("documents"),
             F.count("*").alias("lines"),
+            F.max("width").alias("width"),
             earliest.alias("first"),
         )
         .where(F.col("documents") >= settings.min_documents)
     )
+    named = store(frequent.join(shapes.select("template_id", "template"), "template_id").distinct())
+    by_chance = store(_chance_repeats(named, all_lines, texts, settings))
+    recurring = named.join(broadcast_if_small(by_chance), "template_id", "left_anti")
     repeats = templated.join(recurring, "template_id")
     if settings.keep_first:
         repeats = repeats.where("text_hash != first.text_hash")
@@ -98,9 +107,8 @@ def remove_recurring_lines(docs: DataFrame, settings: LineSettings = LineSetting
         F.coalesce("dropped_lines", F.array()).alias("dropped_lines"),
         "row",
     )
-    named = recurring.join(shapes.select("template_id", "template").distinct(), "template_id")
-    templates = named.selectExpr("template", "documents", "lines", "first.doc_id AS first_doc_id")
-    return LineResult(documents, templates)
+    first_id = F.col("first.doc_id").alias("first_doc_id")
+    return LineResult(documents, recurring.select("template", "documents", "lines", first_id))
 
 
 def drop_recurring_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -117,9 +125,22 @@ def drop_recurring_lines(docs: DataFrame, settings: LineSettings = LineSettings(
 
 
 def _tokens(line: Column) -> Column:
+    """A line's tokens, of which those with a digit are masked.
+
+    Where that would leave no letter, unrelated lines would look alike. Such a line is a single
+    token: with only its digits masked if it has a letter, and else as it is written.
+    """
+
+    def split(text: Column) -> Column:
+        return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+
+    def tokens(masked: Column) -> Column:
+        whole = F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", FIELD)).otherwise(line)
+        single = F.array(F.array_join(split(whole), " "))
+        return F.when(masked.rlike(r"\p{L}"), split(masked)).otherwise(single)
+
     masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD))
-    spaced = F.regexp_replace(masked.otherwise(line), r"[\t-\r]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return let(masked.otherwise(line), tokens)
 
 
 def _path(tokens: Column, settings: LineSettings) -> Column:
@@ -128,19 +149,25 @@ def _path(tokens: Column, settings: LineSettings) -> Column:
     return F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
 
 
-def _lines_of_busy_leaves(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """The place, leaf and shape of every line that may recur."""
+def _lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """The place, leaf, shape and ``width`` in tokens of every line that is not blank."""
 
     def path(tokens: Column) -> Column:
-        has_letter = F.exists(tokens, lambda token: token.rlike(r"\p{L}"))
-        return F.when((F.size(tokens) >= settings.min_tokens) & has_letter, _path(tokens, settings))
+        return _path(tokens, settings).withField("width", F.size(tokens))
+
+    def parse(line: Column) -> Column:
+        return F.when(line.rlike(r"(?U)\S"), let(_tokens(line), path))
 
-    paths = F.transform(F.split("text", "\n"), lambda line: let(_tokens(line), path))
-    lines = store(
+    paths = F.transform(F.split("text", "\n"), parse)
+    return (
         texts.select(*DOCUMENT_KEY, F.posexplode(paths).alias("line", "path"))
         .where(F.col("path").isNotNull())
         .select(*DOCUMENT_KEY, "line", "path.*")
     )
+
+
+def _lines_of_busy_leaves(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """The lines that may recur."""
     leaves = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("documents"))
     busy = store(leaves.where(F.col("documents") >= settings.min_documents))
     return lines.join(busy, "leaf", "left_semi")
@@ -205,6 +232,61 @@ def _lone_shapes(tokenised: DataFrame, settings: LineSettings) -> DataFrame:
     )
 
 
+def _chance_repeats(
+    templates: DataFrame, lines: DataFrame, texts: DataFrame, settings: LineSettings
+) -> DataFrame:
+    """The ``template_id`` of short templates that their words' frequency explains.
+
+    By chance, a template makes up the product of its words' shares among the lines of its width.
+    """
+    short = templates.where(F.col("width") <= settings.short_tokens)
+    if is_empty(short):
+        return short.select("template_id")
+    widths = store(lines.select("text_hash", "line", "width").distinct().groupBy("width").count())
+    longer = widths.where(F.col("width") > settings.short_tokens)
+    total = longer.agg(F.sum(F.col("width") * F.col("count"))).first()[0] or 1
+
+    tokens = F.when(F.col("width") == 1, F.array("template")).otherwise(F.split("template", " "))
+    words = short.withColumn("token", F.explode(tokens)).withColumn("word", _word("token"))
+    uses = store(_word_uses(texts, store(words.select("word").distinct()), settings))
+    # Sorted, so that rounding does not depend on the order of the rows.
+    shares = F.sort_array(F.collect_list(F.coalesce("uses", F.lit(0)) / total))
+    expected = F.aggregate("shares", F.col("count").cast("double"), lambda n, share: n * share)
+    return (
+        words.join(broadcast_if_small(uses), "word", "left")
+        .groupBy("template_id", "documents", "width")
+        .agg(shares.alias("shares"))
+        .join(broadcast_if_small(widths), "width")
+        .where(F.col("documents") < expected * settings.times_chance)
+        .select("template_id")
+    )
+
+
+def _word(token: str) -> Column:
+    return F.lower(F.btrim(token, F.lit(PUNCTUATION)))
+
+
+def _word_uses(texts: DataFrame, words: DataFrame, settings: LineSettings) -> DataFrame:
+    """How often each of ``words`` stands in lines that are not short. Equal texts count once."""
+    copies = store(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    vocabulary = store(
+        texts.join(broadcast_if_small(copies), "text_hash", "left")
+        .select("copies", F.explode(F.split("text", "\n")).alias("line"))
+        .fillna({"copies": 1})
+        .select("copies", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
+        .where(F.size("tokens") > settings.short_tokens)
+        .select("copies", F.explode("tokens").alias("token"))
+        .groupBy("token", "copies")
+        .count()
+    )
+    return (
+        vocabulary.withColumn("word", _word("token"))
+        .join(broadcast_if_small(words), "word")
+        .groupBy("word")
+        .agg(F.sum(F.expr("count DIV copies")).alias("uses"))
+    )
+
+
 def _without_lines(text: Column, dropped: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
