@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicshelf.llm.byte_pairs import encode_documents
+from topicshelf.llm.byte_pairs import encode_and_decode
 from topicshelf.llm.decontamination import drop_contaminated
 from topicshelf.llm.frames import store
 from topicshelf.llm.jaccard_join import drop_near_duplicates
@@ -54,8 +54,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, and the byte offsets that lead back to its text."""
-    return encode_documents(docs, default_ranks())
+    """Give every row its token ids, and the byte offsets that lead back to its text.
+
+    The ids are decoded again: ``decoded_sha256`` equals the text's digest if nothing was lost.
+    """
+    return encode_and_decode(docs, default_ranks())
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The stages take effect one after another, and leave clean documents alone."""
 
+from hashlib import sha256
+
 import pytest
 
 import corpus_pipeline
@@ -7,7 +9,7 @@ from tests.comparison import records, tuples
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from topicshelf.execution import local_table
 from topicshelf.llm import queries
-from topicshelf.llm.byte_pairs import decode_documents
+from topicshelf.llm.byte_pairs import decode_documents, encode_documents
 from topicshelf.llm.fingerprints import sketch_documents
 from topicshelf.llm.tables import SCHEMAS, default_ranks, read_table
 
@@ -33,6 +35,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert tuples(decoded, "doc_id", "decoded") == [(i, t.encode()) for i, t in expected.items()]
 
 
+def test_the_last_stage_decodes_what_it_encodes(spark, tmp_path):
+    rows = [(1, prose(1, 40)), (2, "naïve 山\n🙂"), (3, ""), (4, None)]
+    docs = documents(spark, rows)
+    result = corpus_pipeline.encode_as_tokens(spark, docs, str(tmp_path))
+    digests = [(i, sha256((text or "").encode()).hexdigest()) for i, text in rows]
+    assert tuples(result, "doc_id", "decoded_sha256") == digests
+    assert tuples(result.drop("decoded_sha256")) == tuples(encode_documents(docs, default_ranks()))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, tables_with(spark, tmp_path, []))) == []
 

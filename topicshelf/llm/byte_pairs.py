@@ -6,7 +6,7 @@ Both directions are a single pass without a shuffle. Every task gets the vocabul
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -39,12 +39,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     tokens, and invalid UTF-8 is first replaced by U+FFFD. Rows are independent, so null ids and
     repeated rows pass through.
     """
-    texts = in_small_batches(docs).select(
-        F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    )
-    lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
-    encode = partial(_encode, splitter=Splitter.build(), merger=PairMerger(ranks), lengths=lengths)
-    return texts.mapInArrow(encode, ENCODED)
+    return _valid_texts(docs).mapInArrow(_encoder(ranks), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -56,6 +51,29 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return in_small_batches(ids).mapInArrow(partial(_decode, tokens=_tokens_by_id(ranks)), DECODED)
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """The result of ``encode_documents``, and ``decoded_sha256`` of what each row's ids decode to.
+
+    Both directions share a Python worker, which takes less memory than one for each.
+    """
+    encode, tokens = _encoder(ranks), _tokens_by_id(ranks)
+    both = _valid_texts(docs).mapInArrow(
+        lambda batches: _decode(encode(batches), tokens), f"{ENCODED}, decoded binary"
+    )
+    return both.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs).select(
+        F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    )
+
+
+def _encoder(ranks: Mapping[bytes, int]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
+    return partial(_encode, splitter=Splitter.build(), merger=PairMerger(ranks), lengths=lengths)
+
+
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     """The bytes of every id. An unused id has null, as has the extra one at the end."""
     by_rank = {rank: token for token, rank in ranks.items()}
