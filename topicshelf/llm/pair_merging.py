@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 
 from topicshelf.errors import InvalidRequestError, TooLargeError
-from topicshelf.llm.arrays import binary_array, bytes_of, offsets_of, run_starts
+from topicshelf.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 
 MAX_TOKENS = 2**20
 CACHED_PIECES = 200_000
@@ -35,6 +35,55 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
+class MergeTable:
+    """The token that each pair of tokens merges into. The lower its id, the sooner it is made."""
+
+    def __init__(self, merges: Mapping[tuple[int, int], int]) -> None:
+        pairs = [left * MAX_TOKENS + right for left, right in merges]
+        self._pairs = pd.Index(pairs, dtype=np.int64)
+        # An unknown pair is found at -1, where it gets a rank that no token has.
+        self._merged = np.array([*merges.values(), MAX_TOKENS], np.int32)
+
+    def merge(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The 32-bit ids that consecutive pieces of up to ``SHORT_PIECE`` ids merge into.
+
+        Pieces of one length are the columns of a matrix. A merge makes them one shorter, and they
+        go on together with the pieces that had this length from the start.
+        """
+        ids, starts, counts = ids.astype("<i4"), offsets_of(lengths)[:-1], np.zeros_like(lengths)
+        shortened = ()
+        for width in range(lengths.max(initial=0), 0, -1):
+            places = np.arange(width, dtype=np.int32)[:, None]
+            new = np.flatnonzero(lengths == width)
+            fresh = ids[starts[new] + places]
+            joined = zip((new, fresh, self._ranks(fresh[:-1], fresh[1:])), *shortened)
+            pieces, tokens, ranks = map(np.hstack, joined)
+            best = (ranks * width + places[:-1]).min(axis=0, initial=MAX_TOKENS * width)
+            done = best >= MAX_TOKENS * width
+            ids[starts[pieces[done]] + places], counts[pieces[done]] = tokens[:, done], width
+            rest = (values.compress(~done, axis=-1) for values in (tokens, ranks))
+            shortened = [(pieces[~done], *self._merge_once(*rest, *divmod(best[~done], width)))]
+        return binary_array(ids[ranges(starts, counts)].view(np.uint8), 4 * offsets_of(counts))
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * MAX_TOKENS + right
+        return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+    def _merge_once(
+        self, tokens: np.ndarray, ranks: np.ndarray, made: np.ndarray, at: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Replace one pair of every column, and look up the two pairs that this changes."""
+        is_before = np.arange(len(ranks), dtype=np.int32)[:, None] < at
+        tokens = np.where(is_before, tokens[:-1], tokens[1:])
+        ranks = np.where(is_before[:-1], ranks[:-1], ranks[1:])
+        tokens[at, np.arange(len(at))] = made
+        for changed in (at - 1, at):
+            columns = np.flatnonzero((changed >= 0) & (changed < len(ranks)))
+            left = changed[columns]
+            ranks[left, columns] = self._ranks(tokens[left, columns], tokens[left + 1, columns])
+        return tokens, ranks
+
+
 class PairMerger:
     """Turns pieces into token ids, remembering the results for pieces that it has met."""
 
@@ -42,14 +91,12 @@ class PairMerger:
         self._ranks = dict(ranks)
         self._id_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
         merges = {
-            ranks[token[:cut]] * MAX_TOKENS + ranks[token[cut:]]: rank
+            (ranks[token[:cut]], ranks[token[cut:]]): rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs = pd.Index(list(merges), dtype=np.int64)
-        # An unknown pair is found at -1, where it gets a rank that no token has.
-        self._merged = np.array([*merges.values(), MAX_TOKENS])
+        self._table = MergeTable(merges)
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,23 +122,7 @@ class PairMerger:
 
     def _merge_many(self, pieces: list[bytes]) -> np.ndarray:
         data, offsets = bytes_of(pa.array(pieces, pa.binary()))
-        ids, owners = self._id_of_byte[data], np.repeat(np.arange(len(pieces)), np.diff(offsets))
-        finished = [(ids[:0], owners[:0])]
-        while len(ids):
-            starts = run_starts(owners)
-            ranks = self._merged[self._pairs.get_indexer(ids * MAX_TOKENS + np.roll(ids, -1))]
-            ranks[starts - 1] = MAX_TOKENS
-            best = np.minimum.reduceat(ranks * len(ids) + np.arange(len(ids)), starts) % len(ids)
-            can_merge = ranks[best] < MAX_TOKENS
-            goes_on = np.repeat(can_merge, np.diff(starts, append=len(ids)))
-            finished.append((ids[~goes_on], owners[~goes_on]))
-            left = best[can_merge]
-            ids[left], goes_on[left + 1] = ranks[left], False
-            ids, owners = ids[goes_on], owners[goes_on]
-
-        ids, owners = map(np.concatenate, zip(*finished))
-        in_order = ids[np.argsort(owners, kind="stable")].astype(np.int32)
-        packed = binary_array(in_order.view(np.uint8), 4 * offsets_of(np.bincount(owners)))
+        packed = self._table.merge(self._id_of_byte[data], np.diff(offsets))
         return packed.to_numpy(zero_copy_only=False)
 
     def _merge_one(self, piece: bytes) -> list[int]:
