@@ -15,7 +15,8 @@ from topicshelf.llm.tables import SCHEMAS
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "row text_hash rank count position root token hash line leaf shape digest draw size queue cell "
-    "step offset start end bucket host prediction other_doc_id dropped_lines _first a.b"
+    "step offset start end bucket host prediction other_doc_id dropped_lines _first a.b "
+    "point part length serial ids phrase score key"
 ).split()
 
 

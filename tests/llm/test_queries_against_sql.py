@@ -16,8 +16,9 @@ ODD_TEXTS = [None, "", " \n", "Two words", "TWO\twords", "Éa, b!"]
     [
         (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS_SQL),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP_SQL),
+        (queries.top_collocations, queries_sql.TOP_COLLOCATIONS_SQL),
     ],
-    ids=["near_duplicate_components", "benchmark_overlap"],
+    ids=["near_duplicate_components", "benchmark_overlap", "top_collocations"],
 )
 def test_query_matches_its_sql(spark, sample_dir, tmp_path, query, sql):
     with duckdb.connect() as connection:

@@ -5,13 +5,16 @@ import pytest
 from tests.comparison import tuples
 from tests.llm.corpora import documents, edited, prose
 from tests.test_resilience import failing_once
+from topicshelf.llm.collocations import mine_collocations
 from topicshelf.llm.decontamination import find_contamination
 from topicshelf.llm.frames import SHUFFLE_CLEANUP_SETTING, store
 from topicshelf.llm.jaccard_join import jaccard_join
 from topicshelf.llm.line_dedup import drop_recurring_lines
+from topicshelf.llm.packing import pack_documents
 from topicshelf.llm.secret_scan import scan_secrets
 from topicshelf.llm.sharding import assign_shards
 from topicshelf.llm.suffix_dedup import remove_repeated_substrings
+from topicshelf.llm.tables import default_tokenizer
 
 OPERATORS = {
     "jaccard_join": lambda docs: jaccard_join(docs).documents,
@@ -22,6 +25,8 @@ OPERATORS = {
     "sharding": assign_shards,
     "secret_scan": scan_secrets,
     "line_dedup": drop_recurring_lines,
+    "collocations": mine_collocations,
+    "packing": lambda docs: pack_documents(docs, default_tokenizer()),
 }
 
 

@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf.llm.byte_pairs import decode_documents, encode_documents
+from topicshelf.llm.collocations import mine_collocations
 from topicshelf.llm.decontamination import find_contamination
 from topicshelf.llm.html_extraction import extract_main_text
 from topicshelf.llm.jaccard_join import jaccard_join
 from topicshelf.llm.language_id import identify_languages, learn_languages
 from topicshelf.llm.line_dedup import remove_recurring_lines
+from topicshelf.llm.packing import pack_documents
 from topicshelf.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from topicshelf.llm.sharding import assign_shards
 from topicshelf.llm.suffix_dedup import remove_repeated_substrings
-from topicshelf.llm.tables import default_ranks, read_table
+from topicshelf.llm.tables import default_ranks, default_tokenizer, read_table
+from topicshelf.llm.whitening import fit_whitening, whiten
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +132,54 @@ def encoded_and_decoded(
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every usable embedding's whitened coordinate on each of the leading ``components``.
+
+    ``n`` counts the distinct vectors of the fit. A ``deviation`` beyond 63 bits is null here.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components)
+    coordinates = F.posexplode("whitened").alias("index", "whitened")
+    return (
+        whiten(embeddings, model)
+        .select("vec_id", "deviation", coordinates)
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            F.col("deviation").try_cast("long"),
+            "whitened",
+            F.get(F.lit(model.explained).cast("array<double>"), "index").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most strongly bound phrases of two or three words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document cut into unpadded sequences of up to 4096 tokens, each with a checksum.
+
+    A sequence is one piece, whose ``offset`` in it is therefore 0.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, default_tokenizer(tokenizer_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+        "batch",
+    )
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 

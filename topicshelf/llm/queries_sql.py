@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of two queries without any filtering or fingerprints."""
+"""DuckDB SQL that states the results of queries without any filtering, bounds or fingerprints."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -61,3 +61,38 @@ BENCHMARK_OVERLAP_SQL = f"""
     FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN hits USING (doc_id)
     GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS_SQL = rf"""
+    WITH
+    pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+            unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+        FROM documents),
+    occurrences AS (
+        SELECT lang, unnest(list_transform(
+            range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+        FROM pieces, (VALUES (1), (2), (3)) AS sizes(size)),
+    counts AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
+    totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+    candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+    cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM candidates),
+    scored AS (
+        SELECT cuts.lang, cuts.words, a, head.f AS l, rest.f AS r,
+            (1000000::HUGEINT * a * a // (head.f::HUGEINT * rest.f))::BIGINT AS score
+        FROM cuts
+        JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+        JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1),
+    inside AS (
+        SELECT lang, unnest([words[:2], words[2:]]) AS words, a AS longer
+        FROM candidates WHERE len(words) = 3),
+    surviving AS (
+        SELECT *, array_to_string(words, ' ') AS phrase FROM scored
+        WHERE NOT EXISTS (
+            SELECT 1 FROM inside
+            WHERE inside.lang = scored.lang AND inside.words = scored.words
+                AND 100 * longer >= 50 * a))
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM surviving JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

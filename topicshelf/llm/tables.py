@@ -1,4 +1,4 @@
-"""The tables that text preparation reads, and where its vocabulary is."""
+"""The tables that text preparation reads, and where its vocabularies are."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +28,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def default_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     """The multilingual vocabulary in ``tokenizer_dir``, by default the folder ``TOKENIZER_DIR``."""
+    return read_ranks(_vocabulary_path(VOCABULARY_FILE, tokenizer_dir))
+
+
+def default_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The JSON of the word-level tokenizer in the same folder."""
+    return _vocabulary_path(TOKENIZER_FILE, tokenizer_dir).read_text("utf-8")
+
+
+def _vocabulary_path(name: str, tokenizer_dir: str | None) -> Path:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise InvalidRequestError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
-    return read_ranks(Path(folder, VOCABULARY_FILE))
+        raise InvalidRequestError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
