@@ -203,6 +203,10 @@ def test_markup_prologs_and_entities_follow_the_rules_of_xml(spark):
         body('a <x:i xmlns:x="u" k="v">b</x:i><br/> &lt;i> <![CDATA[<b>]]>'): "a b <i> <b>",
         body("a<!-- <b> --> <?p <i?>b", '\ufeff<?xml version="1.0"?><!---->', "\n<!---->"): "a b",
         body("&co;", '<!DOCTYPE feed [<!ENTITY co "R&amp;D">]>'): "R&D",
+        body("a &lt;el_x&gt; b"): "a <el_x> b",
+        body("&lt;el&#95;x> <![CDATA[</el_y> &#x5F;]]> x_<el_z>_</el_z>"): (
+            "<el_x> </el_y> &#x5F; x__"
+        ),
         body("&undeclared;"): None,
         body("<i>unclosed"): None,
         body("late", ' <?xml version="1.0"?>'): None,

@@ -3,7 +3,8 @@
 Spark's ``from_xml`` accepts any root element and overlooks text after it, so it would take an
 error page for an empty feed. Each body is therefore parsed inside a wrapper, and counts only if
 the wrapper holds one ``feed`` and nothing else. First the body's elements get the prefix ``el_``.
-It then cannot close the wrapper, and markup within a text differs from escaped brackets.
+It then cannot close the wrapper, and markup within a text differs from escaped brackets. So that
+no text can spell this prefix, the body's own underscores are padded while it is parsed.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from topicshelf.functions.text import empty_to_null
 from topicshelf.functions.times import parse_instant
 from topicshelf.sources.schemas import PAPER_COLUMNS
 
+_UNDERSCORE = "_|&#0*95;|&#x0*5[fF];"
+_PADDING = "x_"
+_PRIMARY_CATEGORY = f"el_primary{_PADDING}_category"
+
 # Every element is read as a list, since any may be repeated. ``xs_any`` takes unknown elements.
-WRAPPER_SCHEMA = """
+WRAPPER_SCHEMA = f"""
     el_feed array<struct<el_entry: array<struct<
         el_id: array<string>, el_title: array<string>, el_summary: array<string>,
         el_published: array<string>, el_updated: array<string>, el_doi: array<string>,
         el_author: array<struct<el_name: array<string>>>,
         el_category: array<struct<_term: string>>,
-        el_primary_category: array<struct<_term: string>>,
+        {_PRIMARY_CATEGORY}: array<struct<_term: string>>,
         el_link: array<struct<_title: string, _href: string>>>>>>,
     xs_any array<string>, _VALUE array<string>, _corrupt_record string
 """
@@ -78,7 +83,8 @@ def _wrapped(body: Column) -> Column:
 
     entities = F.regexp_extract_all(F.regexp_extract(body, _PROLOG, 0), F.lit(_ENTITY), 0)
     content = F.aggregate(entities, F.regexp_replace(body, _PROLOG, ""), resolve)
-    prefixed = F.regexp_replace(content, _UP_TO_NEXT_NAME, "$0el_")
+    padded = F.regexp_replace(content, _UNDERSCORE, f"{_PADDING}$0")
+    prefixed = F.regexp_replace(padded, _UP_TO_NEXT_NAME, "$0el_")
     return F.concat(F.lit("<wrapper>"), prefixed, F.lit("</wrapper>"))
 
 
@@ -103,7 +109,7 @@ def _record(entry: Column) -> dict[str, Column]:
         "updated": parse_instant(_first_text(entry["el_updated"]), separators="T"),
         "authors": empty_to_null(comma_list(names)),
         "categories": empty_to_null(comma_list(terms)),
-        "primary_category": _stripped(F.get(entry["el_primary_category"], 0)["_term"]),
+        "primary_category": _stripped(F.get(entry[_PRIMARY_CATEGORY], 0)["_term"]),
         "pdf_url": _stripped(F.get(pdf_links, 0)["_href"]),
     }
 
@@ -113,4 +119,4 @@ def _first_text(elements: Column) -> Column:
 
 
 def _stripped(text: Column) -> Column:
-    return empty_to_null(F.btrim(text, F.lit(_XML_WHITE_SPACE)))
+    return empty_to_null(F.btrim(F.replace(text, F.lit(_PADDING)), F.lit(_XML_WHITE_SPACE)))
