@@ -40,7 +40,7 @@ def test_an_empty_search_keeps_every_row(shelf, matches):
     assert found(shelf, matches("")) == found(shelf, matches(None)) == [1, 2, 3]
 
 
-PERL_TITLES = [r"a \mathbb{R} graph", "42", "aa [x&y]", "1+1"]
+PERL_TITLES = [r"a \mathbb{R} graph", "42", "aa [x&y]", "1+1", "Ωμ", "漢"]
 PERL_MATCHES = {
     "mathbb{R}": [0],
     "(?P<w>graph)": [0],
@@ -52,6 +52,12 @@ PERL_MATCHES = {
     r"(\d)\+\g{1}": [3],
     "[[]x[&&]y[]]": [2],
     r"\p{L}{5} ?$|\Q{R}\E": [0],
+    r"\p{Greek}": [4],
+    r"\p{Han}": [5],
+    r"\p{Latin}": [0, 2],
+    r"a\Nh": [0],
+    r"(a)\g{-1}": [2],
+    r"(a)\2": None,
     "(?#open": None,
     "[[:unknown:]]": None,
     "[a": None,
@@ -68,6 +74,12 @@ def test_patterns_match_as_in_perl(spark):
         assert found(titled, search.matches_pattern(pattern)) == seqs
 
 
+@pytest.mark.parametrize("pattern", [r"first(.|\n)*last", r"first(?:\w|\s|[,.])+?last"])
+def test_a_repeated_choice_of_characters_spans_a_very_long_summary(spark, pattern):
+    long = archive(spark, [paper(1, summary="first" + " word,\n" * 50_000 + "last"), paper(2)])
+    assert found(long, search.matches_pattern(pattern)) == [1]
+
+
 def test_saved_searches_store_only_the_blocks_of_their_pages(spark, monkeypatch):
     monkeypatch.setattr(saved_searches, "PAPERS_PER_BLOCK", 10)
     numbered = []
@@ -87,7 +99,7 @@ def test_saved_searches_store_only_the_blocks_of_their_pages(spark, monkeypatch)
 
 
 def test_an_invalid_pattern_or_page_is_rejected(shelf):
-    with pytest.raises(InvalidRequestError):
+    with pytest.raises(InvalidRequestError, match="a group is not closed"):
         search.matches_pattern("(see")
     with pytest.raises(InvalidRequestError):
         paging.fetch_page(shelf, F.lit(True), page=0)

@@ -1,87 +1,231 @@
 """Perl-style regular expressions, rewritten once so that the JVM can do the matching.
 
-The dialects differ in literal braces, named groups, comments, back references and what is special
-inside a character class. Recursion and conditionals have no counterpart and stay invalid.
+The dialects differ in escapes, properties, flags, literal braces, the naming and numbering of
+groups, and in what they refuse. Recursion, conditionals and backtracking verbs have no counterpart
+and are refused. Case is ignored letter by letter, so ``ss`` does not find ``ß``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from dataclasses import dataclass, field
+
+from topicshelf.errors import InvalidRequestError
+from topicshelf.functions.character_classes import BRACKETS, ESCAPE, character, literal
 
 # Ignore case and use Unicode classes; only a line feed ends a line, as in Perl.
 SEARCH_FLAGS = "(?iUd)"
-
-# The POSIX classes by their Java names.
-POSIX_CLASSES = {
-    "alnum": "Alnum",
-    "alpha": "Alpha",
-    "ascii": "ASCII",
-    "blank": "Blank",
-    "cntrl": "Cntrl",
-    "digit": "Digit",
-    "graph": "Graph",
-    "lower": "Lower",
-    "print": "Print",
-    "punct": "Punct",
-    "space": "Space",
-    "upper": "Upper",
-    "word": "IsWord",
-    "xdigit": "XDigit",
+# The groups that Perl can also open with a word.
+SPELLED_GROUPS = {
+    "atomic": "(?>",
+    "pla": "(?=",
+    "positive_lookahead": "(?=",
+    "nla": "(?!",
+    "negative_lookahead": "(?!",
+    "plb": "(?<=",
+    "positive_lookbehind": "(?<=",
+    "nlb": "(?<!",
+    "negative_lookbehind": "(?<!",
 }
-# Perl counts these ASCII symbols as punctuation; Unicode does not.
-ASCII_SYMBOLS = r"$+<=>\^`|~"
+MAX_REPEATS = 65_534
+NEVER = "(?!)"
 
 _NAME = r"[A-Za-z_]\w*"
+_COUNTS = r"\{[ \t]*(?:\d+[ \t]*(?:,[ \t]*\d*)?|,[ \t]*\d+)[ \t]*\}"
 _PIECE = re.compile(
-    rf"""(?P<quoted>\\Q.*?(?:\\E|\Z))
-       | (?:\\k[<'{{]|\\g\{{|\(\?P=)(?P<named_reference>{_NAME})[>'}})]
-       | \\g(?:(?P<number>\d+)|\{{(?P<braced_number>\d+)\}})
-       | (?P<ignored>\\K|\(\?\#[^)]*\))
-       | (?P<escape>\\[pPxN]\{{[^}}]*\}}|\\.)
-       | \(\?(?:P?<|')(?P<group>{_NAME})[>']
-       | \[(?P<members>\^?\]?(?:\[:\^?\w+:\]|\\.|[^\]\\])*)(?P<class_end>\]?)
-       | (?<=[^(|])\{{(?P<repeats>\d+(?:,\d*)?|,\d+)\}}
-       | (?P<brace>\{{)""",
-    re.VERBOSE | re.DOTALL,
+    rf"""(?P<comment>\(\?\#[^)]*\))
+       | \\Q(?P<quoted>.*?)(?:\\E|\Z)
+       | (?P<reference>\\k<{_NAME}>|\\k'{_NAME}'|\\[kg]\{{\ *{_NAME}\ *\}}|\(\?P={_NAME}\)
+                      |\\g-?[1-9]\d*|\\g\{{\ *-?[1-9]\d*\ *\}}|\\[1-9]\d*)
+       | (?P<quantifier>(?:[*+?]|{_COUNTS})[?+]?)
+       | (?P<anchor>[$^]|\\[AzZGRX]|\\[bB](?!\{{))
+       | (?P<keep>\\K)
+       | (?P<failure>\(\*F(?:AIL)?\))
+       | (?P<dot>\.|\\N(?={_COUNTS}|(?!\{{)))
+       | \(\?(?P<flags>(?:\^[alupimnsx]*|[adlupimnsx]*(?:-[pimnsx]*)?)[:)])
+       | (?P<capture>\(\?P?<{_NAME}>|\(\?'{_NAME}'|\((?![?*]))
+       | (?P<opener>\(\?(?:[=!>|]|<[=!])|\(\*(?:{"|".join(SPELLED_GROUPS)}):)
+       | (?P<branch>\|)
+       | (?P<closer>\))
+       | (?P<character>{BRACKETS}|(?!\\[bBgk]){ESCAPE}|[^\[(\\])""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
-_MEMBER = re.compile(r"\[:(\^?)(\w+):\]|\\.|[\[\]&]", re.DOTALL)
+_FREE_SPACE = re.compile(r"(?:[\s\x85\u200e\u200f\u2028\u2029]|#.*)*", re.ASCII)
+_OCTAL = re.compile(r"(\\[0-7]{1,3})(\d*)")
 
 
 def to_java(pattern: str) -> str:
-    """The Java pattern that matches like ``pattern``, ignoring case. An invalid one stays so."""
-    return SEARCH_FLAGS + _PIECE.sub(_translate, pattern)
-
-
-def _translate(piece: re.Match) -> str:
-    kind, text = piece.lastgroup, piece[piece.lastgroup]
-    match kind:
-        case "group":
-            return f"(?<{_java_name(text)}>"
-        case "named_reference":
-            return rf"\k<{_java_name(text)}>"
-        case "number" | "braced_number":
-            return rf"(?:\{text})"
-        case "class_end":
-            return f"[{_MEMBER.sub(_translate_member, piece['members'])}{text}"
-        case "repeats":
-            return f"{{0{text}}}"
-        case "brace":
-            return r"\{"
-        case "ignored":
-            return ""
-    return text
-
-
-def _translate_member(member: re.Match) -> str:
-    negation, name = member.groups()
-    if name:
-        symbols = ASCII_SYMBOLS if name == "punct" else ""
-        return rf"[{negation}\p{{{POSIX_CLASSES.get(name, '')}}}{symbols}]"
-    if member[0] == r"\b":
-        return r"\x08"
-    return member[0] if member[0].startswith("\\") else f"\\{member[0]}"
-
-
-def _java_name(name: str) -> str:
-    """Java allows only letters and digits in the name of a group."""
-    return f"g{name.encode().hex()}"
+    """The Java pattern that matches like ``pattern``, ignoring case.
+
+    A fault raises ``InvalidRequestError``, or is left for Java to find, like an unknown script.
+    """
+    rewriter, at = _Rewriter(), 0
+    while (at := rewriter.skip_free_space(pattern, at)) < len(pattern):
+        piece = _PIECE.match(pattern, at)
+        if not piece:
+            raise InvalidRequestError(f"unfinished or unsupported syntax at {pattern[at:]}")
+        rewriter.take(piece.lastgroup, piece[piece.lastgroup])
+        at = piece.end()
+    return SEARCH_FLAGS + rewriter.finish()
+
+
+class _Character(str):
+    """A part of a Java pattern that matches exactly one character."""
+
+
+class _Unrepeatable(str):
+    """A part that no quantifier may follow."""
+
+
+class _Switch(_Unrepeatable):
+    """A change of flags."""
+
+
+@dataclass
+class _Group:
+    """An open group. In one that resets, every branch numbers its groups after ``groups_before``."""
+
+    opener: str
+    flags: set[str]
+    groups_before: int = 0
+    most_groups: int = 0
+    branches: list[list[str]] = field(default_factory=lambda: [[]])
+
+    def body(self) -> str:
+        """Java recurses for each repeat of an alternation, but not for that of a class."""
+        joined = ["".join(branch) for branch in self.branches]
+        if len(joined) > 1 and all(list(map(type, each)) == [_Character] for each in self.branches):
+            return f"[{''.join(joined)}]"
+        return "|".join(joined)
+
+
+class _Rewriter:
+    """Collects the Java form of a pattern's pieces, group by group."""
+
+    def __init__(self) -> None:
+        self.open = [_Group("", {"i"})]
+        self.perl_groups = self.java_groups = 0
+        # A Perl number or name may stand for several groups.
+        self.targets: dict[str, list[int]] = defaultdict(list)
+
+    @property
+    def parts(self) -> list[str]:
+        return self.open[-1].branches[-1]
+
+    def skip_free_space(self, pattern: str, at: int) -> int:
+        return _FREE_SPACE.match(pattern, at).end() if "x" in self.open[-1].flags else at
+
+    def take(self, kind: str, text: str) -> None:
+        group = self.open[-1]
+        match kind:
+            case "character":
+                self.parts.append(_Character(character(text)))
+            case "quoted":
+                self.parts.extend(_Character(literal(ord(each))) for each in text)
+            case "dot":
+                is_any = text == "." and "s" in group.flags
+                self.parts.append(_Character(r"[\s\S]" if is_any else r"[^\n]"))
+            case "anchor":
+                # Java sees no line in an empty text.
+                self.parts.append(r"(?:\A|^)" if text == "^" and "m" in group.flags else text)
+            case "keep" | "failure":
+                self.parts.append(NEVER if kind == "failure" else "(?:)")
+            case "reference":
+                self._refer(text)
+            case "quantifier":
+                self._repeat(text)
+            case "flags":
+                self._switch(text)
+            case "capture":
+                self._capture(name=text[:-1].removeprefix("(?P").lstrip("(?<'"))
+            case "opener":
+                self._open(SPELLED_GROUPS.get(text[2:-1], text))
+            case "branch":
+                group.branches.append([])
+                if group.opener == "(?|":
+                    group.most_groups = max(group.most_groups, self.perl_groups)
+                    self.perl_groups = group.groups_before
+            case "closer":
+                self._close()
+
+    def finish(self) -> str:
+        """References are resolved last, since they may point ahead."""
+
+        def resolved(reference: re.Match) -> str:
+            if reference[1] not in self.targets:
+                raise InvalidRequestError(f"there is no group {reference[1]}")
+            return "(?:{})".format("|".join(rf"\{each}" for each in self.targets[reference[1]]))
+
+        if len(self.open) > 1:
+            raise InvalidRequestError("a group is not closed")
+        return re.sub(r"\\k<(-?\w+)>", resolved, self.open[0].body())
+
+    def _open(self, opener: str) -> None:
+        self.open.append(_Group(opener, set(self.open[-1].flags), self.perl_groups))
+
+    def _capture(self, name: str) -> None:
+        if not name and "n" in self.open[-1].flags:
+            return self._open("(?:")
+        self.perl_groups += 1
+        self.java_groups += 1
+        for key in (str(self.perl_groups), name):
+            self.targets[key].append(self.java_groups)
+        return self._open("(")
+
+    def _close(self) -> None:
+        if len(self.open) == 1:
+            raise InvalidRequestError("a parenthesis closes no group")
+        group = self.open.pop()
+        self.perl_groups = max(self.perl_groups, group.most_groups)
+        self.parts.append(f"{group.opener.replace('|', ':')}{group.body()})")
+
+    def _switch(self, text: str) -> None:
+        """Java is told about case, lines and ASCII; the other flags take effect in the rewriting."""
+        if text.endswith(":"):
+            self._open("(?:")
+        group, (on, _, off) = self.open[-1], text[:-1].partition("-")
+        replaced = {"a"} if set(on) & set("dlu") else set()
+        before, group.flags = group.flags, set() if "^" in on else group.flags - replaced
+        group.flags = (group.flags | set(on)) - set(off)
+        if (before ^ group.flags) & set("ima") or text.endswith(")"):
+            wanted = {"i": "i" in group.flags, "m": "m" in group.flags, "U": "a" not in group.flags}
+            switches = (f"(?{flag})" if is_on else f"(?-{flag})" for flag, is_on in wanted.items())
+            self.parts.append(_Switch(f"{''.join(switches)}(?u)"))
+
+    def _refer(self, text: str) -> None:
+        """From 10 on, a number of groups that were not yet opened is a character in octal."""
+        key = re.search(r"-?\w+", re.sub(r"^(\\[gk]?|\(\?P=)", "", text))[0]
+        octal = _OCTAL.fullmatch(text)
+        if octal and int(key) > max(self.perl_groups, 9):
+            self.take("character", octal[1])
+            self.take("quoted", octal[2])
+        else:
+            absolute = self.perl_groups + 1 + int(key) if key.startswith("-") else key
+            self.parts.append(rf"\k<{absolute}>")
+
+    def _repeat(self, text: str) -> None:
+        if text.startswith("{") and (not self.parts or isinstance(self.parts[-1], _Switch)):
+            counts, closer, quantifier = text.partition("}")
+            self.take("quoted", counts + closer)
+            return self._repeat(quantifier) if quantifier else None
+        if not self.parts or isinstance(self.parts[-1], _Unrepeatable):
+            raise InvalidRequestError(f"{text} has nothing to repeat")
+        least, most, manner = _bounds(text)
+        looks = [each.opener for each in self.open if each.opener.endswith(("=", "!"))]
+        if most is None and looks and "<" in looks[-1]:
+            raise InvalidRequestError("a look-behind must be of limited length")
+        repeated = f"{self.parts.pop()}{{{least},{'' if most is None else max(least, most)}}}"
+        is_possible = most is None or least <= most
+        return self.parts.append(_Unrepeatable(repeated + (manner if is_possible else NEVER)))
+
+
+def _bounds(quantifier: str) -> tuple[int, int | None, str]:
+    """The least and the most repeats, and the sign that makes them lazy or possessive."""
+    if not quantifier.startswith("{"):
+        return int(quantifier[0] == "+"), 1 if quantifier[0] == "?" else None, quantifier[1:]
+    counts, _, manner = quantifier[1:].partition("}")
+    limits = [int(each) if each.strip() else None for each in counts.split(",")]
+    if max(limit or 0 for limit in limits) > MAX_REPEATS:
+        raise InvalidRequestError(f"at most {MAX_REPEATS} repeats can be counted")
+    return limits[0] or 0, limits[-1], manner

@@ -45,11 +45,22 @@ class Facets:
         return holds
 
 
+def checked_pattern(spark: SparkSession, pattern: str) -> str:
+    """The Java form of a Perl-style pattern. If it does not compile, the error tells why."""
+    try:
+        rewritten = to_java(pattern)
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(rewritten)
+    except (InvalidRequestError, IllegalArgumentException) as fault:
+        reason = str(fault).partition(" near index")[0]
+        raise InvalidRequestError(f"not a valid regular expression: {pattern} ({reason})") from None
+    return rewritten
+
+
 def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
     """Whether the Perl-style pattern compiles in the engine that will run it."""
     try:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(to_java(pattern))
-    except IllegalArgumentException:
+        checked_pattern(spark, pattern)
+    except InvalidRequestError:
         return False
     return True
 
@@ -58,9 +69,8 @@ def matches_pattern(pattern: str | None, columns: Sequence[str] = PATTERN_COLUMN
     """Whether a column holds a match of the pattern, ignoring case. An empty one matches all."""
     if not pattern:
         return F.lit(True)
-    if not is_valid_pattern(SparkSession.active(), pattern):
-        raise InvalidRequestError(f"not a valid regular expression: {pattern}")
-    return reduce(operator.or_, (F.col(name).rlike(to_java(pattern)) for name in columns))
+    rewritten = checked_pattern(SparkSession.active(), pattern)
+    return reduce(operator.or_, (F.col(name).rlike(rewritten) for name in columns))
 
 
 def matches_term(term: str | None, lowered: bool = False) -> Column:
