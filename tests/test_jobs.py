@@ -157,6 +157,26 @@ def test_a_project_from_feed_to_results(spark, project, command, tmp_path):
     assert command("stream", "centres", tmp_path / "feed") == [{"stored_rows": 3}]
 
 
+def test_further_reading_and_a_map_are_added_to_the_results(spark, project, command):
+    write_table(papers(spark, [*topical_papers(9), paper(9, id=None)]), project.corpus)
+    clusters = command("run", "--only", "cluster", "--k", 3, "--min-doc-freq", 1)
+    assert cli.main(["related", project.root, "p0"], spark) == 1
+
+    assert command("relate")[0]["picks"] == 50
+    assert command("relate", "--picks", 2)[0]["picks"] == 20
+    shown = [(row["rank"], row["id"], row["similarity"]) for row in command("related", "p3")]
+    assert shown == [(1, "p0", 1.0), (2, "p6", 1.0)]
+    assert cli.main(["related", project.root, "unknown"], spark) == 1
+
+    for _ in range(2):
+        markers = [(row["cluster_name"], row["size"]) for row in command("map")]
+        assert markers == [(row["name"], row["size"]) for row in clusters]
+    layers = spark.read.parquet(project.results(spark).topic_map).groupBy("layer").count()
+    assert tuples(layers) == [("markers", len(clusters)), ("papers", 10)]
+    replaced = [Path(row["folder"]).name.partition("-")[0] for row in command("droppable")]
+    assert replaced == ["related.replaced", "map.replaced"]
+
+
 def test_results_take_over_together_or_not_at_all(spark, project, monkeypatch):
     def stop(*_):
         raise OSError("stopped")

@@ -6,12 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from topicshelf.queries import clustering, loading, profiles, reports, scoring, search, streams
+from topicshelf.queries.exploring import related_papers, topic_map
 from topicshelf.queries.selection import build_corpus_report
 from topicshelf.sources.schemas import TABLES
 
 EMPTIED = ("papers", "feed_entries", "archive_papers", "feed_dumps", "paper_files", "embeddings")
 QUERIES = [
     build_corpus_report,
+    related_papers,
+    topic_map,
     loading.import_stored_papers,
     loading.write_papers_csv,
     loading.append_to_corpus,

@@ -17,9 +17,10 @@ from topicshelf.operators import paging, reports, search
 from topicshelf.operators.cleaning import clean_corpus
 from topicshelf.operators.features import FeatureSettings
 from topicshelf.operators.kmeans import SEED_AT_RANDOM, SEED_BY_DISTANCE, KMeansSettings
+from topicshelf.operators.neighbours import NeighbourSettings
 from topicshelf.operators.scoring import SWEEP_SETTINGS
 from topicshelf.operators.selection import CollectRequest
-from topicshelf.plans import cluster, filing, ingest, refresh, retention, serve
+from topicshelf.plans import cluster, explore, filing, ingest, refresh, retention, serve
 from topicshelf.plans.cluster import ClusterSettings
 from topicshelf.plans.project import Project
 from topicshelf.scratch import scratch_scope
@@ -100,6 +101,21 @@ def _browse(spark: SparkSession, project: Project, options: Namespace) -> DataFr
     return page.orderBy("position")
 
 
+def _relate(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
+    settings = NeighbourSettings(options.picks, options.quality, options.block_size)
+    found = explore.relate_results(spark, project, settings)
+    figures = {"picks": found.picks.count(), "quality": found.quality, "orders": found.orders}
+    return local_table(spark, [figures], "picks long, quality double, orders long")
+
+
+def _related(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
+    return explore.further_reading(spark, project.results(spark), options.id).orderBy("rank")
+
+
+def _map(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
+    return explore.map_results(spark, project).markers.orderBy("cluster")
+
+
 def _report(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
     profiles = spark.read.parquet(project.results(spark).profiles)
     return reports.cluster_report(profiles).orderBy("cluster")
@@ -227,6 +243,10 @@ def _parser() -> ArgumentParser:
     to_file.add_argument("feed", help="Parquet table of feed entries")
 
     _add_browse_options(command("browse", _browse, "show one page of the clustered papers"))
+    _add_relate_options(command("relate", _relate, "store every paper's most similar papers"))
+    related = command("related", _related, "show the stored further reading for one paper")
+    related.add_argument("id", help="the paper's id")
+    command("map", _map, "store a two-dimensional map of the papers and show its markers")
     command("report", _report, "show each cluster's size, words and categories")
     command("stats", _stats, "show the dashboard figures")
     command("runs", _runs, "show the outcome of every recorded run")
@@ -246,6 +266,13 @@ def _add_browse_options(parser: ArgumentParser) -> None:
     add("--per-page", type=int, default=paging.DEFAULT_PER_PAGE, help="page size")
 
 
+def _add_relate_options(parser: ArgumentParser) -> None:
+    add, usual = parser.add_argument, NeighbourSettings()
+    add("--picks", type=int, default=usual.picks, help="related papers per paper")
+    add("--quality", type=float, default=usual.quality, help="share of the best similarity to reach")
+    add("--block-size", type=int, default=usual.block_size, help="papers compared at once")
+
+
 def _add_refresh_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--key", nargs="+", default=["id"], metavar="COLUMN", help="what identifies a paper")

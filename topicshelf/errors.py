@@ -23,3 +23,7 @@ class EmptyCorpusError(TopicShelfError):
 
 class TooLargeError(TopicShelfError):
     """Data that every task needs a copy of exceeds its size bound."""
+
+
+class NotConvergedError(TopicShelfError):
+    """An approximation used up its passes before it reached the accuracy that was asked for."""

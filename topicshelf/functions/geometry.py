@@ -103,6 +103,14 @@ class VectorBatch:
         """Repeat each row's item once for every value that the row stores."""
         return np.repeat(per_row, self.lengths)
 
+    def dot(self, direction: np.ndarray) -> np.ndarray:
+        """Every row's dot product with one dense vector."""
+        return self._sum_per_row(direction.take(self.buckets) * self.values)
+
+    def weighted_sum(self, weights: np.ndarray, dimension: int) -> np.ndarray:
+        """The dense sum of the rows, each times its weight."""
+        return np.bincount(self.buckets, self.per_value(weights) * self.values, dimension)
+
     def squared_distances(self, centre: np.ndarray) -> np.ndarray:
         """From every row to one centre."""
         return self._expand(centre.take(self.buckets), np.square(centre).sum())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,11 @@ from topicshelf.sources.versioned import superseded_folders
 
 
 def droppable_folders(spark: SparkSession, project: Project) -> Iterator[str]:
-    """Earlier results and corpora, and the folders that stream tables have folded into others."""
+    """Earlier results and tables, and the folders that stream tables have folded into others."""
     yield from project.outdated(spark)
-    for table in (project.corpus, project.quarantine):
+    in_force = islice(project.published(spark), 1)
+    derived = [table for results in in_force for table in (results.related, results.topic_map)]
+    for table in (project.corpus, project.quarantine, *derived):
         yield from replaced_tables(spark, table)
     for table in files.matches_descending(spark, files.join(project.streams, "*", "*")):
         yield from superseded_folders(spark, table)
