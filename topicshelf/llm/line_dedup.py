@@ -2,15 +2,13 @@
 
 Lines are parsed by a tree of fixed depth (He et al., "Drain", 2017). Tokens with a digit are
 masked; the first level of the tree is the number of tokens and the next levels are the leading
-tokens. In a leaf, a line joins the most similar template, whose differing places become variable
-fields, or starts a template of its own. The path to a leaf is a grouping key, so leaves are
-worked on in parallel, and only those that enough documents reach are opened at all. Lines
-that could share a template always meet in one task, however full their leaf is.
+tokens. In a leaf, similar lines are merged into a template, whose differing places become variable
+fields. The path to a leaf is a grouping key, and only leaves that enough documents reach are opened
+at all. Until then a line is a few hashes, and of equal lines only one is ever spelled out.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,22 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
-from topicshelf.execution import broadcast_if_small, is_empty
+from topicshelf.execution import broadcast_if_small
+from topicshelf.llm import line_tokens
 from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, let, store
-from topicshelf.llm.line_templates import FIELD, generalise
-
-# In a fuller leaf, lines that resemble no other are sifted out before one task takes the rest.
-LINES_PER_LEAF = 1000
-TOKENS_PER_LEAF = 2**20
-# Ignored at either end of a token when words are counted.
-PUNCTUATION = ".,;:!?\"'()"
+from topicshelf.llm.key_filter import KeyFilter
+from topicshelf.llm.line_templates import group_lines, write_templates
 
 
 @dataclass(frozen=True)
 class LineSettings:
     """When lines share a template, and when a template is boilerplate.
 
-    A line joins a template if they agree in ``similarity`` of their tokens, and in at least
+    The lines of a template agree in ``similarity`` of their tokens, and in at least
     ``min_shared_tokens``. A template recurs if ``min_documents`` different texts have it. Lines
     of up to ``short_tokens`` tokens also repeat by chance, so they must be in ``times_chance``
     times as many texts as the frequency of their words in the longer lines would explain.
@@ -52,9 +46,10 @@ class LineSettings:
         if self.min_documents < 2 or self.leading_tokens < 1 or not 0 < self.similarity <= 1:
             raise InvalidRequestError(f"unusable settings: {self}")
 
-    def needed(self, width: int) -> int:
+    def needed(self, width: Column) -> Column:
         """In how many places a line of ``width`` tokens must agree with its template."""
-        return max(math.ceil(self.similarity * width), self.min_shared_tokens)
+        wanted = F.greatest(F.ceil(width * self.similarity), F.lit(self.min_shared_tokens))
+        return F.least(wanted, width).cast("int")
 
 
 @dataclass(frozen=True)
@@ -74,28 +69,33 @@ def remove_recurring_lines(docs: DataFrame, settings: LineSettings = LineSetting
     """Drop the lines of recurring templates. Lines end at a line feed; the rest stays as it is.
 
     Equal texts count as one document and are treated alike, whatever their ids, so a group of
-    copies does not erase itself. A null id ranks last. Null and empty texts are unchanged.
+    copies does not erase itself. A null id ranks last, and texts that tie on their id rank by their
+    hash. Null and empty texts are unchanged, and very long texts and lines are read in full. An
+    empty table gives empty results.
     """
-    texts = keyed_texts(docs)
-    all_lines = store(_lines(texts, settings))
+    texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    locate = partial(line_tokens.locate_lines, leading=settings.leading_tokens)
+    all_lines = store(texts.mapInArrow(locate, line_tokens.LINES))
     lines = store(_lines_of_busy_leaves(all_lines, settings))
-    shapes = store(_templates_of_shapes(lines, texts, settings))
-    templated = lines.join(shapes.select("shape", "template_id"), "shape")
+    shapes = store(_spell_out(lines, texts, settings))
+    groups = store(group_lines(shapes, settings.min_documents))
+    written = store(write_templates(shapes, groups).withColumn("id", F.xxhash64("template")))
+    templated = lines.join(store(groups.join(written, "group").select("shape", "id")), "shape")
+
     earliest = F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), *DOCUMENT_KEY))
     frequent = store(
-        templated.groupBy("template_id")
+        templated.groupBy("id", "width")
         .agg(
             F.count_distinct("text_hash").alias("documents"),
             F.count("*").alias("lines"),
-            F.max("width").alias("width"),
             earliest.alias("first"),
         )
         .where(F.col("documents") >= settings.min_documents)
+        .join(written.dropDuplicates(["id"]), "id")
     )
-    named = store(frequent.join(shapes.select("template_id", "template"), "template_id").distinct())
-    by_chance = store(_chance_repeats(named, all_lines, texts, settings))
-    recurring = named.join(broadcast_if_small(by_chance), "template_id", "left_anti")
-    repeats = templated.join(recurring, "template_id")
+    by_chance = store(_chance_repeats(frequent, all_lines, texts, settings))
+    recurring = frequent.join(broadcast_if_small(by_chance), "id", "left_anti")
+    repeats = templated.join(recurring, "id")
     if settings.keep_first:
         repeats = repeats.where("text_hash != first.text_hash")
     numbers = F.sort_array(F.collect_set("line")).alias("dropped_lines")
@@ -124,48 +124,6 @@ def drop_recurring_lines(docs: DataFrame, settings: LineSettings = LineSettings(
     return cleaned.where(has_content).select(row.alias("row")).select("row.*")
 
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens, of which those with a digit are masked.
-
-    Where that would leave no letter, unrelated lines would look alike. Such a line is a single
-    token: with only its digits masked if it has a letter, and else as it is written.
-    """
-
-    def split(text: Column) -> Column:
-        return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
-
-    def tokens(masked: Column) -> Column:
-        whole = F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"\d+", FIELD)).otherwise(line)
-        single = F.array(F.array_join(split(whole), " "))
-        return F.when(masked.rlike(r"\p{L}"), split(masked)).otherwise(single)
-
-    masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD))
-    return let(masked.otherwise(line), tokens)
-
-
-def _path(tokens: Column, settings: LineSettings) -> Column:
-    """The ``leaf`` that a line's masked tokens lead to, and their hash as its ``shape``."""
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, settings.leading_tokens))
-    return F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("shape"))
-
-
-def _lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """The place, leaf, shape and ``width`` in tokens of every line that is not blank."""
-
-    def path(tokens: Column) -> Column:
-        return _path(tokens, settings).withField("width", F.size(tokens))
-
-    def parse(line: Column) -> Column:
-        return F.when(line.rlike(r"(?U)\S"), let(_tokens(line), path))
-
-    paths = F.transform(F.split("text", "\n"), parse)
-    return (
-        texts.select(*DOCUMENT_KEY, F.posexplode(paths).alias("line", "path"))
-        .where(F.col("path").isNotNull())
-        .select(*DOCUMENT_KEY, "line", "path.*")
-    )
-
-
 def _lines_of_busy_leaves(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """The lines that may recur."""
     leaves = lines.groupBy("leaf").agg(F.count_distinct("text_hash").alias("documents"))
@@ -173,118 +131,64 @@ def _lines_of_busy_leaves(lines: DataFrame, settings: LineSettings) -> DataFrame
     return lines.join(busy, "leaf", "left_semi")
 
 
-def _templates_of_shapes(lines: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """Fetch one example of each distinct line and let the leaves find their templates."""
-    examples = store(
+def _spell_out(lines: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """Fetch one example of each distinct line, with the number of different ``texts`` it is in."""
+    holders = F.count_distinct("text_hash").alias("texts")
+    wanted = store(
         lines.groupBy("shape")
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "line")).alias("at"))
+        .agg(F.min(F.struct(*DOCUMENT_KEY, "line")).alias("at"), holders)
         .groupBy("at.doc_id", "at.text_hash")
-        .agg(F.collect_list("at.line").alias("examples"))
-    )
-
-    def tokens_of_examples(text_lines: Column) -> Column:
-        return F.transform("examples", lambda number: _tokens(F.get(text_lines, number)))
-
-    tokenised = store(
-        join_documents(texts, broadcast_if_small(examples), "inner")
-        .select(F.explode(let(F.split("text", "\n"), tokens_of_examples)).alias("tokens"))
-        .withColumn("path", _path(F.col("tokens"), settings))
-        .select("tokens", "path.*")
-    )
-    lone = store(_lone_shapes(tokenised, settings).withColumn("own_group", F.col("shape")))
-    return (
-        tokenised.join(broadcast_if_small(lone), "shape", "left")
-        .select(F.coalesce("own_group", "leaf").alias("group"), "shape", "tokens")
-        .repartition("group")
-        .sortWithinPartitions("group", "tokens")
-        .mapInArrow(partial(generalise, needed=settings.needed), "shape long, template string")
-        .withColumn("template_id", F.xxhash64("template"))
+        .agg(F.collect_list(F.struct("at.line", "texts")).alias("wanted"))
     )
-
-
-def _lone_shapes(tokenised: DataFrame, settings: LineSettings) -> DataFrame:
-    """Lines of overfull leaves that can neither join a template nor be joined.
-
-    The places are dealt into one band more than similar lines may have differences, so such lines
-    are equal in a whole band. A line that shares no band has no effect on the rest of its leaf.
-    """
-    width = F.size("tokens")
-    sizes = tokenised.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum(width).alias("size"))
-    overfull = store(sizes.where(f"lines > {LINES_PER_LEAF} OR size > {TOKENS_PER_LEAF}"))
-    needed = F.greatest(F.ceil(width * settings.similarity), F.lit(settings.min_shared_tokens))
-
-    def band(first: Column) -> Column:
-        places = F.sequence(first, width - 1, F.col("bands"))
-        return F.xxhash64("leaf", first, F.transform(places, lambda place: F.get("tokens", place)))
-
-    bands = F.transform(F.sequence(F.lit(0), F.col("bands") - 1), band)
+    fetch = partial(line_tokens.fetch_examples, leading=settings.leading_tokens)
     return (
-        tokenised.join(broadcast_if_small(overfull), "leaf", "left_semi")
-        .withColumn("bands", F.greatest(width - needed + 1, F.lit(1)).cast("int"))
-        .select("shape", "bands", F.explode(bands).alias("band"))
-        .groupBy("band")
-        .agg(F.count("*").alias("lines"), *(F.min(name).alias(name) for name in ("shape", "bands")))
-        .where("lines = 1")
-        .groupBy("shape", "bands")
-        .agg(F.count("*").alias("unshared"))
-        .where("unshared = bands")
-        .select("shape")
+        join_documents(texts, broadcast_if_small(wanted), "inner")
+        .mapInArrow(fetch, line_tokens.EXAMPLES)
+        .distinct()
+        .withColumn("needed", settings.needed(F.col("width")))
     )
 
 
 def _chance_repeats(
     templates: DataFrame, lines: DataFrame, texts: DataFrame, settings: LineSettings
 ) -> DataFrame:
-    """The ``template_id`` of short templates that their words' frequency explains.
+    """The ``id`` of short templates that the frequency of their words in longer lines explains.
 
     By chance, a template makes up the product of its words' shares among the lines of its width.
+    Only these words leave the tasks that read the corpus. Equal texts count once.
     """
-    short = templates.where(F.col("width") <= settings.short_tokens)
-    if is_empty(short):
-        return short.select("template_id")
-    widths = store(lines.select("text_hash", "line", "width").distinct().groupBy("width").count())
+    copies = store(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+
+    def with_copies(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(copies), "text_hash", "left").fillna({"copies": 1})
+
+    widths = store(_once_per_text(with_copies(lines).withColumn("count", F.lit(1)), "width"))
     longer = widths.where(F.col("width") > settings.short_tokens)
     total = longer.agg(F.sum(F.col("width") * F.col("count"))).first()[0] or 1
 
-    tokens = F.when(F.col("width") == 1, F.array("template")).otherwise(F.split("template", " "))
-    words = short.withColumn("token", F.explode(tokens)).withColumn("word", _word("token"))
-    uses = store(_word_uses(texts, store(words.select("word").distinct()), settings))
+    short = templates.where(F.col("width") <= settings.short_tokens)
+    words = short.select("id", "documents", "width", F.explode("words").alias("word"))
+    wanted = KeyFilter(words.selectExpr("word AS key"))
+    count = partial(line_tokens.count_words, wanted=wanted, longer_than=settings.short_tokens)
+    counted = with_copies(texts).mapInArrow(count, line_tokens.WORD_USES)
+    uses = store(_once_per_text(counted, "word"))
     # Sorted, so that rounding does not depend on the order of the rows.
-    shares = F.sort_array(F.collect_list(F.coalesce("uses", F.lit(0)) / total))
+    shares = F.sort_array(F.collect_list(F.coalesce("count", F.lit(0)) / total))
     expected = F.aggregate("shares", F.col("count").cast("double"), lambda n, share: n * share)
     return (
         words.join(broadcast_if_small(uses), "word", "left")
-        .groupBy("template_id", "documents", "width")
+        .groupBy("id", "documents", "width")
         .agg(shares.alias("shares"))
         .join(broadcast_if_small(widths), "width")
         .where(F.col("documents") < expected * settings.times_chance)
-        .select("template_id")
+        .select("id")
     )
 
 
-def _word(token: str) -> Column:
-    return F.lower(F.btrim(token, F.lit(PUNCTUATION)))
-
-
-def _word_uses(texts: DataFrame, words: DataFrame, settings: LineSettings) -> DataFrame:
-    """How often each of ``words`` stands in lines that are not short. Equal texts count once."""
-    copies = store(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
-    vocabulary = store(
-        texts.join(broadcast_if_small(copies), "text_hash", "left")
-        .select("copies", F.explode(F.split("text", "\n")).alias("line"))
-        .fillna({"copies": 1})
-        .select("copies", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
-        .where(F.size("tokens") > settings.short_tokens)
-        .select("copies", F.explode("tokens").alias("token"))
-        .groupBy("token", "copies")
-        .count()
-    )
-    return (
-        vocabulary.withColumn("word", _word("token"))
-        .join(broadcast_if_small(words), "word")
-        .groupBy("word")
-        .agg(F.sum(F.expr("count DIV copies")).alias("uses"))
-    )
+def _once_per_text(counts: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of each key as if no text had ``copies``."""
+    by_copies = counts.groupBy(key, "copies").agg(F.sum("count").alias("count"))
+    return by_copies.groupBy(key).agg(F.sum(F.expr("count DIV copies")).alias("count"))
 
 
 def _without_lines(text: Column, dropped: Column) -> Column:

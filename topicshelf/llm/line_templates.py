@@ -1,100 +1,101 @@
-"""Merging lines of equal length into templates, as they stream through a task."""
+"""Merging the similar lines of each leaf into templates, by counts alone.
+
+Lines vote on their tokens, and each keeps as many of its best supported ones as similar lines must
+share. Lines that keep the same tokens form a group, whose differing places become variable fields.
+No step depends on the order of the lines or brings a leaf into one task.
+
+So that unrelated lines do not outvote a template, the votes are cast within bands. The places of a
+line are dealt into one band more than it may have variable fields, so all lines of a template are
+equal in some whole band. A line without a frequent band therefore belongs to no recurring one.
+"""
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
-from operator import eq, itemgetter
+from functools import reduce
 
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from topicshelf.llm.arrays import CHUNK_BYTES, portions
+from topicshelf.execution import broadcast_if_small
+from topicshelf.llm.frames import store
+from topicshelf.llm.line_tokens import FIELD
+from topicshelf.operators.ranking import list_in_order
 
-FIELD = "<*>"
-TOKENS_AT_ONCE = 2**16
-# Fewer templates are compared one by one faster than they are indexed.
-INDEXED_FROM = 8
+# The band in which a line votes, pass by pass. The widest finds the most general templates, and
+# then those that these had outvoted. The narrowest finds those that common words hide.
+VOTING_BANDS = ("widest", "widest", "narrowest")
 
 
-class Templates:
-    """The templates of one leaf, in which a variable field is ``None``.
+def group_lines(shapes: DataFrame, min_texts: int) -> DataFrame:
+    """The ``group`` of each ``shape`` that lies in one whose ``texts`` add up to ``min_texts``.
 
-    A template that agrees with a line in ``needed`` places does so in one of any
-    ``width - needed + 1`` places, so looking up the line's rarest tokens misses none.
+    ``shapes`` has a row per distinct line: ``leaf``, ``shape``, ``tokens``, the ``texts`` that have
+    it, and in how many places it has to agree with its template, ``needed``.
     """
-
-    def __init__(self, needed: int) -> None:
-        self.needed = needed
-        self.tokens: list[list[str | None]] = []
-        self.holders: list[dict[str | None, list[int]]] = []
-        self.spellings: dict[str, str] = {}
-
-    def add(self, line: list[str]) -> int:
-        """Put a line in the earliest of the most similar templates, or a new one; its number."""
-        best, most = None, self.needed - 1
-        for number in self._candidates(line):
-            agreement = sum(map(eq, self.tokens[number], line))
-            if agreement > most:
-                best, most = number, agreement
-        if best is None:
-            return self._start(line)
-        pairs = zip(self.tokens[best], line)
-        self.tokens[best] = [own if own == new else None for own, new in pairs]
-        return best
-
-    def written(self, number: int) -> str:
-        return " ".join([FIELD if token is None else token for token in self.tokens[number]])
-
-    def _candidates(self, line: list[str]) -> Iterable[int]:
-        if not self.holders:
-            return range(len(self.tokens))
-        found = sorted((place.get(token, ()) for place, token in zip(self.holders, line)), key=len)
-        return sorted(set().union(*found[: max(len(line) - self.needed + 1, 0)]))
-
-    def _start(self, line: list[str]) -> int:
-        self.tokens.append(list(map(self.spellings.setdefault, line, line)))
-        count = len(self.tokens)
-        if count == INDEXED_FROM:
-            self.holders = [{} for _ in line]
-        for number in range(count) if count == INDEXED_FROM else [count - 1]:
-            for place, token in zip(self.holders, self.tokens[number]):
-                place.setdefault(token, []).append(number)
-        return count - 1
-
-
-def generalise(
-    batches: Iterable[pa.RecordBatch], needed: Callable[[int], int]
-) -> Iterator[pa.RecordBatch]:
-    """The ``shape`` and ``template`` of lines that are sorted by ``group`` and ``tokens``.
-
-    A group may span any number of batches. Only its templates and two numbers per line are held.
-    ``needed`` tells in how many places lines of a given length must agree.
+    waiting, settled = store(_with_bands(shapes, min_texts)), []
+    for band in VOTING_BANDS:
+        chosen = store(_vote(waiting, band, min_texts))
+        settled.append(_supported(chosen, ["group"], min_texts))
+        waiting = waiting.join(settled[-1], "shape", "left_anti")
+    return reduce(lambda a, b: a.union(b), settled).select("shape", "group")
+
+
+def write_templates(shapes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ``group`` with its ``template``, and the ``words`` of those tokens that do not vary."""
+    places = shapes.join(groups, "shape").select(
+        "group", F.posexplode(F.arrays_zip("tokens", "words")).alias("place", "at")
+    )
+    is_constant = F.min(F.xxhash64("at.tokens")) == F.max(F.xxhash64("at.tokens"))
+    return (
+        places.groupBy("group", "place")
+        .agg(
+            F.when(is_constant, F.min("at.tokens")).otherwise(FIELD).alias("token"),
+            F.when(is_constant, F.min("at.words")).alias("word"),
+        )
+        .groupBy("group")
+        .agg(
+            F.array_join(list_in_order("token", by="place"), " ").alias("template"),
+            F.collect_list("word").alias("words"),
+        )
+    )
+
+
+def _with_bands(shapes: DataFrame, min_texts: int) -> DataFrame:
+    """The lines with a frequent band, and which of those the most and the fewest texts share."""
+    width = F.size("tokens")
+    count = width - F.col("needed") + 1
+
+    def band(first: Column) -> Column:
+        places = F.sequence(first, width - 1, count)
+        return F.xxhash64("leaf", first, F.transform(places, lambda place: F.get("tokens", place)))
+
+    bands = F.transform(F.sequence(F.lit(0), count - 1), band)
+    members = shapes.select("shape", "texts", F.posexplode(bands).alias("first", "band"))
+    ranked = F.struct("support", "first", "band")
+    extremes = F.max(ranked)["band"].alias("widest"), F.min(ranked)["band"].alias("narrowest")
+    frequent = _supported(members, ["band"], min_texts)
+    return shapes.join(frequent.groupBy("shape").agg(*extremes), "shape")
+
+
+def _vote(lines: DataFrame, band: str, min_texts: int) -> DataFrame:
+    """The ``group`` that a line's best supported tokens name. A tie goes to the earlier place."""
+    cells = F.transform("tokens", lambda token, place: F.xxhash64("leaf", place, token))
+    ballots = lines.select("*", F.posexplode(cells).alias("place", "cell"))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support"), "place", "cell")))
+    kept = F.sort_array(F.slice("cells", 1, "needed"))
+    return (
+        _supported(ballots, [band, "cell"], min_texts)
+        .groupBy("shape", "texts", "needed")
+        .agg(ranked["cell"].alias("cells"))
+        .where(F.size("cells") >= F.col("needed"))
+        .select("shape", "texts", F.xxhash64(kept).alias("group"))
+    )
+
+
+def _supported(rows: DataFrame, keys: list[str], min_texts: int) -> DataFrame:
+    """The rows whose keys have a ``support`` of at least ``min_texts``.
+
+    The totals are stored, since a join directly on an aggregate cannot have its hot keys split.
     """
-    shapes, written, size = [], [], 0
-    for _, group in groupby(_lines(batches), itemgetter(0)):
-        for shape, template in _merge(group, needed):
-            shapes.append(shape)
-            written.append(template)
-            size += len(template)
-            if size >= CHUNK_BYTES:
-                yield pa.record_batch({"shape": shapes, "template": written})
-                shapes, written, size = [], [], 0
-    if shapes:
-        yield pa.record_batch({"shape": shapes, "template": written})
-
-
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start, end in portions(batch["tokens"].value_lengths().to_numpy(), TOKENS_AT_ONCE):
-            chunk = batch.slice(start, end - start)
-            yield from zip(*(chunk[name].to_pylist() for name in ("group", "shape", "tokens")))
-
-
-def _merge(group: Iterator[tuple], needed: Callable[[int], int]) -> Iterator[tuple[int, str]]:
-    first = next(group)
-    templates, shapes, chosen = Templates(needed(len(first[-1]))), array("q"), array("q")
-    for _, shape, line in chain([first], group):
-        shapes.append(shape)
-        chosen.append(templates.add(line))
-    return zip(shapes, map(templates.written, chosen))
+    totals = rows.groupBy(keys).agg(F.sum("texts").alias("support"))
+    return rows.join(broadcast_if_small(store(totals.where(F.col("support") >= min_texts))), keys)
