@@ -1,10 +1,13 @@
 """Results are the same when tasks fail and run again, and however the rows are laid out."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import tuples
 from tests.llm.corpora import documents, edited, prose
 from tests.test_resilience import failing_once
+from topicshelf.execution import run_concurrently
 from topicshelf.llm.collocations import mine_collocations
 from topicshelf.llm.decontamination import find_contamination
 from topicshelf.llm.frames import SHUFFLE_CLEANUP_SETTING, store
@@ -40,5 +43,6 @@ def test_failing_tasks_and_another_layout_change_nothing(spark, name):
 
 
 def test_storing_leaves_the_settings_of_the_session_alone(spark):
-    assert store(spark.range(3).repartition(2)).count() == 3
+    writes = [partial(store, spark.range(size).repartition(2)) for size in range(6)]
+    assert [stored.count() for stored in run_concurrently(spark, writes)] == list(range(6))
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf.scratch import materialize
@@ -16,6 +18,9 @@ BATCH_BYTES = 4 * 2**20
 # Tells documents apart even where an id is repeated with another text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_settings_lock = Lock()
+_writers: list[SparkSession] = []
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free its shuffle files at once.
@@ -23,14 +28,26 @@ def store(rows: DataFrame) -> DataFrame:
     Later steps read the written table, so a job needs shuffle space for one step at a time. A
     session that has its own choice of ``SHUFFLE_CLEANUP_SETTING`` keeps it.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of jobs that run side by side, the first makes the setting and the last takes it back."""
+    with _settings_lock:
+        is_ours = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _writers.append(spark)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.unset(SHUFFLE_CLEANUP_SETTING)
+        with _settings_lock:
+            if is_ours:
+                _writers.remove(spark)
+                if spark not in _writers:
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
