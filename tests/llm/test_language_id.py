@@ -1,11 +1,15 @@
 """Languages are learned from a bounded sample, and scores mean what they say."""
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.comparison import records, tuples
 from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns
 from topicshelf.llm import language_id, queries
+from topicshelf.llm.arrays import hash_grams
 from topicshelf.llm.language_id import (
     TrainingSettings,
     drop_rejected,
@@ -75,6 +79,46 @@ def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     assert 1500 < len("".join(sample).encode()) <= 2000
 
 
+@pytest.mark.parametrize("size", [2**21 - 1, 2**23 - 1])
+def test_a_very_long_text_starves_no_language(size):
+    ordinary = [(lang, draw, 2500) for draw, lang in enumerate(["de", "en", "es", "fr"] * 500)]
+    taken = set(language_id._within_budget([("es", -1, size), *ordinary], 2**23))
+    assert taken - {-1} == set(range(2000))
+    assert (-1 in taken) == (size < 2**21)
+
+
+def test_a_labelled_text_of_megabytes_costs_no_accuracy(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    long = docs.limit(1).selectExpr("doc_id", "repeat('the end ', 1048000)", "'es'", "source", "0L")
+    learned = learn_languages(docs.where("doc_id % 3 != 1").union(long))
+    truth = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
+    found = tuples(identify_languages(docs.where("doc_id % 3 = 1"), learned), "doc_id", "lang_pred")
+    assert np.mean([truth[doc_id] == guess for doc_id, guess in found]) >= 0.98
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    def bucket(gram):
+        points = np.array([ord(letter) for letter in gram], np.uint64)
+        return hash_grams(points, len(gram))[0] % len(model.seen)
+
+    def forward(text):
+        words = [f" {word} " for word in re.findall("[a-z\x80-\U0010ffff]+", text.lower())]
+        grams = [w[i : i + n] for w in words for n in range(1, 5) for i in range(len(w) - n + 1)]
+        hidden = np.mean([model.embeddings[:, bucket(gram)] for gram in grams if gram != " "], 0)
+        odds = np.exp(hidden @ model.weights * model.sharpness * len(words) ** model.growth)
+        return model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+    texts = ["a", "e, A", "Ñak", "ob-ti 7 x", *(prose(i, 1 + i, "aeikobx") for i in range(6))]
+    found = tuples(identify_languages(documents(spark, enumerate(texts)), model))
+    assert [row[1:3] for row in found] == list(map(forward, texts))
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    docs = documents(spark, [(1, prose(1, 9, ALPHABETS["south"]))])
+    assert tuples(identify_languages(docs, undecided)) == [(1, "north", 0.5, True)]
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     blank = learn_languages(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "word"), (2, "1")]), blank)

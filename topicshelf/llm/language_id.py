@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
-from topicshelf.execution import broadcast_if_small
+from topicshelf.execution import broadcast_if_small, local_table
 from topicshelf.llm.arrays import CHUNK_BYTES, in_chunks
 from topicshelf.llm.frames import in_small_batches, store
 from topicshelf.llm.language_model import LanguageModel, fit_classifier
@@ -22,6 +24,8 @@ MIN_SCORE = 0.65
 LETTER = r"\p{L}"
 MAX_WEIGHTS = 2**24
 SPARE_DRAWS = 50
+# A text is long if it would take this much of its language's bytes.
+LONG_TEXT_SHARE = 0.1
 
 PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -31,7 +35,8 @@ class TrainingSettings:
     """The bounds of the training sample, and the shape and schedule of the classifier.
 
     The sample takes distinct whole texts from all languages in turn, in the order of their hashes:
-    at most ``texts_per_language`` of each, and ``sample_texts`` and ``sample_bytes`` in all.
+    at most ``texts_per_language`` of each, and ``sample_texts`` and ``sample_bytes`` in all. Each
+    language has an equal claim on the bytes, and long texts only get what is left over.
     """
 
     texts_per_language: int = 1000
@@ -53,8 +58,8 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``. The layout of ``docs`` has no effect on it.
 
-    Rows without a label or a letter are ignored, and copies count once. If no row is left, the
-    model knows no language.
+    Rows without a label or a letter are ignored, as are texts too long for the room left in the
+    sample, and copies count once. If no row is left, the model knows no language.
     """
     labelled = (
         docs.select(F.col("lang").cast("string"), _valid_text().alias("text"))
@@ -62,14 +67,10 @@ def learn_languages(
         .withColumns({"draw": F.xxhash64("text", "lang"), "size": F.octet_length("text")})
     )
     keys = store(labelled.drop("text").where(F.col("size") <= settings.sample_bytes).distinct())
-    in_turn = ("rank", "draw")
-    drawn = (
-        _lowest_draws(keys, settings.texts_per_language)
-        .orderBy(*in_turn)
-        .limit(settings.sample_texts)
-        .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*in_turn)))
-        .where(F.col("bytes_so_far") <= settings.sample_bytes)
-    )
+    in_turn = _lowest_draws(keys, settings.texts_per_language).orderBy("rank", "draw")
+    offered = in_turn.select("lang", "draw", "size").take(settings.sample_texts)
+    taken = ({"draw": draw} for draw in _within_budget(offered, settings.sample_bytes))
+    drawn = local_table(docs.sparkSession, taken, "draw long")
     chosen = labelled.join(F.broadcast(drawn), "draw", "left_semi").distinct()
     sample = chosen.toArrow().sort_by("draw")
     return fit_classifier(
@@ -110,6 +111,23 @@ def _lowest_draws(keys: DataFrame, wanted: int) -> DataFrame:
     return top_per_group(likely, ["lang"], ["draw"], wanted)
 
 
+def _within_budget(offered: Sequence[Row], budget: int) -> Iterator[int]:
+    """The draws that fit their language's share of the bytes, then those that fit the rest."""
+    share = budget / max(len({lang for lang, _, _ in offered}), 1)
+    used, waiting = Counter(), []
+    for lang, draw, size in offered:
+        if size <= min(share - used[lang], LONG_TEXT_SHARE * share):
+            used[lang] += size
+            yield draw
+        else:
+            waiting.append((draw, size))
+    room = budget - used.total()
+    for draw, size in waiting:
+        if size <= room:
+            room -= size
+            yield draw
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
