@@ -3,13 +3,15 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import records, tuples
 from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns
-from topicshelf.llm import queries, repeats
+from topicshelf.llm import queries, repeats, suffix_dedup
 from topicshelf.llm.multikey_sort import multikey_quicksort
 from topicshelf.llm.suffix_dedup import remove_repeated_substrings
 
@@ -63,6 +65,45 @@ def test_odd_texts(spark):
     assert tuples(found) == list(brute_force(rows))
 
 
+@pytest.mark.parametrize("length", [3, 50])
+def test_periodic_runs_that_match_in_part_and_cross_stretches(spark, monkeypatch, length):
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 200)
+    chance = random.Random(length)
+    units = ["-", "ab", "abc", "aab", prose(1, 1), prose(2, 3), prose(3, 5)]
+
+    def run():
+        start = chance.randrange(9)
+        return (chance.choice(units) * 400)[start : start + length + chance.choice([0, 1, 4, 300])]
+
+    texts = sorted((f"{run()}{prose(i, 1)}{run()}" for i in range(60)), key=len)
+    rows = list(enumerate(texts))
+    found = remove_repeated_substrings(documents(spark, rows), length, suffixes_per_bucket=200)
+    assert tuples(found) == list(brute_force(rows, length))
+
+
+def test_megabytes_of_one_byte_are_cut_exactly(spark):
+    size = 4 * 2**20
+    rows = [(1, "a" * size), (2, f"b{'a' * size}c{'a' * 49}")]
+    found = remove_repeated_substrings(documents(spark, rows)).where("doc_id = 2")
+    cut = [{"start": 1, "end": size + 1}]
+    assert tuples(found) == [(2, size + 51, cut, b"bc" + b"a" * 49)]
+
+
+@pytest.mark.parametrize("unit", ["a", prose(1, 1000)], ids=["one byte", "prose"])
+def test_a_long_text_stays_within_the_stated_memory(unit):
+    text = unit * (4 * 2**20 // len(unit))
+    places = suffix_dedup._lead_keys(pa.array([text]), 50).places
+    whole = pa.record_batch({"start": [0], "end": [len(text)]}).to_struct_array()
+    columns = {"doc_id": [1], "text_hash": [1], "text": [text], "places": [places]}
+    batch = pa.record_batch({**columns, "cuts": pa.ListArray.from_arrays([0, 1], whole)})
+    tracemalloc.start()
+    suffixes = sum(map(len, suffix_dedup._suffixes_at([batch], 50)))
+    list(suffix_dedup._cut_out([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert 0 < suffixes < len(text) / 10 and peak < 40 * len(text)
+
+
 def test_missing_and_repeated_ids(spark):
     text, other = prose(3, 20), prose(4, 20)
     rows = [(None, text), (1, text), (1, text), (2, text), (2, other)]

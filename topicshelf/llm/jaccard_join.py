@@ -133,7 +133,7 @@ def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _shingle_keys(column: pa.Array, width: int) -> Keys:
     hashes, counts = shingles_of(column, width)
-    return Keys(np.repeat(np.arange(len(counts)), counts), np.zeros(len(hashes), np.int32), hashes)
+    return Keys(np.repeat(np.arange(len(counts)), counts), hashes, np.zeros(len(hashes), np.int32))
 
 
 def _describe_sets(

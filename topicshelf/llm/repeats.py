@@ -25,15 +25,15 @@ KEYS_PER_BUCKET = 1_000_000
 # The tag of a key that its own task has already seen repeated.
 KNOWN_REPEAT = 0
 
-BLOCKS = "bucket int, tags binary, doc_ids binary, places binary"
+BLOCKS = "bucket int, tags binary, doc_ids binary"
 
 
 class Keys(NamedTuple):
-    """The hashed pieces of some texts: the row, the place in its text and the hash of each."""
+    """The hashed pieces of some texts: the row and hash of each, and perhaps its place."""
 
     rows: np.ndarray
-    places: np.ndarray
     hashes: np.ndarray
+    places: np.ndarray | None = None
 
 
 def repeated_places(
@@ -44,13 +44,28 @@ def repeated_places(
     No repeat is missed. Within a bucket keys are told apart by 32 bits, so about one unique key in
     4000 is returned as well. ``expected_keys`` is a rough figure that sizes the buckets.
     """
+    blocks = _blocks_by_bucket(docs, keys_of, expected_keys, f"{BLOCKS}, places binary")
+    return blocks.mapInArrow(_places, "doc_id long, place int")
+
+
+def count_repeats(
+    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], expected_keys: int
+) -> DataFrame:
+    """For keys without places: how many of each document's are ``repeated``, if any is."""
+    blocks = _blocks_by_bucket(docs, keys_of, expected_keys, BLOCKS)
+    by_document = blocks.mapInArrow(_counts, "doc_id long, count long").groupBy("doc_id")
+    return by_document.agg(F.sum("count").alias("repeated"))
+
+
+def _blocks_by_bucket(
+    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], expected_keys: int, schema: str
+) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     buckets = parts_for(expected_keys, KEYS_PER_BUCKET)
     # Where a key is dealt depends on the rows before it, so a rerun task needs the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    blocks = ordered.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), BLOCKS)
-    by_bucket = blocks.repartition("bucket").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(_sift, "doc_id long, place int")
+    blocks = ordered.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets), schema)
+    return blocks.repartition("bucket").sortWithinPartitions("bucket")
 
 
 def _deal(
@@ -59,7 +74,6 @@ def _deal(
     for batch in in_chunks(batches, chunk_bytes=BATCH_BYTES):
         found = [(part["doc_id"].to_numpy(), keys_of(part["text"])) for part in in_chunks([batch])]
         doc_ids = np.concatenate([ids[keys.rows] for ids, keys in found])
-        places = np.concatenate([keys.places for _, keys in found], dtype=np.int32)
         hashes = np.concatenate([keys.hashes for _, keys in found])
 
         # Two occurrences prove a repeat to the key's bucket. Further ones are dealt by document,
@@ -73,7 +87,9 @@ def _deal(
         counts = np.bincount(bucket)
         used = np.flatnonzero(counts)
         offsets = offsets_of(counts[used])
-        columns = {"tags": hashes.astype(np.uint32), "doc_ids": doc_ids, "places": places}
+        columns = {"tags": hashes.astype(np.uint32), "doc_ids": doc_ids}
+        if places := [keys.places for _, keys in found if keys.places is not None]:
+            columns["places"] = np.concatenate(places, dtype=np.int32)
         packed = {
             name: binary_array(values[order].view(np.uint8), offsets * values.itemsize)
             for name, values in columns.items()
@@ -81,21 +97,31 @@ def _deal(
         yield pa.record_batch({"bucket": used.astype(np.int32), **packed})
 
 
-def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The blocks of one bucket after another, and which of their keys are repeated."""
     runs = (
         batch.slice(start, end - start)
         for batch in batches
         for start, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
     )
-    for _, blocks in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
-        yield _repeats_in_bucket(pa.concat_batches(list(blocks)))
+    for _, parts in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        blocks = pa.concat_batches(list(parts))
+        tags = _unpacked(blocks["tags"], np.uint32)
+        yield blocks, pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
+
+
+def _unpacked(blocks: pa.Array, kind: type) -> np.ndarray:
+    return bytes_of(blocks)[0].view(kind)
+
 
+def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks, repeated in _sift(batches):
+        doc_ids = _unpacked(blocks["doc_ids"], np.int64)[repeated]
+        places = _unpacked(blocks["places"], np.int32)[repeated]
+        yield pa.record_batch({"doc_id": doc_ids, "place": places})
 
-def _repeats_in_bucket(blocks: pa.RecordBatch) -> pa.RecordBatch:
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return bytes_of(blocks[name])[0].view(kind)
 
-    tags = unpacked("tags", np.uint32)
-    repeated = pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
-    doc_ids, places = unpacked("doc_ids", np.int64), unpacked("places", np.int32)
-    return pa.record_batch({"doc_id": doc_ids[repeated], "place": places[repeated]})
+def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks, repeated in _sift(batches):
+        found = np.unique_counts(_unpacked(blocks["doc_ids"], np.int64)[repeated])
+        yield pa.record_batch({"doc_id": found.values, "count": found.counts})

@@ -4,6 +4,7 @@ The array is sparse. Every window of ``min_bytes`` names one suffix inside it by
 windows name suffixes with equal leading bytes. A suffix whose leading bytes occur only once can
 have no match and is left out, and equal texts take part through the earliest of them. The remaining
 suffixes are range-partitioned by sampled splitters, each with the few bytes that its windows cover.
+Where these bytes repeat without a gap, as in a long rule of dashes, one suffix stands for the run.
 
 Each bucket is sorted by multikey quicksort, which puts the suffixes with equal leading bytes side
 by side, and their windows are compared there. A run that touches the border of its bucket may go
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from topicshelf.errors import InvalidRequestError
 from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import (
+    CHUNK_BYTES,
     GOLDEN,
     Texts,
     binary_array,
@@ -47,12 +51,13 @@ from topicshelf.llm.winnowing import Picks, winnow
 
 MIN_BYTES = 50
 # Sorting takes about 400 bytes of memory per suffix.
-SUFFIXES_PER_BUCKET = 200_000
+SUFFIXES_PER_BUCKET = 100_000
 # Windows are laid out for this many suffixes at a time. A longer run is left to the join.
 SUFFIXES_AT_ONCE = 5000
 
 # ``context`` is a stretch of text from ``start`` on; the suffix begins ``skip`` bytes into it.
-SUFFIXES = "doc_id long, text_hash long, start int, skip int, context binary"
+# The same context recurs, overlapping itself, for another ``echo`` bytes.
+SUFFIXES = "doc_id long, text_hash long, start int, skip int, echo int, context binary"
 # A match is certain unless it has a ``window`` that is still to be compared across borders.
 MATCHES = "doc_id long, text_hash long, start int, end int, window binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -68,7 +73,8 @@ def remove_repeated_substrings(
     bytes, in which a cut may have split a character.
 
     Null is the empty text. Repeats within a document, or between rows with the same id, stay. A
-    row without ``doc_id`` loses nothing and makes no other lose anything.
+    row without ``doc_id`` loses nothing and makes no other lose anything. A very long text is read
+    in full, in under 40 times its size of memory. An empty table gives no rows.
     """
     if min_bytes < 1 or suffixes_per_bucket < 1:
         raise InvalidRequestError("min_bytes and suffixes_per_bucket must be positive")
@@ -126,40 +132,75 @@ def _repeated_suffixes(
     return texts.join(places, "doc_id").mapInArrow(cut_suffixes, SUFFIXES)
 
 
-def _named_suffixes(texts: Texts, min_bytes: int) -> tuple[Picks, np.ndarray]:
-    """The suffixes that windows name, and a hash of the leading bytes of each."""
+class _Named(NamedTuple):
+    """Suffixes with their contexts, the hashes of their leading bytes and their echoes."""
+
+    picks: Picks
+    leads: np.ndarray
+    echoes: np.ndarray
+
+
+def _named_suffixes(texts: Texts, min_bytes: int) -> Iterator[_Named]:
+    """The suffixes that windows name, for a bounded number of windows at a time.
+
+    A long text is cut by its own offsets, so it names the same suffixes in any batch.
+    """
     lead = _leading_bytes(min_bytes)
-    loads = eight_bytes_at(texts.data).copy()
-    hashes = np.zeros(max(len(loads) - lead + 1, 0), np.uint64)
-    for done in range(0, lead, 8):
-        hashes ^= hashes >> 32
-        hashes += loads[done : done + len(hashes)] << 8 * max(done + 8 - lead, 0)
-        hashes *= GOLDEN
-    picks = winnow(hashes, lead, min_bytes, texts.starts, texts.ends)
-    return picks, mix(hashes[picks.positions])
+    cuts = (texts.ends - texts.starts) // CHUNK_BYTES
+    borders = np.repeat(texts.starts, cuts) + CHUNK_BYTES * ranges(1, cuts)
+    for first, last in pairwise([0, *borders, len(texts.data)]):
+        loads = eight_bytes_at(texts.data[first : last + min_bytes - 1]).copy()
+        hashes = np.zeros(max(len(loads) - lead + 1, 0), np.uint64)
+        for done in range(0, lead, 8):
+            hashes ^= hashes >> 32
+            hashes += loads[done : done + len(hashes)] << 8 * max(done + 8 - lead, 0)
+            hashes *= GOLDEN
+        picks = winnow(hashes, lead, min_bytes, texts.starts - first, texts.ends - first)
+        is_new = ~_repeats_previous(picks, loads)
+        rows, positions, starts, ends = (values[is_new] for values in picks)
+        yield _Named(
+            Picks(rows, first + positions, first + starts, first + ends),
+            mix(hashes[positions]),
+            picks.starts[np.roll(is_new, -1)] - starts,
+        )
+
+
+def _repeats_previous(picks: Picks, loads: np.ndarray) -> np.ndarray:
+    """Whether each context has the very bytes of the one before it in the same text."""
+    lengths = picks.ends - picks.starts
+    alike = 1 + np.flatnonzero((np.diff(lengths) == 0) & (np.diff(picks.rows) == 0))
+    for done in range(0, lengths.max(initial=0), 8):
+        own, previous = loads.take(picks.starts[np.stack((alike, alike - 1))] + done, mode="clip")
+        beyond = 8 * np.clip(done + 8 - lengths[alike], 0, 8).astype(np.uint64)
+        alike = alike[(own ^ previous) << beyond == 0]
+    return np.bincount(alike, minlength=len(lengths)) > 0
 
 
 def _lead_keys(column: pa.Array, min_bytes: int) -> Keys:
     texts = texts_of(column)
-    picks, hashes = _named_suffixes(texts, min_bytes)
-    return Keys(picks.rows, picks.positions - texts.starts[picks.rows], hashes)
+    parts = [
+        Keys(picks.rows, leads, picks.positions - texts.starts[picks.rows])
+        for picks, leads, _ in _named_suffixes(texts, min_bytes)
+    ]
+    return Keys(*map(np.concatenate, zip(*parts)))
 
 
 def _suffixes_at(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        texts = texts_of(chunk["text"])
-        picks, _ = _named_suffixes(texts, min_bytes)
-        places = chunk["places"]
-        wanted = np.repeat(texts.starts, places.value_lengths()) + places.flatten().to_numpy()
-        repeated = np.isin(picks.positions, wanted, kind="table")
-        rows, positions, starts, ends = (values[repeated] for values in picks)
-        yield (
-            chunk.select(DOCUMENT_KEY)
-            .take(rows)
-            .append_column("start", pa.array(starts - texts.starts[rows], pa.int32()))
-            .append_column("skip", pa.array(positions - starts, pa.int32()))
-            .append_column("context", slices(texts.data, starts, ends))
-        )
+        texts, places = texts_of(chunk["text"]), chunk["places"]
+        is_wanted = np.zeros(len(texts.data), bool)
+        is_wanted[np.repeat(texts.starts, places.value_lengths()) + places.flatten()] = True
+        for picks, _, echoes in _named_suffixes(texts, min_bytes):
+            repeated = is_wanted[picks.positions]
+            rows, positions, starts, ends = (values[repeated] for values in picks)
+            yield (
+                chunk.select(DOCUMENT_KEY)
+                .take(rows)
+                .append_column("start", pa.array(starts - texts.starts[rows], pa.int32()))
+                .append_column("skip", pa.array(positions - starts, pa.int32()))
+                .append_column("echo", pa.array(echoes[repeated], pa.int32()))
+                .append_column("context", slices(texts.data, starts, ends))
+            )
 
 
 class _Bucket:
@@ -171,6 +212,7 @@ class _Bucket:
         self.doc_ids = rows["doc_id"].to_numpy()
         self.starts = rows["start"].to_numpy()
         self.skips = rows["skip"].to_numpy()
+        self.echoes = rows["echo"].to_numpy()
         data, offsets = bytes_of(rows["context"])
         self.offsets, self.lengths = offsets[:-1], np.diff(offsets).astype(np.int32)
         self.windows = sliding_window_view(np.pad(data, (0, min_bytes)), min_bytes)
@@ -215,12 +257,12 @@ class _Bucket:
         lengths: np.ndarray | int,
         windows: pa.Array | None = None,
     ) -> pa.RecordBatch:
-        """Stretches of the suffixes' contexts as rows of ``MATCHES``."""
+        """Stretches of the suffixes' contexts, with their echoes, as rows of ``MATCHES``."""
         starts = self.starts[suffixes] + shifts
         return (
             self.documents.take(suffixes)
             .append_column("start", pa.array(starts, pa.int32()))
-            .append_column("end", pa.array(starts + lengths, pa.int32()))
+            .append_column("end", pa.array(starts + lengths + self.echoes[suffixes], pa.int32()))
             .append_column("window", windows or pa.nulls(len(suffixes), pa.binary()))
         )
 
@@ -230,6 +272,7 @@ def _match_in_bucket(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Itera
     if not received:
         return
     bucket = _Bucket(pa.concat_batches(received), min_bytes)
+    received.clear()
     keys = bucket.sort_keys()
     order, equal_runs = multikey_quicksort(keys)
 
