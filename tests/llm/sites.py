@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 
 from tests.llm.corpora import prose
@@ -26,6 +27,34 @@ LAYOUTS = {
     "<div class=sidebar>{teasers}</div></div></form>",
 }
 
+# Articles whose structure, and some of whose text, is the same on every page of their site.
+LINKS = "<li><a href=/>{}</a><li><a href=/>{}</a>"
+STRUCTURES = {
+    "sections": "<p>{}</p><section id=introduction><h2>Introduction</h2><p>{}</p></section>"
+    "<section id=methods><h2>Methods</h2><div><p>{}<p>{}<p>{}<p>{}<p>{}<p>{}</div></section>"
+    "<section id=results><h2>Results</h2><section><h3>Overview</h3><p>{}</section></section>",
+    "headings": "<h2>Abstract</h2><p>{}</p><h2>Funding</h2><p>None.</p><h2>Outlook</h2><p>{}</p>",
+    "slugs": "<p>{}</p><section id=related-work><h2>Related work</h2><p>{}</p></section>"
+    "<h2 id=social-impact>Social impact</h2><p>{}</p><h2 id=advertising>Selling</h2><p>{}</p>",
+    "listing": "<p>{}</p><pre>x = 1 <span class=comment># {}</span></pre><p>{}</p>",
+    "table": "<p>{}</p><div><table><tr><th>Name<td>{}<tr><th>Use<td>{}</table></div><p>{}<p>{}",
+    "references": f"<p>{{}}</p><section id=refs><h2>References</h2><ul>{LINKS}</ul></section>",
+    "sources": f"<p>{{}}</p><p>{{}}:</p><ol>{LINKS}</ol>",
+}
+FRAMES = {
+    "article": "<nav>Home</nav><article><h1>{title}</h1>{body}</article><div>{ad}</div>",
+    "div": "<div><a href=/>Home</a></div><div class=x><h1>{title}</h1>{body}</div><div>{ad}</div>",
+}
+
+
+def structured_page(frame: str, structure: str, story: int, ad: str = "") -> tuple[str, str]:
+    """The html and the article of one story."""
+    title, *texts = (prose(100 * story + number, 20 if number else 4) for number in range(12))
+    body = STRUCTURES[structure].format(*texts)
+    blocks = filter(None, re.split("<[^>]*>", re.sub("</?span[^>]*>", "", body)))
+    html = FRAMES[frame].format(title=title, body=body, ad=ad or prose(-story - 1, 9))
+    return html, "\n".join([title, *blocks])
+
 
 def site(layout: str, pages: int) -> Iterator[tuple[str, str]]:
     """The html and the article of each page. Readers often write more than the author."""

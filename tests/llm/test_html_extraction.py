@@ -2,17 +2,19 @@
 
 import html
 import re
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from tests.comparison import records, tuples
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
-from tests.llm.sites import LAYOUTS, site
+from tests.llm.sites import FRAMES, LAYOUTS, STRUCTURES, site, structured_page
 from topicshelf.execution import local_table
 from topicshelf.llm import queries
 from topicshelf.llm.html_extraction import extract_main_text
 from topicshelf.llm.page_markup import Page
-from topicshelf.llm.page_templates import deduce_templates
+from topicshelf.llm.page_templates import TemplateSettings, deduce_templates
 from topicshelf.llm.tables import SCHEMAS
 
 
@@ -34,14 +36,59 @@ def marked_up(blocks):
     return "".join(f"<p>{block}</p>" for block in blocks)
 
 
+def article_of(source):
+    article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
+    return "\n".join(filter(None, blocks))
+
+
+def assert_articles(spark, sites):
+    """Each site is a list of pages with their articles, and gets a host of its own."""
+    hosted = [(f"//site{number}.test/", *page) for number, own in enumerate(sites) for page in own]
+    found = extract_main_text(pages(spark, [(i, *row[:2]) for i, row in enumerate(hosted)]))
+    assert tuples(found) == [(i, url, article) for i, (url, _, article) in enumerate(hosted)]
+
+
 def test_the_sample_pages(spark, sample_dir):
-    expected = []
-    for page_id, url, source in stored_rows(sample_dir, "pages", "page_id", "url", "html"):
-        article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page_id, url, text, len(text)))
-    assert tuples(queries.page_texts(spark, sample_dir)) == sorted(expected)
+    rows = sorted(stored_rows(sample_dir, "pages", "page_id", "url", "html"))
+    articles = [(page_id, url, article_of(source)) for page_id, url, source in rows]
+    assert tuples(queries.page_texts(spark, sample_dir)) == [(*a, len(a[2])) for a in articles]
+
+
+def test_the_sample_pages_without_their_telling_tags(spark, sample_dir):
+    def anonymous(source):
+        return re.sub(r"(</?)(nav|article|footer|aside)\b", r"\1div", source).replace('"ad"', '""')
+
+    rows = sorted(stored_rows(sample_dir, "pages", "page_id", "url", "html"))
+    found = extract_main_text(pages(spark, [(*row[:2], anonymous(row[2])) for row in rows]))
+    assert tuples(found) == [(*row[:2], article_of(row[2])) for row in rows]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 50])
+def test_an_article_is_whole_however_many_pages_share_its_structure(spark, size):
+    kinds = product(FRAMES, STRUCTURES)
+    assert_articles(spark, [[structured_page(*kind, i) for i in range(size)] for kind in kinds])
+
+
+@pytest.mark.parametrize("stories", [(1, 1, 1), (1, 1, 1, 2, 3)])
+def test_an_article_that_is_served_with_changing_adverts_counts_once(spark, stories):
+    fetches = [(story, f"Served at {hour} o clock") for hour, story in enumerate(stories)]
+    kinds = product(FRAMES, STRUCTURES)
+    assert_articles(spark, [[structured_page(*kind, *each) for each in fetches] for kind in kinds])
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    sources = [source for source, _ in site("unnamed", 12)]
+    counts = [Counter(Page(source).tokens_and_weights()[0]) for source in sources]
+    by_vector, by_class = defaultdict(set), defaultdict(set)
+    for token in set().union(*counts):
+        by_vector[tuple(count[token] for count in counts)].add(token)
+    hosted = pages(spark, [(0, "host", each) for each in sources]).withColumnRenamed("url", "host")
+    for row in records(deduce_templates(hosted, TemplateSettings(tolerance=1))):
+        by_class[row["class_id"]].add(row["token"])
+    frequent = [tokens for vector, tokens in by_vector.items() if sum(map(bool, vector)) >= 3]
+    assert len(frequent) > 3
+    assert sorted(by_class.values(), key=min) == sorted(frequent, key=min)
 
 
 def test_a_site_without_telling_markup(spark):
@@ -84,6 +131,8 @@ def test_single_pages_with_every_kind_of_furniture_and_broken_markup(spark):
     cases = {
         furnished: "Head\nOne &lt; two 3 < 4\nnext\nopen\na\nb",
         "just text": "just text",
+        "<div class=a><p>tie one</div><div class=b><p>tie two</div>": "tie one",
+        "<article><p>text<h2>Related posts</h2><ul><li><a href=/>more</a></ul></article>": "text",
         f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
         "<nav>only a menu</nav>": "",
         "<p>cut off <a href='x": "cut off",

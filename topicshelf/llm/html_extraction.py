@@ -1,9 +1,9 @@
 """Extracting the article of each web page from the slots of its site's template.
 
-Text that the template prints is dropped wherever it stands. Of the slots that remain, menus,
-adverts and teasers vary from page to page too, so the article is the innermost part of the
-template that holds the bulk of the site's varying plain text. That is decided on all pages of the
-site together, so even an article of one word is found beside a long advert.
+Menus, adverts and teasers fill slots and vary from page to page too, so the article is the
+innermost part of the template that holds the bulk of the site's varying plain text. That is decided
+on all pages of the site together, so even an article of one word is found beside a long advert.
+Within that part, headings and prose stay even if many articles have the same.
 """
 
 from __future__ import annotations
@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicshelf.llm.arrays import in_chunks
-from topicshelf.llm.page_markup import HEADINGS, LANDMARKS, PROSE, START, Element, Page
+from topicshelf.llm.page_markup import (
+    HEADINGS,
+    LANDMARKS,
+    PROSE,
+    START,
+    Block,
+    Element,
+    Page,
+    names_furniture,
+)
 from topicshelf.llm.page_templates import (
     TemplateSettings,
     deduce_templates,
@@ -33,7 +42,10 @@ LANDMARK_FACTOR = 4
 COMPANION_SHARE = 0.2
 # Outside paragraphs and headings, a greater share of link text makes a menu.
 MENU_LINK_SHARE = 0.7
+# Links of this mean length in an article are citations rather than a menu.
+CITATION_CHARS = 50
 PARAGRAPHS = PROSE - HEADINGS
+RUNNING_TEXT = PROSE | {"table", "td", "th"}
 
 
 def extract_main_text(
@@ -44,7 +56,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null or empty html gives an empty text. A page whose host is unknown, or
     has too few different pages for a template, is judged on its own text. Repeated rows are each
-    returned and count once towards the template.
+    returned and count once towards the template. Of slots that tie, the first on the page wins. A
+    page of any length is read in full, and an empty table gives no rows.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -82,7 +95,7 @@ class _Slots:
         self.marked = self._marked_as_article()
 
     def main_text(self) -> str:
-        """The title and the article's parts, without what the template puts between them."""
+        """The title and the article's parts, without what the template puts around them."""
         blocks = self.page.blocks
         parts = self._parts()
         kept = [False] * len(blocks)
@@ -92,11 +105,31 @@ class _Slots:
             kept[inset.start : inset.end] = [False] * (inset.end - inset.start)
         for title in self.titles[:1]:
             kept[title.start] |= title.start < parts[-1].end
-        return "\n".join(
-            block.text
-            for block in compress(blocks, kept)
-            if not (block.token in self.template or block.element.declared)
-        )
+        found = [block for block in compress(blocks, kept) if not block.element.declared]
+        return "\n".join(block.text for block in self._without_frame(found, parts[-1]))
+
+    def _without_frame(self, blocks: list[Block], body: Element) -> list[Block]:
+        """Printed text stays as running text of an ``article``, or between text that varies.
+
+        A heading goes if all that it announced has gone.
+        """
+        while blocks and blocks[-1].element.tag in HEADINGS and self._is_fixed(blocks[-1]):
+            blocks.pop()
+        varying = [at for at, block in enumerate(blocks) if block.token not in self.template]
+        between = range(min(varying, default=0), max(varying, default=0))
+
+        def is_running_text(at: int, block: Block) -> bool:
+            is_inside = body.tag == "article" or at in between
+            return is_inside and block.element.tag in RUNNING_TEXT and not _is_label(block)
+
+        return [
+            block
+            for at, block in enumerate(blocks)
+            if block.token not in self.template or is_running_text(at, block)
+        ]
+
+    def _is_fixed(self, block: Block) -> bool:
+        return block.token in self.template or _is_label(block)
 
     def _marked_as_article(self) -> set[Element]:
         """The elements that are or hold a landmark, or a title with more text below it."""
@@ -152,15 +185,20 @@ class _Slots:
     def _instalments(self, part: Element) -> Iterator[Element]:
         """``part`` and the like siblings that go on with its text, as fixed places seldom do."""
         is_prose, inner, own_class = _holds_prose(part), _inner_roles(part), self._class_of(part)
+        heading = self._is_chapter(part) and self.page.blocks[part.start].element.tag
 
         def continues(other: Element) -> bool:
+            if heading and other.role == part.role and self._is_chapter(other):
+                return self.page.blocks[other.start].element.tag == heading
             if other.role != part.role or not self.chars[other] or _holds_prose(other) != is_prose:
                 return False
             is_built_alike = not inner.isdisjoint(_inner_roles(other))
             if own_class is not None and own_class == self._class_of(other):
                 is_minor = self._usual_chars(other) < COMPANION_SHARE * self._usual_chars(part)
                 return is_prose and is_built_alike and not is_minor
-            return is_prose or (is_built_alike and (part in self.marked) == (other in self.marked))
+            if (part in self.marked) != (other in self.marked):
+                return is_prose and is_built_alike
+            return is_prose or is_built_alike
 
         return (each for each in part.parent.children if each is part or continues(each))
 
@@ -176,7 +214,7 @@ class _Slots:
     def _insets(self, parts: list[Element]) -> Iterator[Element]:
         """Menus inside the parts, and minor boxes that carry a label printed by the template."""
         figures = (
-            (len(block.text), block.link_chars, block.token in self.template)
+            (len(block.text), block.link_chars, self._is_printed_label(block))
             for block in self.page.blocks
         )
         sums = [[0, *accumulate(column)] for column in zip(*figures)]
@@ -184,13 +222,44 @@ class _Slots:
         waiting = [child for part in parts for child in part.children if child.start < child.end]
         while waiting:
             element = waiting.pop()
-            chars, linked, printed = (total[element.end] - total[element.start] for total in sums)
+            chars, linked, labels = (total[element.end] - total[element.start] for total in sums)
             is_menu = element.tag not in ("p", *HEADINGS) and linked > MENU_LINK_SHARE * chars
             is_box = element.tag in ("div", "section") and self._usual_chars(element) < minor
-            if is_menu or (is_box and printed):
+            is_inset = (is_menu and not self._is_cited(element, chars)) or (is_box and labels)
+            if is_inset and not self._is_chapter(element):
                 yield element
             elif element.tag not in (*PROSE, "table"):
-                waiting += element.children
+                waiting += (child for child in element.children if child.start < child.end)
+
+    def _is_printed_label(self, block: Block) -> bool:
+        """The headings of a table recur without making an inset of the box around it."""
+        return block.token in self.template and block.element.tag not in ("td", "th", "dt")
+
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether a subheading opens it and text follows, rather than records such as comments."""
+        if element.tag in PROSE or element.end - element.start < 2:
+            return False
+        inner = (self.page.blocks[at].element for at in range(element.start, element.end))
+        text = next((each for each in inner if each.tag not in HEADINGS), None)
+        if not (text and _is_subheading(self.page.blocks[element.start])):
+            return False
+        return text is element or text.parent is element or text.tag in RUNNING_TEXT
+
+    def _is_cited(self, links: Element, chars: int) -> bool:
+        """Whether links are a list that the text announces, or the references of an article."""
+        for before in self.page.blocks[max(links.start - 1, 0) : links.start]:
+            if _is_subheading(before) or (before.text.endswith(":") and not _is_label(before)):
+                return True
+        is_long = chars >= CITATION_CHARS * (links.end - links.start)
+        return links.in_article and (links.tag == "ol" or is_long)
+
+
+def _is_label(block: Block) -> bool:
+    return names_furniture(block.text.lower().strip(" :()0123456789").split())
+
+
+def _is_subheading(block: Block) -> bool:
+    return block.element.tag in HEADINGS - {"h1"} and block.weight > 0 and not _is_label(block)
 
 
 def _holds_prose(element: Element) -> bool:

@@ -55,7 +55,8 @@ IMPLIED_ENDS = {
 }
 
 # How markup declares that an element is not part of the article: by tag, or by a word in its
-# class, id or role. A name that starts with a qualifier describes a state instead.
+# class, id or role. A name that starts with a qualifier describes a state instead. Within the
+# article, and for sections and headings, a name may have no other words than layout words.
 CONTENT, HEADER, FURNITURE = range(3)
 FURNITURE_TAGS = frozenset(
     "nav aside footer menu form dialog button label select noscript template iframe object "
@@ -68,9 +69,18 @@ FURNITURE_WORDS = frozenset(
     "related share social footer contentinfo masthead comment comments".split()
 )
 QUALIFIERS = frozenset("has with no is tag category".split())
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content icons "
+    "inline inner item items left link links list main page panel post posts reader right section "
+    "signup site slot stories this top unit user widget wrap wrapper".split()
+)
+# The id of these usually spells their heading, and names within listings mark up the code.
+TITLED_TAGS = HEADINGS | {"section"}
+LISTINGS = ("pre", "code")
 
 # Same-looking siblings are told apart by their number up to this one.
 LAST_NUMBERED_SIBLING = 6
+MOTTO_CHARS = 60
 
 # In a page's outline, these stand in place of a weight for the tokens that are markup.
 START, PLACE, END = -1, -2, -3
@@ -147,6 +157,23 @@ class Page:
         weights = [item.weight if isinstance(item, Block) else item for _, item in self.outline]
         return [token for token, _ in self.outline], weights
 
+    def story(self) -> int | None:
+        """A hash of the title and the longest paragraph that the markup puts with it, if any.
+
+        Copies of an article agree in it, whatever adverts or times they were served with. Outside
+        an article, a minor paragraph beside the title may be the site's motto and does not count.
+        """
+        title = next((b for b in self.blocks if b.element.tag == "h1" and b.weight), None)
+        paragraphs = [b for b in self.blocks if b.weight and b.element.tag not in HEADINGS]
+        least = max([MOTTO_CHARS, *(block.weight / 2 for block in paragraphs)])
+
+        def belongs(block: Block) -> bool:
+            is_beside_title = title and block.element.parent is title.element.parent
+            return block.element.in_article or (is_beside_title and block.weight > least)
+
+        longest = max(filter(belongs, paragraphs), key=lambda block: block.weight, default=None)
+        return longest and _hash(title.text if title else "", longest.token)
+
     def _hand_down_declarations(self) -> None:
         """What an element declares holds for all inside it, unless it wraps the main content."""
         for element in self._wrappers():
@@ -195,7 +222,7 @@ class Page:
         elif tag not in WITHOUT_EFFECT and (tag == "a" or not attributes.endswith("/")):
             top = self._stack[-1]
             is_link = top.is_link or (tag == "a" and "href" in attributes.lower())
-            is_muted = top.is_muted or _describe(tag, attributes)[1] == FURNITURE
+            is_muted = top.is_muted or self._describe(tag, attributes)[1] == FURNITURE
             self._push(_Open(tag, top.element, is_link, is_muted))
 
     def _open_block(self, tag: str, attributes: str) -> None:
@@ -204,7 +231,7 @@ class Page:
             self._close(nearest)
         top = self._stack[-1]
         parent = top.element
-        label, declared = _describe(tag, attributes)
+        label, declared = self._describe(tag, attributes)
         token = role = _hash(label, parent.role)
         self.outline.append((role, START))
         if tag in CONTAINERS:
@@ -225,6 +252,26 @@ class Page:
         self.elements.append(element)
         self._push(_Open(tag, element, top.is_link, top.is_muted))
 
+    def _describe(self, tag: str, attributes: str) -> tuple[str, int]:
+        """An element's label (its tag and first name, without digits) and what it declares."""
+        declared = FURNITURE if tag in FURNITURE_TAGS else HEADER if tag == "header" else CONTENT
+        if not attributes:
+            return tag, declared
+        values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+        in_article = self._stack[-1].element.in_article
+        if tag in HEADINGS or (tag == "section" and in_article and values.get("id") != "comments"):
+            values.pop("id", None)
+        names = [] if any(map(self._open_tags.get, LISTINGS)) else _names(values)
+        stated = [name for name in names if name[0] not in QUALIFIERS]
+        is_strict = in_article or tag in TITLED_TAGS
+        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        if is_hidden or any(map(names_furniture if is_strict else _mentions_furniture, stated)):
+            declared = FURNITURE
+        elif any("header" in name for name in stated):
+            declared = max(declared, HEADER)
+        is_named = names and (tag not in TITLED_TAGS or "class" in values)
+        return ".".join([tag, *(names[0] if is_named else ())]), declared
+
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
             while self._pop() != tag:
@@ -257,18 +304,17 @@ def _hash(text: str, path: int) -> int:
     return xxh3_64_intdigest(text.encode(), path) >> 1
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's label (its tag and first name, without digits) and what it declares to be."""
-    declared = FURNITURE if tag in FURNITURE_TAGS else HEADER if tag == "header" else CONTENT
-    if not attributes:
-        return tag, declared
-    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    spelled = " ".join([values.get("class", ""), values.get("id", ""), values.get("role", "")])
-    names = [[part.lower() for part in NAME_PART.findall(name)] for name in spelled.split()]
-    words = {word for name in names if name and name[0] not in QUALIFIERS for word in name}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or not words.isdisjoint(FURNITURE_WORDS):
-        declared = FURNITURE
-    elif "header" in words:
-        declared = max(declared, HEADER)
-    return ".".join([tag, *(names[0] if names else ())]), declared
+def _names(attributes: dict[str, str]) -> list[list[str]]:
+    """The words of each class, id and role."""
+    spelled = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role"))
+    names = ([part.lower() for part in NAME_PART.findall(name)] for name in spelled.split())
+    return [name for name in names if name]
+
+
+def _mentions_furniture(words: list[str]) -> bool:
+    return not FURNITURE_WORDS.isdisjoint(words)
+
+
+def names_furniture(words: list[str]) -> bool:
+    """Whether lower-case words say nothing else: "related posts" do, but "related work" do not."""
+    return _mentions_furniture(words) and set(words) - FURNITURE_WORDS <= LAYOUT_WORDS

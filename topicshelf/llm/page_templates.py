@@ -25,8 +25,11 @@ from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks
 from topicshelf.llm.frames import in_small_batches, store
 from topicshelf.llm.page_markup import END, PLACE, START, Page
+from topicshelf.operators.ranking import first_per_group
 
-OUTLINES = "host string, tokens array<long>, weights array<int>, is_first array<boolean>"
+OUTLINES = """
+    host string, story long, tokens array<long>, weights array<int>, is_first array<boolean>
+"""
 OBSERVATION = pa.schema(
     {
         "host": pa.string(),
@@ -63,10 +66,13 @@ def deduce_templates(
     A row has ``host``, ``token``, ``class_id``, its ``rank`` in the class, the ``parent_class``
     that the class nests in, ``is_markup`` and ``slot_chars``: for an element's start or place, the
     mean of what ``slot_chars`` measures in it. Printed text that moves about is a class of its own.
-    Pages with equal tokens count once, and pages without a host not at all.
+    Pages with the same story or equal tokens count once, and pages without a host not at all.
     """
     hosted = in_small_batches(pages).where(F.col("host").isNotNull() & F.col("html").isNotNull())
-    outlines = store(hosted.select("host", "html").mapInArrow(_outline, OUTLINES).distinct())
+    parsed = hosted.select("host", "html").mapInArrow(_outline, OUTLINES)
+    content = F.xxhash64("tokens", "weights")
+    stories = parsed.withColumn("story", F.coalesce("story", content))
+    outlines = store(first_per_group(stories, ["host", "story"], [content]).drop("story"))
     members = store(_class_members(outlines, settings))
     seen = (
         with_host_rows(outlines.drop("is_first"), members, ["token", "class_id", "rank", "size"])
@@ -114,10 +120,11 @@ def host_tables(batch: pa.RecordBatch) -> Iterator[dict[int, dict]]:
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "html"):
-        tokens, weights, is_first = zip(*map(_tokens_of, chunk["html"].to_pylist()))
+        stories, tokens, weights, is_first = zip(*map(_tokens_of, chunk["html"].to_pylist()))
         yield pa.record_batch(
             {
                 "host": chunk["host"],
+                "story": pa.array(stories, pa.int64()),
                 "tokens": pa.array(tokens, pa.list_(pa.int64())),
                 "weights": pa.array(weights, pa.list_(pa.int32())),
                 "is_first": pa.array(is_first, pa.list_(pa.bool_())),
@@ -125,10 +132,12 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _tokens_of(html: str) -> tuple[list[int], list[int], list[bool]]:
-    tokens, weights = Page(html).tokens_and_weights()
+def _tokens_of(html: str) -> tuple[int | None, list[int], list[int], list[bool]]:
+    page = Page(html)
+    tokens, weights = page.tokens_and_weights()
     firsts: dict[int, int] = {}
-    return tokens, weights, [firsts.setdefault(token, at) == at for at, token in enumerate(tokens)]
+    is_first = [firsts.setdefault(token, at) == at for at, token in enumerate(tokens)]
+    return page.story(), tokens, weights, is_first
 
 
 def _class_members(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
