@@ -8,6 +8,7 @@ from collections.abc import Iterable
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from topicshelf.execution import local_table
 from topicshelf.llm.tables import SCHEMAS
@@ -35,6 +36,15 @@ def edited(text: str, places: Iterable[int], mark: str) -> str:
     return " ".join(words)
 
 
+def spark_hash(*values: int | bytes) -> int:
+    """What ``xxhash64`` gives: the hash of each value seeds that of the next."""
+    state = 42
+    for value in values:
+        data = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        state = xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of ``(doc_id, text[, lang[, source]])`` as a documents table."""
     named = (dict(zip(("doc_id", "text", "lang", "source"), row)) for row in rows)

@@ -1,10 +1,12 @@
 """Bottom-k sketches are exact on small sets, close on large ones, and merge without loss."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import records, tuples
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, spark_hash, stored_rows, with_clashing_columns
 from topicshelf.execution import local_table
 from topicshelf.llm.fingerprints import (
     BottomK,
@@ -13,6 +15,7 @@ from topicshelf.llm.fingerprints import (
     sketch_documents,
     to_fingerprint,
 )
+from topicshelf.llm.tables import read_table
 
 
 def estimates(spark, family, *pairs):
@@ -23,6 +26,17 @@ def estimates(spark, family, *pairs):
     return [tuple(row) for row in sketched.select(*measures).collect()]
 
 
+def test_sketches_of_the_sample_corpus_are_its_smallest_shingle_hashes(spark, sample_dir):
+    def sketch(text):
+        words = [spark_hash(word.encode()) for word in re.findall(r"\S+", text.lower(), re.ASCII)]
+        shingles = (words[i : i + 5] for i in range(max(len(words) - 4, 1)))
+        return sorted({spark_hash(*each) % 2**64 >> 1 for each in shingles if each})[:64]
+
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    found = sketch_documents(read_table(spark, sample_dir, "documents"))
+    assert tuples(found, "doc_id", "sketch") == sorted((i, sketch(text)) for i, text in rows)
+
+
 def test_small_and_odd_texts_are_measured_exactly(spark):
     pairs = [
         ("a b c d e f", "A b\tc d e  f g h"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import records, tuples
-from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns
+from tests.llm.corpora import documents, prose, spark_hash, stored_rows, with_clashing_columns
 from topicshelf.errors import InvalidRequestError
 from topicshelf.llm import queries, sharding
 from topicshelf.llm.sharding import Ring, assign_shards, write_shards
@@ -49,6 +49,28 @@ def test_a_key_passes_only_full_shards(spark):
         assert all(loads[passed] == capacity for passed in clockwise[: clockwise.index(shard)])
 
 
+def test_shards_are_those_of_walking_the_ring_key_by_key(spark):
+    ring = sorted((spark_hash(shard, replica), shard) for shard in range(5) for replica in range(3))
+    walking, room, expected = defaultdict(list), [81, 81, 81, 80, 80], {}
+    for key in sorted(range(403), key=lambda key: spark_hash(spark_hash(key)) % 2**64):
+        walking[sum(position <= spark_hash(key) for position, _ in ring) % 15].append(key)
+    waiting = sorted(walking.items())
+    while waiting:
+        at_shard = defaultdict(list)
+        for node, keys in waiting:
+            at_shard[ring[node][1]].append((node, keys))
+        waiting = []
+        for shard, queues in at_shard.items():
+            for place, (node, keys) in enumerate(queues):
+                share = len(keys) * room[shard] // sum(len(later) for _, later in queues[place:])
+                for key in keys[:share]:
+                    expected[key], room[shard] = shard, room[shard] - 1
+                if keys[share:]:
+                    waiting.append(((node + 1) % 15, keys[share:]))
+    assigned = assign_shards(numbered(spark, 403), Ring(shards=5, virtual_nodes=3))
+    assert dict(tuples(assigned, "doc_id", "shard")) == expected
+
+
 def test_a_further_shard_moves_few_keys(spark):
     docs = numbered(spark, 20_000)
     before, after = (tuples(assign_shards(docs, Ring(n)), "doc_id", "shard") for n in (16, 17))

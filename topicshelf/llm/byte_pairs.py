@@ -37,7 +37,8 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     The offsets map any run of tokens back to its place in the document. A null or empty text has no
     tokens, and invalid UTF-8 is first replaced by U+FFFD. Rows are independent, so null ids and
-    repeated rows pass through.
+    repeated rows pass through, and an empty table stays empty. Very long texts and words are
+    encoded in full. Of merges that tie in rank, the leftmost comes first.
     """
     return _valid_texts(docs).mapInArrow(_encoder(ranks), ENCODED)
 

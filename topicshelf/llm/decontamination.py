@@ -57,7 +57,8 @@ def find_contamination(
     ``start`` and exclusive ``end``) and the distinct, sorted ``item_ids``.
 
     A null or wordless text hits nothing and is hit by nothing. An item without an id hits words but
-    is not listed. With an empty benchmark every document is clean.
+    is not listed. With an empty benchmark every document is clean. Very long texts are read in
+    full, and an empty table of documents gives no rows.
     """
     if window_words < 1 or filter_bits < 64 or filter_bits & (filter_bits - 1):
         raise InvalidRequestError("a window needs a word, and the filter a power of two from 64")

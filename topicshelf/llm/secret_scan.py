@@ -75,7 +75,8 @@ def scan_secrets(
     ``live`` (one owner) or ``shared``. ``owner`` and ``repository`` name the columns to count by.
 
     A null or empty text has no findings. Null counts as one owner or repository. Every row is
-    reported, with or without an id; a repeated row adds nothing to the counts.
+    reported, with or without an id; a repeated row adds nothing to the counts. Very long texts are
+    scanned in full, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     matches = [_matches(text, rank, detector) for rank, detector in enumerate(settings.detectors)]

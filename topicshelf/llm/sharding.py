@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, ring: Ring = Ring(), key: str = "doc_id") ->
     Every row is placed, whatever its text. Null is a key like any other. Rows that share a key
     share a shard, unless their queue is more than any shard has room for. Rows equal in id and
     text take their places in any order; otherwise the layout of the input has no effect. ``docs``
-    is read several times, so it should be a stored table.
+    is read several times, so it should be a stored table. An empty table stays empty.
     """
     positions, owners = ring.nodes(docs.sparkSession)
     on_ring = _in_queues(docs, key, positions)
