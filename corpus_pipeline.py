@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that its predecessor kept and the folder of the tables.
 All stages but the last return the columns they were given. Null or empty texts go in the first
-stage; a later stage that is run by itself passes them on. An empty table stays empty.
+stage; a later stage that is run by itself passes them on. An empty table stays empty, and every
+stage reads very long texts in full.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from topicshelf.sources.corpus import write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the labelled documents, and drop texts that are clearly in none.
 
-    Only the text decides, so a null id or label does no harm and repeated rows fare alike.
+    Only the text decides, so a null id or label does no harm and repeated rows fare alike. A very
+    long text is judged in full, but learned from only if the sample has room for it.
     """
     return drop_rejected(docs, learn_languages(docs))
 
@@ -35,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all but the first text that has them, and documents left blank.
 
-    ``n_chars`` follows the new text. Equal texts fare alike, with or without an id.
+    ``n_chars`` follows the new text. Equal texts fare alike, with or without an id. Texts and
+    lines may be of any length.
     """
     return drop_recurring_lines(docs)
 
@@ -43,13 +46,17 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the smallest id.
 
-    A repeated row stays once. A row without an id cannot be ranked and stays.
+    A repeated row stays once. A row without an id cannot be ranked and stays. A very long text is
+    compared by all its shingles.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, with or without an id, that repeats a window of a benchmark item."""
+    """Drop every row, with or without an id, that repeats a window of a benchmark item.
+
+    One window is enough, wherever it stands in however long a text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -57,6 +64,7 @@ def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Give every row its token ids, and the byte offsets that lead back to its text.
 
     The ids are decoded again: ``decoded_sha256`` equals the text's digest if nothing was lost.
+    No text is cut, however long.
     """
     return encode_and_decode(docs, default_ranks())
 
