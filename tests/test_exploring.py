@@ -34,8 +34,8 @@ def true_quality(picks, seqs, vectors):
     wanted, by_paper = min(5, len(seqs) - 1), defaultdict(list)
     for pick in sorted(picks, key=lambda pick: (-pick["similarity"], pick["related_seq"])):
         by_paper[pick["seq"]].append(pick)
-        assert 0 <= pick["similarity"] <= 1
-        assert abs(pick["similarity"] - cosines[place[pick["seq"]], place[pick["related_seq"]]]) < 1e-9
+        cosine = cosines[place[pick["seq"]], place[pick["related_seq"]]]
+        assert 0 <= pick["similarity"] <= 1 and abs(pick["similarity"] - cosine) < 1e-9
     assert set(by_paper) == set(seqs)
     for own in by_paper.values():
         assert [pick["rank"] for pick in own] == list(range(1, wanted + 1))
@@ -144,6 +144,6 @@ def test_close_eigenvalues_take_restarts_but_are_told_apart(spark, distributed):
 def test_vectors_that_span_less_than_a_plane(spark, vectors, shares, xs):
     papers = points(spark, vectors)
     found = principal_axes(papers, len(vectors[0]))
-    positions = [position for _, position in tuples(papers.select("seq", found.position("features")))]
+    _, positions = zip(*tuples(papers.select("seq", found.position("features"))))
     assert found.shares == pytest.approx(shares)
     assert np.array(positions) == pytest.approx(np.array([[x, 0] for x in xs]))

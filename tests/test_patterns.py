@@ -12,8 +12,8 @@ from tests.comparison import tuples
 from topicshelf.functions.patterns import to_java
 from topicshelf.operators.search import is_valid_pattern
 
-TEXTS = ["", "aa", "ab", "AB", "a b", "a\nb", "a-b", "bb\n", "é", "αβ", "中", "٣", "1+1", "\b", "{2}"]
 LATIN = ["aa", "ab", "AB", "a b", "a\nb", "a-b", "bb\n", "é"]
+TEXTS = ["", *LATIN, "αβ", "中", "٣", "1+1", "\b", "{2}"]
 # The texts that each pattern finds, or None where it is invalid.
 CASES = {
     r"\p{Greek}": ["αβ"],

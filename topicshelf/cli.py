@@ -269,7 +269,7 @@ def _add_browse_options(parser: ArgumentParser) -> None:
 def _add_relate_options(parser: ArgumentParser) -> None:
     add, usual = parser.add_argument, NeighbourSettings()
     add("--picks", type=int, default=usual.picks, help="related papers per paper")
-    add("--quality", type=float, default=usual.quality, help="share of the best similarity to reach")
+    add("--quality", type=float, default=usual.quality, help="least share of the best total")
     add("--block-size", type=int, default=usual.block_size, help="papers compared at once")
 
 

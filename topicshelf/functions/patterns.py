@@ -84,7 +84,7 @@ class _Switch(_Unrepeatable):
 
 @dataclass
 class _Group:
-    """An open group. In one that resets, every branch numbers its groups after ``groups_before``."""
+    """An open group. In one that resets, every branch counts on from ``groups_before``."""
 
     opener: str
     flags: set[str]
@@ -181,7 +181,7 @@ class _Rewriter:
         self.parts.append(f"{group.opener.replace('|', ':')}{group.body()})")
 
     def _switch(self, text: str) -> None:
-        """Java is told about case, lines and ASCII; the other flags take effect in the rewriting."""
+        """Java is told about case, lines and ASCII; other flags take effect in the rewriting."""
         if text.endswith(":"):
             self._open("(?:")
         group, (on, _, off) = self.open[-1], text[:-1].partition("-")

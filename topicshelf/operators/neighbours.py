@@ -55,7 +55,7 @@ class NeighbourSettings:
 
     def __post_init__(self) -> None:
         if not 0 < self.picks < self.block_size <= MAX_BLOCK_SIZE:
-            raise InvalidRequestError(f"a block must exceed the picks, up to {MAX_BLOCK_SIZE} papers")
+            raise InvalidRequestError(f"block_size must lie between picks and {MAX_BLOCK_SIZE}")
         if not 0 <= self.quality <= 1 or self.probes < 1 or self.max_orders < 1:
             raise InvalidRequestError(f"unusable settings: {self}")
 
@@ -91,8 +91,8 @@ def nearest_neighbours(
     while orders < settings.max_orders:
         further = range(orders, min(orders + max(FIRST_ORDERS, orders // 2), settings.max_orders))
         found = _picks_in_blocks(units, further, blocks, dimension, settings)
-        picks, orders = materialize(_ranked(picks.drop("rank").union(found), settings)), further.stop
-        quality = probes.quality_of(picks)
+        picks = materialize(_ranked(picks.drop("rank").union(found), settings))
+        quality, orders = probes.quality_of(picks), further.stop
         if quality >= settings.quality - _ROUNDING:
             return Neighbours(picks, quality, orders)
     raise NotConvergedError(f"{orders} orders reach a quality of {quality:.3f}; use larger blocks")
@@ -104,7 +104,8 @@ class _Probes:
     def __init__(self, units: DataFrame, size: int, settings: NeighbourSettings) -> None:
         self._sample = materialize(units.orderBy(F.xxhash64("seq"), "seq").limit(size))
         askers = pa.concat_batches(self._sample.toArrow().to_batches())
-        offers = units.mapInArrow(partial(best_in_partition, askers=askers, picks=settings.picks), PICKS)
+        compare = partial(best_in_partition, askers=askers, picks=settings.picks)
+        offers = units.mapInArrow(compare, PICKS)
         self._best = _total(top_per_group(offers, ["seq"], [F.desc("similarity")], settings.picks))
 
     def quality_of(self, picks: DataFrame) -> float:

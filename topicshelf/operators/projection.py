@@ -35,7 +35,7 @@ _ROUNDING_NOISE = 1e-12
 
 @dataclass(frozen=True, eq=False)
 class PrincipalAxes:
-    """The ``mean`` vector, a unit axis in each row of ``axes``, and each one's share of variance."""
+    """The ``mean`` vector, a unit axis in each row of ``axes``, and their shares of variance."""
 
     mean: np.ndarray
     axes: np.ndarray
@@ -80,7 +80,8 @@ def principal_axes(
         if not is_open[:count].any():
             total = mean_square - mean @ mean
             shares = variances.clip(min=0) / total if total > noise else np.zeros(width)
-            return PrincipalAxes(mean, _first(_upright(tried), count), _first(shares, count), passes)
+            axes = _first(_upright(tried), count)
+            return PrincipalAxes(mean, axes, _first(shares, count), passes)
         block = _new_directions(residuals[is_open], tried)
     raise NotConvergedError(f"the axes still move after {MAX_PASSES} passes")
 

@@ -1,4 +1,4 @@
-"""Ways into a clustered collection beyond its clusters: further reading, and a map of the topics."""
+"""Ways into a collection beyond its clusters: further reading, and a map of the topics."""
 
 from __future__ import annotations
 
