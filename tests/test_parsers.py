@@ -3,7 +3,9 @@
 import csv
 import io
 import json
+import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -12,7 +14,13 @@ from tests.builders import day, table
 from tests.comparison import assert_same_rows, records, tuples
 from topicshelf.plans.ingest import quarantine
 from topicshelf.sources.atom_dumps import parse_atom_dumps
-from topicshelf.sources.csv_files import parse_paper_files, validate_paper_files
+from topicshelf.sources.corpus import read_papers
+from topicshelf.sources.csv_files import (
+    parse_paper_files,
+    parse_paper_records,
+    validate_paper_files,
+)
+from topicshelf.sources.csv_splits import read_csv_records
 from topicshelf.sources.json_dumps import parse_json_dumps
 from topicshelf.sources.raw_files import read_dumps
 
@@ -60,6 +68,42 @@ def test_csv_parsing_agrees_with_python(spark, tables, quoting):
     )
 
 
+def with_splits_of(spark, size):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", size)
+    splitting.conf.set("spark.sql.files.maxPartitionNum", 8)
+    return splitting
+
+
+@pytest.mark.parametrize("split_bytes", [7, 10_000])
+def test_csv_files_read_in_splits_equal_those_read_whole(spark, tmp_path, split_bytes):
+    chance = random.Random(0)
+    values = ["", "a", "é", 'b"', '""', '"\n"', '",\r\n\n"""', '"c\nd,e\n"",""\nf"', '"\n,"']
+
+    def record():
+        fields = chance.choices([*values * 9, '"open', '"x"y', "1,2"], k=chance.randint(1, 3))
+        return ",".join(fields) + chance.choice(["\n", "\r\n", "\n\n", "\n\r\n"])
+
+    contents = {}
+    for number in range(80):
+        header = chance.choice(["id,title,summary\n", '\ufeff"summary","x\ny",id\r\n', "\n"])
+        content = header + "".join(record() for _ in range(number % 9)) + chance.choice(["", "z"])
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        contents[f"file:{tmp_path}/{number}.csv"] = content
+    stored = table(spark, "file_id string, content string", contents.items())
+    whole = records(parse_paper_files(stored))
+    in_splits = parse_paper_records(read_csv_records(with_splits_of(spark, split_bytes), tmp_path))
+    assert {row["problem"] for row in whole} == {None, "unclosed_quote", "more_fields_than_header"}
+    assert_same_rows(records(in_splits), whole)
+
+
+def test_one_csv_file_with_fields_longer_than_a_split_is_a_corpus(spark, tmp_path):
+    rows = [(seq, 'said "a,\n\n' * (seq % 40 + 1), day(seq)) for seq in range(100)]
+    with open(tmp_path / "papers.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("seq", "summary", "published"), *rows])
+    assert tuples(read_papers(with_splits_of(spark, 200), tmp_path / "papers.csv")) == rows
+
+
 def test_a_very_long_field_is_read_whole(spark):
     content = 'title\n"' + 'a""\n' * 300_000 + '"'
     assert tuples(parse_paper_files(csv_files(spark, [content])), "title") == [('a"\n' * 300_000,)]

@@ -27,6 +27,8 @@ from topicshelf.scratch import scratch_scope
 from topicshelf.session import build_session
 from topicshelf.sources import raw_files, schemas
 from topicshelf.sources.corpus import read_papers, write_table
+from topicshelf.sources.csv_files import parse_paper_records
+from topicshelf.sources.csv_splits import read_csv_records
 from topicshelf.sources.models import load_topic_model
 from topicshelf.sources.runs import read_runs
 from topicshelf.sources.tables import Tables
@@ -75,7 +77,8 @@ def _clean(spark: SparkSession, project: Project, options: Namespace) -> DataFra
 
 def _import(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
     dumps = raw_files.read_dumps(spark, options.folder)
-    ingest.import_papers(dumps, raw_files.read_paper_files(spark, options.folder), project)
+    records = read_csv_records(spark, options.folder, "*.csv")
+    ingest.import_papers(dumps, parse_paper_records(records), project)
     return _describe_corpus(spark, project)
 
 

@@ -13,7 +13,6 @@ from topicshelf.plans.project import Project
 from topicshelf.scratch import materialize
 from topicshelf.sources.atom_dumps import parse_atom_dumps
 from topicshelf.sources.corpus import publish, write_table
-from topicshelf.sources.csv_files import parse_paper_files
 from topicshelf.sources.json_dumps import parse_json_dumps
 from topicshelf.sources.runs import recorded_run
 
@@ -32,8 +31,8 @@ def quarantine(parsed: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     return stored.where(F.col("problem").isNull()).drop("problem")
 
 
-def import_papers(dumps: DataFrame, paper_files: DataFrame, project: Project) -> DataFrame:
-    """Replace the project's corpus by the clean papers of all feed dumps and CSV files.
+def import_papers(dumps: DataFrame, csv_papers: DataFrame, project: Project) -> DataFrame:
+    """Replace the project's corpus by the clean papers of all feed dumps and parsed CSV files.
 
     Of papers with one title, dumps come before files, then the lowest id and position wins.
     """
@@ -42,7 +41,7 @@ def import_papers(dumps: DataFrame, paper_files: DataFrame, project: Project) ->
             [
                 _with_origin(parse_atom_dumps(dumps), "dump", "dump_id", "entry_no"),
                 _with_origin(parse_json_dumps(dumps), "dump", "dump_id", "entry_no"),
-                _with_origin(parse_paper_files(paper_files), "file", "file_id", "record_no"),
+                _with_origin(csv_papers, "file", "file_id", "record_no"),
             ]
         )
         readable = quarantine(pooled, ORIGIN_COLUMNS, project.quarantine)

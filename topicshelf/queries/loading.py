@@ -58,7 +58,8 @@ def import_stored_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one clean corpus made from all XML, JSON and CSV files."""
     tables = Tables(spark, data_dir)
     dumps, paper_files = tables.read_spread("feed_dumps"), tables.read_spread("paper_files")
-    return ingest.import_papers(dumps, paper_files, Project(new_folder(spark, "project")))
+    csv_papers = csv_files.parse_paper_files(paper_files)
+    return ingest.import_papers(dumps, csv_papers, Project(new_folder(spark, "project")))
 
 
 def append_to_corpus(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

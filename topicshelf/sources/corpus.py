@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from topicshelf import files
 from topicshelf.errors import InvalidRequestError, MissingDataError, UnreadableCorpusError
 from topicshelf.functions.times import parse_instant
-from topicshelf.sources import schemas
+from topicshelf.sources import csv_files, schemas
+from topicshelf.sources.csv_splits import read_csv_records
 
 # Spark's defaults escape with backslashes, trim fields and cut times to milliseconds.
 _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -82,7 +83,8 @@ def read_papers(
 ) -> DataFrame:
     """Read those of ``columns`` that a Parquet or CSV table has, with their declared types.
 
-    All CSV files of the table must share one header; ``csv_files`` reads files that differ.
+    A single CSV file is split among tasks. The files of a folder go to one task each and must share
+    one header; ``csv_files`` reads files that differ.
     """
     path = str(path)
     if not files.exists(spark, path):
@@ -116,11 +118,25 @@ def _read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def _read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    is_file = files.is_file(spark, path)
+    fields = _csv_file(spark, path, columns) if is_file else _csv_parts(spark, path)
+    return fields.select(*(_typed(name).alias(name) for name in columns if name in fields.columns))
+
+
+def _csv_file(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    verdicts, data = csv_files.inspect_records(read_csv_records(spark, path))
+    header, problem = verdicts.select("header", "problem").first() or ([], None)
+    if problem:
+        raise UnreadableCorpusError(f"the papers at {path} cannot be read: {problem}")
+    present = (name for name in columns if name in header)
+    return data.select(*(csv_files.field_at(header.index(name)).alias(name) for name in present))
+
+
+def _csv_parts(spark: SparkSession, path: str) -> DataFrame:
     # A CSV schema binds by position, so it has to follow the header.
     header = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns
     as_text = StructType([StructField(name, StringType()) for name in header])
-    fields = spark.read.options(**_CSV_READ_OPTIONS).schema(as_text).csv(path)
-    return fields.select(*(_typed(name).alias(name) for name in columns if name in header))
+    return spark.read.options(**_CSV_READ_OPTIONS).schema(as_text).csv(path)
 
 
 def _typed(name: str) -> Column:
