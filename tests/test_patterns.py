@@ -24,6 +24,7 @@ CASES = {
     r"^\P{^Other Letter}": ["中"],
     r"[^\P{gc=Nd}\p{PosixDigit}]": ["٣"],
     r"^\p{Alphabetic=No}\pS": ["1+1"],
+    r"\p{InLatin1Supplement}|\p{InCJKUnifiedIdeographs}|\p{OldItalic}": ["é", "中"],
     r"\p{Unheard}": None,
     r"\p{javaLowerCase}": None,
     r"a\Nb": ["a b", "a-b"],
@@ -49,6 +50,11 @@ CASES = {
     r"(?|(a)|(b))\1": ["aa", "bb\n"],
     r"(?|(a)|(b))\2": None,
     r"(?n)(a)\1": None,
+    r"^(a)?(?(1)-|b)b": ["a-b", "bb\n"],
+    r"^(?<open>\{)?\d(?(<open>)\})$": ["٣", "{2}"],
+    r"^(?(?=a)aa|\d)": ["aa", "٣", "1+1"],
+    r"(a)(?(1)a|b|c)": None,
+    r"(?(<other>)a)": None,
     r"(?^)AB": ["AB"],
     r"(?-i:a)B": ["ab"],
     r"(?a)\d": ["1+1", "{2}"],
@@ -68,6 +74,7 @@ CASES = {
 PIECES = r"""
     a a b b A é . ^ $ | | ( ( ) ) ) (?: (?= (?! (?<= (?> (?| (?<n> * + ? *? {2} {,2} - & [ ] [^a]
     [a-c] [[:alpha:]] \1 \2 \141 \g{-1} \k<n> \N \d \W \s \b \z \p{Greek} \pL (?-i) (?x) (?s) (?m)
+    (a)? (?(1) (?(?=a)b
 """.split()
 # Reads the texts and then the patterns in hexadecimal, and prints a digit for each pair.
 PERL_SCRIPT = r"""
@@ -108,6 +115,6 @@ def test_perl_agrees_on_those_cases_and_on_random_patterns(spark):
     assert found_by_spark(spark, patterns) == found_by_perl(patterns)
 
 
-@pytest.mark.parametrize("pattern", ["(a(?1)?b)", "(a)?(?(1)b|c)", "a(*SKIP)b", r"\b{wb}"])
+@pytest.mark.parametrize("pattern", ["(a(?1)?b)", "a(*SKIP)b", r"\b{wb}"])
 def test_what_the_jvm_cannot_match_is_refused(spark, pattern):
     assert not is_valid_pattern(spark, pattern)

@@ -150,7 +150,7 @@ def _property(argument: str, is_negated: bool) -> str:
     """Names are matched loosely. One that is unknown here is left to Java, as a script or block."""
     *key, value = re.split("[=:]", argument.removeprefix("^"), maxsplit=1)
     kind, name = _loosely("".join(key)).removeprefix("is"), _loosely(value)
-    spelled = re.sub(r"[\s_-]+", "_", value.strip()).lower()
+    spelled = "_".join(re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[^\s_-]", value)).lower()
     is_negated ^= argument.startswith("^")
     if kind in ("sc", "script", "scx", "scriptextensions"):
         members = rf"\p{{sc={spelled}}}"

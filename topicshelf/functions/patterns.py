@@ -1,14 +1,15 @@
 """Perl-style regular expressions, rewritten once so that the JVM can do the matching.
 
 The dialects differ in escapes, properties, flags, literal braces, the naming and numbering of
-groups, and in what they refuse. Recursion, conditionals and backtracking verbs have no counterpart
-and are refused. Case is ignored letter by letter, so ``ss`` does not find ``ß``.
+groups, and in what they refuse. Calls of groups and backtracking verbs have no counterpart and are
+refused. Case is ignored letter by letter, so ``ss`` does not find ``ß``.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from topicshelf.errors import InvalidRequestError
@@ -30,6 +31,8 @@ SPELLED_GROUPS = {
 }
 MAX_REPEATS = 65_534
 NEVER = "(?!)"
+# Put before a group's key, this names an empty group at its end, which tells that it has matched.
+MARK = "?"
 
 _NAME = r"[A-Za-z_]\w*"
 _COUNTS = r"\{[ \t]*(?:\d+[ \t]*(?:,[ \t]*\d*)?|,[ \t]*\d+)[ \t]*\}"
@@ -44,6 +47,7 @@ _PIECE = re.compile(
        | (?P<failure>\(\*F(?:AIL)?\))
        | (?P<dot>\.|\\N(?={_COUNTS}|(?!\{{)))
        | \(\?(?P<flags>(?:\^[alupimnsx]*|[adlupimnsx]*(?:-[pimnsx]*)?)[:)])
+       | \(\?(?P<condition>\((?:[1-9]\d*|<{_NAME}>|'{_NAME}')\)|(?=\(\?<?[=!]))
        | (?P<capture>\(\?P?<{_NAME}>|\(\?'{_NAME}'|\((?![?*]))
        | (?P<opener>\(\?(?:[=!>|]|<[=!])|\(\*(?:{"|".join(SPELLED_GROUPS)}):)
        | (?P<branch>\|)
@@ -60,7 +64,7 @@ def to_java(pattern: str) -> str:
 
     A fault raises ``InvalidRequestError``, or is left for Java to find, like an unknown script.
     """
-    rewriter, at = _Rewriter(), 0
+    rewriter, at = _Rewriter(marks_groups="(?(" in pattern), 0
     while (at := rewriter.skip_free_space(pattern, at)) < len(pattern):
         piece = _PIECE.match(pattern, at)
         if not piece:
@@ -84,11 +88,15 @@ class _Switch(_Unrepeatable):
 
 @dataclass
 class _Group:
-    """An open group. In one that resets, every branch counts on from ``groups_before``."""
+    """An open group. In one that resets, every branch counts on from ``groups_before``.
+
+    ``keys`` are the number and name that it captures under, or the one that it is conditional on.
+    """
 
     opener: str
     flags: set[str]
     groups_before: int = 0
+    keys: tuple[str, ...] = ()
     most_groups: int = 0
     branches: list[list[str]] = field(default_factory=lambda: [[]])
 
@@ -99,11 +107,21 @@ class _Group:
             return f"[{''.join(joined)}]"
         return "|".join(joined)
 
+    def conditional(self) -> str:
+        """Its two branches, each behind its outcome of the test of a group or a look-around."""
+        if len(self.branches) > 2:
+            raise InvalidRequestError("a condition has more than two branches")
+        test = rf"\k<{MARK}{self.keys[0]}>" if self.keys else self.branches[0].pop(0)
+        yes, no, *_ = map("".join, [*self.branches, []])
+        without_captures = re.sub(r"\((?!\?)", "(?:", test)
+        return f"(?:{test}{yes}|(?!{without_captures}){no})"
+
 
 class _Rewriter:
     """Collects the Java form of a pattern's pieces, group by group."""
 
-    def __init__(self) -> None:
+    def __init__(self, marks_groups: bool) -> None:
+        self.marks_groups = marks_groups
         self.open = [_Group("", {"i"})]
         self.perl_groups = self.java_groups = 0
         # A Perl number or name may stand for several groups.
@@ -133,12 +151,19 @@ class _Rewriter:
                 self.parts.append(NEVER if kind == "failure" else "(?:)")
             case "reference":
                 self._refer(text)
+            case "quantifier" if text.startswith("{") and not self._follows_a_part():
+                counts, closer, sign = text.partition("}")
+                self.take("quoted", counts + closer)
+                if sign:
+                    self._repeat(sign)
             case "quantifier":
                 self._repeat(text)
             case "flags":
                 self._switch(text)
             case "capture":
                 self._capture(name=text[:-1].removeprefix("(?P").lstrip("(?<'"))
+            case "condition":
+                self._open("(?(", *re.findall(r"\w+", text))
             case "opener":
                 self._open(SPELLED_GROUPS.get(text[2:-1], text))
             case "branch":
@@ -153,32 +178,44 @@ class _Rewriter:
         """References are resolved last, since they may point ahead."""
 
         def resolved(reference: re.Match) -> str:
-            if reference[1] not in self.targets:
-                raise InvalidRequestError(f"there is no group {reference[1]}")
-            return "(?:{})".format("|".join(rf"\{each}" for each in self.targets[reference[1]]))
+            mark, key = reference.groups()
+            if key not in self.targets and not (mark and key.isdigit()):
+                raise InvalidRequestError(f"there is no group {key}")
+            choices = "|".join(rf"\{number}" for number in self.targets[mark + key])
+            return f"(?:{choices or NEVER})"
 
         if len(self.open) > 1:
             raise InvalidRequestError("a group is not closed")
-        return re.sub(r"\\k<(-?\w+)>", resolved, self.open[0].body())
+        return re.sub(rf"\\k<([{MARK}]?)(-?\w+)>", resolved, self.open[0].body())
 
-    def _open(self, opener: str) -> None:
-        self.open.append(_Group(opener, set(self.open[-1].flags), self.perl_groups))
+    def _open(self, opener: str, *keys: str) -> None:
+        self.open.append(_Group(opener, set(self.open[-1].flags), self.perl_groups, keys))
 
     def _capture(self, name: str) -> None:
-        if not name and "n" in self.open[-1].flags:
-            return self._open("(?:")
-        self.perl_groups += 1
+        if name or "n" not in self.open[-1].flags:
+            self.perl_groups += 1
+            self._open("(", str(self.perl_groups), name)
+            self._number(self.open[-1].keys)
+        else:
+            self._open("(?:")
+
+    def _number(self, keys: Iterable[str]) -> None:
         self.java_groups += 1
-        for key in (str(self.perl_groups), name):
+        for key in keys:
             self.targets[key].append(self.java_groups)
-        return self._open("(")
 
     def _close(self) -> None:
         if len(self.open) == 1:
             raise InvalidRequestError("a parenthesis closes no group")
         group = self.open.pop()
         self.perl_groups = max(self.perl_groups, group.most_groups)
-        self.parts.append(f"{group.opener.replace('|', ':')}{group.body()})")
+        if group.opener == "(?(":
+            self.parts.append(group.conditional())
+        elif group.opener == "(" and self.marks_groups:
+            self._number(MARK + key for key in group.keys)
+            self.parts.append(f"((?:{group.body()})())")
+        else:
+            self.parts.append(f"{group.opener.replace('|', ':')}{group.body()})")
 
     def _switch(self, text: str) -> None:
         """Java is told about case, lines and ASCII; other flags take effect in the rewriting."""
@@ -204,11 +241,10 @@ class _Rewriter:
             absolute = self.perl_groups + 1 + int(key) if key.startswith("-") else key
             self.parts.append(rf"\k<{absolute}>")
 
+    def _follows_a_part(self) -> bool:
+        return bool(self.parts) and not isinstance(self.parts[-1], _Switch)
+
     def _repeat(self, text: str) -> None:
-        if text.startswith("{") and (not self.parts or isinstance(self.parts[-1], _Switch)):
-            counts, closer, quantifier = text.partition("}")
-            self.take("quoted", counts + closer)
-            return self._repeat(quantifier) if quantifier else None
         if not self.parts or isinstance(self.parts[-1], _Unrepeatable):
             raise InvalidRequestError(f"{text} has nothing to repeat")
         least, most, manner = _bounds(text)
@@ -217,7 +253,7 @@ class _Rewriter:
             raise InvalidRequestError("a look-behind must be of limited length")
         repeated = f"{self.parts.pop()}{{{least},{'' if most is None else max(least, most)}}}"
         is_possible = most is None or least <= most
-        return self.parts.append(_Unrepeatable(repeated + (manner if is_possible else NEVER)))
+        self.parts.append(_Unrepeatable(repeated + (manner if is_possible else NEVER)))
 
 
 def _bounds(quantifier: str) -> tuple[int, int | None, str]:
