@@ -25,6 +25,15 @@ LAYOUTS = {
     "divs": "<div class=top>{menu}</div><div class=m><h1>{title}</h1>{divs}</div><p>{notice}",
     "misnamed": "<form><div class=sidebar-layout><div class=post><h1>{title}</h1>{body}</div>"
     "<div class=sidebar>{teasers}</div></div></form>",
+    "blog": "<div><h2>Our site</h2><p>{notice}</p></div><main><article><header class=entry-header>"
+    "<h1>{title}</h1><div>{ad}</div></header><div class=entry-content>{first}"
+    "<div class=ad-leaderboard><p>{ad}</div><div class=market-share>{rest}</div>"
+    "<div class=tools><h3>Share this:</h3>{menu}</div></div>"
+    "<section id=reader-comments>{comments}</section></article>"
+    "<div class=comment-thread>{comments}</div></main>",
+    "news": "<article><header><h1>{title}</h1><p>By our staff</p>{first}</header>"
+    "<p>Advertisement</p>{rest}<p>Subscribe to our newsletter.</p>"
+    "<h3>Related articles</h3>{menu}</article>",
 }
 
 # Articles whose structure, and some of whose text, is the same on every page of their site.
@@ -33,6 +42,10 @@ STRUCTURES = {
     "sections": "<p>{}</p><section id=introduction><h2>Introduction</h2><p>{}</p></section>"
     "<section id=methods><h2>Methods</h2><div><p>{}<p>{}<p>{}<p>{}<p>{}<p>{}</div></section>"
     "<section id=results><h2>Results</h2><section><h3>Overview</h3><p>{}</section></section>",
+    "classes": "<section class=need><h2>You need</h2><ul><li>{}<li>Salt</ul></section>"
+    "<section class=steps><h2>Steps</h2><p>{}<p>{}<p>{}<p>{}<p>{}<p>{}</section>"
+    "<section class=notes><h2><span id=Share_it>Notes</span></h2><p>{}</section>",
+    "bold": "<p>{}</p><div class=abstract><b>Abstract</b><p>{}</p></div><p>{}<p>{}<p>{}",
     "headings": "<h2>Abstract</h2><p>{}</p><h2>Funding</h2><p>None.</p><h2>Outlook</h2><p>{}</p>",
     "slugs": "<p>{}</p><section id=related-work><h2>Related work</h2><p>{}</p></section>"
     "<h2 id=social-impact>Social impact</h2><p>{}</p><h2 id=advertising>Selling</h2><p>{}</p>",

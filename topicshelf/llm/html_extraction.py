@@ -9,8 +9,9 @@ Within that part, headings and prose stay even if many articles have the same.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, compress, dropwhile
+from itertools import accumulate, compress, dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from topicshelf.llm.arrays import in_chunks
 from topicshelf.llm.page_markup import (
     HEADINGS,
     LANDMARKS,
+    PLAIN_FURNITURE_WORDS,
     PROSE,
     START,
     Block,
@@ -46,6 +48,8 @@ MENU_LINK_SHARE = 0.7
 CITATION_CHARS = 50
 PARAGRAPHS = PROSE - HEADINGS
 RUNNING_TEXT = PROSE | {"table", "td", "th"}
+# A heading announces furniture only by words that no article would use alone as one of its own.
+LABEL_WORDS = PLAIN_FURNITURE_WORDS | {"related", "share"}
 
 
 def extract_main_text(
@@ -120,7 +124,8 @@ class _Slots:
 
         def is_running_text(at: int, block: Block) -> bool:
             is_inside = body.tag == "article" or at in between
-            return is_inside and block.element.tag in RUNNING_TEXT and not _is_label(block)
+            is_text = block.element.tag in RUNNING_TEXT or block.is_bold
+            return is_inside and is_text and not _is_notice(block)
 
         return [
             block
@@ -161,8 +166,8 @@ class _Slots:
             first, last = (children.index(instalments[end]) for end in (0, -1))
             parts += self._opening(children[:first], best)
             if len(instalments) > 1:
-                between = children[first : last + 1]
-                return parts + [c for c in between if c.role == best.role or c.tag in PROSE]
+                between, roles = children[first : last + 1], {each.role for each in instalments}
+                return parts + [c for c in between if c.role in roles or c.tag in PROSE]
             region = best
         return [*parts, region]
 
@@ -188,7 +193,8 @@ class _Slots:
         heading = self._is_chapter(part) and self.page.blocks[part.start].element.tag
 
         def continues(other: Element) -> bool:
-            if heading and other.role == part.role and self._is_chapter(other):
+            is_alike = other.role == part.role or other.tag == part.tag == "section"
+            if heading and is_alike and self._is_chapter(other):
                 return self.page.blocks[other.start].element.tag == heading
             if other.role != part.role or not self.chars[other] or _holds_prose(other) != is_prose:
                 return False
@@ -212,9 +218,9 @@ class _Slots:
         return [each for each in headed if each.tag in PROSE or self._usual_chars(each) >= least]
 
     def _insets(self, parts: list[Element]) -> Iterator[Element]:
-        """Menus inside the parts, and minor boxes that carry a label printed by the template."""
+        """Menus inside the parts, and minor boxes that carry a fixed label."""
         figures = (
-            (len(block.text), block.link_chars, self._is_printed_label(block))
+            (len(block.text), block.link_chars, self._may_label_a_box(block))
             for block in self.page.blocks
         )
         sums = [[0, *accumulate(column)] for column in zip(*figures)]
@@ -231,35 +237,43 @@ class _Slots:
             elif element.tag not in (*PROSE, "table"):
                 waiting += (child for child in element.children if child.start < child.end)
 
-    def _is_printed_label(self, block: Block) -> bool:
+    def _may_label_a_box(self, block: Block) -> bool:
         """The headings of a table recur without making an inset of the box around it."""
-        return block.token in self.template and block.element.tag not in ("td", "th", "dt")
+        return self._is_fixed(block) and block.element.tag not in ("td", "th", "dt")
 
     def _is_chapter(self, element: Element) -> bool:
         """Whether a subheading opens it and text follows, rather than records such as comments."""
-        if element.tag in PROSE or element.end - element.start < 2:
+        inner = (self.page.blocks[at] for at in range(element.start, element.end))
+        if element.tag in PROSE or not any(map(_is_subheading, islice(inner, 1))):
             return False
-        inner = (self.page.blocks[at].element for at in range(element.start, element.end))
-        text = next((each for each in inner if each.tag not in HEADINGS), None)
-        if not (text and _is_subheading(self.page.blocks[element.start])):
-            return False
-        return text is element or text.parent is element or text.tag in RUNNING_TEXT
+        text = next((block.element for block in inner if block.element.tag not in HEADINGS), None)
+        return text is not None and (element in (text, text.parent) or text.tag in RUNNING_TEXT)
 
     def _is_cited(self, links: Element, chars: int) -> bool:
         """Whether links are a list that the text announces, or the references of an article."""
         for before in self.page.blocks[max(links.start - 1, 0) : links.start]:
-            if _is_subheading(before) or (before.text.endswith(":") and not _is_label(before)):
-                return True
+            if _is_label(before) or _is_subheading(before) or before.text.endswith(":"):
+                return not _is_label(before)
         is_long = chars >= CITATION_CHARS * (links.end - links.start)
         return links.in_article and (links.tag == "ol" or is_long)
 
 
+def _words(block: Block) -> list[str]:
+    return re.findall(r"[^\W\d]+", block.text.lower())
+
+
 def _is_label(block: Block) -> bool:
-    return names_furniture(block.text.lower().strip(" :()0123456789").split())
+    words = _words(block) if len(block.text) < CITATION_CHARS else []
+    return not LABEL_WORDS.isdisjoint(words) and names_furniture(words)
+
+
+def _is_notice(block: Block) -> bool:
+    return _is_label(block) or not PLAIN_FURNITURE_WORDS.isdisjoint(_words(block))
 
 
 def _is_subheading(block: Block) -> bool:
-    return block.element.tag in HEADINGS - {"h1"} and block.weight > 0 and not _is_label(block)
+    stands_out = block.element.tag != "h1" and (block.is_bold or block.element.tag in HEADINGS)
+    return stands_out and block.weight > 0 and not _is_label(block)
 
 
 def _holds_prose(element: Element) -> bool:

@@ -56,31 +56,37 @@ IMPLIED_ENDS = {
 
 # How markup declares that an element is not part of the article: by tag, or by a word in its
 # class, id or role. A name that starts with a qualifier describes a state instead. Within the
-# article, and for sections and headings, a name may have no other words than layout words.
+# article, and for sections and headings, a word that is also a subject of articles counts only if
+# the rest of the name is layout words.
 CONTENT, HEADER, FURNITURE = range(3)
 FURNITURE_TAGS = frozenset(
     "nav aside footer menu form dialog button label select noscript template iframe object "
     "svg canvas audio video".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "cookie cookies consent notice alert popup modal dialog newsletter subscribe "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar complementary "
-    "related share social footer contentinfo masthead comment comments".split()
+PLAIN_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored promo popup newsletter subscribe nav navbar "
+    "breadcrumb breadcrumbs pagination toc sidebar footer contentinfo masthead "
+    "comment comments".split()
+)
+FURNITURE_WORDS = PLAIN_FURNITURE_WORDS | frozenset(
+    "advertising sponsor banner cookie cookies consent notice alert modal dialog navigation menu "
+    "complementary related share social".split()
 )
 QUALIFIERS = frozenset("has with no is tag category".split())
 LAYOUT_WORDS = frozenset(
     "area article articles bar block body bottom box button buttons container content icons "
-    "inline inner item items left link links list main page panel post posts reader right section "
-    "signup site slot stories this top unit user widget wrap wrapper".split()
+    "inline inner item items left link links list main message overlay page panel post posts "
+    "reader right section site stories text this tools top user widget wrap wrapper".split()
 )
-# The id of these usually spells their heading, and names within listings mark up the code.
+# The id of these usually spells their heading.
 TITLED_TAGS = HEADINGS | {"section"}
-LISTINGS = ("pre", "code")
+# Names inside these repeat their text or mark up code.
+LITERAL_TAGS = HEADINGS | {"pre", "code"}
 
 # Same-looking siblings are told apart by their number up to this one.
 LAST_NUMBERED_SIBLING = 6
-MOTTO_CHARS = 60
+# A paragraph beside a title is a motto or a byline up to this length, and else a lead.
+MOTTO_CHARS = 80
 
 # In a page's outline, these stand in place of a weight for the tokens that are markup.
 START, PLACE, END = -1, -2, -3
@@ -109,6 +115,7 @@ class Block(NamedTuple):
     element: Element
     text: str
     link_chars: int
+    is_bold: bool
 
     @property
     def weight(self) -> int:
@@ -135,7 +142,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._siblings: Counter[tuple[Element, int]] = Counter()
         self._pending: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._is_bold = 0, True
 
         done = 0
         for match in MARKUP.finditer(html):
@@ -166,10 +173,13 @@ class Page:
         title = next((b for b in self.blocks if b.element.tag == "h1" and b.weight), None)
         paragraphs = [b for b in self.blocks if b.weight and b.element.tag not in HEADINGS]
         least = max([MOTTO_CHARS, *(block.weight / 2 for block in paragraphs)])
+        titled = {title.element.parent} if title else set()
+        for element in self.elements:
+            if element.parent in titled and (element.tag in PROSE or element.tag == "section"):
+                titled.add(element)
 
         def belongs(block: Block) -> bool:
-            is_beside_title = title and block.element.parent is title.element.parent
-            return block.element.in_article or (is_beside_title and block.weight > least)
+            return block.element.in_article or (block.element in titled and block.weight > least)
 
         longest = max(filter(belongs, paragraphs), key=lambda block: block.weight, default=None)
         return longest and _hash(title.text if title else "", longest.token)
@@ -180,9 +190,13 @@ class Page:
             element.declared = CONTENT
         for element in self.elements[1:]:
             element.declared = max(element.declared, element.parent.declared)
-            if element.declared == HEADER and element.in_article and element.tag in HEADINGS:
+            if element.declared == HEADER and element.in_article and self._leads_in(element):
                 element.declared = CONTENT
 
+    def _leads_in(self, element: Element) -> bool:
+        chars = (len(self.blocks[at].text) for at in range(element.start, element.end))
+        return element.tag in HEADINGS or (element.tag == "p" and sum(chars) > MOTTO_CHARS)
+
     def _wrappers(self) -> Iterator[Element]:
         """The way up from ``main``, or else from the only top heading with prose beside it."""
         centres = [element for element in self.elements if element.tag == "main"] or [
@@ -202,6 +216,8 @@ class Page:
             text = unescape(LONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw)
             self._pending.append(text)
             self._link_chars += top.is_link * len(text)
+            if self._is_bold and not text.isspace():
+                self._is_bold = bool(self._open_tags["b"] or self._open_tags["strong"])
 
     def _end_block(self) -> None:
         if not self._pending:
@@ -209,10 +225,11 @@ class Page:
         text = " ".join("".join(self._pending).split())
         if text:
             element = self._stack[-1].element
-            block = Block(_hash(f" {text}", element.role), element, text, self._link_chars)
+            token = _hash(f" {text}", element.role)
+            block = Block(token, element, text, self._link_chars, self._is_bold)
             self.blocks.append(block)
             self.outline.append((block.token, block))
-        self._pending, self._link_chars = [], 0
+        self._pending, self._link_chars, self._is_bold = [], 0, True
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag in LINE_BREAKS:
@@ -259,13 +276,13 @@ class Page:
             return tag, declared
         values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         in_article = self._stack[-1].element.in_article
-        if tag in HEADINGS or (tag == "section" and in_article and values.get("id") != "comments"):
+        if tag in HEADINGS or (tag == "section" and in_article and not _is_discussion(values)):
             values.pop("id", None)
-        names = [] if any(map(self._open_tags.get, LISTINGS)) else _names(values)
+        names = [] if any(map(self._open_tags.get, LITERAL_TAGS)) else _names(values)
         stated = [name for name in names if name[0] not in QUALIFIERS]
-        is_strict = in_article or tag in TITLED_TAGS
+        telling = PLAIN_FURNITURE_WORDS if in_article or tag in TITLED_TAGS else FURNITURE_WORDS
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if is_hidden or any(map(names_furniture if is_strict else _mentions_furniture, stated)):
+        if is_hidden or any(telling.intersection(name) or names_furniture(name) for name in stated):
             declared = FURNITURE
         elif any("header" in name for name in stated):
             declared = max(declared, HEADER)
@@ -311,10 +328,10 @@ def _names(attributes: dict[str, str]) -> list[list[str]]:
     return [name for name in names if name]
 
 
-def _mentions_furniture(words: list[str]) -> bool:
-    return not FURNITURE_WORDS.isdisjoint(words)
+def _is_discussion(attributes: dict[str, str]) -> bool:
+    return any(names_furniture(name) and "comment" in "".join(name) for name in _names(attributes))
 
 
 def names_furniture(words: list[str]) -> bool:
     """Whether lower-case words say nothing else: "related posts" do, but "related work" do not."""
-    return _mentions_furniture(words) and set(words) - FURNITURE_WORDS <= LAYOUT_WORDS
+    return not FURNITURE_WORDS.isdisjoint(words) and set(words) - FURNITURE_WORDS <= LAYOUT_WORDS
