@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tests.comparison import records, tuples
 from tests.llm.corpora import documents, prose, stored_rows, with_clashing_columns
 from topicshelf.errors import InvalidRequestError
-from topicshelf.llm import queries
+from topicshelf.llm import queries, word_tokens
 from topicshelf.llm.packing import PackingSettings, pack_documents, write_buckets
 from topicshelf.llm.tables import TOKENIZER_FILE, default_tokenizer
 from topicshelf.llm.word_tokens import TextEncoder
@@ -50,9 +50,10 @@ def test_the_sample_corpus(spark, sample_dir, distributed):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_ids_of_the_library(name):
+def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
+    monkeypatch.setattr(word_tokens, "CHARS_AT_ONCE", 3)
     description = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    odd = ["'s", "'LL", "e\u0301", "İ", "ΟΔΟΣ", "中文", "😀", "\u2028", "<|endoftext|>", "a" * 47]
+    odd = ["'s", "'LL", "e\u0301", "İ", "ΟΔΟΣ", "中，", "😀", "\u2028", "<|endoftext|>", "a" * 47]
     units = [*map(chr, range(0x180)), *odd * 5, *prose(1, 300).split(), *" " * 200, *".,%" * 20]
     chance = random.Random(0)
     texts = ["".join(chance.choices(units, k=chance.randint(0, 30))) for _ in range(4000)]

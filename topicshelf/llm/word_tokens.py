@@ -9,6 +9,8 @@ library, which gives the same ids at a tenth of the speed.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import count
 from string import punctuation
@@ -37,6 +39,10 @@ WORD_SPLITTERS = [
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
+# The library needs hundreds of bytes per token, so it gets long runs without spaces in parts.
+# The pattern always splits where an ASCII letter or digit, a kana or an ideograph meets these.
+CHARS_AT_ONCE = 2**14
+WORD_BORDER = re.compile(r"(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])[0-9,.;:!?/=+、。，-]")
 # In a byte-level vocabulary these bytes spell themselves; the others count up from U+0100.
 VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
@@ -89,8 +95,12 @@ class TextEncoder:
         )
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.tolist())
-        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encodings], pa.binary())
+        def encode(part: str) -> bytes:
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+            return np.array(ids, ID_TYPE).tobytes()
+
+        parted = (_in_parts(text) if self._merger else [text] for text in texts.tolist())
+        return pa.array([b"".join(map(encode, parts)) for parts in parted], pa.binary())
 
 
 class _WordMerger:
@@ -110,15 +120,23 @@ class _WordMerger:
         return self._table.merge(ids, lengths)
 
 
+def _in_parts(text: str) -> Iterator[str]:
+    start = 0
+    while border := WORD_BORDER.search(text, start + CHARS_AT_ONCE):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 def _is_word_bpe(description: dict) -> bool:
     model = description["model"]
-    added = pa.array([token["content"] for token in description["added_tokens"]], pa.string())
+    added = [token["content"] for token in description["added_tokens"]]
     if (
         (description["normalizer"] or {}).get("normalizers") != WORD_NORMALIZERS
         or (description["pre_tokenizer"] or {}).get("pretokenizers") != WORD_SPLITTERS
         or not model.get("end_of_word_suffix")
         or any(map(model.get, UNSUPPORTED_OPTIONS))
-        or pc.match_substring_regex(added, r"^<\S+>$").false_count
+        or any(WORD_BORDER.search(token) or not re.fullmatch(r"<\S+>", token) for token in added)
     ):
         return False
     # A merge table ranks the merges by the ids that they make.
