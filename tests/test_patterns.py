@@ -71,10 +71,11 @@ CASES = {
     r"a)": None,
     "a\\": None,
 }
+# No condition here looks ahead: Perl's optimiser takes that for something a match must start with.
 PIECES = r"""
     a a b b A é . ^ $ | | ( ( ) ) ) (?: (?= (?! (?<= (?> (?| (?<n> * + ? *? {2} {,2} - & [ ] [^a]
     [a-c] [[:alpha:]] \1 \2 \141 \g{-1} \k<n> \N \d \W \s \b \z \p{Greek} \pL (?-i) (?x) (?s) (?m)
-    (a)? (?(1) (?(?=a)b
+    (a)? (?(1) (?(?<=a)b
 """.split()
 # Reads the texts and then the patterns in hexadecimal, and prints a digit for each pair.
 PERL_SCRIPT = r"""
