@@ -5,6 +5,10 @@ Candidates are drawn from the prefixes under a rarest-first order. They must the
 token under each of the further orders too, and only those that pass every filter are verified
 (Rong et al., "Efficient and Scalable Processing of String Similarity Join", 2013).
 
+Tokens that lie in the very same sets, as those of a shared paragraph do, form a *passage* and stay
+together in every order. One token per passage then finds all candidates, and a prefix is summed up
+by a bit per passage, so that the further orders reject pairs where they are formed.
+
 No group is expanded into its pairs. Equal sets take part through one representative. The sets
 under a prefix token first meet a single pivot, which connects a group of near copies in linear
 work; afterwards only pairs that are not yet connected are candidates. The components are thus
@@ -17,6 +21,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,7 @@ from topicshelf.execution import broadcast_if_small
 from topicshelf.llm.arrays import in_chunks, list_array, mix, offsets_of, portions, run_starts
 from topicshelf.llm.components import connected_components, with_root
 from topicshelf.llm.frames import DOCUMENT_KEY, join_documents, keyed_rows, keyed_texts, store
-from topicshelf.llm.repeats import Keys, repeated_places
+from topicshelf.llm.repeats import Keys, count_repeats
 from topicshelf.llm.shingles import shingles_of
 from topicshelf.operators.ranking import first_per_group
 
@@ -38,9 +43,16 @@ PAIRS_PER_ENTRY = 32
 MAX_PIVOT_PASSES = 4
 # The sets under one token are met in blocks of this size, so a common token is not one task.
 SETS_PER_BLOCK = 500
+# The 64-bit words that mark the passages of one prefix.
+MARK_WORDS = 4
 
 SHINGLED = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
-ORDERED = "set_id long, doc_id long, size long, tokens array<long>, prefixes array<array<int>>"
+# ``openings`` are the places of the first order's prefix at which a passage starts. For each
+# further order, ``marks`` has the bits of the passages in its prefix.
+ORDERED = """
+    set_id long, doc_id long, size long,
+    tokens array<long>, openings array<int>, prefixes array<array<int>>, marks array<long>
+"""
 ENTRY = ["set_id", "size", "reach", "component"]
 
 
@@ -81,7 +93,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Jo
 
     A similarity exactly at the threshold links. A null, empty or blank text has no shingles and is
     its own component. A row without ``doc_id`` is compared with nothing and has no component. Rows
-    that repeat an id are each judged by their own text. An empty table gives empty results.
+    that repeat an id are each judged by their own text. A very long text counts with all its
+    shingles. An empty table gives empty results.
     """
     shingled = store(_shingle_sets(keyed_texts(docs), settings))
     sets = store(
@@ -124,8 +137,7 @@ def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Every set's size and digest; its shingles only if enough of them occur anywhere else."""
     keys_of = partial(_shingle_keys, width=settings.shingle_words)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    repeats = repeated_places(texts, keys_of, total_bytes // BYTES_PER_WORD)
-    counts = store(repeats.groupBy("doc_id").agg(F.count("*").alias("repeated")))
+    counts = store(count_repeats(texts, keys_of, total_bytes // BYTES_PER_WORD))
     return texts.join(broadcast_if_small(counts), "doc_id", "left").mapInArrow(
         partial(_describe_sets, settings=settings), SHINGLED
     )
@@ -133,7 +145,7 @@ def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _shingle_keys(column: pa.Array, width: int) -> Keys:
     hashes, counts = shingles_of(column, width)
-    return Keys(np.repeat(np.arange(len(counts)), counts), hashes, np.zeros(len(hashes), np.int32))
+    return Keys(np.repeat(np.arange(len(counts)), counts), hashes)
 
 
 def _describe_sets(
@@ -171,11 +183,12 @@ def _in_global_orders(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         F.size("shingles").cast("long").alias("size"),
         F.explode("shingles").alias("token"),
     )
-    counted = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    passage = F.bit_xor(F.xxhash64("set_id")).alias("passage")
+    counted = tokens.groupBy("token").agg(F.count("*").alias("frequency"), passage)
     return (
         tokens.join(store(counted.where("frequency > 1")), "token")
         .groupBy("set_id", "doc_id", "size")
-        .agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
+        .agg(F.collect_list(F.struct("token", "frequency", "passage")).alias("shared"))
         .where(F.size("shared").cast("long") * 100 >= F.col("size") * settings.min_percent)
         .mapInArrow(partial(_order_tokens, settings=settings), ORDERED)
     )
@@ -189,36 +202,49 @@ def _order_tokens(
         for start, end in portions(counts, 2**18):
             chunk = batch.slice(start, end - start)
             borders = offsets_of(counts[start:end])[1:-1]
-            tokens, frequencies = (
-                np.split(field.to_numpy(), borders) for field in chunk["shared"].flatten().flatten()
-            )
+            fields = chunk["shared"].flatten().flatten()
+            sets = map(_Shared, *(np.split(field.to_numpy(), borders) for field in fields))
             least_overlaps = -(-chunk["size"].to_numpy() * settings.min_percent // 100)
-            ordered, prefixes = [], []
-            for own, frequency, least in zip(tokens, frequencies, least_overlaps):
-                ordered.append(_in_order(own, frequency, 0))
-                prefixes.extend(
-                    _in_order(own, frequency, order)[: len(own) - least + 1].astype(np.int32)
-                    for order in range(1, settings.orders)
-                )
+            ordered, openings, prefixes, marks = [], [], [], []
+            for shared, length in zip(sets, counts[start:end] - least_overlaps + 1):
+                first, *further = map(shared.in_order, range(settings.orders))
+                ordered.append(shared.tokens[first])
+                openings.append(run_starts(shared.passages[first[:length]]).astype(np.int32))
+                prefixes.extend(shared.tokens[order[:length]].astype(np.int32) for order in further)
+                marks.extend(shared.marks(order[:length]) for order in further)
             per_set = np.full(len(chunk), settings.orders - 1)
             yield (
                 chunk.drop_columns("shared")
                 .append_column("tokens", pa.array(ordered))
+                .append_column("openings", pa.array(openings))
                 .append_column("prefixes", list_array(pa.array(prefixes), per_set))
+                .append_column("marks", list_array(np.concatenate(marks), per_set * MARK_WORDS))
             )
 
 
-def _in_order(tokens: np.ndarray, frequencies: np.ndarray, order: int) -> np.ndarray:
-    """Order 0 is by frequency. Later ones shuffle ever wider bands of frequencies anew."""
-    band = np.frexp(frequencies)[1] // (2 * order) if order else frequencies
-    return tokens[np.lexsort((mix(tokens.view(np.uint64) + order), band))]
+class _Shared(NamedTuple):
+    """The tokens of one set that other sets have too, with the frequency and passage of each."""
+
+    tokens: np.ndarray
+    frequencies: np.ndarray
+    passages: np.ndarray
+
+    def in_order(self, order: int) -> np.ndarray:
+        """Order 0 is by frequency. Later ones shuffle ever wider bands of frequencies anew."""
+        band = np.frexp(self.frequencies)[1] // (2 * order) if order else self.frequencies
+        return np.lexsort((self.tokens, mix(self.passages.view(np.uint64) + order), band))
+
+    def marks(self, places: np.ndarray) -> np.ndarray:
+        """A bit for the passage of each token at ``places``."""
+        bits = np.bincount(self.passages[places] % (64 * MARK_WORDS), minlength=64 * MARK_WORDS)
+        return np.packbits(bits > 0).view(np.int64)
 
 
 def _connect(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Links that connect all similar sets, and the components that they form."""
     entries = _prefix_entries(sets, settings)
     if settings.all_links:
-        links = store(_verified(_pairs_with_outsiders(store(_unsettled(entries))), sets, settings))
+        links = _links_of_outsiders(store(_unsettled(entries)), sets, settings)
         return links, connected_components(links.select("a_id", "b_id"))
     links = None
     for attempt in range(MAX_PIVOT_PASSES):
@@ -232,18 +258,17 @@ def _connect(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFr
             return links, roots
         if pairs <= PAIRS_PER_ENTRY * open_entries or (attempt > 0 and found.isEmpty()):
             break
-    links = links.union(store(_verified(_pairs_with_outsiders(entries), sets, settings)))
+    links = links.union(_links_of_outsiders(entries, sets, settings))
     return links, connected_components(links.select("a_id", "b_id"))
 
 
 def _prefix_entries(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per prefix token. ``reach`` is the largest partner that may first meet it there."""
+    """A row per passage of a prefix. ``reach`` is the largest partner to first meet it there."""
     percent = settings.min_percent
-    prefix_length = F.col("shared") - F.expr(f"(size * {percent} + 99) DIV 100") + 1
-    prefix = F.slice("tokens", 1, prefix_length.cast("int"))
+    opening = F.transform("openings", lambda at: F.struct(at, F.get("tokens", at)))
     return (
         sets.withColumn("shared", F.size("tokens").cast("long"))
-        .select("set_id", "size", "shared", F.posexplode(prefix).alias("place", "token"))
+        .select("set_id", "size", "shared", F.inline(opening).alias("place", "token"))
         .selectExpr(
             "token",
             "set_id",
@@ -280,16 +305,22 @@ def _unsettled(entries: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_outsiders(entries: DataFrame) -> DataFrame:
-    """All pairs under a token that are not yet connected. Each has an outsider in it."""
+def _links_of_outsiders(entries: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """All links under a token that are not yet connected. Each has an outsider in it."""
+    marked = entries.join(broadcast_if_small(sets.select("set_id", "marks")), "set_id")
     blocks = F.ceil(F.col("members") / SETS_PER_BLOCK)
-    outsiders = entries.where("is_outsider").select(
+    outsiders = marked.where("is_outsider").select(
         "token",
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.struct(*ENTRY).alias("pivot"),
+        F.struct(*ENTRY, "marks").alias("pivot"),
     )
-    members = entries.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-    return _plausible_pairs(outsiders.join(members, ["token", "block"]))
+    members = marked.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    once_per_pair = "NOT is_outsider OR set_id < pivot.set_id"
+    met = outsiders.join(members, ["token", "block"]).where(once_per_pair)
+    for first in range(0, (settings.orders - 1) * MARK_WORDS, MARK_WORDS):
+        words = range(first, first + MARK_WORDS)
+        met = met.where(" OR ".join(f"(marks[{at}] & pivot.marks[{at}]) != 0" for at in words))
+    return store(_verified(_plausible_pairs(met), sets, settings))
 
 
 def _plausible_pairs(met: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def repeated_places(
     4000 is returned as well. ``expected_keys`` is a rough figure that sizes the buckets.
     """
     blocks = _blocks_by_bucket(docs, keys_of, expected_keys, f"{BLOCKS}, places binary")
-    return blocks.mapInArrow(_places, "doc_id long, place int")
+    return blocks.mapInArrow(_sift, "doc_id long, place int")
 
 
 def count_repeats(
@@ -53,8 +53,8 @@ def count_repeats(
 ) -> DataFrame:
     """For keys without places: how many of each document's are ``repeated``, if any is."""
     blocks = _blocks_by_bucket(docs, keys_of, expected_keys, BLOCKS)
-    by_document = blocks.mapInArrow(_counts, "doc_id long, count long").groupBy("doc_id")
-    return by_document.agg(F.sum("count").alias("repeated"))
+    by_document = blocks.mapInArrow(_sift, "doc_id long").groupBy("doc_id")
+    return by_document.agg(F.count("*").alias("repeated"))
 
 
 def _blocks_by_bucket(
@@ -97,31 +97,23 @@ def _deal(
         yield pa.record_batch({"bucket": used.astype(np.int32), **packed})
 
 
-def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The blocks of one bucket after another, and which of their keys are repeated."""
+def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     runs = (
         batch.slice(start, end - start)
         for batch in batches
         for start, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
     )
-    for _, parts in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
-        blocks = pa.concat_batches(list(parts))
-        tags = _unpacked(blocks["tags"], np.uint32)
-        yield blocks, pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
+    for _, blocks in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        yield _repeats_in_bucket(pa.concat_batches(list(blocks)))
 
 
-def _unpacked(blocks: pa.Array, kind: type) -> np.ndarray:
-    return bytes_of(blocks)[0].view(kind)
+def _repeats_in_bucket(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    def unpacked(name: str, kind: type) -> np.ndarray:
+        return bytes_of(blocks[name])[0].view(kind)
 
-
-def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for blocks, repeated in _sift(batches):
-        doc_ids = _unpacked(blocks["doc_ids"], np.int64)[repeated]
-        places = _unpacked(blocks["places"], np.int32)[repeated]
-        yield pa.record_batch({"doc_id": doc_ids, "place": places})
-
-
-def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for blocks, repeated in _sift(batches):
-        found = np.unique_counts(_unpacked(blocks["doc_ids"], np.int64)[repeated])
-        yield pa.record_batch({"doc_id": found.values, "count": found.counts})
+    tags = unpacked("tags", np.uint32)
+    repeated = pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
+    columns = {"doc_id": unpacked("doc_ids", np.int64)[repeated]}
+    if "places" in blocks.column_names:
+        columns["place"] = unpacked("places", np.int32)[repeated]
+    return pa.record_batch(columns)
