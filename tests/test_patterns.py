@@ -119,3 +119,8 @@ def test_perl_agrees_on_those_cases_and_on_random_patterns(spark):
 @pytest.mark.parametrize("pattern", ["(a(?1)?b)", "a(*SKIP)b", r"\b{wb}"])
 def test_what_the_jvm_cannot_match_is_refused(spark, pattern):
     assert not is_valid_pattern(spark, pattern)
+
+
+def test_absurd_patterns_are_refused_rather_than_failing_a_batch_of_searches(spark):
+    assert not is_valid_pattern(spark, f"a{{{'9' * 5000}}}")
+    assert not is_valid_pattern(spark, "(?(?=" * 60 + "a" + ")b)" * 60)

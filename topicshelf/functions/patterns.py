@@ -30,6 +30,8 @@ SPELLED_GROUPS = {
     "negative_lookbehind": "(?<!",
 }
 MAX_REPEATS = 65_534
+# A condition is written out twice, so nested ones would double the pattern without this bound.
+MAX_CONDITION_CHARS = 10_000
 NEVER = "(?!)"
 # Put before a group's key, this names an empty group at its end, which tells that it has matched.
 MARK = "?"
@@ -112,6 +114,8 @@ class _Group:
         if len(self.branches) > 2:
             raise InvalidRequestError("a condition has more than two branches")
         test = rf"\k<{MARK}{self.keys[0]}>" if self.keys else self.branches[0].pop(0)
+        if len(test) > MAX_CONDITION_CHARS:
+            raise InvalidRequestError("a condition is too long")
         yes, no, *_ = map("".join, [*self.branches, []])
         without_captures = re.sub(r"\((?!\?)", "(?:", test)
         return f"(?:{test}{yes}|(?!{without_captures}){no})"

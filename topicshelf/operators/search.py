@@ -50,7 +50,7 @@ def checked_pattern(spark: SparkSession, pattern: str) -> str:
     try:
         rewritten = to_java(pattern)
         getattr(spark._jvm, "java.util.regex.Pattern").compile(rewritten)
-    except (InvalidRequestError, IllegalArgumentException) as fault:
+    except (ValueError, IllegalArgumentException) as fault:
         reason = str(fault).partition(" near index")[0]
         raise InvalidRequestError(f"not a valid regular expression: {pattern} ({reason})") from None
     return rewritten
