@@ -63,14 +63,15 @@ def pack_documents(
     """
     if len(tokenizer_json) > MAX_TOKENIZER_CHARS:
         raise TooLargeError(f"every task gets the tokenizer; {MAX_TOKENIZER_CHARS} characters fit")
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_json))
+    # A broadcast carries no code, but lasts as long as a worker, which keeps its encoder in it.
+    shared = docs.sparkSession.sparkContext.broadcast({"json": tokenizer_json})
     # Range borders are sampled, so the pieces must be stored before two steps rely on them.
     pieces = store(
         keyed_texts(docs)
         .repartitionByRange(*DOCUMENT_KEY)
         .sortWithinPartitions(*DOCUMENT_KEY)
         .select("doc_id", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(partial(_cut, encoder=encoder, settings=settings), PIECES)
+        .mapInArrow(partial(_cut, shared=shared, settings=settings), PIECES)
         .withColumn("part", F.spark_partition_id())
     )
     return pieces.join(broadcast_if_small(_pieces_before(pieces)), ["part", "length"]).selectExpr(
@@ -99,12 +100,13 @@ def decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], encoder: Broadcast, settings: PackingSettings
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, settings: PackingSettings
 ) -> Iterator[pa.RecordBatch]:
+    encoder = shared.value.setdefault("encoder", TextEncoder(shared.value["json"]))
     end = np.array(settings.end_id, ID_TYPE).tobytes()
     seen: dict[int, int] = {}
     for chunk in in_chunks(batches, chunk_bytes=BATCH_BYTES):
-        encoded = encoder.value.encode(chunk["text"])
+        encoded = encoder.encode(chunk["text"])
         ids, borders = bytes_of(pc.binary_join_element_wise(encoded, end, b""))
         firsts = borders // ID_TYPE.itemsize
         sizes = np.diff(firsts)

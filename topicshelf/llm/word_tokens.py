@@ -50,7 +50,7 @@ VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE,
 class TextEncoder:
     """Encodes whole texts by a tokenizer's JSON, adding no special tokens and cutting nothing.
 
-    Its tables are built on first use, so one that is broadcast builds them once per worker.
+    Its tables are built on first use.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
