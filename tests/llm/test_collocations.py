@@ -79,7 +79,8 @@ def test_a_tie_at_the_last_place_goes_to_a_phrase_whose_bound_only_ties(spark):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", " .,\n", "one", "Ha ha HA ha ha", "É é\xa0x \0 y", "😀 z.\uffff z", "p q\vr s"]
+    texts = [None, "", " .,\n", "one", "Ha ha HA ha ha", "É é\xa0x \0 y"]
+    texts += ["😀 z.\uffff z", "p q\vr s"]
     rows = [(1, text, lang) for text in texts for lang in (None, "und", "", "", "one two")]
     rows += [(None, "b c d. b c. c d e", "cuts")] * 2 + [(2, "alone", "no phrases")]
     rows += [(3, f"{prose(1, 300_000)} far end. far end", "long")]
