@@ -45,6 +45,12 @@ def in_chunks(
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy keep of freed arrays; neither can reuse the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to ``total``, give or take one item."""
     portion = offsets_of(sizes)[:-1] // total

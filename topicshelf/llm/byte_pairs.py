@@ -22,6 +22,7 @@ from topicshelf.llm.arrays import (
     list_array,
     offsets_of,
     portions,
+    release_memory,
 )
 from topicshelf.llm.frames import in_small_batches
 from topicshelf.llm.pair_merging import PairMerger
@@ -84,6 +85,7 @@ def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
 def _encode(
     batches: Iterable[pa.RecordBatch], splitter: Splitter, merger: PairMerger, lengths: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for chunk in in_chunks(batches):
         data, text_offsets = bytes_of(chunk["text"])
         piece_offsets = splitter.piece_offsets(data, text_offsets)

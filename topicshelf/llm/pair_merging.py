@@ -19,7 +19,7 @@ from topicshelf.errors import InvalidRequestError, TooLargeError
 from topicshelf.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 
 MAX_TOKENS = 2**20
-CACHED_PIECES = 200_000
+CACHED_PIECES = 60_000
 # Pieces up to this many bytes are merged side by side, one merge of each per pass.
 SHORT_PIECE = 48
 

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicshelf.llm.arrays import binary_array, bytes_of, in_chunks, mix, offsets_of, run_starts
+from topicshelf.llm.arrays import (
+    binary_array,
+    bytes_of,
+    in_chunks,
+    mix,
+    offsets_of,
+    release_memory,
+    run_starts,
+)
 from topicshelf.llm.frames import BATCH_BYTES, parts_for
 
 KEYS_PER_BUCKET = 1_000_000
@@ -72,29 +80,46 @@ def _deal(
     batches: Iterable[pa.RecordBatch], keys_of: Callable[[pa.Array], Keys], buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches, chunk_bytes=BATCH_BYTES):
-        found = [(part["doc_id"].to_numpy(), keys_of(part["text"])) for part in in_chunks([batch])]
-        doc_ids = np.concatenate([ids[keys.rows] for ids, keys in found])
-        hashes = np.concatenate([keys.hashes for _, keys in found])
-
-        # Two occurrences prove a repeat to the key's bucket. Further ones are dealt by document,
-        # so that no key, however common, swells one bucket.
-        again = np.flatnonzero(pd.Series(hashes).duplicated())
-        surplus = again[pd.Series(hashes[again]).duplicated()]
-        hashes[surplus] = mix(doc_ids[surplus].view(np.uint64)) << 32 | KNOWN_REPEAT
-
-        bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        counts = np.bincount(bucket)
-        used = np.flatnonzero(counts)
-        offsets = offsets_of(counts[used])
-        columns = {"tags": hashes.astype(np.uint32), "doc_ids": doc_ids}
-        if places := [keys.places for _, keys in found if keys.places is not None]:
-            columns["places"] = np.concatenate(places, dtype=np.int32)
-        packed = {
-            name: binary_array(values[order].view(np.uint8), offsets * values.itemsize)
-            for name, values in columns.items()
-        }
-        yield pa.record_batch({"bucket": used.astype(np.int32), **packed})
+        release_memory()
+        yield _pack(batch, keys_of, buckets)
+
+
+def _pack(
+    batch: pa.RecordBatch, keys_of: Callable[[pa.Array], Keys], buckets: int
+) -> pa.RecordBatch:
+    def columns_of(part: pa.RecordBatch) -> list[np.ndarray]:
+        rows, hashes, places = keys_of(part["text"])
+        found = [hashes, part["doc_id"].to_numpy()[rows]]
+        return found if places is None else [*found, places.astype(np.int32)]
+
+    hashes, doc_ids, *places = map(np.concatenate, zip(*map(columns_of, in_chunks([batch]))))
+    # Two occurrences prove a repeat to the key's bucket. Further ones are dealt by document, so
+    # that no key, however common, swells one bucket.
+    repeated = np.flatnonzero(_is_repeated(hashes))
+    again = repeated[pd.Series(hashes[repeated]).duplicated()]
+    surplus = again[pd.Series(hashes[again]).duplicated()]
+    hashes[surplus] = mix(doc_ids[surplus].view(np.uint64)) << 32 | KNOWN_REPEAT
+
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    counts = np.bincount(bucket)
+    used = np.flatnonzero(counts)
+    offsets = offsets_of(counts[used])
+    columns = zip(("tags", "doc_ids", "places"), (hashes.astype(np.uint32), doc_ids, *places))
+    packed = {
+        name: binary_array(values[order].view(np.uint8), offsets * values.itemsize)
+        for name, values in columns
+    }
+    return pa.record_batch({"bucket": used.astype(np.int32), **packed})
+
+
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs elsewhere too. Sorting needs half the memory of a hash table."""
+    order = np.argsort(values)
+    ordered, found = values[order], np.zeros(len(values), bool)
+    pairs = np.flatnonzero(ordered[1:] == ordered[:-1])
+    found[order[pairs]] = found[order[pairs + 1]] = True
+    return found
 
 
 def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +129,7 @@ def _sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)])
     )
     for _, blocks in groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        release_memory()
         yield _repeats_in_bucket(pa.concat_batches(list(blocks)))
 
 
@@ -112,7 +138,7 @@ def _repeats_in_bucket(blocks: pa.RecordBatch) -> pa.RecordBatch:
         return bytes_of(blocks[name])[0].view(kind)
 
     tags = unpacked("tags", np.uint32)
-    repeated = pd.Series(tags).duplicated(keep=False).to_numpy() | (tags == KNOWN_REPEAT)
+    repeated = _is_repeated(tags) | (tags == KNOWN_REPEAT)
     columns = {"doc_id": unpacked("doc_ids", np.int64)[repeated]}
     if "places" in blocks.column_names:
         columns["place"] = unpacked("places", np.int32)[repeated]
