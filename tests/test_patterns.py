@@ -3,13 +3,14 @@
 import random
 import shutil
 import subprocess
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.comparison import tuples
-from topicshelf.functions.patterns import to_java
+from topicshelf.functions.patterns import to_java, to_java_search
 from topicshelf.operators.search import is_valid_pattern
 
 LATIN = ["aa", "ab", "AB", "a b", "a\nb", "a-b", "bb\n", "é"]
@@ -40,6 +41,8 @@ CASES = {
     r"\y|\-": ["a-b"],
     r"[\d-z]b": ["a-b"],
     r"[b-a]": None,
+    r"[b-a]*b": None,
+    r"a\p{Unheard}?": None,
     r"(a)\g{-1}": ["aa"],
     r"(b)(x)?\g-2": ["bb\n"],
     r"(a)\2": None,
@@ -88,9 +91,9 @@ PERL_SCRIPT = r"""
 """
 
 
-def found_by_spark(spark, patterns):
-    valid = [(each, to_java(each)) for each in patterns if is_valid_pattern(spark, each)]
-    found = F.filter(F.lit(TEXTS), lambda text: F.regexp_like(text, "java"))
+def found_by_spark(spark, patterns, texts=TEXTS, rewrite=to_java_search):
+    valid = [(each, rewrite(each)) for each in patterns if is_valid_pattern(spark, each)]
+    found = F.filter(F.lit(texts), lambda text: F.regexp_like(text, "java"))
     matched = table(spark, "pattern string, java string", valid).select("pattern", found)
     return dict.fromkeys(patterns) | dict(tuples(matched))
 
@@ -116,6 +119,47 @@ def test_perl_agrees_on_those_cases_and_on_random_patterns(spark):
     assert found_by_spark(spark, patterns) == found_by_perl(patterns)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "needed"),
+    [
+        (".*graph.*", "graph"),
+        ("(.*)(.*?)graph(s|)", "graph"),
+        ("(?s).*a.*b.+", "(?s)a.*b."),
+        ("(a+)+b|c{2,9}", "(a)b|c{2,2}"),
+        (r"(\w+\s)+end(,\s\w+)*", r"(\w\s)end"),
+    ],
+)
+def test_a_search_drops_the_spare_repeats_at_both_ends(pattern, needed):
+    assert to_java_search(pattern) == to_java(needed).replace("{2,2}", "{2}")
+
+
+@pytest.mark.parametrize("pattern", ["^a*b*$", "a*+b", "(?>a*)b", r"(a+)b\1", "(?=.?a)(?=.*b)"])
+def test_repeats_that_decide_a_match_stay(pattern):
+    assert to_java_search(pattern) == to_java(pattern)
+
+
+def nested_pattern(chance, depth):
+    def part():
+        if depth and chance.random() < 0.4:
+            opener = chance.choice(["(", "(", "(?:", "(?s:", "(?>", "(?!", "(?=", "(?=.*", "(?=.+"])
+            repeated = f"{opener}{nested_pattern(chance, depth - 1)})"
+        else:
+            repeated = chance.choice(["a", "a", "b", "b", ".", r"\n", r"\b", "^", "$"])
+        return repeated + chance.choice(["", "", "", "*", "+", "?", "+?", "*+", "{2,}", "{1,2}"])
+
+    branches = range(chance.choice([1, 1, 1, 2]))
+    return "|".join("".join(part() for _ in range(chance.randint(1, 3))) for _ in branches)
+
+
+def test_shortened_patterns_find_the_same_texts_as_whole_ones(spark):
+    chance = random.Random(1)
+    looks = ["(?=.*a)", "(?=.+b)", "(?=.*?ab|.*ba)", "(?=.?b)", "(?!.*aa)", "(?s)", "b", ""]
+    patterns = {nested_pattern(chance, 2) for _ in range(3000)}
+    patterns |= set(map("".join, product(looks, repeat=3)))
+    texts = ["".join(letters) for size in range(6) for letters in product("ab\n", repeat=size)]
+    assert found_by_spark(spark, patterns, texts) == found_by_spark(spark, patterns, texts, to_java)
+
+
 @pytest.mark.parametrize("pattern", ["(a(?1)?b)", "a(*SKIP)b", r"\b{wb}"])
 def test_what_the_jvm_cannot_match_is_refused(spark, pattern):
     assert not is_valid_pattern(spark, pattern)
@@ -124,3 +168,5 @@ def test_what_the_jvm_cannot_match_is_refused(spark, pattern):
 def test_absurd_patterns_are_refused_rather_than_failing_a_batch_of_searches(spark):
     assert not is_valid_pattern(spark, f"a{{{'9' * 5000}}}")
     assert not is_valid_pattern(spark, "(?(?=" * 60 + "a" + ")b)" * 60)
+    assert not is_valid_pattern(spark, "(" * 5000 + "a" + ")" * 5000)
+    assert is_valid_pattern(spark, "(" * 200 + "a" + ")+" * 200)

@@ -80,6 +80,15 @@ def test_a_repeated_choice_of_characters_spans_a_very_long_summary(spark, patter
     assert found(long, search.matches_pattern(pattern)) == [1]
 
 
+@pytest.mark.parametrize(
+    "pattern", [".*last.*", r"(\w+\s)+last", r"(\w+\s?)*last", "(?=.*last)(?=.*word)"]
+)
+def test_open_ended_patterns_take_one_pass_over_very_long_summaries(spark, pattern):
+    words = "word " * 200_000
+    long = archive(spark, [paper(1, summary=words + "last"), paper(2, summary=words)])
+    assert found(long, search.matches_pattern(pattern)) == [1]
+
+
 def test_saved_searches_store_only_the_blocks_of_their_pages(spark, monkeypatch):
     monkeypatch.setattr(saved_searches, "PAPERS_PER_BLOCK", 10)
     numbered = []

@@ -14,6 +14,17 @@ from dataclasses import dataclass, field
 
 from topicshelf.errors import InvalidRequestError
 from topicshelf.functions.character_classes import BRACKETS, ESCAPE, character, literal
+from topicshelf.functions.pattern_parts import (
+    ANY_CHARACTER,
+    ANY_IN_LINE,
+    Character,
+    Choice,
+    Repeat,
+    Switch,
+    Unrepeatable,
+    alternation,
+    shortened,
+)
 
 # Ignore case and use Unicode classes; only a line feed ends a line, as in Perl.
 SEARCH_FLAGS = "(?iUd)"
@@ -30,6 +41,8 @@ SPELLED_GROUPS = {
     "negative_lookbehind": "(?<!",
 }
 MAX_REPEATS = 65_534
+# Shortening and the JVM both recurse into groups.
+MAX_DEPTH = 200
 # A condition is written out twice, so nested ones would double the pattern without this bound.
 MAX_CONDITION_CHARS = 10_000
 NEVER = "(?!)"
@@ -59,6 +72,7 @@ _PIECE = re.compile(
 )
 _FREE_SPACE = re.compile(r"(?:[\s\x85\u200e\u200f\u2028\u2029]|#.*)*", re.ASCII)
 _OCTAL = re.compile(r"(\\[0-7]{1,3})(\d*)")
+_REFERENCE = re.compile(rf"\\k<([{MARK}]?)(-?\w+)>")
 
 
 def to_java(pattern: str) -> str:
@@ -66,6 +80,15 @@ def to_java(pattern: str) -> str:
 
     A fault raises ``InvalidRequestError``, or is left for Java to find, like an unknown script.
     """
+    return SEARCH_FLAGS + _read(pattern).finish(shorten=False)
+
+
+def to_java_search(pattern: str) -> str:
+    """A Java pattern that is found in the same texts as a valid ``pattern``, with less work."""
+    return SEARCH_FLAGS + _read(pattern).finish(shorten=True)
+
+
+def _read(pattern: str) -> _Rewriter:
     rewriter, at = _Rewriter(marks_groups="(?(" in pattern), 0
     while (at := rewriter.skip_free_space(pattern, at)) < len(pattern):
         piece = _PIECE.match(pattern, at)
@@ -73,19 +96,7 @@ def to_java(pattern: str) -> str:
             raise InvalidRequestError(f"unfinished or unsupported syntax at {pattern[at:]}")
         rewriter.take(piece.lastgroup, piece[piece.lastgroup])
         at = piece.end()
-    return SEARCH_FLAGS + rewriter.finish()
-
-
-class _Character(str):
-    """A part of a Java pattern that matches exactly one character."""
-
-
-class _Unrepeatable(str):
-    """A part that no quantifier may follow."""
-
-
-class _Switch(_Unrepeatable):
-    """A change of flags."""
+    return rewriter
 
 
 @dataclass
@@ -102,13 +113,6 @@ class _Group:
     most_groups: int = 0
     branches: list[list[str]] = field(default_factory=lambda: [[]])
 
-    def body(self) -> str:
-        """Java recurses for each repeat of an alternation, but not for that of a class."""
-        joined = ["".join(branch) for branch in self.branches]
-        if len(joined) > 1 and all(list(map(type, each)) == [_Character] for each in self.branches):
-            return f"[{''.join(joined)}]"
-        return "|".join(joined)
-
     def conditional(self) -> str:
         """Its two branches, each behind its outcome of the test of a group or a look-around."""
         if len(self.branches) > 2:
@@ -142,12 +146,12 @@ class _Rewriter:
         group = self.open[-1]
         match kind:
             case "character":
-                self.parts.append(_Character(character(text)))
+                self.parts.append(Character(character(text)))
             case "quoted":
-                self.parts.extend(_Character(literal(ord(each))) for each in text)
+                self.parts.extend(Character(literal(ord(each))) for each in text)
             case "dot":
                 is_any = text == "." and "s" in group.flags
-                self.parts.append(_Character(r"[\s\S]" if is_any else r"[^\n]"))
+                self.parts.append(Character(ANY_CHARACTER if is_any else ANY_IN_LINE))
             case "anchor":
                 # Java sees no line in an empty text.
                 self.parts.append(r"(?:\A|^)" if text == "^" and "m" in group.flags else text)
@@ -178,8 +182,8 @@ class _Rewriter:
             case "closer":
                 self._close()
 
-    def finish(self) -> str:
-        """References are resolved last, since they may point ahead."""
+    def finish(self, shorten: bool) -> str:
+        """References are resolved last, since they may point ahead. They rule out shortening."""
 
         def resolved(reference: re.Match) -> str:
             mark, key = reference.groups()
@@ -190,9 +194,13 @@ class _Rewriter:
 
         if len(self.open) > 1:
             raise InvalidRequestError("a group is not closed")
-        return re.sub(rf"\\k<([{MARK}]?)(-?\w+)>", resolved, self.open[0].body())
+        branches = self.open[0].branches
+        whole, references = _REFERENCE.subn(resolved, alternation(branches))
+        return alternation(list(map(shortened, branches))) if shorten and not references else whole
 
     def _open(self, opener: str, *keys: str) -> None:
+        if len(self.open) > MAX_DEPTH:
+            raise InvalidRequestError(f"at most {MAX_DEPTH} groups can be nested")
         self.open.append(_Group(opener, set(self.open[-1].flags), self.perl_groups, keys))
 
     def _capture(self, name: str) -> None:
@@ -217,9 +225,9 @@ class _Rewriter:
             self.parts.append(group.conditional())
         elif group.opener == "(" and self.marks_groups:
             self._number(MARK + key for key in group.keys)
-            self.parts.append(f"((?:{group.body()})())")
+            self.parts.append(f"((?:{alternation(group.branches)})())")
         else:
-            self.parts.append(f"{group.opener.replace('|', ':')}{group.body()})")
+            self.parts.append(Choice(group.opener.replace("|", ":"), group.branches))
 
     def _switch(self, text: str) -> None:
         """Java is told about case, lines and ASCII; other flags take effect in the rewriting."""
@@ -232,7 +240,7 @@ class _Rewriter:
         if (before ^ group.flags) & set("ima") or text.endswith(")"):
             wanted = {"i": "i" in group.flags, "m": "m" in group.flags, "U": "a" not in group.flags}
             switches = (f"(?{flag})" if is_on else f"(?-{flag})" for flag, is_on in wanted.items())
-            self.parts.append(_Switch(f"{''.join(switches)}(?u)"))
+            self.parts.append(Switch(f"{''.join(switches)}(?u)"))
 
     def _refer(self, text: str) -> None:
         """From 10 on, a number of groups that were not yet opened is a character in octal."""
@@ -246,18 +254,22 @@ class _Rewriter:
             self.parts.append(rf"\k<{absolute}>")
 
     def _follows_a_part(self) -> bool:
-        return bool(self.parts) and not isinstance(self.parts[-1], _Switch)
+        return bool(self.parts) and not isinstance(self.parts[-1], Switch)
 
     def _repeat(self, text: str) -> None:
-        if not self.parts or isinstance(self.parts[-1], _Unrepeatable):
+        if not self.parts or isinstance(self.parts[-1], Unrepeatable):
             raise InvalidRequestError(f"{text} has nothing to repeat")
         least, most, manner = _bounds(text)
         looks = [each.opener for each in self.open if each.opener.endswith(("=", "!"))]
         if most is None and looks and "<" in looks[-1]:
             raise InvalidRequestError("a look-behind must be of limited length")
-        repeated = f"{self.parts.pop()}{{{least},{'' if most is None else max(least, most)}}}"
-        is_possible = most is None or least <= most
-        self.parts.append(_Unrepeatable(repeated + (manner if is_possible else NEVER)))
+        part, counts = self.parts.pop(), f"{{{least},{'' if most is None else max(least, most)}}}"
+        if most is not None and least > most:
+            self.parts.append(Unrepeatable(part + counts + NEVER))
+        elif manner == "+":
+            self.parts.append(Unrepeatable(part + counts + manner))
+        else:
+            self.parts.append(Repeat(part, least, counts + manner))
 
 
 def _bounds(quantifier: str) -> tuple[int, int | None, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicshelf.errors import InvalidRequestError
 from topicshelf.functions.display import byline, numbered_name, snippet
-from topicshelf.functions.patterns import to_java
+from topicshelf.functions.patterns import to_java, to_java_search
 from topicshelf.functions.times import utc_date
 from topicshelf.operators.labels import label_categories
 
@@ -46,14 +46,16 @@ class Facets:
 
 
 def checked_pattern(spark: SparkSession, pattern: str) -> str:
-    """The Java form of a Perl-style pattern. If it does not compile, the error tells why."""
+    """The Java search for a Perl-style pattern. If it does not compile, the error tells why.
+
+    The whole pattern is checked, including the parts that a search can do without.
+    """
     try:
-        rewritten = to_java(pattern)
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(rewritten)
+        getattr(spark._jvm, "java.util.regex.Pattern").compile(to_java(pattern))
     except (ValueError, IllegalArgumentException) as fault:
         reason = str(fault).partition(" near index")[0]
         raise InvalidRequestError(f"not a valid regular expression: {pattern} ({reason})") from None
-    return rewritten
+    return to_java_search(pattern)
 
 
 def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
