@@ -11,12 +11,18 @@ import pytest
 from tests.comparison import records, tuples
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.test_resilience import failing_once
-from topicshelf.errors import TooLargeError
+from topicshelf.errors import MissingDataError, TooLargeError
 from topicshelf.execution import local_table
 from topicshelf.llm import queries, whitening
 from topicshelf.llm.bit_planes import moments
 from topicshelf.llm.tables import SCHEMAS
-from topicshelf.llm.whitening import fit_whitening, whiten
+from topicshelf.llm.whitening import (
+    Whitening,
+    fit_whitening,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
 
 
 def embeddings(spark, rows):
@@ -104,6 +110,30 @@ def test_deviations_stay_exact_beyond_64_bits(spark, tmp_path):
     assert tuples(whiten(huge, fit_whitening(huge, 4))) == [(1, None, [-1]), (2, None, [1])]
 
 
+@pytest.mark.parametrize(("count", "kind"), [(7, np.int64), (10**12, np.int64), (10**18, object)])
+def test_a_model_of_a_trillion_vectors_still_centres_in_machine_integers(count, kind):
+    chance = random.Random(count)
+    sums = [chance.randrange(-300 * count, 300 * count) for _ in range(64)]
+    model = Whitening(256, count, np.array(sums, object), np.eye(64, 2), np.ones(2), 64.0)
+    points = np.random.default_rng(0).integers(-256, 256, (50, 64))
+    scaled = [[count * x - total for x, total in zip(point, sums)] for point in points.tolist()]
+    offsets = model.offsets(points)
+    assert offsets.dtype == kind
+    assert model.deviations(offsets) == [sum(x * x for x in row) for row in scaled]
+    assert model.project(offsets) == pytest.approx(np.array(scaled, float)[:, :2] / count, 1e-12)
+
+
+@pytest.mark.parametrize("vectors", [cloud(50, 5), cloud(50, 5, centre=1e16, spread=99), []])
+def test_a_saved_model_whitens_later_embeddings_alike(spark, tmp_path, vectors):
+    with pytest.raises(MissingDataError):
+        load_whitening(spark, tmp_path)
+    later = embeddings(spark, enumerate(cloud(9, 5) + vectors[:3]))
+    save_whitening(spark, fit_whitening(later, 1), tmp_path)
+    model = fit_whitening(embeddings(spark, enumerate(vectors)), 3, grid_steps=100)
+    save_whitening(spark, model, tmp_path)
+    assert tuples(whiten(later, load_whitening(spark, tmp_path))) == tuples(whiten(later, model))
+
+
 def test_tied_variances_short_vectors_and_odd_columns(spark):
     rows = [(None, [1.0]), (1, [-1.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, -1.0]), (4, [])]
     table = with_clashing_columns(embeddings(spark, rows))

@@ -9,18 +9,20 @@ is the same for any layout of the rows, and a mean far from zero costs no precis
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicshelf.errors import InvalidRequestError, TooLargeError
+from topicshelf.errors import InvalidRequestError, MissingDataError, TooLargeError
+from topicshelf.execution import local_table
 from topicshelf.llm.arrays import list_array
 from topicshelf.llm.bit_planes import moments
 from topicshelf.llm.frames import in_small_batches, store
+from topicshelf.sources.versioned import VersionedTable
 
 GRID_STEPS = 256
 MAX_DIMENSIONS = 2048
@@ -30,6 +32,10 @@ DIGIT = 2**90
 DECIMAL_LIMIT = 10**38
 
 WHITENED = "vec_id long, deviation decimal(38, 0), whitened array<double>"
+MODEL = """
+    grid_steps long, count long, sums array<decimal(38, 0)>, axes array<double>,
+    variances array<double>, total_variance double, identity_error double
+"""
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,15 +61,28 @@ class Whitening:
         return [variance / self.total_variance for variance in self.variances.tolist()]
 
     def offsets(self, points: np.ndarray) -> np.ndarray:
-        """``count`` times each point's distance from the mean, wide enough to sum its squares."""
-        extremes = (int(points.min(initial=0)), int(points.max(initial=0)))
-        reach = self.count * max(map(abs, extremes)) + max(map(abs, self.sums), default=0)
-        kind = np.int64 if len(self.sums) * reach**2 < 2**63 else object
-        return points.astype(kind) * self.count - self.sums.astype(kind)
+        """Each point less the mean rounded down, in integers wide enough for ``deviations``."""
+        origin = self.sums // self.count
+        extremes = np.stack((points.min(axis=0), points.max(axis=0))).astype(object)
+        reach = abs(extremes - origin).max(initial=0)
+        kind = np.int64 if len(origin) * reach * max(reach, self.count) < 2**63 else object
+        return points.astype(kind) - origin.astype(kind)
+
+    def deviations(self, offsets: np.ndarray) -> list[int]:
+        """``count ** 2`` times the squared distances from the mean, given the points' ``offsets``.
+
+        The square is multiplied out, so only a few numbers per row outgrow 64 bits as ``count``
+        rises, and not one per entry.
+        """
+        rests = self.sums % self.count
+        squares = (offsets * offsets).sum(axis=1).astype(object)
+        crossed = (offsets @ rests.astype(offsets.dtype)).astype(object)
+        return (self.count * (self.count * squares - 2 * crossed) + sum(rests * rests)).tolist()
 
     def project(self, offsets: np.ndarray) -> np.ndarray:
         """The whitened coordinates of points, given their ``offsets``."""
-        return offsets.astype(float) / self.count @ self.axes / np.sqrt(self.variances)
+        fractions = (self.sums % self.count / self.count).astype(float)
+        return (offsets.astype(float) - fractions) @ self.axes / np.sqrt(self.variances)
 
 
 def fit_whitening(
@@ -102,6 +121,26 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     return points.mapInArrow(partial(_whiten, model=model), WHITENED)
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model without loss, so that later embeddings get coordinates on the same axes."""
+    fields = {**asdict(model), "sums": model.sums.tolist(), "axes": model.axes.ravel()}
+    table = VersionedTable(spark, path, MODEL)
+    table.replace(local_table(spark, [fields], MODEL), table.next_version())
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that was last saved at ``path``. Raises ``MissingDataError`` if there is none."""
+    stored = VersionedTable(spark, path, MODEL).read().first()
+    if stored is None:
+        raise MissingDataError(f"no whitening is stored at {path}")
+    return replace(
+        Whitening(**stored.asDict()),
+        sums=np.array([int(total) for total in stored.sums], object),
+        axes=np.reshape(stored.axes, (len(stored.sums), len(stored.variances))),
+        variances=np.array(stored.variances),
+    )
+
+
 def _on_grid(embeddings: DataFrame, grid_steps: int) -> DataFrame:
     entries = F.col("embedding").cast("array<double>")
     usable = in_small_batches(embeddings).where(F.forall(entries, lambda c: F.abs(c) < np.inf))
@@ -174,8 +213,7 @@ def _task_products(batches: Iterable[pa.RecordBatch], model: Whitening) -> Itera
 def _whiten(batches: Iterable[pa.RecordBatch], model: Whitening) -> Iterator[pa.RecordBatch]:
     for block, points in _blocks(batches, len(model.sums)):
         offsets = model.offsets(points)
-        squares = (offsets * offsets).sum(axis=1).tolist()
-        deviations = [square if square < DECIMAL_LIMIT else None for square in squares]
+        deviations = [each if each < DECIMAL_LIMIT else None for each in model.deviations(offsets)]
         per_row = np.full(len(block), len(model.variances))
         yield pa.record_batch(
             {
