@@ -209,6 +209,10 @@ def test_a_model_of_authors_files_entries_and_is_refreshed(spark, project, comma
     filters = ("--term", "ANN a", "--name", filed["cluster_name"])
     assert [row["id"] for row in command("browse", *filters)] == ["p0", "p3", "p6", "e70"]
     assert [row["id"] for row in command("browse", *filters, "--category", "cs.LG")] == ["e70"]
+    searches = (filters, ("--search", "RANDOM w|pixel", "--page", 2, "--per-page", 4))
+    scanned = [command("browse", *options) for options in searches]
+    assert command("index") == command("index")
+    assert all(scanned) and [command("browse", *options) for options in searches] == scanned
 
     grown = topical_papers(12)
     grown[1]["authors"] = "Ann Archer"

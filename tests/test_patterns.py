@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.comparison import tuples
-from topicshelf.functions.patterns import to_java, to_java_search
+from topicshelf.functions.patterns import required_texts, to_java, to_java_search
 from topicshelf.operators.search import is_valid_pattern
 
 LATIN = ["aa", "ab", "AB", "a b", "a\nb", "a-b", "bb\n", "é"]
@@ -151,13 +151,17 @@ def nested_pattern(chance, depth):
     return "|".join("".join(part() for _ in range(chance.randint(1, 3))) for _ in branches)
 
 
-def test_shortened_patterns_find_the_same_texts_as_whole_ones(spark):
+def test_shortening_changes_no_result_and_every_match_has_its_clues(spark):
     chance = random.Random(1)
     looks = ["(?=.*a)", "(?=.+b)", "(?=.*?ab|.*ba)", "(?=.?b)", "(?!.*aa)", "(?s)", "b", ""]
     patterns = {nested_pattern(chance, 2) for _ in range(3000)}
     patterns |= set(map("".join, product(looks, repeat=3)))
     texts = ["".join(letters) for size in range(6) for letters in product("ab\n", repeat=size)]
-    assert found_by_spark(spark, patterns, texts) == found_by_spark(spark, patterns, texts, to_java)
+    found = found_by_spark(spark, patterns, texts, to_java)
+    assert found_by_spark(spark, patterns, texts) == found
+    for pattern, matches in found.items():
+        for clue, text in product(required_texts(pattern), matches) if matches else ():
+            assert any(each in text for each in clue), pattern
 
 
 @pytest.mark.parametrize("pattern", ["(a(?1)?b)", "a(*SKIP)b", r"\b{wb}"])

@@ -28,6 +28,7 @@ QUERIES = [
     reports.cluster_category_crosstab,
     search.browse_papers,
     search.paginate,
+    search.search_with_index,
     streams.stream_assign_clusters,
 ]
 

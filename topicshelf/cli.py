@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from topicshelf.operators.features import FeatureSettings
 from topicshelf.operators.kmeans import SEED_AT_RANDOM, SEED_BY_DISTANCE, KMeansSettings
 from topicshelf.operators.neighbours import NeighbourSettings
 from topicshelf.operators.scoring import SWEEP_SETTINGS
+from topicshelf.operators.search_index import clues_for
 from topicshelf.operators.selection import CollectRequest
 from topicshelf.plans import cluster, explore, filing, ingest, refresh, retention, serve
 from topicshelf.plans.cluster import ClusterSettings
@@ -99,11 +100,15 @@ def _file(spark: SparkSession, project: Project, options: Namespace) -> DataFram
 def _browse(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
     facets = search.Facets(options.cluster, options.name, options.category).condition()
     condition = facets & search.matches_pattern(options.search) & search.matches_term(options.term)
-    results = project.results(spark)
-    page = serve.browse_results(spark, results, condition, options.page, options.per_page)
+    results, clues = project.results(spark), clues_for(options.search, options.term)
+    page = serve.browse_results(spark, results, condition, options.page, options.per_page, clues)
     return page.orderBy("position")
 
 
+def _index(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
+    return _with_sizes(spark, [serve.index_results(spark, project).search_index])
+
+
 def _relate(spark: SparkSession, project: Project, options: Namespace) -> DataFrame:
     settings = NeighbourSettings(options.picks, options.quality, options.block_size)
     found = explore.relate_results(spark, project, settings)
@@ -130,7 +135,10 @@ def _stats(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
 
 
 def _droppable(spark: SparkSession, project: Project, _: Namespace) -> DataFrame:
-    folders = retention.droppable_folders(spark, project)
+    return _with_sizes(spark, retention.droppable_folders(spark, project))
+
+
+def _with_sizes(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     rows = ({"folder": folder, "bytes": files.size(spark, folder)} for folder in folders)
     return local_table(spark, rows, "folder string, bytes long")
 
@@ -246,6 +254,7 @@ def _parser() -> ArgumentParser:
     to_file.add_argument("feed", help="Parquet table of feed entries")
 
     _add_browse_options(command("browse", _browse, "show one page of the clustered papers"))
+    command("index", _index, "store an index with which searches skip the papers that cannot match")
     _add_relate_options(command("relate", _relate, "store every paper's most similar papers"))
     related = command("related", _related, "show the stored further reading for one paper")
     related.add_argument("id", help="the paper's id")

@@ -2,23 +2,30 @@
 
 A search asks only whether a text holds a match. Repeats beyond the fewest allowed add nothing to
 that at either end of a pattern: ``.*graph.*`` finds the same texts as ``graph``, and ``(a+)+b`` the
-same as ``ab``. The JVM would try them from every position of every text, in quadratic time or worse,
-and with a stack frame for each repeat of a group.
+same as ``ab``. The JVM would try them from every position of every text, in quadratic time or
+worse, and with a stack frame for each repeat of a group.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 Branch = Sequence[str]
+# Lists of plain texts. A match holds at least one text of each list, in any case.
+Clues = Sequence[Sequence[str]]
 
 ANY_CHARACTER = r"[\s\S]"
 ANY_IN_LINE = r"[^\n]"
 LINE_START = rf"(?<!{ANY_IN_LINE})"
 # The groups that only group: they neither look around nor forbid backtracking.
 PLAIN_OPENERS = ("(", "(?:")
+NEGATIVE_OPENERS = ("(?!", "(?<!")
 FROM_START, FROM_END = 1, -1
 
+# A character written by its code, unless that is half of a surrogate pair.
+_BY_CODE = re.compile(r"\\x\{(?!d[89a-f]..\})(\w+)\}")
+
 
 class Character(str):
     """A part that matches exactly one character."""
@@ -97,3 +104,34 @@ def _looks_along_line(part: str) -> bool:
 def _skips_text(part: str) -> bool:
     is_unbounded = isinstance(part, Repeat) and part.rstrip("?").endswith(",}")
     return is_unbounded and part.part in (ANY_CHARACTER, ANY_IN_LINE)
+
+
+def clues_of(branches: Sequence[Branch]) -> Clues:
+    """All clues of a single branch. Several give one clue, made of the most telling one of each."""
+    found = [_branch_clues(branch) for branch in branches]
+    if len(found) == 1:
+        return found[0]
+    if not all(found):
+        return []
+    best = (max(clues, key=lambda texts: min(map(len, texts))) for clues in found)
+    return [[text for texts in best for text in texts]]
+
+
+def _branch_clues(branch: Branch) -> Clues:
+    clues, runs = [], [""]
+    for part in branch:
+        needed = part.part if isinstance(part, Repeat) and part.least else part
+        letter = _spelled(needed)
+        runs[-1] += letter
+        if needed is not part or not letter:
+            runs.append(letter)
+        if isinstance(needed, Choice) and needed.opener not in NEGATIVE_OPENERS:
+            clues += clues_of(needed.branches)
+    return clues + [[run] for run in runs if run]
+
+
+def _spelled(part: str) -> str:
+    """The one character that a part stands for, or nothing."""
+    if by_code := _BY_CODE.fullmatch(part):
+        return chr(int(by_code[1], 16))
+    return str(part) if isinstance(part, Character) and len(part) == 1 else ""

@@ -19,10 +19,12 @@ from topicshelf.functions.pattern_parts import (
     ANY_IN_LINE,
     Character,
     Choice,
+    Clues,
     Repeat,
     Switch,
     Unrepeatable,
     alternation,
+    clues_of,
     shortened,
 )
 
@@ -88,6 +90,11 @@ def to_java_search(pattern: str) -> str:
     return SEARCH_FLAGS + _read(pattern).finish(shorten=True)
 
 
+def required_texts(pattern: str) -> Clues:
+    """The plain texts without which a valid ``pattern`` cannot be found."""
+    return clues_of(_read(pattern).open[0].branches)
+
+
 def _read(pattern: str) -> _Rewriter:
     rewriter, at = _Rewriter(marks_groups="(?(" in pattern), 0
     while (at := rewriter.skip_free_space(pattern, at)) < len(pattern):

@@ -61,3 +61,16 @@ def _joined_lower_case(*texts: Column | str) -> Column:
 def _runs_to_space(text: Column, separator: str) -> Column:
     """Turn each run of separators into one space and trim. A lone space needs no replacing."""
     return F.trim(F.regexp_replace(text, f"{separator}(?:{separator}++|(?<! ))", " "))
+
+
+def fold_case(text: Column) -> Column:
+    """The text in a form shared by all spellings that a search takes for equal.
+
+    The dot that lower case leaves of ``İ`` goes, and so do the marks of undecodable bytes.
+    """
+    return F.upper(F.regexp_replace(F.lower(text), r"[\x{307}\x{fffd}]", ""))
+
+
+def character_grams(text: Column, length: int) -> Column:
+    """Every ``length`` consecutive characters of the case-folded text, in order, with repeats."""
+    return F.regexp_extract_all(fold_case(text), F.lit(f"(?s)(?=({'.' * length}))."), 1)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from topicshelf import files
 from topicshelf.execution import local_table
+from topicshelf.functions.pattern_parts import Clues
 from topicshelf.operators import paging, reports, search
 from topicshelf.operators.search import Facets
+from topicshelf.operators.search_index import SearchIndex, build_index
 from topicshelf.plans.filing import filed_table
-from topicshelf.plans.project import Results
+from topicshelf.plans.project import Project, Results
 from topicshelf.sources.corpus import read_papers
+from topicshelf.sources.runs import recorded_run
 from topicshelf.sources.schemas import CLUSTERED_COLUMNS
 
 RESULTS_PER_PAGE = 25
@@ -37,15 +40,35 @@ def browse_papers(
     return found.select("seq", "position", *papers.drop("seq").columns, "total", "pages")
 
 
+def index_results(spark: SparkSession, project: Project) -> Results:
+    """Give the results in force a search index. Their export never changes, so once is enough."""
+    results = project.results(spark)
+    if not files.exists(spark, results.search_index):
+        with recorded_run(spark, project.runs, "index"):
+            build_index(_exported(spark, results), results.search_index)
+    return results
+
+
+def _exported(spark: SparkSession, results: Results) -> DataFrame:
+    return read_papers(spark, results.export, (*CLUSTERED_COLUMNS, "cluster_name"))
+
+
 def browse_results(
     spark: SparkSession,
     results: Results,
     condition: Column,
     page: int = 1,
     per_page: int = paging.DEFAULT_PER_PAGE,
+    clues: Clues = (),
 ) -> DataFrame:
-    """One page of a run's papers that meet a condition. Entries filed since follow its corpus."""
-    papers = read_papers(spark, results.export, (*CLUSTERED_COLUMNS, "cluster_name"))
+    """One page of a run's papers that meet a condition. Entries filed since follow its corpus.
+
+    If the condition implies ``clues`` and the run has a search index, only candidates are read.
+    """
+    if clues and files.exists(spark, results.search_index):
+        papers = SearchIndex(spark, results.search_index).candidates(clues)
+    else:
+        papers = _exported(spark, results)
     filed = filed_table(spark, results).read()
     (first_fetch,) = filed.agg(F.min("fetch_seq")).first()
     if first_fetch is not None:

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicshelf.operators import paging, saved_searches, search
 from topicshelf.operators.labels import caption_clusters
 from topicshelf.operators.search import Facets
+from topicshelf.operators.search_index import build_index
+from topicshelf.operators.selection import union_batches
 from topicshelf.plans import serve
 from topicshelf.queries.inputs import captioned_archive
+from topicshelf.scratch import new_folder
 from topicshelf.sources.tables import Tables
 
 HIT_COLUMNS = ("seq", "id", "title", "authors", "primary_category", "cluster")
+PATTERNS = ("(convex|random) (solver|graph)", ".*vörmeth.*", r"neural\s.*learn(ing|ed)")
 FILTERS = (
     Facets(cluster=0),
     Facets(name="Methods shelf", category="math.OC"),
@@ -30,6 +35,16 @@ def search_regex(
     return archive.where(search.matches_pattern(pattern)).select(*HIT_COLUMNS)
 
 
+def search_with_index(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = PATTERNS, path: str | None = None
+) -> DataFrame:
+    """Store a search index of the archive at ``path``, and find each pattern's papers by it."""
+    archive = Tables(spark, data_dir).read_spread("archive_papers")
+    index = build_index(archive, path or new_folder(spark, "index"))
+    hits = [index.search(pattern).withColumn("pattern", F.lit(pattern)) for pattern in patterns]
+    return union_batches(hits).select("pattern", *HIT_COLUMNS)
+
+
 def search_literal(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("VÖRMETH", "C++")
 ) -> DataFrame:

@@ -22,6 +22,15 @@ SEARCH_REGEX_SQL = f"""
     SELECT {_HIT_COLUMNS} FROM archive_papers
     WHERE {_holds_pattern("'(convex|random) (solver|graph)|naïve'")}"""
 
+SEARCH_WITH_INDEX_SQL = rf"""
+    SELECT pattern, {_HIT_COLUMNS}
+    FROM (
+        SELECT *, unnest([
+            '(convex|random) (solver|graph)', '.*vörmeth.*', 'neural\s.*learn(ing|ed)'
+        ]) AS pattern
+        FROM archive_papers)
+    WHERE {_holds_pattern("pattern")}"""
+
 SEARCH_LITERAL_SQL = f"""
     SELECT term, {_HIT_COLUMNS}
     FROM (SELECT *, unnest(['VÖRMETH', 'C++']) AS term FROM archive_papers)
