@@ -45,3 +45,13 @@ def test_choosing_k_and_the_final_fit_share_one_layout(spark, tmp_path, monkeypa
     monkeypatch.setattr(cluster, "store_results", lambda vectors, model, fit, *rest: fit)
     fit = cluster.cluster_corpus(spark, project, ClusterSettings.on_demand((2, 4)))
     assert (len(fit.centres), reads.value) == (4, 20)
+
+
+def test_several_fits_share_each_layout_and_end_as_they_do_alone(spark):
+    reads = spark.sparkContext.accumulator(0)
+    settings = [KMeansSettings(2), KMeansSettings(3, seed=7), KMeansSettings(3, min_partitions=2)]
+    fits = kmeans.fit_several(counting_keys(points(spark, SCATTERED), reads), 4, settings)
+    assert reads.value == 2 * len(SCATTERED)
+    for each, fit in zip(settings, fits):
+        alone = kmeans.fit_kmeans(points(spark, SCATTERED), 4, each)
+        np.testing.assert_allclose(fit.centres.weights, alone.centres.weights)
