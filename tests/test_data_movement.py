@@ -1,14 +1,24 @@
 """Vectors and text are shuffled and stored no more often than a job needs."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import paper, papers, points
+from tests.builders import day, paper, papers, points
+from tests.comparison import tuples
+from topicshelf.compression import CODEC_SETTING
 from topicshelf.operators import kmeans
+from topicshelf.operators.features import FeatureSettings
 from topicshelf.operators.kmeans import KMeansSettings
+from topicshelf.operators.paging import with_seq
 from topicshelf.plans import cluster
 from topicshelf.plans.cluster import ClusterSettings, load_vectors
+from topicshelf.plans.incremental import GrowingCorpus
 from topicshelf.plans.project import Project
+from topicshelf.scratch import new_folder, scratch_scope
 from topicshelf.sources.corpus import write_table
 
 SCATTERED = np.random.default_rng(0).uniform(size=(60, 4))
@@ -55,3 +65,36 @@ def test_several_fits_share_each_layout_and_end_as_they_do_alone(spark):
     for each, fit in zip(settings, fits):
         alone = kmeans.fit_kmeans(points(spark, SCATTERED), 4, each)
         np.testing.assert_allclose(fit.centres.weights, alone.centres.weights)
+
+
+@pytest.mark.parametrize("with_vectors", [True, False])
+def test_numbering_a_corpus_takes_one_copy_of_its_text(spark, tmp_path, distributed, with_vectors):
+    rows = [paper(n, published=day(n // 2)) for n in range(6)] + [paper(6, published=None)] * 2
+    corpus = papers(spark, rows).drop("seq")
+    write_table(corpus, path := str(tmp_path / "corpus"))
+    with scratch_scope(spark):
+        scratch = Path(new_folder(spark, "unused")).parent
+        if with_vectors:
+            numbered, _ = load_vectors(spark, path, FeatureSettings())
+        else:
+            numbered = with_seq(corpus)
+        newest_first = ["p4", "p5", "p2", "p3", "p0", "p1", "p6", "p6"]
+        assert tuples(numbered, "seq", "id") == list(enumerate(newest_first, start=1))
+        stored = scratch.rglob("*.parquet")
+        assert len({file.parent for file in stored if "summary" in pq.read_schema(file).names}) == 1
+
+
+def test_papers_are_stored_with_zstandard_unless_the_session_has_a_codec(spark, tmp_path):
+    def codecs(folder):
+        growing = GrowingCorpus(spark, folder / "growing")
+        growing.add_papers(papers(spark, [paper(1)]))
+        write_table(growing.read(), folder / "corpus")
+        stored = map(pq.read_metadata, folder.rglob("*.parquet"))
+        return {file.row_group(0).column(0).compression for file in stored if file.num_rows}
+
+    assert codecs(tmp_path / "default") == {"ZSTD"}
+    spark.conf.set(CODEC_SETTING, "gzip")
+    try:
+        assert codecs(tmp_path / "chosen") == {"GZIP"}
+    finally:
+        spark.conf.unset(CODEC_SETTING)
