@@ -12,15 +12,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicshelf import files
 from topicshelf.errors import InvalidRequestError, MissingDataError
 from topicshelf.execution import local_table
+from topicshelf.functions.grams import block_postings
 from topicshelf.functions.pattern_parts import Clues
 from topicshelf.functions.patterns import required_texts
-from topicshelf.functions.text import character_grams
+from topicshelf.functions.text import character_grams, fold_case
 from topicshelf.operators.search import TERM_COLUMNS, matches_pattern, matches_term
 
 # Shorter grams make a smaller index and serve shorter words, but rule out far fewer papers.
@@ -31,6 +33,8 @@ PAPERS_PER_BLOCK = 64
 MAX_LISTED_BLOCKS = 1000
 # Of a longer list, Parquet's statistics are compared with the lowest and highest value only.
 VALUES_PER_LIST = 10
+# In memory, postings take some twenty times the space of their text. A task can sort these.
+TEXT_BYTES_PER_TASK = 8 * 2**20
 
 POSTINGS = "gram string, block long, holders long"
 
@@ -44,8 +48,8 @@ def clues_for(pattern: str | None = None, term: str | None = None) -> Clues:
 def build_index(papers: DataFrame, path: str, gram_length: int = GRAM_LENGTH) -> SearchIndex:
     """Store the papers with their index at an unused path, which appears only when it is complete.
 
-    The papers are not shuffled. A block lies in one file, so its bits are gathered before any
-    shuffle, and a gram that is in every paper is spread over ranges of blocks.
+    The text and the postings are each shuffled once, among tasks whose number follows the amount
+    of text. A gram that is in every paper is spread over ranges of blocks.
     """
     spark = papers.sparkSession
     if gram_length < 1:
@@ -58,14 +62,8 @@ def build_index(papers: DataFrame, path: str, gram_length: int = GRAM_LENGTH) ->
     in_pages = blocked.write.option("parquet.page.row.count.limit", PAPERS_PER_BLOCK)
     in_pages.parquet(files.join(pending, "papers"))
 
-    grams = spark.read.parquet(files.join(pending, "papers")).select(
-        F.col("_block").alias("block"),
-        F.expr(f"shiftleft(1L, int(_serial % {PAPERS_PER_BLOCK}))").alias("holder"),
-        F.explode(character_grams(F.concat_ws("\n", *TERM_COLUMNS), gram_length)).alias("gram"),
-    )
-    postings = grams.groupBy("gram", "block").agg(F.bit_or("holder").alias("holders"))
-    in_order = postings.repartitionByRange("gram", "block").sortWithinPartitions("gram", "block")
-    in_order.write.parquet(files.join(pending, "postings"))
+    postings = _sorted_postings(spark.read.parquet(files.join(pending, "papers")), gram_length)
+    postings.write.parquet(files.join(pending, "postings"))
     files.write_json(spark, files.join(pending, "settings.json"), {"gram_length": gram_length})
     files.move(spark, pending, path)
     return SearchIndex(spark, path)
@@ -119,6 +117,23 @@ class SearchIndex:
         )
 
 
+def _sorted_postings(stored: DataFrame, gram_length: int) -> DataFrame:
+    def gather(block: pa.Table) -> pa.Table:
+        return block_postings(block, gram_length)
+
+    text = F.concat_ws("\n", *TERM_COLUMNS)
+    text_bytes = stored.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-text_bytes // TEXT_BYTES_PER_TASK))
+    texts = stored.select(
+        F.col("_block").alias("block"),
+        F.expr(f"shiftleft(1L, int(_serial % {PAPERS_PER_BLOCK}))").alias("holder"),
+        fold_case(text).alias("text"),
+    )
+    postings = texts.repartition(tasks, "block").groupBy("block").applyInArrow(gather, POSTINGS)
+    return postings.repartitionByRange(tasks, "gram", "block").sortWithinPartitions("gram", "block")
+
+
 def _is_among(column: str, values: Sequence[int | str]) -> Column:
     """Like ``isin``, but as a balanced tree of lists that are short enough to skip pages by."""
     if len(values) <= VALUES_PER_LIST:
